@@ -1,0 +1,227 @@
+"""Exact distance joins that stay near-linear where points crowd together.
+
+Points meet through an equi-join on grid cells. That alone is quadratic in a crowded cell, so such
+a cell is summarised by its bounding box. The box usually settles the question; where it does not,
+the cell is divided and the question is asked again of its parts.
+"""
+
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import DataFrame
+
+from placewright.frames import derive, join_summary, project, summarise, union
+from placewright.functions.grid import EARTH_RADIUS_M, Grid, clamp, distance_m, lat_reach, lon_reach
+from placewright.functions.text import record
+from placewright.operators.ordering import EXTENT
+from placewright.storage import materialise
+
+# The points of a cell are compared one by one only if there are at most this many.
+CELL_CAPACITY = 64
+
+# A cell can be halved this often on each axis, down to a billionth of its side.
+_DEPTH = 30
+
+_CELL = ["cell_x", "cell_y"]
+
+
+def _gridded(points: DataFrame, grid: Grid) -> DataFrame:
+    """Add ``fine_x`` and ``fine_y``, the point's cell at the greatest depth."""
+    fine_x = grid.cell_x("lon", grid.cell_y("lat"), _DEPTH)
+    return derive(points, fine_x=fine_x, fine_y=grid.cell_y("lat", _DEPTH))
+
+
+def _at_depth(gridded: DataFrame, depth: int) -> DataFrame:
+    shift = _DEPTH - depth
+    return derive(gridded, **{f"cell_{a}": f"shiftright(fine_{a}, {shift})" for a in "xy"})
+
+
+def _cells_around(
+    rows: DataFrame, grid: Grid, metres: float, cosine: str, box: Sequence[str]
+) -> DataFrame:
+    """Repeat each row for every cell within ``metres`` of its box (xmin, xmax, ymin, ymax)."""
+    xmin, xmax, ymin, ymax = box
+    dx, dy = lon_reach(metres, cosine), lat_reach(metres)
+    south, north = grid.cell_y(f"{ymin} - {dy}"), grid.cell_y(f"{ymax} + {dy}")
+    west, east = grid.cell_x(f"{xmin} - {dx}", "cell_y"), grid.cell_x(f"{xmax} + {dx}", "cell_y")
+    bands = derive(rows, cell_y=f"explode(sequence({south}, {north}))")
+    return derive(bands, cell_x=f"explode(sequence({west}, {east}))")
+
+
+def _subdivided(rows: DataFrame, bits: int, cell_columns: Sequence[str]) -> DataFrame:
+    """Repeat each row for every part of its cell."""
+    for name in cell_columns:
+        first = f"shiftleft({name}, {bits})"
+        rows = derive(rows, **{name: f"explode(sequence({first}, {first} + {2**bits - 1}))"})
+    return rows
+
+
+def _compare(probes: DataFrame, targets: DataFrame, on: list[str], radius_m: float) -> DataFrame:
+    """The targets within the radius of each probing origin, with their ``distance_m``."""
+    distance = distance_m("origin_lon", "origin_lat", "lon", "lat")
+    return derive(probes.join(targets, on), distance_m=distance).where(f"distance_m <= {radius_m}D")
+
+
+def _search_crowded(
+    probes: DataFrame, spots: DataFrame, keys: Sequence[str], radius_m: float, count: bool, capacity: int
+) -> Iterator[DataFrame]:
+    """Matches among ``spots``, positions with their least ``id`` and a ``weight`` of ids.
+
+    A cell stays open for an origin while it may hold the nearest target or, when counting, while
+    the radius runs through it. Cells wholly within the radius are counted without being opened.
+    """
+    cell = [*keys, *_CELL]
+    probe = ["origin_id", "origin_lon", "origin_lat", *cell]
+
+    def away(lon: str, lat: str) -> str:
+        return distance_m("origin_lon", "origin_lat", lon, lat)
+
+    def farther_end(at: str, low: str, high: str) -> str:
+        return f"IF({at} - {low} > {high} - {at}, {low}, {high})"
+
+    for depth in range(0, _DEPTH + 1, 2):
+        placed = _at_depth(spots, depth)
+        cells = summarise(
+            placed, cell, n="count(*)", weight="sum(weight)", west_lat="min_by(lat, lon)", **EXTENT
+        )
+        divisible = f"n > {capacity}" if depth < _DEPTH else "false"
+        cells = materialise(derive(cells, crowded=divisible))
+        reached = project(
+            probes.join(cells, cell),
+            *probe,
+            "weight",
+            "crowded",
+            near=away(clamp("origin_lon", "xmin", "xmax"), clamp("origin_lat", "ymin", "ymax")),
+            far=away(farther_end("origin_lon", "xmin", "xmax"), farther_end("origin_lat", "ymin", "ymax")),
+            attained=away("xmin", "west_lat"),
+        ).where(f"near <= {radius_m}D")
+        may_be_nearest = "near <= min(attained) OVER (PARTITION BY origin_id)"
+        is_open = f"{may_be_nearest} OR far > {radius_m}D" if count else may_be_nearest
+        reached = project(reached, *probe, "weight", "crowded", is_open=is_open)
+        reached = materialise(reached if count else reached.where("is_open"))
+
+        yield reached.where("NOT is_open").select("origin_id", "weight")
+        yield _compare(reached.where("is_open AND NOT crowded").select(*probe), placed, cell, radius_m)
+        probes = reached.where("is_open AND crowded").select(*probe)
+        if probes.isEmpty():
+            return
+        probes = _subdivided(probes, 2, _CELL)
+        spots = materialise(placed.join(cells.where("crowded"), cell, "semi"))
+
+
+def nearest_within(
+    origins: DataFrame,
+    targets: DataFrame,
+    keys: Sequence[str],
+    radius_m: float,
+    count: bool = False,
+    capacity: int = CELL_CAPACITY,
+) -> DataFrame:
+    """For every origin, the nearest target with the same ``keys`` within a radius.
+
+    Both tables have ``id``, ``lon``, ``lat`` and the keys; a row with a null among them matches
+    nothing. Origin ids are unique. The result has ``origin_id``, ``target_id`` and ``distance_m``,
+    with ties going to the smallest id, and with ``count`` also the distinct ids as ``n_targets``.
+    """
+    grid, cell = Grid(2 * radius_m), [*keys, *_CELL]
+    usable = " AND ".join(f"{name} IS NOT NULL" for name in ("lon", "lat", *keys))
+    position = [*keys, "lon", "lat"]
+    targets = targets.where(usable).select(*position, "id")
+    targets = targets.distinct() if count else summarise(targets, position, id="min(id)")
+    direct = _at_depth(_gridded(materialise(targets), grid), 0)
+
+    probes = project(origins.where(usable), *keys, origin_id="id", origin_lon="lon", origin_lat="lat")
+    point = ("origin_lon", "origin_lon", "origin_lat", "origin_lat")
+    probes = _cells_around(probes, grid, radius_m, "abs(cos(radians(origin_lat)))", point)
+
+    matches = [project(origins, origin_id="id", weight="0L")]
+    crowds = summarise(direct, cell, crowd="count(*)").where(f"crowd > {capacity}")
+    if not crowds.isEmpty():
+        marked = derive(join_summary(direct, crowds, cell, "left"), summable="crowd IS NOT NULL")
+        if count:
+            # An id with several positions would be counted once per cell, so it is never summed.
+            spread = summarise(direct, [*keys, "id"], positions="count(*)").where("positions > 1")
+            marked = join_summary(marked, spread, [*keys, "id"], "left")
+            marked = derive(marked, summable="summable AND positions IS NULL")
+        marked = materialise(marked)
+        spot = [*position, "fine_x", "fine_y"]
+        spots = summarise(marked.where("summable"), spot, id="min(id)", weight="count(*)")
+        matches += _search_crowded(probes, spots, keys, radius_m, count, capacity)
+        direct = marked.where("NOT summable")
+    matches.append(derive(_compare(probes, direct, cell, radius_m), counted_id="id"))
+
+    nearest = "min(IF(id IS NULL, NULL, struct(distance_m, id)))"
+    return summarise(
+        union(matches),
+        ["origin_id"],
+        target_id=f"{nearest}.id",
+        distance_m=f"{nearest}.distance_m",
+        **({"n_targets": "sum(weight) + count(DISTINCT counted_id)"} if count else {}),
+    )
+
+
+def _mutual_distance(a: str, b: str) -> str:
+    return distance_m(f"{a}.lon", f"{a}.lat", f"{b}.lon", f"{b}.lat", f"({a}.lat + {b}.lat) / 2")
+
+
+def _least_mutual_distance(a: str, b: str) -> str:
+    """A lower bound on the distance between any points of two boxes."""
+    middle = f"({a}.ymin + {a}.ymax + {b}.ymin + {b}.ymax) / 4"
+    play = f"({a}.ymax - {a}.ymin + {b}.ymax - {b}.ymin) / 4"
+    cosine = f"greatest(abs(cos(radians({middle}))) - radians({play}), 0D)"
+    dx, dy = (f"greatest({a}.{v}min - {b}.{v}max, {b}.{v}min - {a}.{v}max, 0D)" for v in "xy")
+    return f"({EARTH_RADIUS_M * (1 - 1e-12)}D * radians(hypot({dx} * {cosine}, {dy})))"
+
+
+def proximity_links(
+    points: DataFrame, keys: Sequence[str], radius_m: float, capacity: int = CELL_CAPACITY
+) -> DataFrame:
+    """Edges (``keys``, ``source``, ``target``) that connect ids just as all close pairs would.
+
+    Points are close if they have the same keys and lie within the radius, measured at their mean
+    latitude. Cells are so small that all points of one are close, so each links only to its
+    cell's least id, and two cells need a single close pair between them.
+    """
+    grid, cell = Grid(radius_m / 1.5), [*keys, *_CELL]
+    points = _gridded(points, grid)
+    link = [*keys, "source", "target"]
+    pair = [*link, "a_x", "a_y", "b_x", "b_y"]
+    touching = f"{_mutual_distance('a.first', 'b.first')} <= {radius_m}D"
+    in_range = f"{_least_mutual_distance('a', 'b')} <= {radius_m}D"
+
+    def summaries(rows: DataFrame, depth: int) -> DataFrame:
+        summary = record(n="count(*)", first="min(struct(id, lon, lat))", **EXTENT)
+        return materialise(summarise(_at_depth(rows, depth), cell, content=summary))
+
+    def on_both_sides(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+        for side in "ab":
+            names = {f"{side}_x": "cell_x", f"{side}_y": "cell_y"}
+            pairs = pairs.join(project(contents, *keys, **names, **{side: "content"}), [*keys, *names])
+        return pairs
+
+    cells = summaries(points, 0)
+    shared = _at_depth(points, 0).join(cells.where("content.n > 1"), cell)
+    links = [project(shared, *keys, source="id", target="content.first.id")]
+
+    probes = project(cells, *keys, a="content", a_x="cell_x", a_y="cell_y")
+    box = [f"a.{side}" for side in EXTENT]
+    probes = _cells_around(probes, grid, radius_m, grid.cosine("a_y", -1.5), box)
+    neighbours = probes.where("cell_y > a_y OR cell_y = a_y AND cell_x > a_x").join(cells, cell)
+    pairs = derive(
+        neighbours, b="content", b_x="cell_x", b_y="cell_y", source="a.first.id", target="content.first.id"
+    )
+    spots = summarise(points, [*keys, "lon", "lat", "fine_x", "fine_y"], id="min(id)")
+    for depth in range(_DEPTH + 1):
+        few = f"a.n * b.n <= {capacity**2}" if depth < _DEPTH else "true"
+        pairs = materialise(project(pairs.where(in_range), *pair, linked=touching, few=few))
+        links.append(pairs.where("linked").select(*link))
+        undecided = pairs.join(links[-1].distinct(), link, "anti") if depth else pairs.where("NOT linked")
+        contents = derive(_at_depth(spots, depth), content="struct(lon, lat)")
+        compared = on_both_sides(undecided.where("few"), contents)
+        links.append(compared.where(f"{_mutual_distance('a', 'b')} <= {radius_m}D").select(*link))
+        crowded = undecided.where("NOT few").select(*pair)
+        if crowded.isEmpty():
+            break
+        involved = union(project(crowded, *keys, cell_x=f"{s}_x", cell_y=f"{s}_y") for s in "ab")
+        spots = materialise(_at_depth(spots, depth).join(involved, cell, "semi"))
+        pairs = on_both_sides(_subdivided(crowded, 1, pair[-4:]), summaries(spots, depth + 1))
+    return union(links).where("source != target")
