@@ -117,13 +117,12 @@ def _trace(edges: Edges) -> tuple[Edges, np.ndarray]:
         np.r_[edges.end, edges.start],
     )
     order = np.lexsort((np.angle(both.end - both.start), both.start, both.shape))
-    corner = np.cumsum(_run_starts(both.shape[order], both.start[order]))
+    both, reverse = both.take(order), np.roll(np.argsort(order), count)[order]
+    corner = np.cumsum(_run_starts(both.shape, both.start))
     first, last = run_limits(corner)
-    index, place = np.arange(2 * count), np.argsort(order)
-    clockwise = order[np.where(index == first, last, index - 1)][place]
-    sharpest_left_turn = np.roll(clockwise, count)
-    walked, loop = _simple_loops(sharpest_left_turn.tolist(), corner[place].tolist())
-    loops, source = both.take(walked)._replace(ring=loop), walked % max(count, 1)
+    sharpest_left_turn = np.where(reverse == first[reverse], last[reverse], reverse - 1)
+    walked, loop = _simple_loops(sharpest_left_turn.tolist(), corner.tolist())
+    loops, source = both.take(walked)._replace(ring=loop), order[walked] % max(count, 1)
     probes = sloped_edge_per_ring(loops)
     hits = np.bincount(edges_to_the_east(edges, source[probes])[0], minlength=len(probes))
     inside_on_left = (hits % 2 == 1) == (loops.end[probes].imag < loops.start[probes].imag)
