@@ -28,15 +28,24 @@ def union(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def pin(rows: DataFrame, *names: str) -> DataFrame:
-    """Have the named columns computed exactly once per row.
+def unpack(rows: DataFrame, struct: str, replacing: Sequence[str] = ()) -> DataFrame:
+    """Add the fields of a struct expression as columns, computing it exactly once per row.
 
     Catalyst pushes a filter below a projection by copying the projected expression into every
     place where the filter uses it, which would parse one line of JSON a hundred times. Filters
-    on the output of a generator stay above it, so the columns are passed through one.
+    on the output of a generator stay above it, so the struct is passed through one.
+    """
+    kept = f"* EXCEPT ({', '.join(replacing)})" if replacing else "*"
+    return rows.selectExpr(kept, f"inline(array({struct}))")
+
+
+def pin(rows: DataFrame, *names: str) -> DataFrame:
+    """Make columns opaque to the optimiser, as ``unpack`` does.
+
+    Their expressions are then never repeated in later filters, and what earlier filters said
+    about them is not carried through later joins, which for long rules takes seconds to plan.
     """
-    listed = ", ".join(names)
-    return rows.selectExpr(f"* EXCEPT ({listed})", f"inline(array(struct({listed})))")
+    return unpack(rows, f"struct({', '.join(names)})", replacing=names)
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: str, limit: int) -> DataFrame:

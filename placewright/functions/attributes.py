@@ -70,7 +70,7 @@ def _name_rules() -> str:
     )
     found = f"map_entries(map_filter(tags, (k, v) -> {wanted}))"
     rules = f"IF(size(found) > 0, transform(sort_array(found), e -> {rule}), NULL)"
-    return bind("found", found, rules)
+    return bind(rules, found=found)
 
 
 NAME = first_tag("name", "brand")
@@ -135,7 +135,7 @@ def _social_link(platform: str) -> str:
         ),
         otherwise=f"concat({quote(vocabulary.SOCIAL_PROFILES[platform])}, {handle})",
     )
-    return bind("given", trimmed(first_tag(*_social_keys(platform))), link)
+    return bind(link, given=trimmed(first_tag(*_social_keys(platform))))
 
 
 def _socials() -> str:

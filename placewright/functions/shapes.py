@@ -5,7 +5,7 @@ Longitude and latitude count as plane coordinates, except in ``area_m2``.
 
 import math
 
-from placewright.functions.text import all_of, bind, case, record
+from placewright.functions.text import all_of, any_of, bind, case, record
 
 AREA_TYPES = ("Polygon", "MultiPolygon")
 LINE_TYPES = ("LineString", "MultiLineString")
@@ -21,9 +21,12 @@ N_POLYGONS = "size(coordinates)"
 N_HOLES = "(size(flatten(coordinates)) - size(coordinates))"
 
 # Whether the coordinates are properly nested and every position is two or more finite numbers.
-HAS_FINITE_POSITIONS = (
-    f"coalesce(forall({_POSITIONS}, p -> size(p) >= 2 AND forall(p, v -> abs(v) < double('inf'))),"
-    " false)"
+# A search of an array gives null, not false, if the array holds a null.
+HAS_FINITE_POSITIONS = bind(
+    "coalesce(NOT array_contains(numbers, double('-inf')) AND array_max(numbers) < double('inf')"
+    " AND forall(positions, p -> size(p) >= 2), false)",
+    positions=_POSITIONS,
+    numbers="flatten(positions)",
 )
 
 
@@ -32,7 +35,13 @@ def _same(first: str, second: str) -> str:
 
 
 _IS_CLOSED = _same("ring[0]", "ring[size(ring) - 1]")
-_N_CORNERS = f"size(filter(ring, (p, i) -> i = 0 OR NOT {_same('p', 'ring[i - 1]')}))"
+
+
+def _has_four_corners(positions: str) -> str:
+    return f"size(filter({positions}, (p, i) -> i = 0 OR NOT {_same('p', 'ring[i - 1]')})) >= 4"
+
+
+_IS_RING = all_of(_IS_CLOSED, any_of(_has_four_corners("slice(ring, 1, 4)"), _has_four_corners("ring")))
 
 
 def _every_ring(condition: str) -> str:
@@ -43,7 +52,7 @@ def _every_ring(condition: str) -> str:
 # Whether a geometry has the structure that its type demands. Repeated positions count once.
 IS_WELL_FORMED = case(
     (f"NOT {HAS_FINITE_POSITIONS}", "false"),
-    ("is_area", _every_ring(f"{_IS_CLOSED} AND {_N_CORNERS} >= 4")),
+    ("is_area", _every_ring(_IS_RING)),
     (IS_LINE, _every_ring(f"exists(ring, p -> NOT {_same('p', 'ring[0]')})")),
     otherwise="true",
 )
@@ -81,7 +90,7 @@ def area_m2() -> str:
         "aggregate(sequence(1, size(ring) - 2), 0D,"
         " (total, i) -> total + (q[i] - q[0]) * (ring[i + 1][0] - ring[i - 1][0]))"
     )
-    signed = f"IF(n = 0, 1, -1) * abs({bind('q', heights, shoelace)})"
+    signed = f"IF(n = 0, 1, -1) * abs({bind(shoelace, q=heights)})"
     rings = f"flatten(transform(coordinates, part -> transform(part, (ring, n) -> {signed})))"
     scale = math.radians(_RADIUS**2 * (1 - e2) / 4)
     return f"({scale}D * aggregate({rings}, 0D, (total, one) -> total + one))"
@@ -98,7 +107,7 @@ def _interior_point() -> str:
     """
     latitudes = "transform(flatten(part), p -> p[1])"
     between = "(array_max(filter(ys, v -> v <= mid)) + array_min(filter(ys, v -> v > mid))) / 2"
-    height = bind("ys", latitudes, bind("mid", "(array_min(ys) + array_max(ys)) / 2", between))
+    height = bind(between, ys=latitudes, mid="(array_min(ys) + array_max(ys)) / 2")
     before, after = "ring[i - 1]", "ring[i]"
     cut = f"filter(sequence(1, size(ring) - 1), i -> ({before}[1] > y) != ({after}[1] > y))"
     share = f"(y - {before}[1]) / ({after}[1] - {before}[1])"
@@ -106,7 +115,7 @@ def _interior_point() -> str:
     crossings = f"sort_array(flatten(transform(part, ring -> transform({cut}, i -> {crossing}))))"
     stretch = record(width="x - xs[i - 1]", at=record(lon="(x + xs[i - 1]) / 2", lat="y"))
     widest = f"array_max(transform(xs, (x, i) -> IF(i % 2 = 1, {stretch}, NULL)))"
-    of_part = bind("y", height, bind("xs", crossings, widest))
+    of_part = bind(widest, y=height, xs=crossings)
     return f"array_max(transform(coordinates, part -> {of_part})).at"
 
 
@@ -125,7 +134,7 @@ def _central_vertex() -> str:
         at=record(lon="p[0]", lat="p[1]"),
     )
     vertices = f"flatten(transform(coordinates[0], ring -> transform(ring, (p, i) -> {vertex})))"
-    return bind("mass", mass, f"array_min({vertices}).at")
+    return bind(f"array_min({vertices}).at", mass=mass)
 
 
 # A struct of ``lon`` and ``lat`` that lies on a valid geometry, which a centroid need not.
@@ -160,7 +169,7 @@ def distance_to_edges(ring_edges: str, lon: str = "lon", lat: str = "lat") -> st
     """The shortest distance in degrees from a point to some edges; null without edges."""
     dx, dy, px, py = "(e.x2 - e.x1)", "(e.y2 - e.y1)", f"({lon} - e.x1)", f"({lat} - e.y1)"
     along = f"try_divide({px} * {dx} + {py} * {dy}, {dx} * {dx} + {dy} * {dy})"
-    gap = bind("t", f"least(1D, greatest(0D, {along}))", f"hypot({px} - t * {dx}, {py} - t * {dy})")
+    gap = bind(f"hypot({px} - t * {dx}, {py} - t * {dy})", t=f"least(1D, greatest(0D, {along}))")
     return f"array_min(transform({ring_edges}, e -> {gap}))"
 
 

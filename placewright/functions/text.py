@@ -49,9 +49,14 @@ def case(*branches: tuple[str, object], otherwise: object = "NULL") -> str:
     return f"CASE {tests} ELSE {otherwise} END"
 
 
-def bind(name: str, value: str, body: str) -> str:
-    """Evaluate ``value`` once and make it available to ``body`` as ``name``."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+def bind(body: str, /, **values: str) -> str:
+    """Evaluate each value once, in order, and make it available by its name to what follows.
+
+    SQL has no local variables, but the final step of a fold over nothing provides one.
+    """
+    for name, value in reversed(values.items()):
+        body = f"aggregate(array(), {value}, (kept, unused) -> kept, {name} -> {body})"
+    return body
 
 
 def one_of(value: str, options: Iterable[str]) -> str:
@@ -66,7 +71,7 @@ def trimmed(value: str) -> str:
 
 def non_blank(value: str) -> str:
     """Whether anything is left after trimming; false for null."""
-    return f"coalesce({trimmed(value)} != '', false)"
+    return f"coalesce(trim(LEADING {quote(SPACES)} FROM {value}) != '', false)"
 
 
 def name_key(value: str) -> str:
@@ -86,7 +91,7 @@ def finite(value: str) -> str:
 
 def distinct_texts(values: str) -> str:
     """The distinct entries of a string array other than null and '', sorted by code point."""
-    return f"sort_array(array_except({values}, array('', NULL)))"
+    return f"sort_array(array_distinct(filter({values}, entry -> entry != '')))"
 
 
 def entry_texts(mapping: str) -> str:

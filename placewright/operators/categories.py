@@ -1,7 +1,7 @@
 """Categorisation of features by rule lookups and fallbacks."""
 
 import json
-from collections import defaultdict
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,7 @@ from placewright.functions.text import (
     all_of,
     any_of,
     array_of,
+    bind,
     case,
     distinct_texts,
     first_of,
@@ -25,9 +26,11 @@ from placewright.functions.text import (
     trimmed,
 )
 from placewright.operators.taxonomy import SPORTS_GROUNDS, category_lookups
+from placewright.storage import materialise
 
 # Lookups up to this size are compiled into the plan. Larger ones are joined.
-MAX_INLINE_ENTRIES = 10_000
+MAX_INLINE_ENTRIES = 20_000
+_ENTRIES_PER_MAP = 16
 
 # The keys that rules are looked up for, in order of precedence.
 _LATE_KEYS = (
@@ -57,55 +60,54 @@ _BY_BUILDING = f"CASE {tag('building')} WHEN 'office' THEN {_OFFICE} WHEN 'schoo
 
 @dataclass(frozen=True)
 class RuleBook:
-    """The category lookups, with the primary one split into a lookup per tag key.
+    """The category lookups as one table of ``probe`` (``<lookup>=<entry>``) and ``category``.
 
-    A feature may need any of 26 lookups but typically needs one or two. As map literals they cost
-    nothing where a tag is absent, so that is how lookups of a checked size are applied.
+    A feature may need any of 26 lookups but typically needs one or two. So instead of 26 joins, a
+    table of a checked size is ``inlined`` in the plan, as a list of small maps indexed by a hash.
     """
 
     entries: DataFrame
-    inlined: dict[str, dict[str, str]] | None
+    inlined: list[dict[str, str]] | None
 
     @classmethod
     def from_rules(cls, rules: DataFrame, max_inline: int = MAX_INLINE_ENTRIES) -> "RuleBook":
         """Compile the rows of the rule CSV."""
-        is_primary = "lookup = 'primary'"
-        entries = derive(
-            category_lookups(rules),
-            lookup=f"IF({is_primary}, concat('tag ', split_part(entry, '=', 1)), lookup)",
-            entry=f"IF({is_primary}, split_part(entry, '=', 2), entry)",
-        )
+        entries = project(category_lookups(rules), "category", probe="concat(lookup, '=', entry)")
         rows = entries.limit(max_inline + 1).collect()
         if len(rows) > max_inline:
-            return cls(entries, None)
-        inlined = defaultdict(dict)
-        for lookup, entry, category in sorted(rows):
-            inlined[lookup][entry] = category
+            return cls(materialise(entries), None)
+        inlined = [{} for _ in range(len(rows) // _ENTRIES_PER_MAP + 1)]
+        for category, probe in sorted(rows):
+            inlined[zlib.crc32(probe.encode()) % len(inlined)][probe] = category
         return cls(entries, inlined)
 
-    def look_up(self, rows: DataFrame, probes: dict[str, tuple[str, str]]) -> DataFrame:
-        """Add a column per probe, a pair of a lookup's name and SQL for the entry to find."""
-        if self.inlined is not None:
-            return derive(rows, **{name: self._inline(*probe) for name, probe in probes.items()})
-        for name, (lookup, entry) in probes.items():
-            found = project(self.entries.where(f"lookup = {quote(lookup)}"), "entry", **{name: "category"})
-            rows = rows.join(found, F.expr(f"entry = {entry}"), "left").drop("entry")
-        return rows
-
-    def _inline(self, lookup: str, entry: str) -> str:
-        literal = json.dumps(self.inlined.get(lookup, {}), separators=(",", ":"))
-        return f"from_json({quote(literal)}, 'map<string,string>')[{entry}]"
-
+    def look_up(self, rows: DataFrame, wanted: dict[str, tuple[str, str]]) -> DataFrame:
+        """Add a column for each pair of a lookup's name and SQL for the entry to find in it."""
+        if self.inlined is None:
+            for name, (lookup, entry) in wanted.items():
+                found = project(self.entries, "probe", **{name: "category"})
+                rows = rows.join(found, F.expr(f"probe = concat('{lookup}=', {entry})"), "left").drop("probe")
+            return rows
+        lookups, entries = zip(*wanted.values())
+        maps = f"from_json({quote(json.dumps(self.inlined))}, 'array<map<string,string>>')"
+        find = bind(
+            f"{maps}[int(crc32(binary(probe)) % {len(self.inlined)})][probe]",
+            probe=f"concat(array({quote_all(lookups)})[n], '=', entry)",
+        )
+        found = derive(rows, found=f"transform({array_of(entries)}, (entry, n) -> nvl2(entry, {find}, NULL))")
+        return project(found, "* EXCEPT (found)", **{name: f"found[{n}]" for n, name in enumerate(wanted)})
 
-def with_effective_tags(features: DataFrame) -> DataFrame:
-    """Add a column per rule key with the value that categorisation sees.
 
-    Disused and planned facilities count as what they were or will be, and companies get an office.
-    """
+def _effective_tags() -> dict[str, str]:
     unexplained = all_of(lacks(*_KIND_KEYS), IS_CORROBORATED)
     inferred = case((_IS_IT_COMPANY, "'it'"), (any_of(has("company"), unexplained), "'company'"))
     values = {key: lifecycle_tag(key) if key in LIFECYCLE_KEYS else tag(key) for key in RULE_KEYS}
-    return derive(features, **values | {"office": first_of(tag("office"), inferred)})
+    return values | {"office": first_of(tag("office"), inferred)}
+
+
+# The value that categorisation sees for each rule key. Disused and planned facilities count as
+# what they were or will be, and companies get an office.
+EFFECTIVE_TAGS = _effective_tags()
 
 
 def _refinements() -> dict[str, str]:
@@ -130,21 +132,20 @@ def _refinements() -> dict[str, str]:
 
 
 _INFORMATION_CATEGORY = case(
-    ("tourism IS DISTINCT FROM 'information'", "NULL"),
+    (f"{lifecycle_tag('tourism')} IS DISTINCT FROM 'information'", "NULL"),
     (tag_is("information", *vocabulary.TOURIST_OFFICES), "'visitor_center'"),
     (has("information"), tag("information")),
     (f"lower({NAME}) LIKE ANY ({quote_all(vocabulary.TOURIST_OFFICE_NAMES)})", "'visitor_center'"),
 )
 
-# The steps of the cascade. The first that gives a category decides.
-_STEPS = (
-    "subtag_category",
+# The steps of the cascade that follow the refinements. The first that gives a category decides.
+_LATER_STEPS = (
     first_of("amenity_rule", "shop_rule"),
     first_of("information_category", "tourism_rule"),
     first_of("leisure_rule", "office_rule", "company_rule"),
-    _BY_COMPANY,
+    "by_company",
     first_of(*(f"{key}_rule" for key in _LATE_KEYS)),
-    f"IF({IS_CORROBORATED}, {_OFFICE}, {_BY_BUILDING})",
+    f"IF(corroborated, {_OFFICE}, by_building)",
     first_of(
         *("amenity", "shop", "nullif(tourism, 'information')", "leisure"),
         *("highway", "man_made", "emergency", "landuse", "`natural`"),
@@ -153,36 +154,45 @@ _STEPS = (
 )
 
 
+def _listed_values(key: str) -> str:
+    return f"coalesce(transform(split({tag(key)}, ';'), piece -> {trimmed('piece')}), array())"
+
+
 def _alternates() -> str:
     singles = [f"`{name}`" for key in _ROLE_KEYS for name in (key, f"{key}_rule")]
-    singles += ["company_rule", "cuisine_1_rule", "cuisine_2_rule", _BY_COMPANY, _BY_BUILDING]
-    pieces = (
-        f"coalesce(transform(split({tag(key)}, ';'), piece -> {trimmed('piece')}), array())"
-        for key in ("cuisine", "sport")
-    )
-    return f"array_remove({distinct_texts(f'concat({array_of(singles)}, {", ".join(pieces)})')}, category)"
+    singles += ["company_rule", "cuisine_0_rule", "cuisine_1_rule", "by_company", "by_building"]
+    return f"array_remove({distinct_texts(f'concat({array_of(singles)}, cuisines, sports)')}, category)"
 
 
 def categorise(features: DataFrame, book: RuleBook) -> DataFrame:
     """Add exactly one ``category``, the ``step`` that decided it, and the ``alternates``.
 
-    The evidence stays available: the effective tags, a ``<key>_rule`` column for each of them,
-    ``subtag_category`` and ``information_category``.
+    The evidence stays available: a column for each of the ``EFFECTIVE_TAGS`` and one for its rule
+    (``<key>_rule``), ``subtag_category`` and ``information_category``.
     """
-    refinements = {f"{name}_refinement": (name, entry) for name, entry in _refinements().items()}
-    probes = refinements | {f"{key}_rule": (f"tag {key}", f"`{key}`") for key in RULE_KEYS}
-    for n in (1, 2):
-        probes[f"cuisine_{n}_rule"] = ("cuisine", trimmed(f"split_part({tag('cuisine')}, ';', {n})"))
-    evidence = project(
-        book.look_up(with_effective_tags(features), probes),
-        f"* EXCEPT ({', '.join(refinements)})",
-        subtag_category=first_of(*refinements),
+    read = derive(
+        features,
+        **EFFECTIVE_TAGS,
+        cuisines=_listed_values("cuisine"),
+        sports=_listed_values("sport"),
+        corroborated=IS_CORROBORATED,
+        by_company=_BY_COMPANY,
+        by_building=_BY_BUILDING,
         information_category=_INFORMATION_CATEGORY,
     )
-    decided = derive(
-        evidence,
-        category=first_of(*_STEPS),
-        step=case(*((f"{step} IS NOT NULL", n) for n, step in enumerate(_STEPS, 1))),
+    refinements = {f"{name}_refinement": (name, entry) for name, entry in _refinements().items()}
+    wanted = {
+        **refinements,
+        **{f"{key}_rule": (f"primary={key}", f"`{key}`") for key in RULE_KEYS},
+        **{f"cuisine_{n}_rule": ("cuisine", f"get(cuisines, {n})") for n in (0, 1)},
+    }
+    steps = (first_of(*refinements), *_LATER_STEPS)
+    decided = project(
+        book.look_up(read, wanted),
+        f"* EXCEPT ({', '.join(refinements)})",
+        subtag_category=steps[0],
+        category=first_of(*steps),
+        step=case(*((f"{step} IS NOT NULL", n) for n, step in enumerate(steps, 1))),
     )
     return derive(decided, alternates=_alternates())
 

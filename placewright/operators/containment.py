@@ -70,11 +70,11 @@ def _with_strips(areas: DataFrame) -> DataFrame:
     lowest, highest = (_strip(f"{end}(e.y1, e.y2)", "n") for end in ("least", "greatest"))
     ranged = f"transform(outline, e -> named_struct('edge', e, 'low', {lowest}, 'high', {highest}))"
     cut = "transform(sequence(0, n - 1), s -> filter(ranged, r -> r.low <= s AND s <= r.high).edge)"
-    strips = bind("n", count, f"IF(n = 1, array(outline), {bind('ranged', ranged, cut)})")
+    strips = f"IF(n = 1, array(outline), {bind(cut, ranged=ranged)})"
     return project(
         derive(areas, **shapes.BOUNDS),
         "* EXCEPT (coordinates)",
-        strips=bind("outline", shapes.edges(), strips),
+        strips=bind(strips, outline=shapes.edges(), n=count),
     )
 
 

@@ -83,7 +83,7 @@ def with_country(
     assigned = project(
         tiled.join(materialise(_border_tiles(regions, buffer)), _TILE, "left"),
         "* EXCEPT (tile_x, tile_y, borders)",
-        nearest=bind("offers", offers, f"array_min({tied})"),
+        nearest=bind(f"array_min({tied})", offers=offers),
     )
     return project(
         pin(assigned, "nearest"),

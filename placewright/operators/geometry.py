@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from placewright.frames import derive, pin, project
+from placewright.frames import derive, pin, project, unpack
 from placewright.functions import shapes, topology
-from placewright.functions.text import case
+from placewright.functions.text import case, record
 
 
 def with_geometry_status(features: DataFrame) -> DataFrame:
@@ -13,19 +13,16 @@ def with_geometry_status(features: DataFrame) -> DataFrame:
     Structure is checked in the JVM. Only well-formed areas go to the Arrow check for crossings
     and nesting, and nothing of a row but its coordinates does.
     """
-    formed = derive(features, well_formed=shapes.IS_WELL_FORMED)
-    sound = topology.is_valid("IF(is_area AND well_formed, coordinates, NULL)")
-    judged = project(
-        formed.withColumn("sound", sound),
-        "* EXCEPT (well_formed, sound)",
-        geometry_status=case(
-            ("NOT has_geometry", "'missing'"),
-            ("NOT well_formed", "'malformed'"),
-            ("NOT sound", "'invalid'"),
-            otherwise="'valid'",
-        ),
+    formed = unpack(features, record(well_formed=shapes.IS_WELL_FORMED))
+    sound = topology.is_valid("IF(is_area AND well_formed, coordinates, array())")
+    status = case(
+        ("NOT has_geometry", "'missing'"),
+        ("NOT well_formed", "'malformed'"),
+        ("NOT sound", "'invalid'"),
+        otherwise="'valid'",
     )
-    return pin(judged, "geometry_status")
+    judged = formed.withColumn("sound", sound)
+    return unpack(judged, record(geometry_status=status), replacing=["well_formed", "sound"])
 
 
 def with_repaired_footprints(features: DataFrame) -> DataFrame:
@@ -34,10 +31,11 @@ def with_repaired_footprints(features: DataFrame) -> DataFrame:
     Needs ``geometry_status``. Adds ``repaired``, true where that interior has any area.
     """
     broken = f"is_area AND geometry_status != 'valid' AND {shapes.HAS_FINITE_POSITIONS}"
-    mended = features.withColumn("mended", topology.repaired(f"IF({broken}, coordinates, NULL)"))
+    marked = unpack(features, record(broken=broken))
+    mended = marked.withColumn("mended", topology.repaired("IF(broken, coordinates, array())"))
     return project(
         pin(mended, "mended"),
-        "* EXCEPT (coordinates, mended)",
+        "* EXCEPT (coordinates, broken, mended)",
         repaired="size(mended) > 0",
         coordinates="IF(size(mended) > 0, mended, coordinates)",
     )
@@ -45,7 +43,5 @@ def with_repaired_footprints(features: DataFrame) -> DataFrame:
 
 def with_point_and_area(features: DataFrame) -> DataFrame:
     """Add ``lon`` and ``lat`` of a point on each valid geometry, and ``area_m2`` for areas."""
-    measured = derive(
-        features, point=shapes.REPRESENTATIVE_POINT, area_m2=f"IF(is_area, {shapes.WHOLE_AREA_M2}, NULL)"
-    )
-    return measured.selectExpr("* EXCEPT (point)", "inline(array(point))")
+    measured = derive(features, area_m2=f"IF(is_area, {shapes.WHOLE_AREA_M2}, NULL)")
+    return unpack(measured, shapes.REPRESENTATIVE_POINT)

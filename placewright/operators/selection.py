@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from placewright.frames import derive, pin
+from placewright.frames import derive, pin, unpack
 from placewright.functions import admission, shapes
 from placewright.functions.tags import lacks
-from placewright.functions.text import case
+from placewright.functions.text import case, record
 from placewright.operators.geometry import with_geometry_status
 
 _SHAPE_VERDICT = case(
@@ -16,18 +16,25 @@ _SHAPE_VERDICT = case(
 )
 
 
+def _screened(features: DataFrame) -> DataFrame:
+    return unpack(features, record(rejection=admission.TAG_REJECTION))
+
+
+def _judged(screened: DataFrame) -> DataFrame:
+    verdict = record(verdict=f"coalesce(rejection, {_SHAPE_VERDICT})")
+    return unpack(with_geometry_status(screened), verdict, replacing=["rejection"])
+
+
 def with_verdict(features: DataFrame) -> DataFrame:
     """Add ``verdict``: kept, or the first reason why the feature is no place.
 
     The reasons are not_candidate, early_reject, bad_geometry, closed_line and unnamed_line.
     Features that their tags rule out lose their coordinates, which are then never parsed.
     """
-    screened = pin(derive(features, verdict=admission.TAG_REJECTION), "verdict")
-    screened = derive(screened, coordinates="IF(verdict IS NULL, coordinates, NULL)")
-    return derive(with_geometry_status(screened), verdict=f"coalesce(verdict, {_SHAPE_VERDICT})")
+    return _judged(derive(_screened(features), coordinates="IF(rejection IS NULL, coordinates, NULL)"))
 
 
 def select_places(features: DataFrame) -> DataFrame:
     """The features whose verdict is kept. Tags are tested before any geometry is parsed."""
-    candidates = features.where(f"{admission.TAG_REJECTION} IS NULL")
+    candidates = pin(features.where(f"{admission.TAG_REJECTION} IS NULL"), "tags")
     return with_geometry_status(candidates).where(f"{_SHAPE_VERDICT} = 'kept'")

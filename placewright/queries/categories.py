@@ -2,16 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placewright.frames import derive, summarise
+from placewright.frames import derive, project, summarise
 from placewright.functions import admission, confidence
 from placewright.functions.tags import LIFECYCLE_KEYS
 from placewright.operators import taxonomy
-from placewright.operators.categories import (
-    RuleBook,
-    categorise,
-    unmapped_values,
-    with_effective_tags,
-)
+from placewright.operators.categories import EFFECTIVE_TAGS, RuleBook, categorise, unmapped_values
 from placewright.operators.selection import select_places
 from placewright.queries.features import exported_features
 from placewright.sources.tables import read_table
@@ -42,8 +37,8 @@ def category_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def effective_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each feature, the tags that categorisation sees differently from how they are written."""
-    features = with_effective_tags(exported_features(spark, data_dir))
-    return features.select("line_id", *LIFECYCLE_KEYS, "office")
+    resolved = {key: EFFECTIVE_TAGS[key] for key in (*LIFECYCLE_KEYS, "office")}
+    return project(exported_features(spark, data_dir), "line_id", **resolved)
 
 
 def subtag_categories(spark: SparkSession, data_dir: str) -> DataFrame:

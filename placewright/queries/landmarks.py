@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from placewright import storage
-from placewright.frames import derive, project
+from placewright.frames import derive, pin, project
 from placewright.functions import landmarks as rules
 from placewright.functions.places import HAS_POINT, POINT
 from placewright.functions.text import entry_texts
@@ -18,7 +18,7 @@ from placewright.sources.tables import read_export, read_table
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
     features = derive(exported_features(spark, data_dir), feature_class=rules.FEATURE_CLASS)
-    return features.where("feature_class IS NOT NULL")
+    return pin(features, "feature_class").where("feature_class IS NOT NULL")
 
 
 def classify_landmarks(spark: SparkSession, data_dir: str) -> DataFrame:

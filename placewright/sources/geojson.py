@@ -10,13 +10,18 @@ A feature table has these columns, whatever it was made from:
 from pyspark.sql import DataFrame, SparkSession
 
 from placewright import schemas
-from placewright.frames import pin, project
+from placewright.frames import project, unpack
 from placewright.functions.shapes import AREA_TYPES
 from placewright.functions.tags import plain_tags
-from placewright.functions.text import case, one_of, quote, whole_number
+from placewright.functions.text import bind, case, first_of, one_of, quote, record, whole_number
 
 _STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
-_NESTING = {"Point": 1, "LineString": 2, "MultiLineString": 3, "Polygon": 3, "MultiPolygon": 4}
+_NESTING = {1: ["Point"], 2: ["LineString"], 3: ["MultiLineString", "Polygon"], 4: ["MultiPolygon"]}
+
+# How exporters begin the line of a point. Most lines do, and need no second pass of the parser.
+_PLAIN_POINT = (
+    r'\A\{"type":"Feature","geometry":\{"type":"Point","coordinates":\[([-\d.]+,[-\d.]+)\]\z'
+)
 
 # From the previous match, past strings and punctuation, to the next number that follows a colon.
 _NEXT_NUMBER = r'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*[-\d]))*+:\s*)([-+.\deE]+)'
@@ -49,7 +54,7 @@ def _is_one_object(parsed: str) -> str:
 def _with_numbers_as_written(properties: str) -> str:
     """Spark turns the number 12.50 into '12.5', so such lines are read again with it quoted."""
     respelled = (
-        f"exists(map_values({properties}), v -> contains(v, '.') AND ascii(v) <= ascii('9'))"
+        f"exists(map_values({properties}), v -> v < ':' AND contains(v, '.'))"
         r""" AND text RLIKE r'"\s*:\s*-?\d+[.eE]'"""
     )
     quoted = f"""regexp_replace(text, r'{_NEXT_NUMBER}', '$1"$2"')"""
@@ -58,14 +63,40 @@ def _with_numbers_as_written(properties: str) -> str:
     return f"IF({respelled}, {merged}, {properties})"
 
 
+def _parsed_line() -> str:
+    """A struct with all that one pass over ``text`` yields, which is all but the coordinates."""
+    fields = record(
+        status=case(
+            ("feature IS NOT NULL", "'feature'"),
+            (r"text RLIKE r'(?U)\A\s*\z'", "'blank'"),
+            otherwise="'malformed'",
+        ),
+        tags=plain_tags("given"),
+        geometry_type="feature.geometry.type",
+        has_geometry="feature.geometry IS NOT NULL OR get(untyped.items, 0).geometry IS NOT NULL",
+        **{f"osm_{key}": f"given['@{key}']" for key in ("type", "id", "version", "timestamp")},
+    )
+    is_feature = f"{_is_one_object('typed')} OR {_is_one_object('untyped')}"
+    return bind(
+        fields,
+        typed=_parse_enclosed(f"geometry:struct<type:string>, properties:{schemas.TAGS}"),
+        # A fault may only mean that a member has an unexpected type. Parsing it as text tells.
+        untyped=f"IF(typed.fault IS NOT NULL, {_parse_enclosed('geometry:string')}, NULL)",
+        feature=f"IF({is_feature}, get(typed.items, 0), NULL)",
+        given=_with_numbers_as_written("feature.properties"),
+    )
+
+
 def _coordinates() -> str:
     """Null unless nested as the geometry type demands. Never parsed for queries that skip it."""
+    position = f"split(regexp_extract(substring_index(text, '}}', 1), r'{_PLAIN_POINT}'), ',')"
+    plain_point = bind("IF(size(xy) = 2, array(array(array(CAST(xy AS array<double>)))), NULL)", xy=position)
     branches = []
-    for kind, depth in _NESTING.items():
+    for depth, kinds in _NESTING.items():
         schema = f"geometry struct<coordinates:{'array<' * depth}double{'>' * depth}>"
         parsed = f"from_json(text, '{schema}', map({_STRICT})).geometry.coordinates"
-        missing = 4 - depth
-        branches.append((f"geometry_type = '{kind}'", "array(" * missing + parsed + ")" * missing))
+        nested = "array(" * (4 - depth) + parsed + ")" * (4 - depth)
+        branches.append((one_of("geometry_type", kinds), first_of(plain_point, nested) if depth == 1 else nested))
     return case(*branches)
 
 
@@ -73,42 +104,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Replace ``line`` by the feature columns and a ``status``: feature, blank or malformed.
 
     A line is a feature if it is exactly one JSON object, once record separators are removed.
-    Other lines get no tags and no geometry. All other columns are carried along.
+    Other lines get no tags and no geometry type. All other columns are carried along.
     """
     carried = [name for name in lines.columns if name != "line"]
-    texts = project(lines, *carried, text=r"replace(line, '\u001e', '')")
-    typed = _parse_enclosed(f"geometry:struct<type:string>, properties:{schemas.TAGS}")
-    parsed = project(texts, "*", typed=typed)
-
-    # A fault may only mean that a member has an unexpected type. Parsing it as text tells.
-    untyped = f"IF(typed.fault IS NOT NULL, {_parse_enclosed('geometry:string')}, NULL)"
-    is_feature = f"({_is_one_object('typed')} OR {_is_one_object('untyped')})"
-    feature = f"IF({is_feature}, get(typed.items, 0), NULL)"
-    parsed = project(
-        project(parsed, "*", untyped=untyped),
-        *carried,
-        "text",
-        status=case(
-            (is_feature, "'feature'"),
-            (r"text RLIKE r'(?U)\A\s*\z'", "'blank'"),
-            otherwise="'malformed'",
-        ),
-        properties=_with_numbers_as_written(f"{feature}.properties"),
-        geometry_type=f"{feature}.geometry.type",
-        has_geometry=f"{feature}.geometry IS NOT NULL OR get(untyped.items, 0).geometry IS NOT NULL",
-    )
-    parsed = project(parsed, "*", tags=plain_tags("properties"))
+    texts = project(lines, *carried, text="IF(contains(line, char(30)), replace(line, char(30), ''), line)")
     return project(
-        pin(parsed, "status", "properties", "tags", "geometry_type", "has_geometry"),
+        unpack(texts, _parsed_line()),
         *carried,
-        "status",
-        "tags",
-        "has_geometry",
-        "geometry_type",
-        id="concat('osm:', properties['@type'], '/', properties['@id'])",
-        osm_type="properties['@type']",
-        version=whole_number("properties['@version']", "int"),
-        edited=whole_number("properties['@timestamp']", "bigint"),
+        *("status", "osm_type", "tags", "has_geometry", "geometry_type"),
+        id="concat('osm:', osm_type, '/', osm_id)",
+        version=whole_number("osm_version", "int"),
+        edited=whole_number("osm_timestamp", "bigint"),
         is_area=one_of("geometry_type", AREA_TYPES),
         coordinates=_coordinates(),
     )
