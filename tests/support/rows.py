@@ -117,3 +117,23 @@ def place(id, lon=None, lat=None, name=None, category=None, **columns):
 
 def places(spark, rows):
     return table(spark, "published_places", rows, build_no=2, region="north")
+
+
+def tags_of(text):
+    """Tags written like ``amenity=cafe|name=Corner``."""
+    return dict(pair.split("=", 1) for pair in text.split("|") if pair)
+
+
+def tagged_features(spark, cases):
+    """A feature for each text of tags, which is a node unless it starts with ``area|`` or ``line|``."""
+    shapes = {"area": polygon(), "line": line_string()}
+    lines = []
+    for text in cases:
+        kind, _, rest = text.partition("|")
+        lines.append(line(tags_of(rest), shapes[kind], "way/1") if kind in shapes else line(tags_of(text)))
+    return features(spark, lines)
+
+
+def assert_per_feature(spark, expression, cases, operator=lambda rows: rows):
+    """Check the value of an expression for each text of tags."""
+    assert dict(zip(cases, in_line_order(operator(tagged_features(spark, cases)), expression))) == cases
