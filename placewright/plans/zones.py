@@ -17,9 +17,7 @@ _ZONE_KEYS = {"region": "string", "zone": "string"}
 def compile_zones(extract: Extract, output: str, build: Build, zones: Zones = Zones()) -> Published:
     """Write one dataset per region and zone. Zone inputs overlap, but each place has one owner."""
     with storage.scratch_folder(extract.nodes.sparkSession) as scratch:
-        cut = cut_zones(extract, zones)
-        elements = storage.materialise(cut.elements(), f"{scratch}/extracts")
-        resolved = resolve_extract(Extract.from_elements(elements, cut.scope), build.mappings)
+        resolved = resolve_extract(cut_zones(extract, zones).stored(f"{scratch}/extracts"), build.mappings)
         owned = build.localise(resolved.where(f"zone = {zones.owner()}"))
         staged = storage.materialise(owned, f"{scratch}/places")
         return publish_resolved(staged, output, list(_ZONE_KEYS), build.version)

@@ -23,6 +23,12 @@ def partition_folder(values: Mapping[str, object]) -> str:
     return "/".join(names)
 
 
+def folder_value(path: str, key: str) -> str:
+    """SQL for the value that the innermost ``key=`` folder of a file's path stands for."""
+    written = f"regexp_extract({path}, '.*/{key}=([^/]*)/')"
+    return f"IF({written} = '{_EMPTY_VALUE}', '', url_decode(replace({written}, '+', '%2B')))"
+
+
 def read_partitioned(
     spark: SparkSession,
     root: str,

@@ -4,8 +4,10 @@ from functools import cache
 import pytest
 from pyspark.sql import SparkSession
 
+from placewright.operators.compiler import Mappings
+from placewright.plans.compile import Build
 from tests.support.model import Model
-from tests.support.rows import records
+from tests.support.rows import records, table
 
 
 @pytest.fixture(scope="session")
@@ -41,3 +43,13 @@ def model(data_dir):
 def run(spark, data_dir):
     """The rows that a query returns on the test tables. Each query runs only once."""
     return cache(lambda query: records(query(spark, data_dir)))
+
+
+@pytest.fixture(scope="session")
+def build(spark):
+    """A build with one rule and four regions, two of which share a country."""
+    rules = table(spark, "category_rules", [dict(category="coffee_shop", tag_expr="amenity=cafe")])
+    taxonomy = table(spark, "category_paths", [dict(category="coffee_shop", path="[food,coffee_shop]")])
+    codes = {"north": "XA", "south": "XA", "isle": "", "void": "XB"}
+    regions = table(spark, "map_regions", [dict(region=name, country_code=code) for name, code in codes.items()])
+    return Build(Mappings.from_tables(rules, taxonomy), regions, version="test-build")
