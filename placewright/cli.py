@@ -14,6 +14,7 @@ from placewright import __version__, schemas, storage
 from placewright.errors import PublishError, QualityGateError
 from placewright.frames import derive
 from placewright.functions.confidence import DEFAULT_YEAR
+from placewright.functions.places import COUNTRY
 from placewright.functions.text import quote
 from placewright.operators.audits import audit_places
 from placewright.operators.changes import diff_places
@@ -24,10 +25,11 @@ from placewright.operators.zones import Zones
 from placewright.plans import landmarks, refresh, world, zones
 from placewright.plans.compile import Build, compile_export, convert_pbf_files
 from placewright.plans.publish import publish_places
-from placewright.sources import mappings, pbf
+from placewright.sources import mappings
 from placewright.sources.extracts import write_extract
 from placewright.sources.geojson import parse_features, read_text_lines
-from placewright.sources.geoparquet import read_place_files, read_places
+from placewright.sources.geoparquet import ROW_NO, read_place_files, read_places
+from placewright.sources.pbf import PbfFiles
 from placewright.sources.tables import read_map
 from placewright.streaming.chunks import Landing
 from placewright.streaming.compile import compile_stream
@@ -100,7 +102,7 @@ def _stream(spark: SparkSession, options: Options) -> None:
 
 def _convert(spark: SparkSession, options: Options) -> None:
     """convert a PBF file, or a folder of them, into one dataset per file"""
-    convert_pbf_files(pbf.list_files(spark, options.input, options.region), options.output, _build(spark, options))
+    convert_pbf_files(PbfFiles.at(spark, options.input, options.region), options.output, _build(spark, options))
 
 
 def _prefilter(spark: SparkSession, options: Options) -> None:
@@ -134,9 +136,10 @@ def _merge(spark: SparkSession, options: Options) -> None:
     """merge place datasets into one sorted dataset"""
     places = read_place_files(spark, *(_existing(spark, path) for path in options.inputs))
     publish_places(
-        derive(places, region=quote(options.region)),
+        derive(places, region=quote(options.region), row_no=ROW_NO),
         options.output,
         ["region"],
+        ties=["row_no"],
         compiler_version=quote(options.build_version),
         country_code=quote(options.country_code or ""),
     )
@@ -145,7 +148,8 @@ def _merge(spark: SparkSession, options: Options) -> None:
 def _refresh(spark: SparkSession, options: Options) -> None:
     """merge the region datasets of a new build into a long-lived release"""
     places = read_places(spark, _existing(spark, options.input), {"region": "string"})
-    refresh.merge_build(places, options.output, options.build_no)
+    numbered = derive(places, row_no=ROW_NO)
+    refresh.merge_build(numbered, options.output, options.build_no, ties=["row_no"], country_code=f"max({COUNTRY})")
 
 
 def _lint(spark: SparkSession, options: Options) -> None:
@@ -217,8 +221,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("placewright").setLevel(logging.INFO)
+    spark = SparkSession.builder.appName("placewright").getOrCreate()
     try:
-        options.run(SparkSession.builder.appName("placewright").getOrCreate(), options)
+        with storage.temporary_tables(spark):
+            options.run(spark, options)
     except (PublishError, FileNotFoundError, FileExistsError) as error:
         log.error("%s: %s", type(error).__name__, error)
         return 1

@@ -74,3 +74,13 @@ def join_summary(
     packed = f"struct({', '.join(keys)})"
     keyed = project(summary, f"* EXCEPT ({', '.join(keys)})", summary_key=packed)
     return rows.join(keyed, F.expr(f"{packed} = summary_key"), how).drop("summary_key")
+
+
+def mark_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``repeated``: whether another row has the same ``keys``.
+
+    This makes distinct counts cheap. Keys that occur once can be added up ahead of a join, and
+    only the repeated ones have to pass through it one by one.
+    """
+    repeats = summarise(rows, keys, repeated="count(*) > 1").where("repeated")
+    return derive(join_summary(rows, repeats, keys, "left"), repeated="repeated IS NOT NULL")

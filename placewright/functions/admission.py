@@ -28,13 +28,21 @@ IS_SIGN = all_of(
 IS_TECHNICAL = tag_is("man_made", *vocabulary.TECHNICAL_OBJECTS)
 IS_UTILITY = tagged_as(vocabulary.UTILITIES)
 IS_NAMED_NATURAL = all_of(tag_is("natural", *vocabulary.NATURAL_FEATURES), has("name"))
-IS_CORROBORATED = all_of(
-    has_text("name"),
-    has_text(
-        "wikidata", "website", "phone", "email", "contact:website", "contact:phone", "contact:email"
-    ),
+
+_CORROBORATING_KEYS = ("wikidata", "website", "phone", "email", "contact:website", "contact:phone", "contact:email")
+IS_CORROBORATED = all_of(has_text("name"), has_text(*_CORROBORATING_KEYS))
+
+_TELLING_KEYS = (
+    *LIFECYCLE_KEYS,
+    *prefixed(("disused", "construction"), LIFECYCLE_KEYS),
+    *("shop", "office", "craft", "healthcare", "historic", "company", "man_made", "natural"),
+    *("building", "landuse", *_CORROBORATING_KEYS),
 )
 
+# A cheap test that every candidate passes, whatever its shape. It spares roads and anonymous
+# buildings, which are most of the map, from being assembled at all.
+MAY_BE_CANDIDATE = any_of(all_of(has("name", "brand", "operator"), has(*_TELLING_KEYS)), IS_UTILITY)
+
 _HAS_FUNCTION = tag_is("building", *vocabulary.FUNCTIONAL_BUILDINGS)
 
 

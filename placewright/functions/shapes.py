@@ -67,6 +67,10 @@ BOUNDS = {
     "ymax": f"array_max(transform({_POSITIONS}, p -> p[1]))",
 }
 
+# A 128-bit digest of an area's rings, by which copies of one outline are grouped.
+_RINGS = "transform(flatten(coordinates), ring -> size(ring)), coordinates"
+OUTLINE_DIGEST = f"struct(xxhash64(1, {_RINGS}), xxhash64(2, {_RINGS}))"
+
 
 def edges(rings: str = "flatten(coordinates)") -> str:
     """The edges of some rings or lines as structs of ``x1``, ``y1``, ``x2`` and ``y2``."""

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from placewright.frames import derive, project
+from placewright.frames import derive, join_summary, project, summarise
 from placewright.functions import shapes
 from placewright.functions.grid import clamp
 from placewright.functions.text import array_of, bind
@@ -89,3 +89,21 @@ def points_in_areas(
     placement = shapes.placement(f"get(strips, int(greatest(0, {_strip('lat', 'size(strips)')})))")
     held = f"!= {shapes.OUTSIDE}" if rings_count else f"= {shapes.INSIDE}"
     return pairs.where(f"{placement} {held}").drop("strips", *_BOUNDS)
+
+
+def with_best_holder(
+    points: DataFrame, areas: DataFrame, keys: Sequence[str], rank: str, rings_count: bool = True
+) -> DataFrame:
+    """Add ``holder``: the least ``rank``, a SQL expression, among the areas that hold each point.
+
+    Only distinct positions meet distinct outlines, so copies on either side cost nothing.
+    """
+    position = [*keys, "lon", "lat"]
+    outlines = summarise(
+        derive(areas, outline=shapes.OUTLINE_DIGEST),
+        [*keys, "outline"],
+        holder=f"min({rank})",
+        coordinates="first(coordinates)",
+    )
+    held = points_in_areas(points.select(*position).distinct(), outlines, keys, rings_count)
+    return join_summary(points, summarise(held, position, holder="min(holder)"), position, "left")

@@ -6,11 +6,11 @@ outlines first, and the answer is joined back to the lines afterwards.
 
 from pyspark.sql import DataFrame
 
-from placewright.frames import derive, join_summary, project, summarise, union
+from placewright.frames import derive, join_summary, mark_repeated, pin, project, summarise, union
 from placewright.functions import admission, landmarks, shapes
 from placewright.functions.tags import has, has_text, is_set, tag, tag_is
 from placewright.functions.text import case, one_of, quote, record
-from placewright.operators.containment import points_in_areas
+from placewright.operators.containment import points_in_areas, with_best_holder
 from placewright.operators.geometry import with_geometry_status, with_point_and_area
 from placewright.operators.graphs import connected_components
 from placewright.operators.landmarks import current_features
@@ -26,35 +26,47 @@ _CAMPUS_CLASS = case(
     (tag_is("building", "hospital", "university"), tag("building")),
 )
 
-# A point as its position, and an area as its coordinates with a 128-bit digest of them.
-_RINGS = "transform(flatten(coordinates), ring -> size(ring)), coordinates"
+# A point as its position, and an area as its coordinates with a digest of them.
 _POINT_OR_OUTLINE = {
     "lon": "IF(is_area, NULL, coordinates[0][0][0][0])",
     "lat": "IF(is_area, NULL, coordinates[0][0][0][1])",
-    "outline": f"IF(is_area, struct(xxhash64(1, {_RINGS}), xxhash64(2, {_RINGS})), NULL)",
+    "outline": f"IF(is_area, {shapes.OUTLINE_DIGEST}, NULL)",
     "coordinates": "IF(is_area, coordinates, NULL)",
 }
+_POSITION = ["region", "lon", "lat"]
+_OUTLINE = ["region", "outline"]
+
+
+def _with_roaming_id(rows: DataFrame) -> DataFrame:
+    """Add the id of elements that are in several spots. The others can be added up per spot."""
+    return derive(mark_repeated(rows, ["region", "id"]), roaming_id="IF(repeated, id, NULL)")
 
 
 def anchor_in_buildings(features: DataFrame) -> DataFrame:
     """For each point place, how many buildings hold it and which of them is the smallest."""
     is_building = f"is_area AND id IS NOT NULL AND {is_set('building')}"
-    is_point_place = f"geometry_type = 'Point' AND {admission.TAG_REJECTION} IS NULL"
-    checked = with_geometry_status(features.where(f"({is_building}) OR ({is_point_place})"))
+    is_point_place = f"geometry_type = 'Point' AND {admission.is_candidate('false')}"
+    checked = with_geometry_status(pin(features.where(f"({is_building}) OR ({is_point_place})"), "tags"))
     valid = checked.where("geometry_status = 'valid'")
     stored = materialise(project(valid, "line_id", "region", "id", "is_area", **_POINT_OR_OUTLINE))
 
-    buildings = summarise(stored.where("is_area"), ["region", "id", "outline"], coordinates="first(coordinates)")
-    buildings = project(buildings, "region", "id", "coordinates", area_m2=shapes.WHOLE_AREA_M2)
-    position = ["region", "lon", "lat"]
-    points = stored.where("NOT is_area").select("line_id", *position)
+    buildings = summarise(stored.where("is_area"), [*_OUTLINE, "id"], coordinates="first(coordinates)")
+    outlines = summarise(
+        _with_roaming_id(buildings),
+        [*_OUTLINE, "roaming_id"],
+        id="min(id)",
+        n_settled="count_if(NOT repeated)",
+        coordinates="first(coordinates)",
+    )
+    points = stored.where("NOT is_area").select("line_id", *_POSITION)
+    positions = points.select(*_POSITION).distinct()
     anchors = summarise(
-        points_in_areas(points.select(*position).distinct(), buildings, ["region"]),
-        position,
-        n_buildings="int(count(DISTINCT id))",
+        points_in_areas(positions, derive(outlines, area_m2=shapes.WHOLE_AREA_M2), ["region"]),
+        _POSITION,
+        n_buildings="int(sum(n_settled) + count(DISTINCT roaming_id))",
         building_id="min(struct(area_m2, id)).id",
     )
-    anchored = join_summary(points, anchors, position, "left")
+    anchored = join_summary(points, anchors, _POSITION, "left")
     return anchored.selectExpr("line_id", "coalesce(n_buildings, 0) AS n_buildings", "building_id")
 
 
@@ -64,27 +76,23 @@ def count_contents(features: DataFrame, memberships: DataFrame) -> DataFrame:
     stored = materialise(
         project(places, "line_id", "region", "id", "is_area", "access_type", **_POINT_OR_OUTLINE)
     )
-    points = summarise(
-        stored.where("NOT is_area AND id IS NOT NULL"),
-        ["region", "id", "lon", "lat"],
-        gives_access="count(access_type) > 0",
-    )
-    outline = ["region", "outline"]
-    areas = stored.where("is_area")
-    outlines = summarise(areas, outline, coordinates="first(coordinates)")
-    held = points_in_areas(points, outlines, ["region"])
-    contents = summarise(
-        summarise(held, [*outline, "id"], gives_access="max(gives_access)"),
-        outline,
+    points = stored.where("NOT is_area AND id IS NOT NULL")
+    points = summarise(points, [*_POSITION, "id"], gives_access="count(access_type) > 0")
+    positions = summarise(
+        _with_roaming_id(points),
+        [*_POSITION, "roaming_id"],
         n_places="count(*)",
         n_access_points="count_if(gives_access)",
     )
-    return project(
-        join_summary(areas, contents, outline, "left"),
-        "line_id",
-        "id",
-        **{name: f"coalesce({name}, 0)" for name in ("n_places", "n_access_points")},
+    areas, counts = stored.where("is_area"), ("n_places", "n_access_points")
+    held = points_in_areas(positions, summarise(areas, _OUTLINE, coordinates="first(coordinates)"), ["region"])
+    contents = summarise(
+        summarise(held, [*_OUTLINE, "roaming_id"], **{n: f"sum({n})" for n in counts}),
+        _OUTLINE,
+        **{n: f"sum(IF(roaming_id IS NULL, {n}, least({n}, 1)))" for n in counts},
     )
+    counted = join_summary(areas, contents, _OUTLINE, "left")
+    return project(counted, "line_id", "id", **{n: f"coalesce({n}, 0)" for n in counts})
 
 
 def _facility_links(parts: DataFrame, members: DataFrame) -> DataFrame:
@@ -93,14 +101,13 @@ def _facility_links(parts: DataFrame, members: DataFrame) -> DataFrame:
     Sites and entities are vertices themselves, so n parts that share one need only n edges.
     """
     scope = ["region", "feature_class"]
-    grounds = project(parts.where("is_area"), *scope, "coordinates", ground="struct(area_m2, id)")
-    within = points_in_areas(parts.select(*scope, "id", "lon", "lat"), grounds, scope)
+    within = with_best_holder(parts, parts.where("is_area"), scope, rank="struct(-area_m2, id)")
     sites = members.where(one_of("relation_type", ("site", "building", "cluster")))
     sites = sites.where(f"site_type IS NULL OR {one_of('site_type', CAMPUS_CLASSES)}")
     sites = project(sites, "region", id="member_id", target="concat('site ', relation_id)").distinct()
     entity = f"concat('entity ', {tag('wikidata')})"
     links = [
-        summarise(within, [*scope, "id"], target="max(ground).id"),
+        project(within.where("holder IS NOT NULL"), *scope, "id", target="holder.id"),
         parts.select(*scope, "id").join(sites, ["region", "id"]),
         project(parts.where(has_text("wikidata")), *scope, "id", target=entity),
     ]

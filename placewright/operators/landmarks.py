@@ -7,7 +7,7 @@ from placewright.functions import landmarks, shapes
 from placewright.functions.tags import has_text, tag
 from placewright.functions.text import name_key
 from placewright.operators.audits import count_where
-from placewright.operators.containment import points_in_areas
+from placewright.operators.containment import with_best_holder
 from placewright.operators.geometry import with_geometry_status, with_repaired_footprints
 from placewright.storage import materialise
 
@@ -47,17 +47,10 @@ def _merges(current: DataFrame) -> DataFrame:
 
     # A point looks inside the area of its own entity if there is one, else inside its namesakes.
     owners = summarise(areas.where("entity IS NOT NULL"), ["region", "entity"], owner="min(id)")
-    points = join_summary(points, owners, ["region", "entity"], "left")
-    sought = project(areas, "region", "coordinates", area_id="id", key="explode(array(id, namesake))")
-    holding = points_in_areas(
-        project(points, "region", "id", "lon", "lat", key="coalesce(owner, namesake)"),
-        sought.where("key IS NOT NULL"),
-        ["region", "key"],
-        rings_count=False,
-    )
-    holders = summarise(holding, ["region", "id"], holder="min(area_id)")
+    points = derive(join_summary(points, owners, ["region", "entity"], "left"), key="coalesce(owner, namesake)")
+    sought = derive(areas, key="explode(array(id, namesake))").where("key IS NOT NULL")
     return project(
-        points.join(holders, ["region", "id"], "left"),
+        with_best_holder(points, sought, ["region", "key"], rank="id", rings_count=False),
         *("region", "id", "lon", "lat", "tags"),
         area_id="coalesce(owner, holder)",
         inside="holder IS NOT NULL",

@@ -9,7 +9,7 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
-from placewright.frames import derive, join_summary, project, summarise, union
+from placewright.frames import derive, join_summary, mark_repeated, project, summarise, union
 from placewright.functions.grid import EARTH_RADIUS_M, Grid, clamp, distance_m, lat_reach, lon_reach
 from placewright.functions.text import record
 from placewright.operators.ordering import EXTENT
@@ -136,13 +136,10 @@ def nearest_within(
     matches = [project(origins, origin_id="id", weight="0L")]
     crowds = summarise(direct, cell, crowd="count(*)").where(f"crowd > {capacity}")
     if not crowds.isEmpty():
-        marked = derive(join_summary(direct, crowds, cell, "left"), summable="crowd IS NOT NULL")
-        if count:
-            # An id with several positions would be counted once per cell, so it is never summed.
-            spread = summarise(direct, [*keys, "id"], positions="count(*)").where("positions > 1")
-            marked = join_summary(marked, spread, [*keys, "id"], "left")
-            marked = derive(marked, summable="summable AND positions IS NULL")
-        marked = materialise(marked)
+        # An id with several positions would be counted once per cell, so it is never summed.
+        marked = mark_repeated(direct, [*keys, "id"]) if count else derive(direct, repeated="false")
+        marked = join_summary(marked, crowds, cell, "left")
+        marked = materialise(derive(marked, summable="crowd IS NOT NULL AND NOT repeated"))
         spot = [*position, "fine_x", "fine_y"]
         spots = summarise(marked.where("summable"), spot, id="min(id)", weight="count(*)")
         matches += _search_crowded(probes, spots, keys, radius_m, count, capacity)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from placewright.frames import derive, project, summarise, union
+from placewright.frames import derive, join_summary, project, summarise, union
 from placewright.functions.text import array_of, non_blank, quote, record, trimmed
 
 SPORTS_GROUNDS = ("pitch", "sports_centre", "track")
@@ -69,7 +69,7 @@ def with_hierarchy(rows: DataFrame, taxonomy: DataFrame) -> DataFrame:
         hierarchy="split(translate(min(path), '[]', ''), ',')",
     )
     return derive(
-        rows.join(hierarchies, "category", "left"),
+        join_summary(rows, hierarchies, ["category"], "left"),
         in_taxonomy="hierarchy IS NOT NULL",
         hierarchy="coalesce(hierarchy, array(category))",
     )

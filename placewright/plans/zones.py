@@ -16,10 +16,10 @@ _ZONE_KEYS = {"region": "string", "zone": "string"}
 
 def compile_zones(extract: Extract, output: str, build: Build, zones: Zones = Zones()) -> Published:
     """Write one dataset per region and zone. Zone inputs overlap, but each place has one owner."""
-    with storage.scratch_folder(extract.nodes.sparkSession) as scratch:
-        resolved = resolve_extract(cut_zones(extract, zones).stored(f"{scratch}/extracts"), build.mappings)
+    with storage.temporary_tables(extract.nodes.sparkSession):
+        resolved = resolve_extract(cut_zones(extract, zones).stored(), build.mappings)
         owned = build.localise(resolved.where(f"zone = {zones.owner()}"))
-        staged = storage.materialise(owned, f"{scratch}/places")
+        staged = storage.materialise(owned)
         return publish_resolved(staged, output, list(_ZONE_KEYS), build.version)
 
 

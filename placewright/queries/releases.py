@@ -9,7 +9,7 @@ from placewright.operators import audits, changes, duplicates, ordering
 from placewright.operators.compiler import with_country_code
 from placewright.plans import refresh
 from placewright.plans.publish import publish_places, summarise_provenance
-from placewright.sources.geoparquet import read_footers, read_places
+from placewright.sources.geoparquet import ROW_NO, read_footers, read_places
 from placewright.sources.tables import read_table, table_path
 
 OLD_BUILD, NEW_BUILD = 1, 2
@@ -23,8 +23,7 @@ def published_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _numbered_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """With a repeatable ``row_no``, by which a sort can split even a mass of exact copies."""
-    return derive(published_places(spark, data_dir), row_no="_metadata.row_index")
+    return derive(published_places(spark, data_dir), row_no=ROW_NO)
 
 
 def _old_and_new(places: DataFrame) -> tuple[DataFrame, DataFrame]:

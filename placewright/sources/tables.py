@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placewright import schemas, storage
 from placewright.extract import Extract
+from placewright.sources.pbf import PbfFiles
 
 _ELEMENT = f"region string, version int, edited_at timestamp_ntz, tags {schemas.TAGS}"
 
@@ -53,6 +54,12 @@ def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.repartition(tasks, "line_id") if tasks >= 2 * splits else lines
 
 
+def read_pbf_files(spark: SparkSession, data_dir: str) -> PbfFiles:
+    """The binary extracts in ``pbf_files``."""
+    size = storage.size_in_bytes(spark, table_path(data_dir, "pbf_files"))
+    return PbfFiles.embedded(read_table(spark, data_dir, "pbf_files"), size)
+
+
 def read_map(spark: SparkSession, data_dir: str) -> Extract:
     """The raw elements of all regions."""
     names = ("map_nodes", "map_ways", "map_relations")

@@ -4,9 +4,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_table_folder: ContextVar[str | None] = ContextVar("table_folder", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -95,13 +98,24 @@ def publishing(spark: SparkSession, target: str) -> Iterator[str]:
         move(spark, draft, target)
 
 
-def materialise(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write rows to a shared Parquet table and continue from that table.
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialise`` writes within a block when the block ends."""
+    with scratch_folder(spark) as folder:
+        outer = _table_folder.set(folder)
+        try:
+            yield
+        finally:
+            _table_folder.reset(outer)
+
+
+def materialise(rows: DataFrame) -> DataFrame:
+    """Write rows to a Parquet table in the shared scratch space, and continue from that table.
 
     This cuts the lineage in a way that survives the loss of any executor. Unlike a checkpoint,
     the table can be read by column, and its true size decides whether Spark broadcasts it.
     """
-    spark = rows.sparkSession
-    path = path or new_shared_path(spark, "table")
+    spark, folder = rows.sparkSession, _table_folder.get()
+    path = f"{folder}/table-{uuid.uuid4().hex}" if folder else new_shared_path(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

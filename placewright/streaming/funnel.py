@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placewright.frames import derive, summarise
 from placewright.operators.selection import with_verdict
+from placewright.session import settings
 from placewright.sources.geojson import parse_lines
 from placewright.streaming.chunks import Landing, consume, numbered_folders, write_once
 
 _COUNTS = "region string, outcome string, n_lines bigint, n_bytes bigint, last_line_id bigint"
 
+# Lines are counted where they are read, so the state is a few rows per region at any volume.
+_STATE_PARTITIONS = 2
+
 
 def count_outcomes(lines: DataFrame) -> DataFrame:
     """Lines and bytes per region and ``outcome``: blank, malformed, or the feature's verdict."""
@@ -30,7 +34,8 @@ def update_funnel(landing: Landing, work: str) -> None:
             # The state store commits a chunk only once its rows have been consumed.
             counts.write.format("noop").mode("append").save()
 
-    consume(count_outcomes(landing.stream()), f"{work}/checkpoint", publish_counts, "complete")
+    with settings(landing.spark, {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)}):
+        consume(count_outcomes(landing.stream()), f"{work}/checkpoint", publish_counts, "complete")
 
 
 def read_funnel(spark: SparkSession, work: str) -> DataFrame:
