@@ -102,7 +102,8 @@ def _stream(spark: SparkSession, options: Options) -> None:
 
 def _convert(spark: SparkSession, options: Options) -> None:
     """convert a PBF file, or a folder of them, into one dataset per file"""
-    convert_pbf_files(PbfFiles.at(spark, options.input, options.region), options.output, _build(spark, options))
+    files = PbfFiles.at(spark, options.input, options.region)
+    convert_pbf_files(files, options.output, _build(spark, options))
 
 
 def _prefilter(spark: SparkSession, options: Options) -> None:
@@ -112,8 +113,8 @@ def _prefilter(spark: SparkSession, options: Options) -> None:
 
 def _zones(spark: SparkSession, options: Options) -> None:
     """compile the element tables of a data folder in three longitude zones and merge them"""
-    build, split = _build(spark, options), Zones(cuts=tuple(options.cuts))
-    zones.compile_zones(read_map(spark, _existing(spark, options.input)), f"{options.work}/zones", build, split)
+    raw, build = read_map(spark, _existing(spark, options.input)), _build(spark, options)
+    zones.compile_zones(raw, f"{options.work}/zones", build, Zones(cuts=tuple(options.cuts)))
     zones.merge_zones(spark, f"{options.work}/zones", options.output, build)
 
 
@@ -148,8 +149,13 @@ def _merge(spark: SparkSession, options: Options) -> None:
 def _refresh(spark: SparkSession, options: Options) -> None:
     """merge the region datasets of a new build into a long-lived release"""
     places = read_places(spark, _existing(spark, options.input), {"region": "string"})
-    numbered = derive(places, row_no=ROW_NO)
-    refresh.merge_build(numbered, options.output, options.build_no, ties=["row_no"], country_code=f"max({COUNTRY})")
+    refresh.merge_build(
+        derive(places, row_no=ROW_NO),
+        options.output,
+        options.build_no,
+        ties=["row_no"],
+        country_code=f"max({COUNTRY})",
+    )
 
 
 def _lint(spark: SparkSession, options: Options) -> None:

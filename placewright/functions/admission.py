@@ -29,14 +29,14 @@ IS_TECHNICAL = tag_is("man_made", *vocabulary.TECHNICAL_OBJECTS)
 IS_UTILITY = tagged_as(vocabulary.UTILITIES)
 IS_NAMED_NATURAL = all_of(tag_is("natural", *vocabulary.NATURAL_FEATURES), has("name"))
 
-_CORROBORATING_KEYS = ("wikidata", "website", "phone", "email", "contact:website", "contact:phone", "contact:email")
+_CORROBORATING_KEYS = ("wikidata", *vocabulary.CONTACTS, *prefixed(["contact"], vocabulary.CONTACTS))
 IS_CORROBORATED = all_of(has_text("name"), has_text(*_CORROBORATING_KEYS))
 
 _TELLING_KEYS = (
     *LIFECYCLE_KEYS,
     *prefixed(("disused", "construction"), LIFECYCLE_KEYS),
-    *("shop", "office", "craft", "healthcare", "historic", "company", "man_made", "natural"),
-    *("building", "landuse", *_CORROBORATING_KEYS),
+    "shop", "office", "craft", "healthcare", "historic", "company", "man_made", "natural",
+    "building", "landuse", *_CORROBORATING_KEYS,
 )
 
 # A cheap test that every candidate passes, whatever its shape. It spares roads and anonymous

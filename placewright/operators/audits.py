@@ -30,12 +30,12 @@ _FAULTS = {
 }
 
 _SINGLE_ATTRIBUTES = (
-    *("id", "geometry", "names.primary", "categories.primary"),
-    *("brand.wikidata", "brand.names.primary", "opening_hours", "wheelchair"),
+    "id", "geometry", "names.primary", "categories.primary",
+    "brand.wikidata", "brand.names.primary", "opening_hours", "wheelchair",
 )
 _LISTED_ATTRIBUTES = (
-    *("names.common", "names.rules", "categories.alternate"),
-    *("websites", "phones", "emails", "socials"),
+    "names.common", "names.rules", "categories.alternate",
+    "websites", "phones", "emails", "socials",
 )
 _IS_FILLED = {
     **{name: f"{name} IS NOT NULL" for name in _SINGLE_ATTRIBUTES},

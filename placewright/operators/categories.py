@@ -34,21 +34,21 @@ _ENTRIES_PER_MAP = 16
 
 # The keys that rules are looked up for, in order of precedence.
 _LATE_KEYS = (
-    *("craft", "healthcare", "historic", "natural", "railway", "aeroway"),
-    *("highway", "man_made", "emergency", "landuse"),
+    "craft", "healthcare", "historic", "natural", "railway", "aeroway",
+    "highway", "man_made", "emergency", "landuse",
 )
 RULE_KEYS = ("amenity", "shop", "tourism", "leisure", "office", "company", *_LATE_KEYS)
 
 # The keys whose rule and value are also listed as alternate categories.
 _ROLE_KEYS = (
-    *("amenity", "shop", "tourism", "leisure", "office", "craft"),
-    *("healthcare", "historic", "natural", "highway", "landuse"),
+    "amenity", "shop", "tourism", "leisure", "office", "craft",
+    "healthcare", "historic", "natural", "highway", "landuse",
 )
 
 # A corroborated name is taken for a company unless one of these keys says what it is.
 _KIND_KEYS = (
-    *("amenity", "shop", "tourism", "leisure", "craft", "healthcare"),
-    *("historic", "natural", "railway", "aeroway", "man_made"),
+    "amenity", "shop", "tourism", "leisure", "craft", "healthcare",
+    "historic", "natural", "railway", "aeroway", "man_made",
 )
 
 FIRST_FALLBACK_STEP = 7
@@ -147,8 +147,8 @@ _LATER_STEPS = (
     first_of(*(f"{key}_rule" for key in _LATE_KEYS)),
     f"IF(corroborated, {_OFFICE}, by_building)",
     first_of(
-        *("amenity", "shop", "nullif(tourism, 'information')", "leisure"),
-        *("highway", "man_made", "emergency", "landuse", "`natural`"),
+        "amenity", "shop", "nullif(tourism, 'information')", "leisure",
+        "highway", "man_made", "emergency", "landuse", "`natural`",
     ),
     "'point_of_interest'",
 )

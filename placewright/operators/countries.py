@@ -18,6 +18,7 @@ COASTAL_BUFFER_DEGREES = 0.05
 
 _TILE_DEGREES = 0.5
 _TIE_DEGREES = 1e-12
+_FAR_AWAY = "1e6D"
 _TILE = ["tile_x", "tile_y"]
 
 
@@ -25,11 +26,28 @@ def _tile(coordinate: str) -> str:
     return f"floor(({coordinate}) / {_TILE_DEGREES}D)"
 
 
+def _stand_ins(edges: str) -> str:
+    """A few upright edges in the far east that any ray crosses as often as these, modulo two.
+
+    A ray crosses an edge if it passes between the latitudes of its ends. So a latitude at which
+    two edges meet cancels, and a whole stretch of coast comes down to its two ends.
+    """
+    starts = "filter(sequence(0, size(ys)), i -> get(ys, i - 1) IS DISTINCT FROM get(ys, i))"
+    unpaired = "transform(filter(starts, (i, n) -> (get(starts, n + 1) - i) % 2 = 1), i -> ys[i])"
+    upright = record(x1=_FAR_AWAY, y1="y", x2=_FAR_AWAY, y2=_FAR_AWAY)
+    return bind(
+        f"transform({unpaired}, y -> {upright})",
+        far=edges,
+        ys="sort_array(concat(far.y1, far.y2))",
+        starts=starts,
+    )
+
+
 def _border_tiles(regions: DataFrame, buffer: float) -> DataFrame:
     """Per tile, the ``borders`` that reach it.
 
-    Each has the edges ``near`` the tile, and the edges ``ahead``, which a ray to the east from
-    the tile can hit. Both are empty if the tile lies wholly inside the border.
+    Each has the edges ``near`` the tile, none if it lies wholly inside the border, and stand-ins
+    for the edges ``beyond`` it, which a ray to the east crosses too.
     """
     margin = f"{buffer + 1e-9}D"
     country = ["region", "country_code", "continent"]
@@ -53,14 +71,12 @@ def _border_tiles(regions: DataFrame, buffer: float) -> DataFrame:
         *country,
         *_TILE,
         near="filter(row, r -> r.west <= tile_x AND tile_x <= r.east).edge",
-        ahead="filter(row, r -> tile_x <= r.east).edge",
+        beyond=_stand_ins("filter(row, r -> tile_x < r.west).edge"),
     )
     middle = (f"(({name} + 0.5D) * {_TILE_DEGREES}D)" for name in _TILE)
-    reached = pin(tiles, "near", "ahead").where(
-        f"size(near) > 0 OR {shapes.placement('ahead', *middle)} = {shapes.INSIDE}"
-    )
-    reached = derive(reached, ahead="IF(size(near) > 0, ahead, array())")
-    return summarise(reached, _TILE, borders=f"collect_list(struct({', '.join(country)}, near, ahead))")
+    inland = f"{shapes.placement('beyond', *middle)} = {shapes.INSIDE}"
+    reached = pin(tiles, "near", "beyond").where(f"size(near) > 0 OR {inland}")
+    return summarise(reached, _TILE, borders=f"collect_list(struct({', '.join(country)}, near, beyond))")
 
 
 def with_country(
@@ -71,7 +87,7 @@ def with_country(
     A point takes the nearest border within the buffer, with ties going to the smallest region.
     """
     distance = case(
-        (f"size(b.near) = 0 OR {shapes.placement('b.ahead')} != {shapes.OUTSIDE}", "0D"),
+        (f"size(b.near) = 0 OR {shapes.placement('concat(b.near, b.beyond)')} != {shapes.OUTSIDE}", "0D"),
         otherwise=shapes.distance_to_edges("b.near"),
     )
     offer = record(

@@ -85,7 +85,8 @@ def count_contents(features: DataFrame, memberships: DataFrame) -> DataFrame:
         n_access_points="count_if(gives_access)",
     )
     areas, counts = stored.where("is_area"), ("n_places", "n_access_points")
-    held = points_in_areas(positions, summarise(areas, _OUTLINE, coordinates="first(coordinates)"), ["region"])
+    outlines = summarise(areas, _OUTLINE, coordinates="first(coordinates)")
+    held = points_in_areas(positions, outlines, ["region"])
     contents = summarise(
         summarise(held, [*_OUTLINE, "roaming_id"], **{n: f"sum({n})" for n in counts}),
         _OUTLINE,
@@ -129,7 +130,7 @@ def group_facility_parts(features: DataFrame, members: DataFrame) -> DataFrame:
     components = connected_components(_facility_links(parts, members), scope)
     grouped = project(
         parts.join(components.withColumnRenamed("vertex", "id"), [*scope, "id"], "left"),
-        *(*scope, "id", "lon", "lat", "area_m2"),
+        *scope, "id", "lon", "lat", "area_m2",
         name=tag("name"),
         is_landmark=landmarks.IS_LANDMARK,
         has_entity=has("wikidata"),

@@ -31,7 +31,7 @@ def current_features(features: DataFrame, wanted: str) -> DataFrame:
     shaped = with_repaired_footprints(with_geometry_status(features.where("id IS NOT NULL")))
     versions = project(
         shaped.where(f"(geometry_status = 'valid' OR repaired) AND NOT {shapes.IS_CLOSED_LINE}"),
-        *("region", "id", "version", "line_id"),
+        "region", "id", "version", "line_id",
         content=f"IF({wanted}, struct(edited, tags, geometry_type, is_area, coordinates), NULL)",
     )
     newest = best_row(versions, ["region", "id"], NEWEST_FIRST).where("content IS NOT NULL")
@@ -47,11 +47,12 @@ def _merges(current: DataFrame) -> DataFrame:
 
     # A point looks inside the area of its own entity if there is one, else inside its namesakes.
     owners = summarise(areas.where("entity IS NOT NULL"), ["region", "entity"], owner="min(id)")
-    points = derive(join_summary(points, owners, ["region", "entity"], "left"), key="coalesce(owner, namesake)")
+    points = join_summary(points, owners, ["region", "entity"], "left")
+    points = derive(points, key="coalesce(owner, namesake)")
     sought = derive(areas, key="explode(array(id, namesake))").where("key IS NOT NULL")
     return project(
         with_best_holder(points, sought, ["region", "key"], rank="id", rings_count=False),
-        *("region", "id", "lon", "lat", "tags"),
+        "region", "id", "lon", "lat", "tags",
         area_id="coalesce(owner, holder)",
         inside="holder IS NOT NULL",
     ).where("area_id IS NOT NULL")
@@ -87,7 +88,7 @@ def consolidate(features: DataFrame) -> DataFrame:
     remaining = current.join(merges, ["region", "id"], "anti")
     return project(
         remaining.join(additions, ["region", "id"], "left"),
-        *("region", "id", "version", "edited", "line_id", "feature_class", "is_area", "coordinates"),
+        "region", "id", "version", "edited", "line_id", "feature_class", "is_area", "coordinates",
         merged_ids="coalesce(merged_ids, array())",
         anchor_id="anchor.id",
         tags="coalesce(map_zip_with(tags, inherited, (k, own, other) -> coalesce(own, other)), tags)",
@@ -101,7 +102,7 @@ def worldwide_landmarks(consolidated: DataFrame) -> DataFrame:
     identity = r"r'\Aosm:(node|way|relation)/(-?[0-9]+)\z'"
     records = project(
         consolidated,
-        *("version", "edited", "line_id", "feature_class", "lon", "lat"),
+        "version", "edited", "line_id", "feature_class", "lon", "lat",
         osm_type=f"upper(left(regexp_extract(id, {identity}, 1), 1))",
         osm_id=f"try_cast(regexp_extract(id, {identity}, 2) AS bigint)",
         tags=landmarks.GEOCODER_TAGS,

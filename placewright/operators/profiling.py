@@ -11,6 +11,10 @@ from placewright.functions.text import array_of, finite
 # A cut is off by at most one in this many of its extract's nodes.
 _QUANTILE_ACCURACY = 1_000
 
+# Sketch sizes for a standard error of 1.2% in distinct values, and frequencies within 0.4% of uses.
+_REGISTER_BITS = 13
+_VALUES_TRACKED = 1_000
+
 
 def balanced_cuts(nodes: DataFrame, scope: Sequence[str] = ("region",), zones: int = 3) -> DataFrame:
     """Per extract, the longitudes that split its nodes into zones of about equal size.
@@ -29,17 +33,19 @@ def balanced_cuts(nodes: DataFrame, scope: Sequence[str] = ("region",), zones: i
 
 
 def tag_profile(extract: Extract) -> DataFrame:
-    """Per tag key, its uses, its distinct values, and its commonest value with that one's uses.
+    """Per tag key, its uses and estimates of its distinct values and of its commonest value.
 
-    Counting by key and value first spreads a ubiquitous key such as ``name`` over all tasks and
-    folds a ubiquitous value before the shuffle.
+    Names and addresses are nearly all different, so counting values exactly would shuffle most of
+    the map's text. Here each task sends one small, mergeable summary per key.
     """
     tags = union(rows.selectExpr("explode(tags) AS (tag_key, value)") for rows in extract.tables().values())
+    # The sketch names no value if none is frequent enough to stand out, and then any will do.
+    commonest = f"get(approx_top_k(value, 1, {_VALUES_TRACKED}), 0)"
     return summarise(
-        summarise(tags.where("value IS NOT NULL"), ["tag_key", "value"], n="count(*)"),
+        tags.where("value IS NOT NULL"),
         ["tag_key"],
-        n_uses="sum(n)",
-        n_values="count(*)",
-        common_value="min(struct(-n, value)).value",
-        n_common_uses="max(n)",
+        n_uses="count(*)",
+        approx_values=f"hll_sketch_estimate(hll_sketch_agg(xxhash64(value), {_REGISTER_BITS}))",
+        common_value=f"coalesce({commonest}.item, min(value))",
+        approx_common_uses=f"coalesce({commonest}.count, 1)",
     )

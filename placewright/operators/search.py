@@ -74,12 +74,13 @@ def search_views(views: DataFrame, places: DataFrame, by: Sequence[str]) -> Data
 def sample_views(views: DataFrame, places: DataFrame, by: Sequence[str]) -> DataFrame:
     """As many of each view's ids as its zoom allows, numbered by ``slot``.
 
-    Ids are drawn in the order of their hash, so the sample is unbiased and stable while panning.
+    Each view draws ids in the order of a hash, so its sample is unbiased and always the same.
     They are ranked within ranges of that hash, and only ranges that the allowance reaches are
     sorted, so a view over millions of places does not pass through one task.
     """
     ids = _in_view(views, places, by).where("allowance > 0").select("view_id", "allowance", "id")
-    bucket = f"shiftright(xxhash64(id), {64 - _LOT_BUCKET_BITS})"
+    lot = "xxhash64(view_id, id)"
+    bucket = f"shiftright({lot}, {64 - _LOT_BUCKET_BITS})"
     lots = materialise(derive(ids.distinct(), bucket=bucket))
     buckets = project(
         summarise(lots, ["view_id", "bucket"], n="count(*)"),
@@ -89,7 +90,7 @@ def sample_views(views: DataFrame, places: DataFrame, by: Sequence[str]) -> Data
         n_in_view="sum(n) OVER (PARTITION BY view_id)",
     )
     reached = lots.join(buckets, ["view_id", "bucket"]).where("earlier < allowance")
-    rank = "row_number() OVER (PARTITION BY view_id, bucket ORDER BY xxhash64(id), id)"
+    rank = f"row_number() OVER (PARTITION BY view_id, bucket ORDER BY {lot}, id)"
     drawn = derive(reached, slot=f"earlier + {rank}").where("slot <= allowance")
     return drawn.selectExpr("view_id", "int(slot) AS slot", "id", "n_in_view")
 

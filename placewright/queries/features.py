@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placewright import vocabulary
 from placewright.frames import derive, project
 from placewright.functions import admission, attributes, confidence, shapes, topology
 from placewright.functions.tags import tag
@@ -31,7 +32,7 @@ def read_feature_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with its status and, if it is a feature, its identity, shape type and tags."""
     return project(
         parse_lines(read_export(spark, data_dir)),
-        *("line_id", "status", "id", "version"),
+        "line_id", "status", "id", "version",
         update_time=iso_time("edited"),
         geometry_type="geometry_type",
         is_area="IF(status = 'feature', is_area, NULL)",
@@ -147,7 +148,7 @@ def addresses_and_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_id",
         has_address="address IS NOT NULL",
         **{field: f"address.{field}" for field in ("freeform", "locality", "postcode", "country")},
-        **{kind: attributes.contact(kind) for kind in ("website", "phone", "email")},
+        **{kind: attributes.contact(kind) for kind in vocabulary.CONTACTS},
     )
 
 

@@ -49,7 +49,7 @@ def consolidate_landmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's landmarks, with points merged into the areas that they duplicate."""
     return project(
         consolidate(exported_features(spark, data_dir)),
-        *("region", "id", "line_id", "feature_class", "merged_ids", "anchor_id"),
+        "region", "id", "line_id", "feature_class", "merged_ids", "anchor_id",
         tags=entry_texts("tags"),
     )
 
@@ -71,6 +71,6 @@ def build_landmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = stage_landmarks(exported_features(spark, data_dir), regions)
     publish_landmarks(staged, storage.new_shared_path(spark, "landmarks"))
     return derive(staged, tags=entry_texts("tags")).select(
-        *("osm_type", "osm_id", "feature_class", "tags", "has_footprint"),
-        *("continent", "country_code", "lon", "lat"),
+        "osm_type", "osm_id", "feature_class", "tags", "has_footprint",
+        "continent", "country_code", "lon", "lat",
     )

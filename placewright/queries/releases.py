@@ -61,8 +61,8 @@ def release_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the release, then read each dataset's licence and freshness from its footers alone."""
     footers = read_footers(spark, _write_release(spark, data_dir), DATASET_TYPES)
     shown = (
-        *("source", "attribution", "compiler_version", "country_code"),
-        *("osm_data_timestamp", "license", "exported_at"),
+        "source", "attribution", "compiler_version", "country_code",
+        "osm_data_timestamp", "license", "exported_at",
     )
     return summarise_provenance(footers, DATASET, shown)
 
@@ -119,7 +119,7 @@ def fingerprint_builds(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicate_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one representative of each venue that is mapped several times within a grid cell."""
     places = published_places(spark, data_dir).selectExpr(
-        *(*DATASET, "id", "confidence", "coalesce(version, 1) AS version", "bbox"),
+        *DATASET, "id", "confidence", "coalesce(version, 1) AS version", "bbox",
         *(f"struct({name}.primary) AS {name}" for name in ("names", "categories")),
     )
     return duplicates.deduplicate(places, DATASET).drop("bbox", "names", "categories")

@@ -12,8 +12,8 @@ from placewright.sources.tables import read_table
 def read_relation_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per member of each relation line, with full ids and its role."""
     return parse_members(read_table(spark, data_dir, "relation_lines")).select(
-        *("line_id", "position", "region", "relation_id"),
-        *("relation_type", "site_type", "member_id", "member_role"),
+        "line_id", "position", "region", "relation_id",
+        "relation_type", "site_type", "member_id", "member_role",
     )
 
 
@@ -31,8 +31,8 @@ def access_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's site and parent, and the kind of access that it gives if it is an entrance."""
     places = select_places(exported_features(spark, data_dir))
     return relations.link_to_sites(places, membership_index(spark, data_dir)).select(
-        *("line_id", "id", "relation_id", "member_role"),
-        *("parent_osm_id", "parent_feature_kind", "access_type"),
+        "line_id", "id", "relation_id", "member_role",
+        "parent_osm_id", "parent_feature_kind", "access_type",
     )
 
 

@@ -96,7 +96,9 @@ def _coordinates() -> str:
         schema = f"geometry struct<coordinates:{'array<' * depth}double{'>' * depth}>"
         parsed = f"from_json(text, '{schema}', map({_STRICT})).geometry.coordinates"
         nested = "array(" * (4 - depth) + parsed + ")" * (4 - depth)
-        branches.append((one_of("geometry_type", kinds), first_of(plain_point, nested) if depth == 1 else nested))
+        if "Point" in kinds:
+            nested = first_of(plain_point, nested)
+        branches.append((one_of("geometry_type", kinds), nested))
     return case(*branches)
 
 
@@ -111,7 +113,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return project(
         unpack(texts, _parsed_line()),
         *carried,
-        *("status", "osm_type", "tags", "has_geometry", "geometry_type"),
+        "status", "osm_type", "tags", "has_geometry", "geometry_type",
         id="concat('osm:', osm_type, '/', osm_id)",
         version=whole_number("osm_version", "int"),
         edited=whole_number("osm_timestamp", "bigint"),

@@ -25,7 +25,7 @@ def stage_chunks(landing: Landing, relation_lines: DataFrame, work: str, build:
 
     def stage(lines: DataFrame, chunk: int) -> None:
         target = f"{work}/staging/chunk={chunk}"
-        if write_once(resolve_export(lines, memberships, build), target) and log.isEnabledFor(logging.INFO):
+        if write_once(resolve_export(lines, memberships, build), target):
             log.info("chunk %d: staged %d places", chunk, spark.read.parquet(target).count())
 
     consume(landing.stream(), f"{work}/checkpoint", stage)
@@ -49,4 +49,6 @@ def compile_stream(
     stage_chunks(landing, relation_lines, work, build)
     if not storage.exists(spark, f"{work}/staging"):
         raise EmptyInputError("no line has arrived")
-    return publish_export(spark.read.parquet(f"{work}/staging"), landing.arrived(), output, build)
+    staged = spark.read.parquet(f"{work}/staging")
+    log.info("staged %d places in all", staged.count())
+    return publish_export(staged, landing.arrived(), output, build)

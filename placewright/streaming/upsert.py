@@ -34,7 +34,7 @@ def changes_in(lines: DataFrame, book: RuleBook, year: int) -> DataFrame:
     described = record(name=attributes.NAME, category="category", confidence=confidence.score(year))
     return project(
         categorise(with_verdict(marked.where("NOT is_twin")), book),
-        *("id", "line_id", "region"),
+        "id", "line_id", "region",
         version="coalesce(version, 1)",
         place=f"IF(verdict = 'kept', {described}, NULL)",
     )

@@ -112,6 +112,9 @@ PLACE_SELECTORS: dict[str, tuple[str, ...] | None] = {
     "building": FUNCTIONAL_BUILDINGS + RELIGIOUS_BUILDINGS,
 }
 
+# Keys of contact details, which may also have a "contact:" prefix.
+CONTACTS = ("website", "phone", "email")
+
 # Suffixes of name:* keys that are not languages.
 NAME_QUALIFIERS = _words("etymology source botanical prefix genitive left right signed")
 

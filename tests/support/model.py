@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from functools import cache, cached_property
 from itertools import pairwise
 from pathlib import Path
+from urllib.parse import quote
 
 import duckdb
 import pyarrow as pa
@@ -120,8 +121,8 @@ class Model:
         facts = [
             self.per_line(name)
             for name in (
-                *("read_feature_lines", "place_names", "addresses_and_contacts", "effective_tags"),
-                *("primary_categories", "alternate_categories", "confidence_scores"),
+                "read_feature_lines", "place_names", "addresses_and_contacts", "effective_tags",
+                "primary_categories", "alternate_categories", "confidence_scores",
                 "flag_closed_landmarks",
             )
         ]
@@ -182,8 +183,8 @@ class Model:
         for e in elements.values():
             if e["@type"] == "relation" and e["tags"].get("type") in ("site", "parking"):
                 tags = f"type={e['tags']['type']},site={e['tags'].get('site') or ''}"
-                members = ",".join(f"{m['type'][0]}{m['ref']}@{m['role'] or ''}" for m in e["members"])
-                relation_lines.append((e["region"], f"r{e['@id']} T{tags} M{members.replace(' ', '%20%')}"))
+                members = ",".join(f"{m['type'][0]}{m['ref']}@{quote(m['role'] or '')}" for m in e["members"])
+                relation_lines.append((e["region"], f"r{e['@id']} T{tags} M{members}"))
         return Model(
             self.data_dir,
             **self.replaced,

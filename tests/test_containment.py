@@ -108,7 +108,7 @@ def test_repeated_lines_count_once_and_are_all_answered(spark):
     mall = line({"building": "retail", "name": "Mall"}, polygon(square(0, 0, 4), square(2, 2, 1)), "way/9")
     kiosk = line({"building": "yes"}, polygon(square(0, 0, 1)), "way/10")
     lines = [
-        *[mall, mall, kiosk, line({"building": "no"}, polygon(), "way/11")],
+        mall, mall, kiosk, line({"building": "no"}, polygon(), "way/11"),
         *[line({"amenity": "atm"}, point(1, 1), "node/1")] * 2,
         line({"amenity": "parking_entrance"}, point(4, 2), "node/2"),
         line({"amenity": "atm"}, point(2.5, 2.5), "node/3"),

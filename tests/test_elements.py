@@ -1,11 +1,16 @@
 """Raw extracts: following references, assembling shapes and cutting zones."""
 
+from dataclasses import replace
+from unittest.mock import ANY
+
 import pytest
 
 from placewright.operators import assembly, elements
 from placewright.operators.compiler import resolve_extract
+from placewright.operators.profiling import tag_profile
 from placewright.operators.zones import Zones, cut_zones
-from tests.support.rows import assert_same_rows, extract, node, relation, way
+from tests.support.model import keyed
+from tests.support.rows import assert_same_rows, extract, node, records, relation, way
 
 CORNERS = [(0, 0), (1, 0), (1, 1), (0, 1)]
 
@@ -62,7 +67,7 @@ def test_boxes_keep_ways_whole(spark):
     )
     boxes = {"a": elements.Box(0, 0, 1, 1), "b": elements.Box(1, 0, 2, 1)}
     assert listed(elements.cut_boxes(raw, boxes), "box", "inside") == [
-        *[("n1", "a", True), ("n2", "a", True), ("n2", "b", True), ("n3", "a", False), ("n5", "a", False)],
+        ("n1", "a", True), ("n2", "a", True), ("n2", "b", True), ("n3", "a", False), ("n5", "a", False),
         *[(name, "a", None) for name in ("r1", "r2", "r3", "w1")],
     ]
 
@@ -100,8 +105,8 @@ def test_area_relations(spark):
         *square_nodes(21, 2, 2, 2),
         *square_nodes(31, 6, 6, 1),
         *square_nodes(41, 5, 5, 2),
-        *(way(1, [1, 2, 3]), way(2, [1, 4, 4, 3]), ring(3, 11), ring(4, 21), way(5, [3, 32, 33, 3])),
-        *(ring(6, 31), ring(7, 41), way(8, [1]), way(9, []), way(10, [99])),
+        way(1, [1, 2, 3]), way(2, [1, 4, 4, 3]), ring(3, 11), ring(4, 21), way(5, [3, 32, 33, 3]),
+        ring(6, 31), ring(7, 41), way(8, [1]), way(9, []), way(10, [99]),
         *(relation(n, members, type="boundary", name="x") for n, members in enumerate(cases)),
     )
     rings = "sort_array(transform(coordinates, part -> size(part))) AS rings"
@@ -140,7 +145,7 @@ def test_zones_lose_and_double_nothing_at_the_cuts(spark, build):
         *square_nodes(1, -110, 20, 35),
         *square_nodes(11, -120, 0, 1),
         *square_nodes(21, -70, 0, 2),
-        *(ring(1, 1, **park), ring(2, 11, **park), ring(3, 21)),
+        ring(1, 1, **park), ring(2, 11, **park), ring(3, 21),
         relation(1, "w2 w3", type="multipolygon", **park),
         relation(2, "w2@perimeter w1 r1 n102@entrance n104@entrance", type="site"),
     )
@@ -154,3 +159,16 @@ def test_zones_lose_and_double_nothing_at_the_cuts(spark, build):
 def test_zones_need_ascending_cuts():
     with pytest.raises(ValueError):
         Zones(cuts=(10, -10))
+
+
+def test_the_tag_profile_holds_its_bounds_beyond_the_size_of_its_sketches(spark):
+    common = "IF(id % 20 = 0, 'Main Street', string(id % 30000))"
+    nodes = spark.range(100_000, numPartitions=8).selectExpr(
+        f"map('ref', string(id), 'street', {common}, 'note', '', 'unset', NULL) AS tags"
+    )
+    profile = keyed(records(tag_profile(replace(extract(spark), nodes=nodes))), "tag_key")
+    assert {key: tuple(row.values())[1:] for key, row in profile.items()} == {
+        "ref": (100_000, pytest.approx(100_000, rel=0.05), ANY, pytest.approx(1, abs=1000)),
+        "street": (100_000, pytest.approx(28_501, rel=0.05), "Main Street", pytest.approx(5000, abs=1000)),
+        "note": (100_000, 1, "", 100_000),
+    }

@@ -25,7 +25,7 @@ def test_nan_and_null_scores_belong_to_no_band_or_tier(spark):
     given = places(spark, [*rows, place("a", region="south")])
     bands = audits.confidence_distribution(given, ["region"]).collect()
     assert {tuple(row[1:]) for row in bands if row.region == "north"} == {
-        *[("top", 1, 25, True), ("good", 2, 50, False), ("basic", 1, 25, True), ("low", 0, 0, False)]
+        ("top", 1, 25, True), ("good", 2, 50, False), ("basic", 1, 25, True), ("low", 0, 0, False)
     }
     assert {tuple(row[2:]) for row in bands if row.region == "south"} == {(0, None, False)}
     tiers = audits.quality_profile(given, []).select("tier", "n_places").collect()
