@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placewright import __version__, schemas, storage
 from placewright.errors import PublishError, QualityGateError
+from placewright.extract import Extract
 from placewright.frames import derive
 from placewright.functions.confidence import DEFAULT_YEAR
 from placewright.functions.places import COUNTRY
 from placewright.functions.text import quote
 from placewright.operators.audits import audit_places
+from placewright.operators.categories import RuleBook
 from placewright.operators.changes import diff_places
 from placewright.operators.compiler import Mappings
 from placewright.operators.elements import prefilter
@@ -25,12 +27,12 @@ from placewright.operators.zones import Zones
 from placewright.plans import landmarks, refresh, world, zones
 from placewright.plans.compile import Build, compile_export, convert_pbf_files
 from placewright.plans.publish import publish_places
-from placewright.sources import mappings
+from placewright.sources import mappings, pbf
 from placewright.sources.extracts import write_extract
 from placewright.sources.geojson import parse_features, read_text_lines
 from placewright.sources.geoparquet import ROW_NO, read_place_files, read_places
-from placewright.sources.pbf import PbfFiles
-from placewright.sources.tables import read_map
+from placewright.sources.tables import read_map, table_path
+from placewright.streaming import funnel, upsert
 from placewright.streaming.chunks import Landing
 from placewright.streaming.compile import compile_stream
 
@@ -38,6 +40,8 @@ log = logging.getLogger(__name__)
 
 Options = argparse.Namespace
 
+_ROWS_SHOWN = 500
+
 
 def _existing(spark: SparkSession, path: str) -> str:
     if not storage.exists(spark, path):
@@ -58,22 +62,32 @@ def _lines(spark: SparkSession, path: str | None, region: str) -> DataFrame:
     return _table(spark, path, schemas.TEXT_LINES) or read_text_lines(spark, path, region)
 
 
-def _mapping_tables(spark: SparkSession, options: Options) -> tuple[DataFrame, DataFrame]:
-    rules = _table(spark, options.rules, schemas.CATEGORY_RULES)
-    taxonomy = _table(spark, options.taxonomy, schemas.CATEGORY_PATHS)
-    return (
-        rules or mappings.read_rules(spark, options.rules, options.separator),
-        taxonomy or mappings.read_taxonomy(spark, options.taxonomy, options.separator),
-    )
+def _rules(spark: SparkSession, options: Options) -> DataFrame:
+    table = _table(spark, options.rules, schemas.CATEGORY_RULES)
+    return table or mappings.read_rules(spark, options.rules, options.separator)
+
+
+def _taxonomy(spark: SparkSession, options: Options) -> DataFrame:
+    table = _table(spark, options.taxonomy, schemas.CATEGORY_PATHS)
+    return table or mappings.read_taxonomy(spark, options.taxonomy, options.separator)
 
 
 def _regions(spark: SparkSession, path: str | None) -> DataFrame | None:
     return path and spark.read.schema(schemas.REGIONS).parquet(_existing(spark, path))
 
 
+def _raw_map(spark: SparkSession, path: str) -> Extract:
+    """The element tables of a data folder, or else its PBF files, each named for its region."""
+    if storage.exists(spark, table_path(path, "map_nodes")):
+        return read_map(spark, path)
+    scan = pbf.scan(pbf.PbfFiles.at(spark, path)).stored()
+    pbf.warn_of_files(scan.files().where("NOT readable"))
+    return scan.extract(scope="region")
+
+
 def _build(spark: SparkSession, options: Options) -> Build:
     return Build(
-        Mappings.from_tables(*_mapping_tables(spark, options), options.year),
+        Mappings.from_tables(_rules(spark, options), _taxonomy(spark, options), options.year),
         regions=_regions(spark, options.regions),
         country_code=options.country_code,
         spatial_filter=options.spatial_filter,
@@ -83,7 +97,7 @@ def _build(spark: SparkSession, options: Options) -> Build:
 
 def _fail_on_rows(findings: DataFrame, message: str) -> None:
     if not findings.isEmpty():
-        findings.show(50, truncate=False)
+        findings.show(_ROWS_SHOWN, truncate=False)
         raise QualityGateError(message)
 
 
@@ -93,37 +107,56 @@ def _compile(spark: SparkSession, options: Options) -> None:
     compile_export(lines, relations, options.output, _build(spark, options))
 
 
+def _landing(spark: SparkSession, options: Options) -> Landing:
+    return Landing(spark, _existing(spark, options.landing), options.files_per_chunk)
+
+
+def _land(spark: SparkSession, options: Options) -> None:
+    """add a GeoJSON sequence export to the landing folder that the streaming commands read"""
+    Landing.replay(_lines(spark, options.input, options.region), options.landing)
+
+
 def _stream(spark: SparkSession, options: Options) -> None:
-    """compile a folder of arriving export files chunk by chunk, resuming after a stop"""
-    landing = Landing(spark, _existing(spark, options.input), options.files_per_chunk)
+    """compile a landing folder chunk by chunk, resuming after a stop"""
     relations = _lines(spark, options.relations, options.region)
-    compile_stream(landing, relations, options.work, options.output, _build(spark, options))
+    compile_stream(_landing(spark, options), relations, options.work, options.output, _build(spark, options))
+
+
+def _funnel(spark: SparkSession, options: Options) -> None:
+    """update and show the counts of kept and rejected lines in a landing folder"""
+    funnel.update_funnel(_landing(spark, options), options.work)
+    funnel.read_funnel(spark, options.work).sort("region", "outcome").show(_ROWS_SHOWN, truncate=False)
+
+
+def _upsert(spark: SparkSession, options: Options) -> None:
+    """apply the new files of a landing folder to a worldwide table of current places"""
+    book = RuleBook.from_rules(_rules(spark, options))
+    upsert.upsert_places(_landing(spark, options), book, options.work, options.year)
 
 
 def _convert(spark: SparkSession, options: Options) -> None:
     """convert a PBF file, or a folder of them, into one dataset per file"""
-    files = PbfFiles.at(spark, options.input, options.region)
-    convert_pbf_files(files, options.output, _build(spark, options))
+    convert_pbf_files(pbf.PbfFiles.at(spark, options.input), options.output, _build(spark, options))
 
 
 def _prefilter(spark: SparkSession, options: Options) -> None:
-    """shrink the element tables of a data folder to what places need"""
-    write_extract(prefilter(read_map(spark, _existing(spark, options.input))), options.output)
+    """shrink PBF files or element tables to what places need"""
+    write_extract(prefilter(_raw_map(spark, options.input)), options.output)
 
 
 def _zones(spark: SparkSession, options: Options) -> None:
-    """compile the element tables of a data folder in three longitude zones and merge them"""
-    raw, build = read_map(spark, _existing(spark, options.input)), _build(spark, options)
+    """compile PBF files or element tables in three longitude zones and merge them"""
+    raw, build = _raw_map(spark, options.input), _build(spark, options)
     zones.compile_zones(raw, f"{options.work}/zones", build, Zones(cuts=tuple(options.cuts)))
     zones.merge_zones(spark, f"{options.work}/zones", options.output, build)
 
 
 def _world(spark: SparkSession, options: Options) -> None:
-    """build every listed region from the element tables of a data folder, resuming after a stop"""
+    """build every listed region from PBF files or element tables, resuming after a stop"""
     prefiltered = storage.exists(spark, f"{options.work}/extracts")
-    raw = None if prefiltered else read_map(spark, _existing(spark, options.input))
+    raw = None if prefiltered else _raw_map(spark, options.input)
     manifest = world.build_release(raw, options.work, options.output, _build(spark, options))
-    manifest.sort("region").show(world.MAX_REGIONS, truncate=False)
+    manifest.sort("region").show(_ROWS_SHOWN, truncate=False)
 
 
 def _landmarks(spark: SparkSession, options: Options) -> None:
@@ -160,7 +193,8 @@ def _refresh(spark: SparkSession, options: Options) -> None:
 
 def _lint(spark: SparkSession, options: Options) -> None:
     """fail if the category mappings have orphans, blanks or duplicates"""
-    _fail_on_rows(lint_mappings(*_mapping_tables(spark, options)), "the category mappings have problems")
+    findings = lint_mappings(_rules(spark, options), _taxonomy(spark, options))
+    _fail_on_rows(findings, "the category mappings have problems")
 
 
 def _audit(spark: SparkSession, options: Options) -> None:
@@ -197,8 +231,11 @@ _MAPPINGS = "--rules --taxonomy --separator"
 _BUILD = f"{_MAPPINGS} --country-code --spatial-filter --build-version --year"
 _COMMANDS: dict[Callable[[SparkSession, Options], None], str] = {
     _compile: f"input output --relations --region --regions {_BUILD}",
-    _stream: f"input output --work --files-per-chunk --relations --region --regions {_BUILD}",
-    _convert: f"input output --region --regions {_BUILD}",
+    _land: "input landing --region",
+    _stream: f"landing output --work --files-per-chunk --relations --region --regions {_BUILD}",
+    _funnel: "landing --work --files-per-chunk",
+    _upsert: "landing --work --files-per-chunk --rules --separator --year",
+    _convert: f"input output --regions {_BUILD}",
     _prefilter: "input output",
     _zones: f"input output --work --cuts --regions {_BUILD}",
     _world: f"input regions output --work {_BUILD}",
