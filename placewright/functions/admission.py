@@ -1,7 +1,7 @@
 """Which map features are places, judged by their tags.
 
 The conditions read the feature columns ``tags``, ``osm_type`` and ``is_area`` and are never null.
-Those that take ``is_area`` can be asked how they would judge the feature with another shape.
+Those that take ``is_area`` can also be asked about the same feature with another shape.
 """
 
 from placewright import vocabulary

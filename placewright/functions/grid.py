@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 EARTH_RADIUS_M = 6371000
 METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
@@ -10,6 +11,15 @@ METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
 _SLACK = 1 + 1e-9
 
 
+class Box(NamedTuple):
+    """A range of longitudes and latitudes that includes its edges."""
+
+    west: float
+    south: float
+    east: float
+    north: float
+
+
 def distance_m(lon: str, lat: str, to_lon: str, to_lat: str, at_lat: str | None = None) -> str:
     """Metres between two points, with longitudes scaled at ``at_lat`` (by default ``lat``)."""
     dx = f"(radians({to_lon} - {lon}) * cos(radians({at_lat or lat})))"
@@ -38,6 +48,7 @@ class Grid:
 
     Cells are addressed by ``cell_y`` (the band) and ``cell_x``. With ``bits``, each is divided
     into 2**bits by 2**bits finer ones, whose numbers shift right to those of the coarser cell.
+    The grid ends at 720 degrees in every direction, and anything beyond falls on its edge.
     """
 
     cell_m: float

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame
 
 from placewright.frames import derive, join_summary, project, summarise, union
 from placewright.functions import places as place
+from placewright.functions.grid import Box
 from placewright.functions.text import name_key, quote
-from placewright.operators.elements import Box
-from placewright.operators.proximity import nearest_within
+from placewright.operators.nearest import NearestJoin
 
 MATCH_RADIUS_M = 100
 NEIGHBOUR_RADIUS_M = 5_000
 
+_NAME_KEY = f"nullif({name_key(place.NAME)}, '')"
+
 
 def count_categories(places: DataFrame, box: Box, country: str) -> DataFrame:
     """Places per category within a box and a country. The box prunes Parquet row groups."""
@@ -82,35 +84,36 @@ def gap_cells(own: DataFrame, provider: DataFrame, cells_per_degree: int = 100)
     return derive(counted, gap="provider_places - own_places").where("gap > 0")
 
 
-def _nearest(own: DataFrame, provider: DataFrame, key: str, radius_m: float, count: bool) -> DataFrame:
-    targets, origins = (project(rows, "id", key=key, **place.POINT) for rows in (own, provider))
-    names = {"origin_id": "provider_id", "target_id": "place_id", "n_targets": "n_candidates"}
-    return nearest_within(origins, targets, ["key"], radius_m, count).withColumnsRenamed(names)
+def _with_nearest(own: DataFrame, provider: DataFrame, key: str, join: NearestJoin) -> DataFrame:
+    targets = project(own, "id", key=key, **place.POINT)
+    origins = project(provider, provider_id="id", provider_category=place.CATEGORY, key=key, **place.POINT)
+    return join.run(origins, targets).withColumnRenamed("target_id", "place_id")
 
 
 def match_by_name(own: DataFrame, provider: DataFrame, radius_m: float = MATCH_RADIUS_M) -> DataFrame:
     """For each listing, the nearest released place of the same name, and how many there are."""
-    return _nearest(own, provider, f"nullif({name_key(place.NAME)}, '')", radius_m, count=True)
+    matched = _with_nearest(own, provider, _NAME_KEY, NearestJoin(("key",), radius_m, counting=True))
+    return project(matched, "provider_id", "place_id", "distance_m", n_candidates="n_targets")
 
 
 def nearest_of_category(
     own: DataFrame, provider: DataFrame, radius_m: float = NEIGHBOUR_RADIUS_M
 ) -> DataFrame:
     """For each listing, the nearest released place of the same category."""
-    return _nearest(own, provider, place.CATEGORY, radius_m, count=False)
+    matched = _with_nearest(own, provider, place.CATEGORY, NearestJoin(("key",), radius_m))
+    return matched.select("provider_id", "place_id", "distance_m")
 
 
-def category_crosswalk(
-    own: DataFrame, provider: DataFrame, radius_m: float = MATCH_RADIUS_M
-) -> DataFrame:
+def category_crosswalk(own: DataFrame, provider: DataFrame, radius_m: float = MATCH_RADIUS_M) -> DataFrame:
     """For each own category, the provider category that most of its matched venues have."""
-    name = f"nullif({name_key(place.NAME)}, '')"
-    listings = provider.where(f"{place.CATEGORY} IS NOT NULL")
-    matches = _nearest(own, listings, name, radius_m, count=False).where("place_id IS NOT NULL")
-    theirs = project(listings, provider_id="id", provider_category=place.CATEGORY)
-    ours = project(own, place_id="id", category=place.CATEGORY).where("category IS NOT NULL")
-    ours = summarise(ours, ["place_id"], own_category="min(category)")
-    pairs = join_summary(matches.join(theirs, "provider_id"), ours, ["place_id"])
+    categorised = f"{place.CATEGORY} IS NOT NULL"
+    matched = _with_nearest(own, provider.where(categorised), _NAME_KEY, NearestJoin(("key",), radius_m))
+    ours = project(own.where(categorised), place_id="id", category=place.CATEGORY)
+    pairs = join_summary(
+        matched.where("place_id IS NOT NULL"),
+        summarise(ours, ["place_id"], own_category="min(category)"),
+        ["place_id"],
+    )
     favourites = summarise(
         summarise(pairs, ["own_category", "provider_category"], n="count(*)"),
         ["own_category"],

@@ -8,7 +8,7 @@ from placewright.frames import join_summary, project, summarise
 from placewright.functions.places import CATEGORY, HAS_POINT, NAME, POINT
 from placewright.functions.text import case, name_key, non_blank, record
 from placewright.operators.graphs import connected_components
-from placewright.operators.proximity import proximity_links
+from placewright.operators.linking import Linker
 
 
 def deduplicate(places: DataFrame, by: Sequence[str], cells_per_degree: int = 1000) -> DataFrame:
@@ -55,8 +55,9 @@ def cluster_duplicates(places: DataFrame, by: Sequence[str], radius_m: float = 1
     """
     comparable = places.where(f"{non_blank(NAME)} AND {CATEGORY} IS NOT NULL AND {HAS_POINT}")
     points = project(comparable, *by, "id", name=name_key(NAME), category=CATEGORY, **POINT)
-    venue = [*by, "name", "category"]
-    links = proximity_links(points, venue, radius_m)
+    venue = (*by, "name", "category")
+    links = Linker(venue, radius_m).run(points)
+    # With each venue's links side by side, most clusters are resolved in the first pass.
     by_venue = links.hint("rebalance", *venue).sortWithinPartitions(*venue)
     members = project(connected_components(by_venue, by), *by, id="vertex", cluster_id="component")
 

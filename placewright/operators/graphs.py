@@ -52,10 +52,10 @@ def shortest_paths(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     return paths
 
 
-def _contract_batches(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _stars_per_batch(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Replace the edges of each Arrow batch by stars around the least vertex that they reach."""
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def to_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ends = pd.concat([batch.assign(source=batch[end]) for end in ("source", "target")])
             numbers = ends.groupby([*scope, "source"], sort=True).ngroup().to_numpy()
@@ -68,7 +68,7 @@ def _contract_batches(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
             stars = vertices.assign(target=vertices["source"].to_numpy()[root])
             yield stars[stars["source"] != stars["target"]]
 
-    return edges.mapInPandas(contract, edges.schema)
+    return edges.mapInPandas(to_stars, edges.schema)
 
 
 def _forms_stars(edges: DataFrame, scope: Sequence[str]) -> bool:
@@ -88,7 +88,7 @@ def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
     in MapReduce and Beyond" (2014), after resolving what each batch of edges can on its own.
     """
-    stars = _contract_batches(edges.select(*scope, "source", "target"), scope)
+    stars = _stars_per_batch(edges.select(*scope, "source", "target"), scope)
     edges = materialise(stars.distinct())
     while not _forms_stars(edges, scope):
         upward = edges.withColumnsRenamed({"source": "larger"}).withColumnRenamed("target", "source")

@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from placewright import storage
+from placewright.functions.grid import Box
 from placewright.operators import coverage, prediction
-from placewright.operators.elements import Box
 from placewright.queries.releases import NEW_BUILD, published_places
 from placewright.sources.tables import read_table
 

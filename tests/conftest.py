@@ -51,5 +51,7 @@ def build(spark):
     rules = table(spark, "category_rules", [dict(category="coffee_shop", tag_expr="amenity=cafe")])
     taxonomy = table(spark, "category_paths", [dict(category="coffee_shop", path="[food,coffee_shop]")])
     codes = {"north": "XA", "south": "XA", "isle": "", "void": "XB"}
-    regions = table(spark, "map_regions", [dict(region=name, country_code=code) for name, code in codes.items()])
+    regions = table(
+        spark, "map_regions", [dict(region=name, country_code=code) for name, code in codes.items()]
+    )
     return Build(Mappings.from_tables(rules, taxonomy), regions, version="test-build")

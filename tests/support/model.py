@@ -165,7 +165,9 @@ class Model:
     def assembled(self, multipolygons):
         """The model of the export that the raw elements amount to, given their area relations."""
         elements = {
-            (row["region"], f"osm:{kind}/{row[f'{kind}_id']}"): row | {"@type": kind, "@id": row[f"{kind}_id"]}
+            (
+                row["region"], f"osm:{kind}/{row[f'{kind}_id']}"
+            ): row | {"@type": kind, "@id": row[f"{kind}_id"]}
             for kind in ("node", "way", "relation")
             for row in self.select(f"SELECT *, floor(epoch(edited_at))::BIGINT AS edited FROM map_{kind}s")
         }
@@ -178,7 +180,9 @@ class Model:
         for key, kind, coordinates in shapes:
             e = elements[key]
             tags = {k: v for k, v in e["tags"].items() if (k, kind) != ("type", "MultiPolygon")}
-            tags |= {"@type": e["@type"], "@id": e["@id"], "@version": e["version"], "@timestamp": e["edited"]}
+            tags |= {
+                "@type": e["@type"], "@id": e["@id"], "@version": e["version"], "@timestamp": e["edited"]
+            }
             lines.append((key[0], feature_line(kind, coordinates, tags)))
         for e in elements.values():
             if e["@type"] == "relation" and e["tags"].get("type") in ("site", "parking"):
@@ -230,7 +234,9 @@ class Model:
         for region, rings, box in self.borders:
             if all(low <= value <= high for value, (low, high) in zip((lon, lat), box)):
                 outside = geometry.locate((lon, lat), rings) == "outside"
-                gaps = (geometry.distance_to_segment((lon, lat), *s) for ring in rings for s in pairwise(ring))
+                gaps = (
+                    geometry.distance_to_segment((lon, lat), *s) for ring in rings for s in pairwise(ring)
+                )
                 offers.append((min(gaps) if outside else 0, region))
         offers = [offer for offer in offers if offer[0] <= 0.05]
         for distance, region in offers:

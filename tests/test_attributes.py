@@ -25,7 +25,9 @@ def test_name_rules(spark):
         "official_name:fr=A|loc-name:de=B": [["local", "de", "B"], ["official", "fr", "A"]],
         "reg_name=A|int_name=B": [["international", None, "B"], ["regional", None, "A"]],
     }
-    assert_per_feature(spark, f"transform({attributes.NAME_RULES}, r -> array(r.variant, r.language, r.value))", cases)
+    assert_per_feature(
+        spark, f"transform({attributes.NAME_RULES}, r -> array(r.variant, r.language, r.value))", cases
+    )
 
 
 def test_brand(spark):
@@ -51,7 +53,9 @@ def test_addresses(spark):
 
 
 def test_contacts_prefer_the_plain_tag_and_are_not_split(spark):
-    cases = {"phone=1;2|contact:phone=3": ["1;2"], "phone=|contact:phone=3": [""], "contact:phone=3": ["3"], "": []}
+    cases = {
+        "phone=1;2|contact:phone=3": ["1;2"], "phone=|contact:phone=3": [""], "contact:phone=3": ["3"], "": []
+    }
     assert_per_feature(spark, attributes.contact_list("phone"), cases)
 
 

@@ -99,7 +99,11 @@ def test_countries(spark):
         (-0.04, -0.04): [None, "none"],
         (30.5, 0.5): [None, "none"],
     }
-    points = frame(spark, "line_id int, lon double, lat double", [dict(line_id=n, lon=x, lat=y) for n, (x, y) in enumerate(cases)])
+    points = frame(
+        spark,
+        "line_id int, lon double, lat double",
+        [dict(line_id=n, lon=x, lat=y) for n, (x, y) in enumerate(cases)],
+    )
     assigned = with_country(points, table(spark, "map_regions", regions))
     assert dict(zip(cases, in_line_order(assigned, "array(country_code, placement)"))) == cases
 

@@ -141,7 +141,10 @@ def test_zones_lose_and_double_nothing_at_the_cuts(spark, build):
     park = dict(leisure="park", name="Green")
     raw = extract(
         spark,
-        *(node(n, lon, 40.0, amenity="parking_entrance") for n, lon in enumerate([-179, -100, -85, 179], 101)),
+        *(
+            node(n, lon, 40.0, amenity="parking_entrance")
+            for n, lon in enumerate([-179, -100, -85, 179], 101)
+        ),
         *square_nodes(1, -110, 20, 35),
         *square_nodes(11, -120, 0, 1),
         *square_nodes(21, -70, 0, 2),

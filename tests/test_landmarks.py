@@ -67,7 +67,9 @@ def test_a_campus_has_one_main_facility(spark):
 @pytest.fixture(scope="module")
 def staged(spark):
     border = json.dumps({"type": "MultiPolygon", "coordinates": [[square(0, 0, 20)]]})
-    regions = table(spark, "map_regions", [dict(region="north", country_code="XA", continent="mu", border=border)])
+    regions = table(
+        spark, "map_regions", [dict(region="north", country_code="XA", continent="mu", border=border)]
+    )
     lines = [
         line(ZOO | {"fee": "yes"}, BOW_TIE, "relation/1", version=2),
         ("south", line(ZOO | {"name": "Older"}, BOW_TIE, "relation/1", version=1)),
@@ -85,7 +87,9 @@ def test_landmark_files_declare_both_geometries(staged, tmp_path):
     rows = {row["osm_type"]: row for row in file.read().to_pylist()}
     assert list(rows["R"]) == list(LANDMARK_TYPES)
     assert json.loads(rows["R"]["tags"]) == ZOO
-    assert geometry.locate_in(*(geometry.read_wkb(rows["R"][name]) for name in ("geom", "footprint"))) == "inside"
+    assert geometry.locate_in(
+        *(geometry.read_wkb(rows["R"][name]) for name in ("geom", "footprint"))
+    ) == "inside"
     assert rows["N"]["footprint"] is None
     geo = json.loads(file.metadata.metadata[b"geo"])
     assert geo["primary_column"] == "geom"

@@ -6,7 +6,8 @@ import random
 import pytest
 
 from placewright.operators.duplicates import cluster_duplicates, deduplicate
-from placewright.operators.proximity import nearest_within, proximity_links
+from placewright.operators.linking import Linker
+from placewright.operators.nearest import NearestJoin
 from tests.support import geometry
 from tests.support.rows import assert_same_rows, frame, place, places
 from tests.test_graphs import distances
@@ -44,8 +45,8 @@ def odd_landscape(rng):
     ]
 
 
-@pytest.mark.parametrize("count, capacity", [(True, 1000), (True, 8), (False, 8)])
-def test_nearest_within(spark, count, capacity):
+@pytest.mark.parametrize("counting, capacity", [(True, 1000), (True, 8), (False, 8)])
+def test_nearest_within(spark, counting, capacity):
     rng = random.Random(1)
     unusable = [dict(key=None, lon=8.0, lat=50.0), dict(key="a", lon=None, lat=None)]
     origins, targets = numbered(odd_landscape(rng) + unusable, "o"), numbered(odd_landscape(rng), "t")
@@ -53,13 +54,16 @@ def test_nearest_within(spark, count, capacity):
     expected = []
     for origin in origins:
         alike = [t for t in targets if origin["lon"] is not None and t["key"] == origin["key"]]
-        offers = [(geometry.distance_m((origin["lon"], origin["lat"]), (t["lon"], t["lat"])), t["id"]) for t in alike]
+        offers = [
+            (geometry.distance_m((origin["lon"], origin["lat"]), (t["lon"], t["lat"])), t["id"])
+            for t in alike
+        ]
         offers = [offer for offer in offers if offer[0] <= 100]
         away, nearest = min(offers, default=(None, None))
         n_targets = len({id for _, id in offers})
-        expected.append(dict(origin_id=origin["id"], target_id=nearest, distance_m=away, n_targets=n_targets))
+        expected.append(origin | dict(target_id=nearest, distance_m=away, n_targets=n_targets))
     sides = frame(spark, POINTS, origins), frame(spark, POINTS, targets + numbered(unusable, "u"))
-    assert_same_rows(nearest_within(*sides, ["key"], 100, count, capacity), expected)
+    assert_same_rows(NearestJoin(("key",), 100, counting, capacity).run(*sides), expected)
 
 
 def components(pairs):
@@ -79,7 +83,7 @@ def test_links_connect_what_all_close_pairs_connect(spark, capacity):
     for n in range(12):
         rows += scatter(rng, 25, 30, n, 15) + scatter(rng, 25, 30 + 60 * METRE, n + (100 + 2 * n) * METRE, 15)
     rows = numbered(rows, "p")
-    links = proximity_links(frame(spark, POINTS, rows), ["key"], 100, capacity).distinct().collect()
+    links = Linker(("key",), 100, capacity).run(frame(spark, POINTS, rows)).distinct().collect()
     pairs = geometry.close_pairs([(row["id"], row["lon"], row["lat"]) for row in rows], 100)
     assert components((link.source, link.target) for link in links) == components(pairs)
     assert len(links) < 3 * len(rows) < len(pairs)
@@ -89,9 +93,9 @@ def test_a_crowd_costs_far_less_than_its_pairs(spark):
     crowd = spark.range(60_000).selectExpr(
         "string(id) AS id", "'a' AS key", "8 + id % 250 * 1e-6 AS lon", "50 + id div 250 * 1e-6 AS lat"
     )
-    nearest = nearest_within(crowd, crowd, ["key"], 100, count=True)
-    assert nearest.where("origin_id = target_id AND distance_m = 0 AND n_targets = 60000").count() == 60_000
-    assert proximity_links(crowd, ["key"], 100).count() < 60_010
+    nearest = NearestJoin(("key",), 100, counting=True).run(crowd, crowd)
+    assert nearest.where("id = target_id AND distance_m = 0 AND n_targets = 60000").count() == 60_000
+    assert Linker(("key",), 100).run(crowd).count() < 60_010
 
 
 def test_clusters_follow_chains_across_regions_and_names(spark):

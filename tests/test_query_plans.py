@@ -57,7 +57,9 @@ def test_top_lists_are_cut_before_the_shuffle(spark, data_dir, plan):
     assert re.search(r"WindowGroupLimit .* 50, Partial", plan(releases.top_categories(spark, data_dir)))
 
 
-@pytest.mark.parametrize("query", [views.search_places, providers.nearest_same_category, sites.building_anchors])
+@pytest.mark.parametrize(
+    "query", [views.search_places, providers.nearest_same_category, sites.building_anchors]
+)
 def test_spatial_joins_are_equi_joins_on_cells(spark, data_dir, plan, query):
     text = plan(query(spark, data_dir))
     assert re.search(r"Join \[[^\]]*cell_x", text)

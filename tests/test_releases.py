@@ -106,12 +106,18 @@ def test_held_out_labels_change_no_prediction(spark, data_dir):
     held_out = "right(id, 1) IN ('0', '1', '2') AND categories.primary IS NOT NULL"
     secret = "named_struct('primary', 'secret', 'alternate', categories.alternate)"
     relabelled = derive(listings, categories=f"IF({held_out}, {secret}, categories)").repartition(5)
-    assert_same_rows(prediction.predict_categories(relabelled), prediction.predict_categories(listings), ["label"])
+    assert_same_rows(
+        prediction.predict_categories(relabelled), prediction.predict_categories(listings), ["label"]
+    )
 
 
 def test_prediction_needs_training_but_no_name(spark):
     unlabelled = [place("x", name="Old Bakery"), place("y")]
-    training = [place("a3", name="New BAKERY", category="bakery"), *[place(f"b{n}", category="bar") for n in (4, 5)]]
+    training = [
+        place("a3", name="New BAKERY", category="bakery"), *[place(f"b{n}", category="bar") for n in (4, 5)]
+    ]
     predicted = prediction.predict_categories(places(spark, unlabelled + training)).select("id", "predicted")
     assert dict(predicted.collect()) == {"x": "bakery", "y": "bar"}
-    assert {row.predicted for row in prediction.predict_categories(places(spark, unlabelled)).collect()} == {None}
+    assert {
+        row.predicted for row in prediction.predict_categories(places(spark, unlabelled)).collect()
+    } == {None}
