@@ -80,9 +80,7 @@ def _raw_map(spark: SparkSession, path: str) -> Extract:
     """The element tables of a data folder, or else its PBF files, each named for its region."""
     if storage.exists(spark, table_path(path, "map_nodes")):
         return read_map(spark, path)
-    scan = pbf.scan(pbf.PbfFiles.at(spark, path)).stored()
-    pbf.warn_of_files(scan.files().where("NOT readable"))
-    return scan.extract(scope="region")
+    return pbf.load(pbf.PbfFiles.at(spark, path)).extract(scope="region")
 
 
 def _build(spark: SparkSession, options: Options) -> Build:

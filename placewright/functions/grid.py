@@ -19,6 +19,10 @@ class Box(NamedTuple):
     east: float
     north: float
 
+    def holds_point(self) -> str:
+        """SQL for whether ``lon`` and ``lat`` lie in the box."""
+        return f"lon BETWEEN {self.west}D AND {self.east}D AND lat BETWEEN {self.south}D AND {self.north}D"
+
 
 def distance_m(lon: str, lat: str, to_lon: str, to_lat: str, at_lat: str | None = None) -> str:
     """Metres between two points, with longitudes scaled at ``at_lat`` (by default ``lat``)."""

@@ -97,5 +97,5 @@ def with_positions(ordered: DataFrame, by: Sequence[str]) -> DataFrame:
     slices = summarise(numbered, [*by, "slice"], n="count(*)", first_serial="min(serial)")
     earlier = f"sum(n) OVER (PARTITION BY {', '.join(by)} ORDER BY slice) - n"
     shifts = project(slices, *by, "slice", shift=f"{earlier} - first_serial + 1")
-    placed = numbered.join(shifts, [*by, "slice"])
+    placed = numbered.join(materialise(shifts), [*by, "slice"])
     return project(placed, "* EXCEPT (slice, serial, shift)", position="serial + shift")

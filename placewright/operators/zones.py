@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from placewright.extract import Extract
 from placewright.frames import derive, project, summarise, union
 from placewright.functions.text import quote_all
-from placewright.operators.assembly import IS_AREA_RELATION, MEMBER_WAYS, node_positions
+from placewright.operators.assembly import IS_AREA_RELATION, MEMBER_WAYS, join_nodes, node_positions
 from placewright.operators.relations import IS_SITE
 from placewright.storage import materialise
 
@@ -51,8 +51,8 @@ def cut_zones(extract: Extract, zones: Zones) -> Extract:
 
     points = project(node_positions(extract), *scope, "node_id", zone=zones.number())
     vertices = extract.ways.selectExpr(*way, "explode(refs) AS node_id")
-    way_spans = summarise(vertices.join(points, [*scope, "node_id"]), way, west="min(zone)", east="max(zone)")
-    way_spans = materialise(way_spans)
+    placed = join_nodes(vertices, points, scope)
+    way_spans = materialise(summarise(placed, way, west="min(zone)", east="max(zone)"))
 
     areas = extract.relations.where(IS_AREA_RELATION)
     outlines = areas.selectExpr(*relation, f"explode({MEMBER_WAYS}) AS way_id")

@@ -94,7 +94,8 @@ def dataset_extents(spark: SparkSession, data_dir: str) -> DataFrame:
 def hilbert_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's position along a Hilbert curve over its dataset's extent."""
     points = derive(_numbered_places(spark, data_dir).where(HAS_POINT), **POINT)
-    keyed = ordering.with_hilbert_key(points, ordering.dataset_extents(points, DATASET), DATASET)
+    extents = storage.materialise(ordering.dataset_extents(points, DATASET))
+    keyed = ordering.with_hilbert_key(points, extents, DATASET)
     narrow = keyed.select(*DATASET, "id", "hilbert_key", "row_no")
     ordered = ordering.sort_along_curve(narrow, DATASET, ["id", "row_no"])
     return ordering.with_positions(ordered, DATASET).select(*DATASET, "position", "id", "hilbert_key")

@@ -5,6 +5,7 @@ from unittest.mock import ANY
 
 import pytest
 
+from placewright.functions.grid import Box
 from placewright.operators import assembly, elements
 from placewright.operators.compiler import resolve_extract
 from placewright.operators.profiling import tag_profile
@@ -65,7 +66,7 @@ def test_boxes_keep_ways_whole(spark):
         relation(3, "r2"),
         relation(4, "n3"),
     )
-    boxes = {"a": elements.Box(0, 0, 1, 1), "b": elements.Box(1, 0, 2, 1)}
+    boxes = {"a": Box(0, 0, 1, 1), "b": Box(1, 0, 2, 1)}
     assert listed(elements.cut_boxes(raw, boxes), "box", "inside") == [
         ("n1", "a", True), ("n2", "a", True), ("n2", "b", True), ("n3", "a", False), ("n5", "a", False),
         *[(name, "a", None) for name in ("r1", "r2", "r3", "w1")],
