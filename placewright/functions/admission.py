@@ -18,7 +18,7 @@ from placewright.functions.tags import (
     tag_is,
     tagged_as,
 )
-from placewright.functions.text import all_of, any_of, case, one_of
+from placewright.functions.text import all_of, any_of, case, one_of, seldom
 
 IS_FURNITURE = tag_is("amenity", *vocabulary.FURNITURE)
 IS_SIGN = all_of(
@@ -32,17 +32,19 @@ IS_NAMED_NATURAL = all_of(tag_is("natural", *vocabulary.NATURAL_FEATURES), has("
 _CORROBORATING_KEYS = ("wikidata", *vocabulary.CONTACTS, *prefixed(["contact"], vocabulary.CONTACTS))
 IS_CORROBORATED = all_of(has_text("name"), has_text(*_CORROBORATING_KEYS))
 
+_DESTINATION_KEYS = (*LIFECYCLE_KEYS, "shop", "office", "craft", "healthcare")
 _TELLING_KEYS = (
-    *LIFECYCLE_KEYS,
+    *_DESTINATION_KEYS,
+    *_CORROBORATING_KEYS,
     *prefixed(("disused", "construction"), LIFECYCLE_KEYS),
-    "shop", "office", "craft", "healthcare", "historic", "company", "man_made", "natural",
-    "building", "landuse", *_CORROBORATING_KEYS,
+    "historic", "company", "man_made", "natural", "building", "landuse",
 )
 
 # A cheap test that every candidate passes, whatever its shape. It spares roads and anonymous
 # buildings, which are most of the map, from being assembled at all.
 MAY_BE_CANDIDATE = any_of(all_of(has("name", "brand", "operator"), has(*_TELLING_KEYS)), IS_UTILITY)
 
+_CLOSURE_NOTICES = ("renovation", "temporary:closure", "reopening_date")
 _HAS_FUNCTION = tag_is("building", *vocabulary.FUNCTIONAL_BUILDINGS)
 
 
@@ -55,12 +57,8 @@ def is_closed_landmark(is_area: str = "is_area") -> str:
     major = any_of(
         *(one_of(lifecycle_tag(key), kinds) for key, kinds in vocabulary.MAJOR_FACILITIES.items())
     )
-    closed = any_of(
-        has(*prefixed(("disused", "construction"), LIFECYCLE_KEYS)),
-        is_set("disused", "construction"),
-        has("renovation", "temporary:closure", "reopening_date"),
-        tag_is("opening_hours:covid19", "open"),
-    )
+    signs = (*prefixed(("disused", "construction"), LIFECYCLE_KEYS), *_CLOSURE_NOTICES)
+    closed = any_of(has(*signs), is_set("disused", "construction"), tag_is("opening_hours:covid19", "open"))
     identified = has(
         "wikidata", "wikipedia", "operator", "brand", "addr:street", "addr:postcode", "addr:city"
     )
@@ -69,7 +67,7 @@ def is_closed_landmark(is_area: str = "is_area") -> str:
         has("end_date", "ruins"),
         has_namespace("demolished", "razed", "removed", "abandoned", "was"),
     )
-    return all_of(_has_extent(is_area), has("name"), major, closed, identified, f"NOT {gone}")
+    return all_of(_has_extent(is_area), closed, seldom(all_of(has("name"), major, identified, f"NOT {gone}")))
 
 
 def is_search_area(is_area: str = "is_area") -> str:
@@ -90,35 +88,28 @@ def is_functional_building(is_area: str = "is_area") -> str:
 def is_candidate(is_area: str = "is_area") -> str:
     """The admission rule: an identifiable destination that is no minor object, or a special case."""
     identifiable = any_of(has("name", "brand"), all_of(has("operator"), lacks("man_made")))
-    destination = any_of(
-        has("amenity", "shop", "tourism"),
-        has("leisure", "office", "craft", "healthcare", "railway", "aeroway"),
+    inferred = any_of(
         IS_NAMED_NATURAL,
         all_of(has("historic", "company", "man_made"), has("name", "brand")),
-        all_of(
-            IS_CORROBORATED,
-            lacks("barrier", "power", "highway"),
-            any_of(is_area, lacks("building")),
-        ),
-    )
-    mere_furniture = all_of(
-        IS_FURNITURE, any_of(lacks("tourism"), tag_is("tourism", "information"))
+        all_of(IS_CORROBORATED, lacks("barrier", "power", "highway"), any_of(is_area, lacks("building"))),
     )
+    destination = any_of(has(*_DESTINATION_KEYS), seldom(inferred))
+    mere_furniture = all_of(IS_FURNITURE, any_of(lacks("tourism"), tag_is("tourism", "information")))
     mere_sign = all_of(IS_SIGN, lacks("leisure"), any_of(lacks("amenity"), IS_FURNITURE))
     no_business = lacks("shop", "historic", "office", "company", "craft", "healthcare")
-    minor = any_of(IS_TECHNICAL, all_of(any_of(mere_furniture, mere_sign), no_business))
+    suspect = any_of(IS_FURNITURE, has("information"))
+    minor = any_of(IS_TECHNICAL, all_of(suspect, seldom(any_of(mere_furniture, mere_sign)), no_business))
+    special = any_of(is_functional_building(is_area), is_search_area(is_area), is_closed_landmark(is_area))
     return any_of(
         all_of(any_of(all_of(identifiable, destination), IS_UTILITY), f"NOT {minor}"),
-        is_functional_building(is_area),
-        is_search_area(is_area),
-        is_closed_landmark(is_area),
+        all_of(has("name"), seldom(special)),
     )
 
 
-# Why the tags rule a feature out, or null. Being an area can only help a feature, and if that is
-# all that admits it, it must be a named functional building.
+# Why the tags rule a feature out, or null. Being an area helps only a named feature, and if that
+# is all that admits it, it must be a functional building.
 TAG_REJECTION = case(
     (is_candidate("false"), "NULL"),
-    (f"NOT {all_of('is_area', is_candidate('true'))}", "'not_candidate'"),
-    (f"NOT {all_of(_HAS_FUNCTION, has('name'))}", "'early_reject'"),
+    (f"NOT {all_of('is_area', has('name'), seldom(is_candidate('true')))}", "'not_candidate'"),
+    (f"NOT {_HAS_FUNCTION}", "'early_reject'"),
 )

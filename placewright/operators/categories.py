@@ -23,6 +23,7 @@ from placewright.functions.text import (
     quote,
     quote_all,
     record,
+    seldom,
     trimmed,
 )
 from placewright.operators.taxonomy import SPORTS_GROUNDS, category_lookups
@@ -99,7 +100,7 @@ class RuleBook:
 
 
 def _effective_tags() -> dict[str, str]:
-    unexplained = all_of(lacks(*_KIND_KEYS), IS_CORROBORATED)
+    unexplained = all_of(lacks(*_KIND_KEYS), seldom(IS_CORROBORATED))
     inferred = case((_IS_IT_COMPANY, "'it'"), (any_of(has("company"), unexplained), "'company'"))
     values = {key: lifecycle_tag(key) if key in LIFECYCLE_KEYS else tag(key) for key in RULE_KEYS}
     return values | {"office": first_of(tag("office"), inferred)}
@@ -145,7 +146,7 @@ _LATER_STEPS = (
     first_of("leisure_rule", "office_rule", "company_rule"),
     "by_company",
     first_of(*(f"{key}_rule" for key in _LATE_KEYS)),
-    f"IF(corroborated, {_OFFICE}, by_building)",
+    f"IF({seldom(IS_CORROBORATED)}, {_OFFICE}, by_building)",
     first_of(
         "amenity", "shop", "nullif(tourism, 'information')", "leisure",
         "highway", "man_made", "emergency", "landuse", "`natural`",
@@ -175,7 +176,6 @@ def categorise(features: DataFrame, book: RuleBook) -> DataFrame:
         **EFFECTIVE_TAGS,
         cuisines=_listed_values("cuisine"),
         sports=_listed_values("sport"),
-        corroborated=IS_CORROBORATED,
         by_company=_BY_COMPANY,
         by_building=_BY_BUILDING,
         information_category=_INFORMATION_CATEGORY,

@@ -6,26 +6,15 @@ outlines first, and the answer is joined back to the lines afterwards.
 
 from pyspark.sql import DataFrame
 
-from placewright.frames import derive, join_summary, mark_repeated, pin, project, summarise, union
-from placewright.functions import admission, landmarks, shapes
-from placewright.functions.tags import has, has_text, is_set, tag, tag_is
-from placewright.functions.text import case, one_of, quote, record
-from placewright.operators.containment import points_in_areas, with_best_holder
-from placewright.operators.geometry import with_geometry_status, with_point_and_area
-from placewright.operators.graphs import connected_components
-from placewright.operators.landmarks import current_features
+from placewright.frames import derive, join_summary, mark_repeated, pin, project, summarise
+from placewright.functions import admission, shapes
+from placewright.functions.tags import is_set
+from placewright.operators.containment import points_in_areas
+from placewright.operators.geometry import with_geometry_status
 from placewright.operators.relations import link_to_sites
 from placewright.operators.selection import select_places
 from placewright.storage import materialise
 
-# The kinds of facility that are often mapped as many buildings and units.
-CAMPUS_CLASSES = ("hospital", "university", "zoo", "theme_park")
-
-_CAMPUS_CLASS = case(
-    *((tag_is(*landmarks.CLASS_TAGS[name]), quote(name)) for name in CAMPUS_CLASSES),
-    (tag_is("building", "hospital", "university"), tag("building")),
-)
-
 # A point as its position, and an area as its coordinates with a digest of them.
 _POINT_OR_OUTLINE = {
     "lon": "IF(is_area, NULL, coordinates[0][0][0][0])",
@@ -94,50 +83,3 @@ def count_contents(features: DataFrame, memberships: DataFrame) -> DataFrame:
     )
     counted = join_summary(areas, contents, _OUTLINE, "left")
     return project(counted, "line_id", "id", **{n: f"coalesce({n}, 0)" for n in counts})
-
-
-def _facility_links(parts: DataFrame, members: DataFrame) -> DataFrame:
-    """Edges from each part to the largest area around it, to its sites and to its entity.
-
-    Sites and entities are vertices themselves, so n parts that share one need only n edges.
-    """
-    scope = ["region", "feature_class"]
-    within = with_best_holder(parts, parts.where("is_area"), scope, rank="struct(-area_m2, id)")
-    sites = members.where(one_of("relation_type", ("site", "building", "cluster")))
-    sites = sites.where(f"site_type IS NULL OR {one_of('site_type', CAMPUS_CLASSES)}")
-    sites = project(sites, "region", id="member_id", target="concat('site ', relation_id)").distinct()
-    entity = f"concat('entity ', {tag('wikidata')})"
-    links = [
-        project(within.where("holder IS NOT NULL"), *scope, "id", target="holder.id"),
-        parts.select(*scope, "id").join(sites, ["region", "id"]),
-        project(parts.where(has_text("wikidata")), *scope, "id", target=entity),
-    ]
-    return union(links).withColumnRenamed("id", "source").hint("rebalance", *scope)
-
-
-def group_facility_parts(features: DataFrame, members: DataFrame) -> DataFrame:
-    """Each active part of a hospital, university, zoo or theme park, with its ``facility_id``.
-
-    Parts of one class belong together if one lies in the other, or if they share a site relation
-    or a Wikidata id. The facility is the part that would pass as a landmark, then the largest,
-    then one with a Wikidata id, then the one with the smallest id.
-    """
-    is_part = f"{_CAMPUS_CLASS} IS NOT NULL AND NOT {landmarks.IS_INACTIVE}"
-    parts = with_point_and_area(current_features(features, is_part))
-    parts = materialise(derive(parts, feature_class=_CAMPUS_CLASS))
-
-    scope = ["region", "feature_class"]
-    components = connected_components(_facility_links(parts, members), scope)
-    grouped = project(
-        parts.join(components.withColumnRenamed("vertex", "id"), [*scope, "id"], "left"),
-        *scope, "id", "lon", "lat", "area_m2",
-        name=tag("name"),
-        is_landmark=landmarks.IS_LANDMARK,
-        has_entity=has("wikidata"),
-        component="coalesce(component, id)",
-    )
-    claim = record(
-        minor="NOT is_landmark", size="-coalesce(area_m2, 0)", unknown="NOT has_entity", id="id"
-    )
-    elected = summarise(grouped, [*scope, "component"], facility_id=f"min({claim}).id", n_parts="count(*)")
-    return join_summary(grouped, elected, [*scope, "component"]).drop("component", "has_entity")

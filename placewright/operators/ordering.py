@@ -14,7 +14,6 @@ from placewright.storage import materialise
 
 _BITS = 16
 _BITS_PER_STEP = 4
-_ROWS_PER_PARTITION = 1_000_000
 
 EXTENT = {"xmin": "min(lon)", "xmax": "max(lon)", "ymin": "min(lat)", "ymax": "max(lat)"}
 
@@ -71,18 +70,17 @@ def with_hilbert_key(rows: DataFrame, extents: DataFrame, by: Sequence[str]) ->
     return project(cells, "* EXCEPT (cell_x, cell_y)", hilbert_key=key)
 
 
-def sort_along_curve(rows: DataFrame, by: Sequence[str], ties: Sequence[str], n_rows: int = 0) -> DataFrame:
+def sort_along_curve(
+    rows: DataFrame, by: Sequence[str], ties: Sequence[str], partitions: int | None = None
+) -> DataFrame:
     """Range-partition and sort rows by dataset, ``hilbert_key`` and the ``ties`` columns.
 
     Ranges follow the data, so a large dataset or a dense city is spread over many partitions.
-    If ``n_rows`` is too much for the session's shuffle partitions, more are used.
     """
-    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    needed = n_rows // _ROWS_PER_PARTITION
-    partitions = [needed] if needed > configured else []
     order = [F.expr(name) for name in (*by, "curve_order", *ties)]
-    last_without_point = derive(rows, curve_order=f"coalesce(hilbert_key, {4**_BITS}L)")
-    return last_without_point.repartitionByRange(*partitions, *order).sortWithinPartitions(*order)
+    keyed = derive(rows, curve_order=f"coalesce(hilbert_key, {4**_BITS}L)")
+    ranged = keyed.repartitionByRange(partitions, *order) if partitions else keyed.repartitionByRange(*order)
+    return ranged.sortWithinPartitions(*order)
 
 
 def with_positions(ordered: DataFrame, by: Sequence[str]) -> DataFrame:

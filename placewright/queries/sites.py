@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placewright.operators import facilities, relations
+from placewright.operators import campuses, facilities, relations
 from placewright.operators.selection import select_places
 from placewright.queries.features import exported_features
 from placewright.sources.opl import parse_members
@@ -49,7 +49,7 @@ def facility_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _facility_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     features = exported_features(spark, data_dir)
-    return facilities.group_facility_parts(features, read_relation_members(spark, data_dir))
+    return campuses.group_facility_parts(features, read_relation_members(spark, data_dir))
 
 
 def elect_main_facilities(spark: SparkSession, data_dir: str) -> DataFrame:

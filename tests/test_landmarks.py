@@ -7,7 +7,7 @@ import pytest
 
 from placewright.errors import QualityGateError
 from placewright.frames import derive
-from placewright.operators.facilities import group_facility_parts
+from placewright.operators.campuses import group_facility_parts
 from placewright.operators.landmarks import consolidate
 from placewright.plans.landmarks import publish_landmarks, stage_landmarks
 from placewright.schemas import LANDMARK_TYPES
@@ -54,13 +54,14 @@ def test_a_campus_has_one_main_facility(spark):
         line({"amenity": "university", "name": "Medical School"}, point(2, 2), "node/6"),
         line(hospital, point(20, 20), "node/7"),
         line(hospital | {"disused": "yes"}, polygon(square(-5, -5, 50)), "way/8"),
+        line({"building": "hospital", "name": "GENERAL"}, polygon(square(20.002, 20, 0.001)), "way/9"),
     ]
     members = parse_members(text_lines(spark, ["r1 Ttype=site Mw1@,n4@", "r2 Ttype=route Mw1@,n7@"]))
     parts = group_facility_parts(features(spark, lines), members).collect()
     assert {row.id[4:]: (row.facility_id[4:], row.n_parts) for row in parts} == {
         **dict.fromkeys(["way/1", "way/2", "node/3", "node/4", "node/5"], ("way/1", 5)),
         "node/6": ("node/6", 1),
-        "node/7": ("node/7", 1),
+        **dict.fromkeys(["node/7", "way/9"], ("node/7", 2)),
     }
 
 
