@@ -129,7 +129,7 @@ def _is_nested(value, depth):
 
 def nested(geometry):
     """A geometry's coordinates at the depth of a MultiPolygon, or None if they are not sound."""
-    depth = DEPTHS.get(geometry.get("type")) if isinstance(geometry, dict) else None
+    depth = DEPTHS.get(str(geometry.get("type"))) if isinstance(geometry, dict) else None
     if depth is None or not _is_nested(geometry.get("coordinates"), depth):
         return None
     coordinates = geometry["coordinates"]
