@@ -80,7 +80,9 @@ def _raw_map(spark: SparkSession, path: str) -> Extract:
     """The element tables of a data folder, or else its PBF files, each named for its region."""
     if storage.exists(spark, table_path(path, "map_nodes")):
         return read_map(spark, path)
-    return pbf.load(pbf.PbfFiles.at(spark, path)).extract(scope="region")
+    loaded = pbf.load(pbf.PbfFiles.at(spark, path))
+    _fail_on_rows(loaded.report.where("NOT readable"), "damaged files would leave their regions empty")
+    return loaded.extract(scope="region")
 
 
 def _build(spark: SparkSession, options: Options) -> Build:

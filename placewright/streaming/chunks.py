@@ -24,9 +24,7 @@ class Landing:
     files_per_chunk: int
 
     @classmethod
-    def replay(
-        cls, lines: DataFrame, folder: str, chunks: int = _LEAST_CHUNKS
-    ) -> "Landing":
+    def replay(cls, lines: DataFrame, folder: str, chunks: int = _LEAST_CHUNKS) -> "Landing":
         """Land an existing export, for a backfill, in files that make at least ``chunks`` chunks."""
         spark = lines.sparkSession
         per_chunk = math.ceil(max(lines.count(), 1) / chunks)

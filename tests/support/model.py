@@ -30,6 +30,18 @@ def grouped(rows, *keys):
     return groups
 
 
+def distances(edges, starts):
+    """The fewest steps, one or more, to each vertex that the edges lead to."""
+    following = defaultdict(set)
+    for source, target in edges:
+        following[source].add(target)
+    steps, frontier, depth = {}, set(starts), 0
+    while frontier := {target for source in frontier for target in following[source]} - steps.keys():
+        depth += 1
+        steps |= dict.fromkeys(frontier, depth)
+    return steps
+
+
 def feature_line(kind, coordinates, properties):
     shape = {"type": kind, "coordinates": coordinates}
     return json.dumps({"type": "Feature", "geometry": shape, "properties": properties})

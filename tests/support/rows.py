@@ -1,6 +1,7 @@
 """Making small inputs, and comparing results as bags of rows."""
 
 import json
+import random
 from collections import Counter
 
 from pyspark.sql import DataFrame
@@ -49,6 +50,26 @@ def square(x=0.0, y=0.0, side=1.0):
     return [[x, y], [x + side, y], [x + side, y + side], [x, y + side], [x, y]]
 
 
+def _random_ring(rng):
+    if rng.random() < 0.25:
+        return square(rng.randrange(3), rng.randrange(3), rng.randrange(1, 7))
+    x, y, spread = rng.randrange(5), rng.randrange(5), rng.choice([2, 3, 7])
+    cells = [[x + dx, y + dy] for dx in range(spread) for dy in range(spread)]
+    ring = rng.sample(cells, 3) + rng.choices(cells, k=rng.choice([0, 0, 0, 1, 3]))
+    return ring + ring[:1]
+
+
+def random_shapes(seed, count):
+    """Multipolygons, valid or not, on a grid so coarse that their rings often touch."""
+    rng = random.Random(seed)
+
+    def part():
+        shell = square(0, 0, 6) if rng.random() < 0.4 else _random_ring(rng)
+        return [shell] + [_random_ring(rng) for _ in range(rng.choice([0, 0, 1, 1, 2, 3]))]
+
+    return [[part() for _ in range(rng.choice([1, 1, 2]))] for _ in range(count)]
+
+
 def point(lon=0.5, lat=0.5):
     return {"type": "Point", "coordinates": [lon, lat]}
 

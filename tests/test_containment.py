@@ -20,11 +20,11 @@ from tests.support.rows import (
     line,
     point,
     polygon,
+    random_shapes,
     square,
     table,
     text_lines,
 )
-from tests.test_topology import random_shapes
 
 POINTS = "point int, key int, lon double, lat double"
 

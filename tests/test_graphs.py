@@ -1,27 +1,16 @@
 """The iterated joins against breadth-first search, on chains, cycles, hubs and random graphs."""
 
 import random
-from collections import defaultdict
 from itertools import pairwise
 
 import pytest
 
 from placewright.operators import graphs
 from placewright.session import settings
+from tests.support.model import distances
 from tests.support.rows import frame
 
 
-def distances(edges, starts):
-    following = defaultdict(set)
-    for source, target in edges:
-        following[source].add(target)
-    steps, frontier, depth = {}, set(starts), 0
-    while frontier := {target for source in frontier for target in following[source]} - steps.keys():
-        depth += 1
-        steps |= dict.fromkeys(frontier, depth)
-    return steps
-
-
 def sample_graphs(chain_length):
     rng = random.Random(chain_length)
     return {

@@ -9,8 +9,8 @@ from placewright.operators.duplicates import cluster_duplicates, deduplicate
 from placewright.operators.linking import Linker
 from placewright.operators.nearest import NearestJoin
 from tests.support import geometry
+from tests.support.model import distances
 from tests.support.rows import assert_same_rows, frame, place, places
-from tests.test_graphs import distances
 
 POINTS = "id string, key string, lon double, lat double"
 METRE = 1 / math.radians(6_371_000)

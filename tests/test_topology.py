@@ -9,7 +9,7 @@ import pytest
 from placewright.functions import topology
 from tests.support import geometry
 from tests.support.model import outline_of
-from tests.support.rows import square
+from tests.support.rows import random_shapes, square
 
 SHAPES = pa.list_(pa.list_(pa.list_(pa.list_(pa.float64()))))
 OUTLINES = pa.list_(
@@ -17,25 +17,6 @@ OUTLINES = pa.list_(
 )
 
 
-def random_ring(rng):
-    if rng.random() < 0.25:
-        return square(rng.randrange(3), rng.randrange(3), rng.randrange(1, 7))
-    x, y, spread = rng.randrange(5), rng.randrange(5), rng.choice([2, 3, 7])
-    cells = [[x + dx, y + dy] for dx in range(spread) for dy in range(spread)]
-    ring = rng.sample(cells, 3) + rng.choices(cells, k=rng.choice([0, 0, 0, 1, 3]))
-    return ring + ring[:1]
-
-
-def random_shapes(seed, count):
-    rng = random.Random(seed)
-
-    def part():
-        shell = square(0, 0, 6) if rng.random() < 0.4 else random_ring(rng)
-        return [shell] + [random_ring(rng) for _ in range(rng.choice([0, 0, 1, 1, 2, 3]))]
-
-    return [[part() for _ in range(rng.choice([1, 1, 2]))] for _ in range(count)]
-
-
 def plane_area(polygons):
     return geometry.even_odd_area(geometry.closed_segments(geometry.rings_of(polygons)))
 
