@@ -1,8 +1,7 @@
 """Folders on the cluster's shared file system: scratch space and all-or-nothing publication."""
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -60,14 +59,16 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def new_shared_path(spark: SparkSession, label: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``, which all executors can reach."""
+    """An unused path under ``spark.checkpoint.dir``, which all executors can reach.
+
+    A session without that setting lends its warehouse, unless executors could not share that.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if not context.master.startswith("local"):
+        root = qualify(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch")
+        if root.startswith("file:") and context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="placewright-"))
-        root = context.getCheckpointDir()
     return f"{root.rstrip('/')}/{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
@@ -98,15 +99,26 @@ def publishing(spark: SparkSession, target: str) -> Iterator[str]:
         move(spark, draft, target)
 
 
+def _write_table(rows: DataFrame, folder: str | None) -> DataFrame:
+    spark = rows.sparkSession
+    path = f"{folder}/table-{uuid.uuid4().hex}" if folder else new_shared_path(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that ``materialise`` writes within a block when the block ends."""
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that ``materialise`` writes within a block when the block ends.
+
+    The block is given a function that materialises a result so that it outlives the block.
+    """
+    outer = _table_folder.get()
     with scratch_folder(spark) as folder:
-        outer = _table_folder.set(folder)
+        entered = _table_folder.set(folder)
         try:
-            yield
+            yield lambda result: _write_table(result, outer)
         finally:
-            _table_folder.reset(outer)
+            _table_folder.reset(entered)
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -115,7 +127,4 @@ def materialise(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of any executor. Unlike a checkpoint,
     the table can be read by column, and its true size decides whether Spark broadcasts it.
     """
-    spark, folder = rows.sparkSession, _table_folder.get()
-    path = f"{folder}/table-{uuid.uuid4().hex}" if folder else new_shared_path(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_table(rows, _table_folder.get())
