@@ -25,7 +25,8 @@ from placewright.llm.words import bounds_of, chunks
 # The pieces that merges never cross: contractions, letters, digits, other marks and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED = 1 << 18
+_REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED_PIECES = 1 << 19
 _LONGEST_REMEMBERED_PIECE = 64
 _NO_MERGE = 1 << 31
 
@@ -56,6 +57,19 @@ class Vocabulary(NamedTuple):
             entries = [line.split() for line in lines if line.strip()]
         return cls.from_ranks({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
+    def compatible(self, left: str, right: str) -> bool:
+        """Undo the merges of two tokens, latest first. None across the seam may have been due."""
+        ranks, due_below = self.ranks, _NO_MERGE
+        while ranks.get(left + right, _NO_MERGE) >= due_below:
+            if len(left) > 1 and (len(right) == 1 or ranks[left] > ranks[right]):
+                due_below, left = ranks[left], self.halves[left][1]
+            elif len(right) > 1:
+                # Of two equal merges the left one goes first, so here the seam also wins a tie.
+                due_below, right = ranks[right] + 1, self.halves[right][0]
+            else:
+                return True
+        return False
+
 
 def _last_merge(token: str, ranks: dict[str, int]) -> tuple[str, ...]:
     """The two parts that finally merge into a token, or more if merging stops short of it."""
@@ -72,15 +86,14 @@ class _PieceIds(dict):
     """Maps a piece of text to its packed 32-bit ids, remembering a bounded number of pieces."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.ranks, self.halves = vocabulary.ranks, vocabulary.halves
-        self.packed = {token: rank.to_bytes(4, "little") for token, rank in self.ranks.items()}
-        self.compatible = lru_cache(_REMEMBERED)(self._compatible)
+        self.packed = {token: rank.to_bytes(4, "little") for token, rank in vocabulary.ranks.items()}
+        self.compatible = lru_cache(_REMEMBERED_PAIRS)(vocabulary.compatible)
         self.automaton = ahocorasick.Automaton()
         self.next_shorter = {}
-        for token in [*map(chr, range(256)), *self.halves]:
+        for token in [*map(chr, range(256)), *vocabulary.halves]:
             self.automaton.add_word(token, (len(token) - 1, token))
             prefix = token[:-1]
-            while len(prefix) > 1 and prefix not in self.halves:
+            while len(prefix) > 1 and prefix not in vocabulary.halves:
                 prefix = prefix[:-1]
             self.next_shorter[token] = prefix
         self.automaton.make_automaton()
@@ -88,25 +101,12 @@ class _PieceIds(dict):
     def __missing__(self, piece: str) -> bytes:
         raw = piece.encode().decode("latin-1")
         ids = self.packed.get(raw) or b"".join([self.packed[token] for token in self._tokens(raw)])
-        if len(self) >= _REMEMBERED:
+        if len(self) >= _REMEMBERED_PIECES:
             self.clear()
         if len(raw) <= _LONGEST_REMEMBERED_PIECE:
             self[piece] = ids
         return ids
 
-    def _compatible(self, left: str, right: str) -> bool:
-        """Undo the merges of two tokens, latest first. None across the seam may have been due."""
-        ranks, due_below = self.ranks, _NO_MERGE
-        while ranks.get(left + right, _NO_MERGE) >= due_below:
-            if len(left) > 1 and (len(right) == 1 or ranks[left] > ranks[right]):
-                due_below, left = ranks[left], self.halves[left][1]
-            elif len(right) > 1:
-                # Of two equal merges the left one goes first, so here the seam also wins a tie.
-                due_below, right = ranks[right] + 1, self.halves[right][0]
-            else:
-                return True
-        return False
-
     def _tokens(self, raw: str) -> list[str]:
         """Only one encoding ends at a position, so a position that failed is never tried again."""
         size, compatible, next_shorter = len(raw), self.compatible, self.next_shorter
@@ -141,7 +141,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ids_of, pieces = _PieceIds(vocabulary).__getitem__, regex.compile(vocabulary.pattern).findall
         for texts in chunks(batches):
-            packed = [b"".join(map(ids_of, pieces(text.decode(errors="replace")))) for text in texts]
+            split = (pieces(text.decode(errors="replace"), concurrent=False) for text in texts)
+            packed = [b"".join(map(ids_of, found)) for found in split]
             bounds = bounds_of(len(ids) // 4 for ids in packed)
             yield pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), "<i4"))
 

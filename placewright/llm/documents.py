@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placewright.frames import project
@@ -16,6 +16,7 @@ from placewright.storage import temporary_tables
 KEY = ("doc_id", "text_hash")
 TEXT = "coalesce(text, '')"
 TEXT_HASH = f"xxhash64({TEXT})"
+_PACKED_KEY = f"struct(doc_id, {TEXT_HASH} AS text_hash)"
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -49,11 +50,19 @@ def with_facts(docs: DataFrame, facts: DataFrame, columns: Callable[[Column], di
     ``facts`` has at most one row per ``KEY``. Texts are shuffled only if the caller reads them.
     """
     key, fact = spare_name(), spare_name()
-    keyed = docs.withColumn(key, F.expr(f"struct(doc_id, {TEXT_HASH} AS text_hash)"))
+    keyed = docs.withColumn(key, F.expr(_PACKED_KEY))
     packed = facts.select(F.struct(*KEY).alias(key), F.struct(*facts.drop(*KEY).columns).alias(fact))
     return keyed.join(packed, key, "left").withColumns(columns(F.col(fact))).drop(key, fact)
 
 
+def one_row_of_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``KEY`` in ``chosen``. The other columns decide among repeats."""
+    key, rank = spare_name(), spare_name()
+    in_order = Window.partitionBy(key).orderBy(F.struct("*").dropFields("text").cast("string"))
+    ranked = docs.withColumn(key, F.expr(_PACKED_KEY)).withColumn(rank, F.row_number().over(in_order))
+    return ranked.where(f"{rank} = 1").join(chosen.select(F.struct(*KEY).alias(key)), key, "semi").drop(key, rank)
+
+
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A block of temporary tables, each of which frees its shuffle files as soon as it is written."""

@@ -6,6 +6,7 @@ The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic)
 
 import hashlib
 import os
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,13 +14,26 @@ from pyspark.sql import functions as F
 
 from placewright.frames import project
 from placewright.llm import bpe
+from placewright.llm.decontamination import flag_contamination
+from placewright.llm.jaccard import group_near_copies
+from placewright.llm.language_model import fit_language_model, score_fluency
 from placewright.llm.line_dedup import drop_repeated_lines
+from placewright.llm.neighbours import nearest_neighbours
 from placewright.llm.quality import fit_quality_model, score_quality
 from placewright.llm.sharding import assign_shards
 from placewright.llm.toxicity import fit_severity_model, score_toxicity
+from placewright.llm.url_filter import Rule, judge_urls
 
 _HELD_OUT = "coalesce(crc32(string(doc_id)) % 3 = 1, false)"
 
+URL_RULES = (
+    Rule("org", "/", blocked=False),
+    Rule("example.org", "/es/", blocked=True),
+    Rule("example.org", "/en/1", blocked=True),
+    Rule("com", "/fr/", blocked=False),
+    Rule("com", "/de/", blocked=True),
+)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a corpus folder, with all the columns that it has."""
@@ -38,9 +52,10 @@ def default_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
 
 def _ids_sha256(ids: str) -> Column:
     @F.arrow_udf("string")
-    def digests(lists: pa.Array) -> pa.Array:
-        packed = (row.values.to_numpy().astype("<u4") for row in lists)
-        return pa.array([hashlib.sha256(row).hexdigest() for row in packed], pa.string())
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            packed = (row.values.to_numpy().astype("<u4") for row in lists)
+            yield pa.array([hashlib.sha256(row).hexdigest() for row in packed], pa.string())
 
     return digests(ids)
 
@@ -92,3 +107,34 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         "int(NULL) AS grown_shard",
     )
+
+
+def fluency_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its pseudo-likelihood under a model learnt from all the documents."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_fluency(docs, fit_language_model(docs))
+    return scored.select("doc_id", "n_tokens", "pseudo_log_likelihood", "pseudo_perplexity")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds questions of ``benchmark``, and which."""
+    flagged = flag_contamination(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+    return flagged.select("doc_id", "contaminated", "item_ids", "matched_words", "reparameterised")
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group under three-word shingles and a similarity of 0.9."""
+    grouped = group_near_copies(read_table(spark, data_dir, "documents"), width=3, percent=90)
+    return grouped.select("doc_id", "n_shingles", "component_id")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, whether ``URL_RULES``, or else a model of what they decide, allow its URL."""
+    judged = judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "p_block")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth id, the 20 other vectors of largest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, k=20)

@@ -97,7 +97,7 @@ def _coordinate_descent(batches: list[pa.Array], labels: np.ndarray, l1: float)
 
 
 def fit_severity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_bytes: int = 64 << 20, l1: float = 0.5
+    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_bytes: int = 64 << 20, l1: float = 0.2
 ) -> SeverityModel:
     """Learn from ``labels``, which has ``doc_id`` and a ``label``: 0 if harmless, and more if worse.
 
