@@ -2,7 +2,7 @@
 
 One weight vector gives a text its margin, and ordered thresholds turn the margin into grades:
 P(grade above the k-th) = logistic(margin - threshold k). An L1 penalty leaves weight on few words,
-so a long harmless text does not add up to a toxic one.
+so a long harmless text does not add up to a toxic one. No weight is negative, so padding hides nothing.
 """
 
 from collections.abc import Iterator
@@ -81,15 +81,13 @@ def _coordinate_descent(batches: list[pa.Array], labels: np.ndarray, l1: float)
 
     for _ in range(_SWEEPS):
         gradient = np.add.reduceat(derivatives(slice(None))[0].astype(np.float32)[texts], bounds[:-1])
-        promise = (np.abs(gradient) - l1) / np.sqrt(np.diff(bounds))
+        promise = (-gradient - l1) / np.sqrt(np.diff(bounds))
         unused = np.flatnonzero((promise > 0) & (weights == 0))
         entering = unused[np.argsort(-promise[unused], kind="stable")[:_NEW_WORDS_PER_SWEEP]]
         for word in np.concatenate([np.flatnonzero(weights), entering]):
             rows = texts[bounds[word] : bounds[word + 1]]
             slope, curvature = (part.sum() for part in derivatives(rows))
-            pull = weights[word] * (curvature + 1e-9) - slope
-            best = (pull - min(max(pull, -l1), l1)) / (curvature + 1e-9)
-            step = min(max(best - weights[word], -1), 1)
+            step = min(max(-(slope + l1) / (curvature + 1e-9), -weights[word], -1), 1)
             weights[word] += step
             margins[rows] += step
         cuts[1:-1] = _moved_thresholds(cuts, margins, levels)
@@ -117,7 +115,7 @@ def score_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     ``toxic``, which is true from a probability of 0.5 up.
 
     Each whole text is scored alone and without a shuffle, so ids, repeated rows and length play no
-    part. A null or empty text scores like one without any weighted word. An empty table stays
+    part. A null or empty text gets the least severity that the model gives. An empty table stays
     empty, and the added columns replace input columns of the same names.
     """
 
