@@ -2,8 +2,8 @@
 
 Both sides are reduced to templates, in which such words are typed placeholders. Windows of the
 templates are hash-joined, and windows at the same offset form an alignment of a question with a
-passage. An alignment counts only if its slots are filled consistently: one value of the question
-must always become the same value, and different names must stay different.
+passage. Its changed windows count only if its slots are filled consistently: one value of the
+question must always become the same value, and different names must stay different.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placewright.frames import derive, project, summarise
-from placewright.functions.text import case, quote, quote_all
+from placewright.functions.text import case, quote, quote_all, record
 from placewright.llm.documents import KEY, keyed_texts, staging, with_facts
 from placewright.storage import materialise
 
@@ -84,23 +84,27 @@ def _windows(templates: DataFrame, widths: Sequence[int]) -> DataFrame:
 
 def _questions(benchmark: DataFrame, width: int, min_words: int) -> DataFrame:
     """Each item as written and in lower case, since a copy in a single case shows no names."""
-    forms = benchmark.selectExpr("item_id", "explode(array(text, lower(text))) AS text").distinct()
-    templates = _templates(derive(forms, form="xxhash64(text)")).where(f"array_size(words) >= {min_words}")
+    forms = project(benchmark, "item_id", item_hash="xxhash64(text)", text="explode(array(text, lower(text)))")
+    templates = _templates(forms.distinct()).where(f"array_size(words) >= {min_words}")
     return derive(templates, width=f"least(size(words), {width})")
 
 
 def _alignments(passages: DataFrame, asked: DataFrame) -> DataFrame:
     """Per document, question and offset, the ``aligned`` words of the two."""
-    word = "struct(item_start + at AS position, kind, asked[at] AS asked, found[at] AS found)"
+    word = record(
+        position="item_start + at", kind="kind", asked="asked[at]", found="found[at]", verbatim="asked = found"
+    )
     hits = project(passages, *KEY, "window", "start", found="slice(words, start + 1, width)").join(asked, "window")
     return summarise(
         derive(hits, shift="start - item_start"),
-        [*KEY, "item_id", "form", "item_words", "shift"],
+        [*KEY, "item_id", "item_hash", "item_words", "shift"],
         aligned=f"array_distinct(flatten(collect_set(transform(kinds, (kind, at) -> {word}))))",
     )
 
 
-def _consistent(alignments: DataFrame, max_conflicts: float) -> DataFrame:
+def _checked(alignments: DataFrame, max_conflicts: float) -> DataFrame:
+    """Add the ``positions`` of the question that count as found, and whether a slot ``changed`` in them."""
+
     def surplus(bindings: str, side: str) -> str:
         return f"size({bindings}) - size(array_distinct({bindings}.{side}))"
 
@@ -109,7 +113,11 @@ def _consistent(alignments: DataFrame, max_conflicts: float) -> DataFrame:
     bound = derive(alignments, bindings=f"array_distinct(transform({slots}, slot -> {binding}))")
     names = f"filter(bindings, slot -> slot.kind = {_NAME})"
     conflicts = f"{surplus('bindings', 'asked')} + {surplus(names, 'found')}"
-    return bound.where(f"{conflicts} <= {max_conflicts} * size(bindings)")
+    return derive(
+        derive(bound, consistent=f"{conflicts} <= {max_conflicts} * size(bindings)"),
+        positions="filter(aligned, word -> consistent OR word.verbatim).position",
+        changed="consistent AND exists(bindings, slot -> slot.asked != slot.found)",
+    )
 
 
 def _verdict(leak: Column) -> dict[str, Column]:
@@ -133,9 +141,9 @@ def flag_contamination(
     """Add ``contaminated``, the sorted ``item_ids`` found, the most ``matched_words`` of one of them,
     and whether one was ``reparameterised``.
 
-    ``benchmark`` has ``item_id`` and ``text``. An item is found if consistent windows of ``width``
-    words cover ``min_matched`` of its words, or four fifths of a shorter item. An item shorter than
-    a window is one window. Up to the share ``max_conflicts`` of an alignment's bindings may
+    ``benchmark`` has ``item_id`` and ``text``. An item is found if verbatim or consistent windows of
+    ``width`` words cover ``min_matched`` of its words, or four fifths of a shorter item. An item shorter
+    than a window is one window. Up to the share ``max_conflicts`` of an alignment's bindings may
     conflict, as two values of a long question can be equal by chance. Punctuation and spacing are
     ignored. The benchmark's windows are broadcast if they measure at most ``broadcast_bytes``, and
     then only matches are shuffled. A larger benchmark takes a shuffle join, with the same result.
@@ -155,7 +163,7 @@ def flag_contamination(
             _windows(questions, widths),
             "window",
             "item_id",
-            "form",
+            "item_hash",
             item_words="size(words)",
             item_start="start",
             kinds="slice(template, start + 1, width)",
@@ -166,10 +174,10 @@ def flag_contamination(
         alignments = _alignments(_windows(templates, widths), F.broadcast(asked) if small else asked)
 
         items = summarise(
-            _consistent(alignments, max_conflicts),
-            [*KEY, "item_id", "form", "item_words"],
-            matched="size(array_distinct(flatten(collect_set(aligned.position))))",
-            changed="any(exists(bindings, slot -> slot.asked != slot.found))",
+            _checked(alignments, max_conflicts),
+            [*KEY, "item_id", "item_hash", "item_words"],
+            matched="size(array_distinct(flatten(collect_set(positions))))",
+            changed="any(changed)",
         )
         leaks = summarise(
             items.where(f"matched >= {min_matched} OR 5 * matched >= 4 * item_words"),
