@@ -25,6 +25,7 @@ from placewright.storage import materialise
 # A symbol is a byte plus one, or the edge of a URL. Seven symbols fit one integer, the oldest highest.
 _SYMBOL_BITS, _EDGE, _LONGEST_CONTEXT = 9, 257, 6
 _CALIBRATION_FOLDS = 5
+_PULL = 1e-4
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
@@ -113,18 +114,23 @@ def _log_ratio(url: Column, accepted: MarkovModel, rejected: MarkovModel) -> Col
 
 
 def _calibration(histogram: pd.DataFrame) -> tuple[float, float]:
-    """Logistic regression on counts per ratio, drawn weakly towards a slope of 1 and no intercept."""
+    """Logistic regression on the counts per ratio, with Platt's targets just short of 0 and 1.
+
+    A faint pull towards a slope of 1 and no intercept decides where the counts do not.
+    """
     inputs = np.column_stack([histogram["ratio"], np.ones(len(histogram))]).astype(float)
     n, blocked, prior = histogram["n"].to_numpy(), histogram["blocked"].to_numpy(), np.array([1.0, 0.0])
+    targets = blocked - blocked / (blocked.sum() + 2) + (n - blocked) / ((n - blocked).sum() + 2)
 
     def loss(line: np.ndarray) -> float:
-        return n @ np.logaddexp(0, inputs @ line) - blocked @ (inputs @ line) + ((line - prior) ** 2).sum() / 2
+        margins = inputs @ line
+        return n @ np.logaddexp(0, margins) - targets @ margins + _PULL * ((line - prior) ** 2).sum() / 2
 
     line = prior
     for _ in range(50):
         p = 0.5 + 0.5 * np.tanh(inputs @ line / 2)
-        curvature = inputs.T * (n * p * (1 - p)) @ inputs + np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (n * p - blocked) + line - prior)
+        curvature = inputs.T * (n * p * (1 - p)) @ inputs + _PULL * np.eye(2)
+        step = np.linalg.solve(curvature, inputs.T @ (n * p - targets) + _PULL * (line - prior))
         line = min((line - step / 4**shrink for shrink in range(8)), key=loss)
     return float(line[0]), float(line[1])
 
