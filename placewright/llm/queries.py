@@ -138,3 +138,80 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth id, the 20 other vectors of largest inner product."""
     vectors = read_table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+# The queries restated in plain DuckDB SQL, as far as SQL can state them, to check the Spark code.
+
+DEDUPLICATED_LINES_SQL = r"""
+WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents),
+lines AS (SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS n FROM split),
+keyed AS (
+    SELECT *, translate(
+        regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+    ) AS line_key
+    FROM lines
+),
+shared AS (
+    SELECT line_key, max(doc_id) AS keeper FROM keyed WHERE length(line_key) >= 20
+    GROUP BY line_key HAVING count(DISTINCT doc_id) >= 3
+),
+judged AS (SELECT *, coalesce(doc_id != keeper, false) AS dropped FROM keyed LEFT JOIN shared USING (line_key))
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY n) FILTER (NOT dropped), '')) AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
+
+NEAR_COPY_GROUPS_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+),
+numbered AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS n FROM split),
+held AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word, 1) OVER onward, lead(word, 2) OVER onward) AS shingle
+    FROM numbered
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY n)
+    QUALIFY n = 1 OR lead(word, 2) OVER onward IS NOT NULL
+),
+sizes AS (SELECT doc_id, count(shingle) AS size FROM split LEFT JOIN held USING (doc_id) GROUP BY doc_id),
+shared AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
+    FROM held a JOIN held b USING (shingle) GROUP BY ALL
+),
+links AS MATERIALIZED (
+    SELECT one, other FROM shared JOIN sizes a ON one = a.doc_id JOIN sizes b ON other = b.doc_id
+    WHERE 100 * common >= 90 * (a.size + b.size - common)
+),
+reached AS (
+    SELECT doc_id, doc_id AS one FROM sizes
+    UNION
+    SELECT doc_id, other FROM reached JOIN links USING (one)
+)
+SELECT doc_id, size AS n_shingles, min(one) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
+# The verdict is null where the model decides.
+URL_RULE_VERDICTS_SQL = """
+WITH rules(rule_host, rule_path, verdict) AS (
+    VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
+        ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
+),
+located AS (
+    SELECT page_id,
+        split_part(split_part(IF(url LIKE '%://%', url[strpos(url, '://') + 3:], ''), '#', 1), '?', 1) AS rest
+    FROM pages
+),
+parsed AS (
+    SELECT page_id,
+        translate(split_part(rest, '/', 1), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        rest[length(host) + 1:] AS path
+    FROM located
+)
+SELECT page_id, host, path, rule_host || rule_path AS rule, verdict
+FROM parsed LEFT JOIN rules ON (host = rule_host OR suffix(host, '.' || rule_host)) AND prefix(path, rule_path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
