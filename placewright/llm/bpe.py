@@ -7,7 +7,7 @@ steps back where none is. Bytes are held as Latin-1 text, which the automaton ca
 """
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -128,6 +128,33 @@ class _PieceIds(dict):
         return tokens
 
 
+def _encoded(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[list[bytes]]:
+    """The ids of each text, packed as little-endian 32-bit integers."""
+    ids_of, pieces = _PieceIds(vocabulary).__getitem__, regex.compile(vocabulary.pattern).findall
+    for texts in chunks(batches):
+        split = (pieces(text.decode(errors="replace"), concurrent=False) for text in texts)
+        yield [b"".join(map(ids_of, found)) for found in split]
+
+
+def _unpacked(packed: list[bytes]) -> pa.Array:
+    bounds = bounds_of(len(ids) // 4 for ids in packed)
+    return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), "<i4"))
+
+
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    by_rank = {rank: token.encode("latin-1") for token, rank in vocabulary.ranks.items()}
+    unknown = max(by_rank) + 1
+    tokens = pa.array(map(by_rank.get, range(unknown + 1)), pa.binary())
+
+    def decoded(lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(unknown).to_numpy()
+        parts = tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+        bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+        return pc.binary_join(pa.ListArray.from_arrays(bounds, parts, mask=lists.is_null()), b"")
+
+    return decoded
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids``, the encoding of the whole ``text`` without special tokens.
 
@@ -139,12 +166,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids_of, pieces = _PieceIds(vocabulary).__getitem__, regex.compile(vocabulary.pattern).findall
-        for texts in chunks(batches):
-            split = (pieces(text.decode(errors="replace"), concurrent=False) for text in texts)
-            packed = [b"".join(map(ids_of, found)) for found in split]
-            bounds = bounds_of(len(ids) // 4 for ids in packed)
-            yield pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), "<i4"))
+        return map(_unpacked, _encoded(batches, vocabulary))
 
     return with_fields(docs, token_ids(utf8()), lambda ids: {"token_ids": ids})
 
@@ -155,16 +177,21 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     No ids give no bytes. The result is null if the list is null, or holds a null or unknown id.
     An empty table stays empty, and an input column of the same name is replaced.
     """
-    ids = pa.array(vocabulary.ranks.values(), pa.int32())
-    tokens = pa.array([token.encode("latin-1") for token in vocabulary.ranks])
-
-    @F.arrow_udf("binary")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for start in range(0, len(batch), 1024):
-                lists = batch.slice(start, 1024)
-                parts = tokens.take(pc.index_in(lists.flatten(), ids))
-                bounds = bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-                yield pc.binary_join(pa.ListArray.from_arrays(bounds, parts, mask=lists.is_null()), b"")
-
-    return rows.withColumn("decoded", decoded("token_ids"))
+    return rows.withColumn("decoded", F.arrow_udf(_decoder(vocabulary), "binary")("token_ids"))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker per task rather than two.
+
+    With ``packed``, ``token_ids`` holds little-endian 32-bit integers, as training files do.
+    """
+    decoded = _decoder(vocabulary)
+
+    @F.arrow_udf(f"struct<token_ids: {'binary' if packed else 'array<int>'}, decoded: binary>")
+    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for chunk in _encoded(batches, vocabulary):
+            lists = _unpacked(chunk)
+            fields = [pa.array(chunk, pa.binary()) if packed else lists, decoded(lists)]
+            yield pa.StructArray.from_arrays(fields, ["token_ids", "decoded"])
+
+    return with_fields(docs, token_ids(utf8()), lambda trip: {"token_ids": trip.token_ids, "decoded": trip.decoded})

@@ -4,13 +4,9 @@ The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic)
 (item_id, text), ``pages`` (page_id, url) and ``embeddings`` (vec_id, embedding).
 """
 
-import hashlib
 import os
-from collections.abc import Iterator
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from placewright.frames import project
 from placewright.llm import bpe
@@ -50,16 +46,6 @@ def default_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.read(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
-def _ids_sha256(ids: str) -> Column:
-    @F.arrow_udf("string")
-    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            packed = (row.values.to_numpy().astype("<u4") for row in lists)
-            yield pa.array([hashlib.sha256(row).hexdigest() for row in packed], pa.string())
-
-    return digests(ids)
-
-
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many lines it had and lost, and the SHA-256 of the text that is left."""
     kept = drop_repeated_lines(read_table(spark, data_dir, "documents"))
@@ -68,13 +54,12 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of tokens and the SHA-256 of its ids and of what they decode to."""
-    vocabulary = default_vocabulary()
-    decoded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
-    return decoded.select(
+    return project(
+        bpe.round_trip(read_table(spark, data_dir, "documents"), default_vocabulary(), packed=True),
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _ids_sha256("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        n_tokens="octet_length(token_ids) DIV 4",
+        ids_sha256="sha2(token_ids, 256)",
+        decoded_sha256="sha2(decoded, 256)",
     )
 
 

@@ -20,7 +20,7 @@ def merging_encoder(vocabulary):
 
 
 def assert_exact_round_trip(spark, vocabulary, texts):
-    found = records(bpe.decode(bpe.encode(documents(spark, texts), vocabulary), vocabulary))
+    found = records(bpe.round_trip(documents(spark, texts), vocabulary))
     assert column(found, "token_ids") == dict(enumerate(map(merging_encoder(vocabulary), texts)))
     assert column(found, "decoded") == dict(enumerate(text.encode() for text in texts))
 
