@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_END_OF_YEAR_9999 = 253_402_300_800
 
 
 def year_start(year: int) -> int:
@@ -18,5 +19,5 @@ def epoch_seconds(timestamp: str) -> str:
 def iso_time(seconds: str) -> str:
     """Epoch seconds written like 2026-01-31T08:00:00Z; null where the year would not fit."""
     clock = f"CAST(timestampadd(SECOND, {seconds}, {_EPOCH}) AS string)"
-    fits = f"{seconds} >= {year_start(1)}L AND {seconds} < {year_start(9999)}L"
+    fits = f"{seconds} >= {year_start(1)}L AND {seconds} < {_END_OF_YEAR_9999}L"
     return f"IF({fits}, concat(replace({clock}, ' ', 'T'), 'Z'), NULL)"

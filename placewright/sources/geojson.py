@@ -7,6 +7,8 @@ A feature table has these columns, whatever it was made from:
 - ``has_geometry``, ``geometry_type``, ``is_area`` and ``coordinates``.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from placewright import schemas
@@ -16,6 +18,7 @@ from placewright.functions.tags import plain_tags
 from placewright.functions.text import bind, case, first_of, one_of, quote, record, whole_number
 
 _STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
+_SECRET = f"key_{uuid.uuid4().hex}"
 _NESTING = {1: ["Point"], 2: ["LineString"], 3: ["MultiLineString", "Polygon"], 4: ["MultiPolygon"]}
 
 # How exporters begin the line of a point. Most lines do, and need no second pass of the parser.
@@ -37,26 +40,37 @@ def read_text_lines(spark: SparkSession, path: str, region: str) -> DataFrame:
     )
 
 
+def spread_lines(lines: DataFrame, tasks: int) -> DataFrame:
+    """Shuffle lines into a number of tasks, or with 0 leave them where they are read.
+
+    Parsing costs far more than reading, so this pays for an input that Spark cannot split.
+    """
+    return lines.repartition(tasks, "line_id") if tasks else lines
+
+
 def _parse_enclosed(fields: str) -> str:
-    """Parse ``text`` inside an envelope, because Spark would overlook anything after the object."""
-    enclosed = """concat('{"items":[', text, '],"ended":true}')"""
-    schema = f"items array<struct<{fields}>>, ended boolean, fault string"
+    """Parse ``text`` inside an envelope, because Spark would overlook anything after the object.
+
+    The text is the first item of a list, and the second is a seal that it cannot have written.
+    """
+    enclosed = f"""concat('{{"{_SECRET}":[', text, ',{{"{_SECRET}":true}}]}}')"""
+    schema = f"{_SECRET} array<struct<{fields}, {_SECRET}:boolean>>, fault string"
     return f"from_json({enclosed}, '{schema}', map({_STRICT}, 'columnNameOfCorruptRecord', 'fault'))"
 
 
+def _item(parsed: str, position: int = 0) -> str:
+    return f"get({parsed}.{_SECRET}, {position})"
+
+
 def _is_one_object(parsed: str) -> str:
-    return (
-        f"({parsed}.fault IS NULL AND {parsed}.ended AND size({parsed}.items) = 1"
-        f" AND get({parsed}.items, 0) IS NOT NULL)"
-    )
+    return f"({parsed}.fault IS NULL AND {_item(parsed, 1)}.{_SECRET} AND {_item(parsed)} IS NOT NULL)"
 
 
 def _with_numbers_as_written(properties: str) -> str:
-    """Spark turns the number 12.50 into '12.5', so such lines are read again with it quoted."""
-    respelled = (
-        f"exists(map_values({properties}), v -> v < ':' AND contains(v, '.'))"
-        r""" AND text RLIKE r'"\s*:\s*-?\d+[.eE]'"""
-    )
+    """Spark respells numbers like 12.50, -0 and 1e400, so such lines are read again with them quoted."""
+    suspect = "v < ':' AND (contains(v, '.') OR v = '0' OR contains(v, 'Infinity'))"
+    written = r"""text RLIKE r'"\s*:\s*(-0|-?\d+[.eE])'"""
+    respelled = f"exists(map_values({properties}), v -> {suspect}) AND {written}"
     quoted = f"""regexp_replace(text, r'{_NEXT_NUMBER}', '$1"$2"')"""
     again = f"from_json({quoted}, 'properties {schemas.TAGS}').properties"
     merged = f"map_zip_with({properties}, {again}, (k, a, b) -> IF(left(a, 1) IN ('[', '{{'), a, b))"
@@ -73,7 +87,7 @@ def _parsed_line() -> str:
         ),
         tags=plain_tags("given"),
         geometry_type="feature.geometry.type",
-        has_geometry="feature.geometry IS NOT NULL OR get(untyped.items, 0).geometry IS NOT NULL",
+        has_geometry=f"feature.geometry IS NOT NULL OR {_item('untyped')}.geometry IS NOT NULL",
         **{f"osm_{key}": f"given['@{key}']" for key in ("type", "id", "version", "timestamp")},
     )
     is_feature = f"{_is_one_object('typed')} OR {_is_one_object('untyped')}"
@@ -82,7 +96,7 @@ def _parsed_line() -> str:
         typed=_parse_enclosed(f"geometry:struct<type:string>, properties:{schemas.TAGS}"),
         # A fault may only mean that a member has an unexpected type. Parsing it as text tells.
         untyped=f"IF(typed.fault IS NOT NULL, {_parse_enclosed('geometry:string')}, NULL)",
-        feature=f"IF({is_feature}, get(typed.items, 0), NULL)",
+        feature=f"IF({is_feature}, {_item('typed')}, NULL)",
         given=_with_numbers_as_written("feature.properties"),
     )
 
