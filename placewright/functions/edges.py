@@ -6,12 +6,12 @@ are complex numbers (longitude + latitude * j), and every side test is exact.
 """
 
 from collections.abc import Iterator
-from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
 
-_QUERIES_AT_ONCE = 8192
+_PAIRS_AT_ONCE = 1 << 15
+_GRID_BITS = 16
 
 
 class Edges(NamedTuple):
@@ -47,12 +47,25 @@ def run_limits(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.searchsorted(labels, labels), np.searchsorted(labels, labels, "right") - 1
 
 
-def exact_turn(a: complex, b: complex, p: complex) -> Fraction:
-    """Twice the signed area of a triangle, without rounding."""
-    ax, ay, bx, by, px, py = map(Fraction, (a.real, a.imag, b.real, b.imag, p.real, p.imag))
+def _whole(*points: complex) -> tuple[list[int], int]:
+    """The coordinates of some points as integers, and the power of two that scaled them."""
+    ratios = [float(part).as_integer_ratio() for point in points for part in (point.real, point.imag)]
+    scale = max(below for _, below in ratios)
+    return [above * (scale // below) for above, below in ratios], scale
+
+
+def _turn(ax: int, ay: int, bx: int, by: int, px: int, py: int) -> int:
     return (bx - ax) * (py - ay) - (by - ay) * (px - ax)
 
 
+def crossing_point(a: complex, b: complex, c: complex, d: complex) -> complex:
+    """Where two edges cross. It is rounded only once, so that all edges through it agree on it."""
+    (ax, ay, bx, by, *other), scale = _whole(a, b, c, d)
+    before, after = _turn(*other, ax, ay), _turn(*other, bx, by)
+    divisor = (before - after) * scale
+    return complex((bx * before - ax * after) / divisor + 0.0, (by * before - ay * after) / divisor + 0.0)
+
+
 def _side(a: np.ndarray, b: np.ndarray, p: np.ndarray) -> np.ndarray:
     """1 where ``p`` is left of the line from ``a`` to ``b``, -1 where right, 0 where on it."""
     with np.errstate(all="ignore"):
@@ -61,7 +74,7 @@ def _side(a: np.ndarray, b: np.ndarray, p: np.ndarray) -> np.ndarray:
         certain = abs(left - right) >= 4e-16 * (abs(left) + abs(right))
         side = np.where(certain, np.sign(left - right), 0)
     for i in np.flatnonzero(~certain & (p != b)):
-        turn = exact_turn(a[i], b[i], p[i])
+        turn = _turn(*_whole(a[i], b[i], p[i])[0])
         side[i] = (turn > 0) - (turn < 0)
     return side
 
@@ -72,36 +85,57 @@ def _boxes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.minimum(*corners)
 
 
+def _spatial_order(edges: Edges) -> np.ndarray:
+    """The edges shape by shape, along a Z-curve through the ranks of their middles on both axes."""
+    first, last = run_limits(edges.shape)
+    middle, key = edges.start / 2 + edges.end / 2, edges.shape << 2 * _GRID_BITS
+    spare_bits = np.maximum(np.frexp(last - first)[1] - _GRID_BITS, 0)
+    for shift, axis in enumerate((middle.real, middle.imag)):
+        cell = np.empty_like(first)
+        cell[np.lexsort((axis, edges.shape))] = (np.arange(len(first)) - first) >> spare_bits
+        for bit in range(int(cell.max(initial=0)).bit_length()):
+            key |= (cell & 1 << bit) << bit + shift
+    return np.argsort(key, kind="stable")
+
+
 def _overlaps(
     boxes: np.ndarray, queries: np.ndarray, first: np.ndarray, last: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Index pairs of a query box and an overlapping box in that query's range ``first..last``.
 
-    Consecutive edges are close together, so merging neighbours gives a good search tree.
+    Boxes must be in spatial order, so that merging neighbours gives a good search tree. The pairs
+    come in chunks, each with all pairs of its queries, and queries are parted whenever a chunk grows.
     """
     height = np.frexp(np.maximum(last - first, 0))[1]
     tree = [boxes]
     for _ in range(height.max(initial=0)):
         tree.append(np.minimum.reduceat(tree[-1], np.arange(0, len(tree[-1]), 2)))
     limits = -np.roll(queries, 2, axis=1)
-    for chunk in np.array_split(np.arange(len(queries)), len(queries) // _QUERIES_AT_ONCE + 1):
-        query = node = chunk[:0]
-        for level in range(height[chunk].max(initial=0), -1, -1):
-            entering = chunk[height[chunk] == level]
-            query = np.concatenate([query, entering]).repeat(2)
-            node = (np.concatenate([node * 2, first[entering] >> level])[:, None] + (0, 1)).ravel()
-            kept = (node >= first[query] >> level) & (node <= last[query] >> level)
-            query, node = query[kept], node[kept]
-            kept = (tree[level][node] <= limits[query]).all(axis=1)
-            query, node = query[kept], node[kept]
-        yield query, node
-
-
-def contacts(edges: Edges) -> Contacts:
-    """Every pair of edges of one shape that have a point in common."""
-    boxes = _boxes(edges.start, edges.end)
-    found = []
-    for i, j in _overlaps(boxes, boxes, np.arange(len(boxes)) + 1, run_limits(edges.shape)[1]):
+    entering = (np.flatnonzero(height == level) for level in range(len(tree)))
+    waiting = [(level, query, first[query] >> level) for level, query in enumerate(entering)]
+    while waiting:
+        level, query, node = waiting.pop()
+        if len(query) > _PAIRS_AT_ONCE and query[0] < query[-1]:
+            cut = np.searchsorted(query, (query[0] + query[-1]) // 2, "right")
+            waiting += [(level, query[cut:], node[cut:]), (level, query[:cut], node[:cut])]
+            continue
+        query, node = query.repeat(2), (node[:, None] + (0, 1)).ravel()
+        kept = (node >= first[query] >> level) & (node <= last[query] >> level)
+        query, node = query[kept], node[kept]
+        kept = (tree[level].take(node, axis=0) <= limits.take(query, axis=0)).all(axis=1)
+        if level:
+            waiting.append((level - 1, query[kept], 2 * node[kept]))
+        else:
+            yield query[kept], node[kept]
+
+
+def contacts(edges: Edges) -> Iterator[Contacts]:
+    """Every pair of edges of one shape that have a point in common, in one or more chunks."""
+    order = _spatial_order(edges)
+    boxes = _boxes(edges.start[order], edges.end[order])
+    for pair in _overlaps(boxes, boxes, np.arange(len(boxes)) + 1, run_limits(edges.shape)[1]):
+        one, another = (order[side] for side in pair)
+        i, j = np.minimum(one, another), np.maximum(one, another)
         tips = np.stack([edges.start[j], edges.end[j], edges.start[i], edges.end[i]], axis=1)
         other = np.stack([i, i, j, j], axis=1)
         a, b = edges.start[other], edges.end[other]
@@ -109,31 +143,27 @@ def contacts(edges: Edges) -> Contacts:
         crossing = (sides[:, 0] * sides[:, 1] < 0) & (sides[:, 2] * sides[:, 3] < 0)
         touches = (sides == 0) & (np.minimum(a, b) <= tips) & (tips <= np.maximum(a, b))
         meet = crossing | touches.any(axis=1)
-        found.append([column[meet] for column in (i, j, crossing, tips, touches)])
-    return Contacts(*map(np.concatenate, zip(*found)))
+        yield Contacts(*(column[meet] for column in (i, j, crossing, tips, touches)))
 
 
-def edges_to_the_east(edges: Edges, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def edges_to_the_east(edges: Edges, probes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of a position in ``probes`` and an edge of the same shape east of that probe edge.
 
-    The ray starts on the probe, just above its lower end. Probes must not be horizontal, and
-    edges may touch but not cross.
+    The ray starts on the probe, just above its lower end, and all its hits are in one chunk. Probes
+    must not be horizontal, and edges may touch but not cross.
     """
     rising = edges.end.imag > edges.start.imag
     low, high = np.where(rising, edges.start, edges.end), np.where(rising, edges.end, edges.start)
     rays = _boxes(low[probes], low[probes])
     rays[:, 2] = -np.inf
-    first, last = run_limits(edges.shape)
-    found = []
-    for ray, edge in _overlaps(_boxes(low, high), rays, first[probes], last[probes]):
-        spans = high[edge].imag > low[probes[ray]].imag
-        ray, edge = ray[spans], edge[spans]
+    order, (first, last) = _spatial_order(edges), run_limits(edges.shape)
+    for ray, place in _overlaps(_boxes(low[order], high[order]), rays, first[probes], last[probes]):
+        spans = high[order[place]].imag > low[probes[ray]].imag
+        ray, edge = ray[spans], order[place[spans]]
         side = _side(low[edge], high[edge], low[probes[ray]])
         tied = side == 0
         side[tied] = _side(low[edge[tied]], high[edge[tied]], high[probes[ray[tied]]])
-        found.append((ray[side > 0], edge[side > 0]))
-    rays_hit, edges_hit = map(np.concatenate, zip(*found))
-    return rays_hit, edges_hit
+        yield ray[side > 0], edge[side > 0]
 
 
 def sloped_edge_per_ring(edges: Edges) -> np.ndarray:
@@ -145,10 +175,11 @@ def sloped_edge_per_ring(edges: Edges) -> np.ndarray:
 def nesting(edges: Edges, n_rings: int) -> tuple[np.ndarray, np.ndarray]:
     """Per ring number: how many rings enclose it, and the innermost of them (-1 if none)."""
     probes = sloped_edge_per_ring(edges)
-    ray, edge = edges_to_the_east(edges, probes)
-    codes = edges.ring[probes[ray]] * n_rings + edges.ring[edge]
-    pairs, hits = np.unique(codes, return_counts=True)
-    inner, outer = np.divmod(pairs[hits % 2 == 1], n_rings)
+    enclosing = []
+    for ray, edge in edges_to_the_east(edges, probes):
+        pairs, hits = np.unique(edges.ring[probes[ray]] * n_rings + edges.ring[edge], return_counts=True)
+        enclosing.append(pairs[hits % 2 == 1])
+    inner, outer = np.divmod(np.concatenate(enclosing), n_rings)
     inner, outer = inner[inner != outer], outer[inner != outer]
     depth = np.bincount(inner, minlength=n_rings)
     parent = np.full(n_rings, -1)

@@ -4,9 +4,6 @@ Each call handles a whole batch of shapes at once. A shape is a single value, so
 call is bounded by the size of its rows.
 """
 
-import struct
-from fractions import Fraction
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -16,15 +13,19 @@ from placewright import schemas
 from placewright.functions.edges import (
     Edges,
     contacts,
+    crossing_point,
     edges_to_the_east,
-    exact_turn,
     nesting,
     run_limits,
     sloped_edge_per_ring,
 )
 
 # Rounding a crossing point to doubles can make new crossings, so edges are split repeatedly.
-_SPLIT_PASSES = 32
+# Two or three passes are the rule. This many mean that the splitting goes round in circles.
+_HOPELESS_PASSES = 1000
+
+# The byte order and the type code with which WKB opens a polygon and a multipolygon.
+_WKB_POLYGON, _WKB_PARTS = (b"\1" + code.to_bytes(4, "little") for code in (3, 6))
 
 
 def _unnest(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -33,14 +34,19 @@ def _unnest(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten(), np.repeat(np.arange(len(lists)), sizes)
 
 
+def _plane(positions: pa.Array) -> np.ndarray:
+    """The first two numbers of each position as one complex number."""
+    at = positions.offsets.to_numpy()[:-1] if len(positions) else np.zeros(0, int)
+    numbers = positions.values.to_numpy(zero_copy_only=False).astype(float, copy=False)
+    return numbers[(at[:, None] + (0, 1)).ravel()].view(complex)
+
+
 def _ring_edges(shapes: pa.Array) -> tuple[Edges, np.ndarray]:
     """The edges of all rings, closed where necessary, and each ring's polygon number."""
     parts, shape_of_part = _unnest(shapes)
     rings, part_of_ring = _unnest(parts)
     positions, ring = _unnest(rings)
-    numbers = positions.values.to_numpy(zero_copy_only=False)
-    at = positions.offsets.to_numpy()[:-1] if len(positions) else ring
-    start = numbers[at] + 1j * numbers[at + 1]
+    start = _plane(positions) + 0.0
     first, last = run_limits(ring)
     index = np.arange(len(ring))
     end = start[np.where(index == last, first, index + 1)]
@@ -48,22 +54,17 @@ def _ring_edges(shapes: pa.Array) -> tuple[Edges, np.ndarray]:
     return edges.take(start != end), part_of_ring
 
 
-def _crossing_point(a: complex, b: complex, c: complex, d: complex) -> complex:
-    """Rounded only once, so that all edges through one point agree on it."""
-    before, after = exact_turn(c, d, a), exact_turn(c, d, b)
-    x = (Fraction(b.real) * before - Fraction(a.real) * after) / (before - after)
-    y = (Fraction(b.imag) * before - Fraction(a.imag) * after) / (before - after)
-    return complex(float(x), float(y))
-
-
 def _split_at_contacts(edges: Edges) -> Edges:
     """Cut the edges wherever another edge crosses or touches them."""
-    met = contacts(edges)
-    crossings = np.array([_crossing_point(*tips) for tips in met.tips[met.crossing]], complex)
-    touched = np.stack([met.first, met.first, met.second, met.second], axis=1)[met.tip_touches]
     whole = np.arange(len(edges.shape))
-    edge = np.r_[whole, whole, touched, met.first[met.crossing], met.second[met.crossing]]
-    point = np.r_[edges.start, edges.end, met.tips[met.tip_touches], crossings, crossings]
+    cuts = [(whole, edges.start), (whole, edges.end)]
+    for met in contacts(edges):
+        crossings = np.array([crossing_point(*tips) for tips in met.tips[met.crossing].tolist()], complex)
+        touched = np.stack([met.first, met.first, met.second, met.second], axis=1)
+        within = met.tip_touches & (met.tips != edges.start[touched]) & (met.tips != edges.end[touched])
+        cuts.append((touched[within], met.tips[within]))
+        cuts += [(side[met.crossing], crossings) for side in (met.first, met.second)]
+    edge, point = map(np.concatenate, zip(*cuts))
     order = np.lexsort((point.imag, point.real, abs(point - edges.start[edge]), edge))
     edge, point = edge[order], point[order]
     piece = np.flatnonzero((edge[:-1] == edge[1:]) & (point[:-1] != point[1:]))
@@ -124,7 +125,7 @@ def _trace(edges: Edges) -> tuple[Edges, np.ndarray]:
     walked, loop = _simple_loops(sharpest_left_turn.tolist(), corner.tolist())
     loops, source = both.take(walked)._replace(ring=loop), order[walked] % max(count, 1)
     probes = sloped_edge_per_ring(loops)
-    hits = np.bincount(edges_to_the_east(edges, source[probes])[0], minlength=len(probes))
+    hits = sum(np.bincount(ray, minlength=len(probes)) for ray, _ in edges_to_the_east(edges, source[probes]))
     inside_on_left = (hits % 2 == 1) == (loops.end[probes].imag < loops.start[probes].imag)
     kept = np.isin(loop, loop[probes[inside_on_left]])
     return loops.take(kept), source[kept]
@@ -165,16 +166,17 @@ def _rearranged_by_tracing(edges: Edges) -> np.ndarray:
 def check_batch(shapes: pa.Array) -> pa.Array:
     """Whether each well-formed polygon or multipolygon is topologically valid."""
     edges, part_of_ring = _ring_edges(shapes)
-    valid = np.ones(len(shapes), bool)
-    met = contacts(edges)
+    valid, rings_touch = np.ones(len(shapes), bool), np.zeros(len(shapes), bool)
     first, last = run_limits(edges.ring)
-    shape = edges.shape[met.first]
-    same_ring = edges.ring[met.first] == edges.ring[met.second]
-    apart = met.second - met.first
-    consecutive = (apart == 1) | (apart == (last - first)[met.first])
-    valid[shape[met.conflicts() | (same_ring & ~consecutive)]] = False
-
-    touching = np.isin(edges.shape, shape[~same_ring]) & valid[edges.shape]
+    for met in contacts(edges):
+        shape = edges.shape[met.first]
+        same_ring = edges.ring[met.first] == edges.ring[met.second]
+        apart = met.second - met.first
+        consecutive = (apart == 1) | (apart == last[met.first] - first[met.first])
+        valid[shape[met.conflicts() | (same_ring & ~consecutive)]] = False
+        rings_touch[shape[~same_ring]] = True
+
+    touching = (rings_touch & valid)[edges.shape]
     valid[_rearranged_by_tracing(edges.take(touching))] = False
 
     first, last = run_limits(edges.shape)
@@ -190,12 +192,12 @@ def check_batch(shapes: pa.Array) -> pa.Array:
 def repair_batch(shapes: pa.Array) -> pa.Array:
     """For each shape, valid polygons that cover what an odd number of its rings enclose."""
     edges = _cancel_repeats(_ring_edges(shapes)[0])
-    for _ in range(_SPLIT_PASSES):
+    for _ in range(_HOPELESS_PASSES):
         pieces = _split_at_contacts(edges)
         if len(pieces.shape) == len(edges.shape):
-            break
+            return _polygons(edges, len(shapes))
         edges = _cancel_repeats(pieces)
-    return _polygons(edges, len(shapes))
+    raise ArithmeticError("the edges of a shape still cross after every attempt to split them")
 
 
 def chain_batch(outlines: pa.Array) -> pa.Array:
@@ -217,24 +219,35 @@ def chain_batch(outlines: pa.Array) -> pa.Array:
     stacked = _run_starts(node[used]) & ~_run_starts(shape[used], position[used])
     sound[shape[used[stacked]]] = False
 
-    met = contacts(edges)
-    share_an_end = met.tip_touches.sum(axis=1) == 2
-    sound[edges.shape[met.first[met.conflicts() | ~share_an_end]]] = False
+    for met in contacts(edges):
+        share_an_end = met.tip_touches.sum(axis=1) == 2
+        sound[edges.shape[met.first[met.conflicts() | ~share_an_end]]] = False
     return _polygons(edges.take(sound[edges.shape]), len(outlines))
 
 
 def wkb_batch(shapes: pa.Array) -> pa.Array:
     """Each shape as a two-dimensional, little-endian WKB multipolygon."""
-    encoded = []
-    for parts in shapes.to_pylist():
-        pieces = [struct.pack("<BII", 1, 6, len(parts))] if parts else []
-        for rings in parts or ():
-            pieces.append(struct.pack("<BII", 1, 3, len(rings)))
-            for ring in rings:
-                numbers = [number for position in ring for number in position[:2]]
-                pieces.append(struct.pack(f"<I{len(numbers)}d", len(ring), *numbers))
-        encoded.append(b"".join(pieces) or None)
-    return pa.array(encoded, pa.binary())
+    parts, shape_of_part = _unnest(shapes)
+    rings, part_of_ring = _unnest(parts)
+    positions, ring = _unnest(rings)
+    parts_before = np.searchsorted(shape_of_part, np.arange(len(shapes) + 1))
+    rings_before = np.searchsorted(part_of_ring, np.arange(len(parts) + 1))
+    positions_before = np.searchsorted(ring, np.arange(len(rings) + 1))
+    filled = np.diff(parts_before) > 0
+
+    # From the inside out, each level's headers are inserted in front of the bytes of its entries.
+    data, starts = _plane(positions).astype("<c16").view(np.uint8), 16 * np.arange(len(positions) + 1)
+    for before, opening in (
+        (positions_before, b""), (rings_before, _WKB_POLYGON), (parts_before, _WKB_PARTS)
+    ):
+        counts = np.diff(before).astype("<u4").view(np.uint8).reshape(-1, 4)
+        headers = np.hstack([np.tile(np.frombuffer(opening, np.uint8), (len(counts), 1)), counts])
+        data = np.insert(data, starts[before[:-1]].repeat(headers.shape[1]), headers.ravel())
+        starts = starts[before] + headers.shape[1] * np.arange(len(before))
+    buffers = np.packbits(filled, bitorder="little"), starts, data
+    return pa.Array.from_buffers(
+        pa.large_binary(), len(shapes), list(map(pa.py_buffer, buffers))
+    ).cast(pa.binary())
 
 
 def is_valid(coordinates: str) -> Column:

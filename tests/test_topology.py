@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -120,3 +121,29 @@ def test_wkb_round_trip_drops_altitudes():
     ring = [(0.0, 0.0), (1.0, 0.0), (0.0, 1.0), (0.0, 0.0)]
     encoded = topology.wkb_batch(pa.array([[[[[*position, 9.0] for position in ring]]]], SHAPES))
     assert geometry.read_wkb(encoded[0].as_py()) == [[ring]]
+
+
+def test_wkb_of_a_batch_with_gaps():
+    shapes = [[], *random_shapes(seed=5, count=30), None, [[square()]]]
+    encoded = topology.wkb_batch(pa.array([[[square()]], *shapes], SHAPES)[1:]).to_pylist()
+    as_tuples = [shape and [[list(map(tuple, ring)) for ring in part] for part in shape] for shape in shapes]
+    assert [wkb and geometry.read_wkb(wkb) for wkb in encoded] == [shape or None for shape in as_tuples]
+
+
+def test_a_scribbled_ring_is_repaired_in_bounded_memory():
+    rng = random.Random(6)
+    ring = [[rng.random(), rng.random()] for _ in range(400)]
+    tracemalloc.start()
+    try:
+        mended = topology.repair_batch(pa.array([[[ring]]], SHAPES))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(mended[0]) > 5000 and peak < 100 << 20
+    assert topology.check_batch(mended).to_pylist() == [True]
+
+
+def test_repair_never_returns_edges_that_may_still_cross(monkeypatch):
+    monkeypatch.setattr(topology, "_HOPELESS_PASSES", 1)
+    with pytest.raises(ArithmeticError):
+        topology.repair_batch(pa.array([[[[[0, 0], [2, 2], [2, 0], [0, 2]]]]], SHAPES))
