@@ -1,7 +1,7 @@
 """Graph algorithms as iterated joins, over edge tables of scope columns, ``source`` and ``target``.
 
-Each pass is written to shared storage. All of them shorten chains as they go, so a chain of
-length n takes about log n passes.
+Each pass is written to shared storage, and only the result is kept. All of them shorten chains as
+they go, so a chain of length n takes about log n passes.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,11 +11,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from placewright.frames import derive, join_summary, project, summarise, union
-from placewright.storage import materialise
+from placewright.storage import materialise, temporary_tables
 
 
 def reachable(seeds: DataFrame, edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The distinct ``vertex`` rows of ``seeds`` and all that edges lead to from them."""
+    with temporary_tables(edges.sparkSession) as keep:
+        return keep(_spread(seeds, edges, scope))
+
+
+def _spread(seeds: DataFrame, edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     departure, arrival = [*scope, "source"], [*scope, "target"]
     found = [seeds]
     while True:
@@ -38,18 +43,24 @@ def reachable(seeds: DataFrame, edges: DataFrame, scope: Sequence[str]) -> DataF
             return union(found)
 
 
-def shortest_paths(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Every ``source`` and ``target`` that a path joins, with the fewest ``steps`` that it takes."""
-    pair = [*scope, "source", "target"]
-    paths = materialise(summarise(edges, pair, steps="min(1)"))
-    longest = 1
-    while not (frontier := paths.where(f"steps = {longest}")).isEmpty():
-        first_legs = project(frontier, *scope, "source", via="target")
-        second_legs = project(paths, *scope, "target", via="source", steps=f"steps + {longest}")
-        longer = first_legs.join(second_legs, [*scope, "via"]).drop("via")
-        paths = materialise(summarise(union([paths, longer]), pair, steps="min(steps)"))
-        longest *= 2
-    return paths
+def shortest_paths(edges: DataFrame, scope: Sequence[str], length: str = "1") -> DataFrame:
+    """Every ``source`` and ``target`` that a path joins, with the fewest ``steps`` that it takes.
+
+    ``length`` is SQL for the steps of one edge.
+    """
+    pair, best = [*scope, "source", "target"], "min(struct(steps, hops))"
+    with temporary_tables(edges.sparkSession) as keep:
+        paths = materialise(summarise(edges, pair, steps=f"min({length})", hops="min(1)"))
+        longest = 1
+        while not (frontier := paths.where(f"hops = {longest}")).isEmpty():
+            first_legs = project(frontier, *scope, "source", via="target", before="steps")
+            second_legs = project(paths, *scope, "target", "steps", via="source", hops=f"hops + {longest}")
+            longer = derive(first_legs.join(second_legs, [*scope, "via"]), steps="before + steps")
+            paths = materialise(
+                summarise(union([paths, longer]), pair, steps=f"{best}.steps", hops=f"{best}.hops")
+            )
+            longest *= 2
+        return keep(paths.drop("hops"))
 
 
 def _stars_per_batch(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -88,6 +99,11 @@ def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
     in MapReduce and Beyond" (2014), after resolving what each batch of edges can on its own.
     """
+    with temporary_tables(edges.sparkSession) as keep:
+        return keep(_contracted(edges, scope))
+
+
+def _contracted(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     stars = _stars_per_batch(edges.select(*scope, "source", "target"), scope)
     edges = materialise(stars.distinct())
     while not _forms_stars(edges, scope):

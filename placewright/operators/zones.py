@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame
 from placewright.extract import Extract
 from placewright.frames import derive, project, summarise, union
 from placewright.functions.text import quote_all
-from placewright.operators.assembly import IS_AREA_RELATION, MEMBER_WAYS, join_nodes, node_positions
+from placewright.operators.assembly import (
+    IS_AREA_RELATION,
+    IS_LOCATED,
+    MEMBER_WAYS,
+    join_nodes,
+    node_positions,
+)
 from placewright.operators.relations import IS_SITE
 from placewright.storage import materialise
 
@@ -43,31 +49,41 @@ def cut_zones(extract: Extract, zones: Zones) -> Extract:
     to every zone in that span. A site relation follows its members.
     """
     scope = extract.scope
-    way, relation = [*scope, "way_id"], [*scope, "relation_id"]
+    node, way, relation = ([*scope, f"{kind}_id"] for kind in extract.tables())
     span = {"west": "min(west)", "east": "max(east)"}
 
     def spread(spans: DataFrame) -> DataFrame:
         return spans.selectExpr("* EXCEPT (west, east)", "explode(sequence(west, east)) AS zone")
 
-    points = project(node_positions(extract), *scope, "node_id", zone=zones.number())
-    vertices = extract.ways.selectExpr(*way, "explode(refs) AS node_id")
-    placed = join_nodes(vertices, points, scope)
-    way_spans = materialise(summarise(placed, way, west="min(zone)", east="max(zone)"))
+    # A node that belongs to a site is looked up like a way of one vertex, in the same join.
+    members = extract.relations.where(IS_SITE).selectExpr(*relation, "inline(members)")
+    vertices = [
+        project(extract.ways, *scope, type="'way'", ref="way_id", node_id="explode(refs)"),
+        project(members.where("type = 'node'"), *scope, "type", "ref", node_id="ref"),
+    ]
+    placed = join_nodes(union(vertices), project(node_positions(extract), *node, zone=zones.number()), scope)
+    spans = materialise(summarise(placed, [*scope, "type", "ref"], west="min(zone)", east="max(zone)"))
+    way_spans = project(spans.where("type = 'way'"), *scope, "west", "east", way_id="ref")
 
     areas = extract.relations.where(IS_AREA_RELATION)
     outlines = areas.selectExpr(*relation, f"explode({MEMBER_WAYS}) AS way_id")
     area_zones = spread(summarise(outlines.join(way_spans, way), relation, **span))
-
     outline_zones = outlines.join(area_zones, relation).drop("relation_id")
-    ways = extract.ways.join(union([spread(way_spans), outline_zones]).distinct(), way)
-    vertex_zones = ways.selectExpr(*scope, "zone", "explode(refs) AS node_id")
-    nodes = extract.nodes.join(union([points, vertex_zones]).distinct(), [*scope, "node_id"])
+    way_zones = summarise(union([spread(way_spans), outline_zones]), way, zones="collect_set(zone)")
+    ways = extract.ways.join(materialise(way_zones), way)
 
-    shapes = union(
-        project(rows, *scope, "zone", type=f"'{kind}'", ref=f"{kind}_id")
-        for kind, rows in {"node": points, "way": spread(way_spans), "relation": area_zones}.items()
+    # Only the few ways that are in several zones take nodes out of their own.
+    travelling = ways.where("size(zones) > 1").selectExpr(
+        *scope, "explode(refs) AS node_id", "explode(zones) AS zone"
     )
-    members = extract.relations.where(IS_SITE).selectExpr(*relation, "inline(members)")
+    visits = materialise(summarise(travelling, node, zones="collect_set(zone)"))
+    own_and_visited = f"explode(array_union(array({zones.number()}), coalesce(zones, array())))"
+    nodes = derive(
+        extract.nodes.where(IS_LOCATED).join(visits, node, "left"), zone=own_and_visited
+    ).drop("zones")
+    ways = derive(ways, zone="explode(zones)").drop("zones")
+
+    shapes = union([spread(spans), project(area_zones, *scope, "zone", type="'relation'", ref="relation_id")])
     site_zones = members.join(shapes, [*scope, "type", "ref"]).select(*relation, "zone")
     relations = extract.relations.join(union([area_zones, site_zones]).distinct(), relation)
 

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from placewright.operators.compiler import Mappings
 from placewright.plans.compile import Build
+from placewright.storage import materialise
 from tests.support.model import Model
 from tests.support.rows import records, table
 
@@ -55,3 +56,21 @@ def build(spark):
         spark, "map_regions", [dict(region=name, country_code=code) for name, code in codes.items()]
     )
     return Build(Mappings.from_tables(rules, taxonomy), regions, version="test-build")
+
+
+@pytest.fixture
+def stored_rows(monkeypatch):
+    """Given modules, a list that collects the number of rows of each table that they store."""
+
+    def watch(*modules):
+        def counting(rows):
+            stored = materialise(rows)
+            counts.append(stored.count())
+            return stored
+
+        counts = []
+        for module in modules:
+            monkeypatch.setattr(module, "materialise", counting)
+        return counts
+
+    return watch
