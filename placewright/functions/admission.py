@@ -1,115 +1,120 @@
 """Which map features are places, judged by their tags.
 
-The conditions read the feature columns ``tags``, ``osm_type`` and ``is_area`` and are never null.
+The conditions read the feature columns ``facts``, ``osm_type`` and ``is_area`` and are never null.
 Those that take ``is_area`` can also be asked about the same feature with another shape.
 """
 
 from placewright import vocabulary
-from placewright.functions.tags import (
-    LIFECYCLE_KEYS,
-    has,
-    has_namespace,
-    has_text,
-    is_set,
-    lacks,
-    lifecycle_tag,
-    prefixed,
-    tag,
-    tag_is,
-    tagged_as,
-)
-from placewright.functions.text import all_of, any_of, case, one_of, seldom
-
-IS_FURNITURE = tag_is("amenity", *vocabulary.FURNITURE)
-IS_SIGN = all_of(
-    tag_is("information", *vocabulary.SIGNS),
-    any_of(lacks("tourism"), tag_is("tourism", "information")),
-)
-IS_TECHNICAL = tag_is("man_made", *vocabulary.TECHNICAL_OBJECTS)
-IS_UTILITY = tagged_as(vocabulary.UTILITIES)
-IS_NAMED_NATURAL = all_of(tag_is("natural", *vocabulary.NATURAL_FEATURES), has("name"))
+from placewright.functions.facts import fact
+from placewright.functions.tags import LIFECYCLE_KEYS, has, prefixed, tagged_as
+from placewright.functions.text import all_of, any_of, case, one_of
 
 _CORROBORATING_KEYS = ("wikidata", *vocabulary.CONTACTS, *prefixed(["contact"], vocabulary.CONTACTS))
-IS_CORROBORATED = all_of(has_text("name"), has_text(*_CORROBORATING_KEYS))
-
 _DESTINATION_KEYS = (*LIFECYCLE_KEYS, "shop", "office", "craft", "healthcare")
+_PHASE_KEYS = prefixed(("disused", "construction"), LIFECYCLE_KEYS)
 _TELLING_KEYS = (
     *_DESTINATION_KEYS,
     *_CORROBORATING_KEYS,
-    *prefixed(("disused", "construction"), LIFECYCLE_KEYS),
+    *_PHASE_KEYS,
     "historic", "company", "man_made", "natural", "building", "landuse",
 )
 
-# A cheap test that every candidate passes, whatever its shape. It spares roads and anonymous
-# buildings, which are most of the map, from being assembled at all.
-MAY_BE_CANDIDATE = any_of(all_of(has("name", "brand", "operator"), has(*_TELLING_KEYS)), IS_UTILITY)
+# A cheap test on ``tags`` that every candidate passes, whatever its shape. It spares roads and
+# anonymous buildings, which are most of the map, from being assembled at all.
+MAY_BE_CANDIDATE = any_of(
+    all_of(has("name", "brand", "operator"), has(*_TELLING_KEYS)), tagged_as(vocabulary.UTILITIES)
+)
+
+_HAS = {key: fact(key) for key in (*LIFECYCLE_KEYS, "name", "brand", "operator", "building", "man_made")}
+_HAS_NAME_TEXT = fact(with_text=["name"])
+_HAS_FUNCTION = fact(values={"building": vocabulary.FUNCTIONAL_BUILDINGS})
+_IS_NO_ATTRACTION = any_of(f"NOT {_HAS['tourism']}", fact(values={"tourism": ["information"]}))
+
+IS_FURNITURE = fact(values={"amenity": vocabulary.FURNITURE})
+IS_SIGN = all_of(fact(values={"information": vocabulary.SIGNS}), _IS_NO_ATTRACTION)
+IS_TECHNICAL = fact(values={"man_made": vocabulary.TECHNICAL_OBJECTS})
+IS_UTILITY = fact(values=vocabulary.UTILITIES)
+IS_NAMED_NATURAL = all_of(fact(values={"natural": vocabulary.NATURAL_FEATURES}), _HAS["name"])
+IS_CORROBORATED = all_of(_HAS_NAME_TEXT, fact(with_text=_CORROBORATING_KEYS))
+
+
+def _is_was_or_will_be(key: str, kinds: tuple[str, ...]) -> str:
+    """The plain key decides, else its disused form, else its form under construction."""
+    now, before, planned = (
+        fact(values={f"{phase}{key}": kinds}) for phase in ("", "disused:", "construction:")
+    )
+    return case((_HAS[key], now), (fact(f"disused:{key}"), before), otherwise=planned)
+
 
-_CLOSURE_NOTICES = ("renovation", "temporary:closure", "reopening_date")
-_HAS_FUNCTION = tag_is("building", *vocabulary.FUNCTIONAL_BUILDINGS)
+_IS_CLOSED = fact(
+    *_PHASE_KEYS,
+    *("renovation", "temporary:closure", "reopening_date"),
+    switched_on=("disused", "construction"),
+    values={"opening_hours:covid19": ["open"]},
+)
+_IS_MAJOR = any_of(*(_is_was_or_will_be(*entry) for entry in vocabulary.MAJOR_FACILITIES.items()))
+_IS_IDENTIFIED = fact(
+    "wikidata", "wikipedia", "operator", "brand", "addr:street", "addr:postcode", "addr:city"
+)
+_IS_GONE = fact(
+    "end_date", "ruins", "demolished:", "razed:", "removed:", "abandoned:", "was:", values={
+        "abandoned": ["yes"]
+    }
+)
+_IS_SEARCHED_GROUND = all_of(
+    fact(values=vocabulary.SEARCHED_GROUNDS), f"NOT {fact(values={'landuse': vocabulary.PLAIN_LAND})}"
+)
+_HAS_EMPTY_NAME = fact(values={"name": [""]})
+_IS_DESTINATION = fact(*_DESTINATION_KEYS)
+_IS_WORKS_OR_RELIC = fact("historic", "company", "man_made")
+_IS_INFRASTRUCTURE = fact("barrier", "power", "highway")
+_IS_BUSINESS = fact("shop", "historic", "office", "company", "craft", "healthcare")
 
 
 def _has_extent(is_area: str) -> str:
-    return any_of(is_area, one_of("osm_type", ("way", "relation")), has("building"))
+    return any_of(is_area, one_of("osm_type", ("way", "relation")), _HAS["building"])
 
 
 def is_closed_landmark(is_area: str = "is_area") -> str:
     """A major, identifiable facility that is closed for a while but not gone."""
-    major = any_of(
-        *(one_of(lifecycle_tag(key), kinds) for key, kinds in vocabulary.MAJOR_FACILITIES.items())
-    )
-    signs = (*prefixed(("disused", "construction"), LIFECYCLE_KEYS), *_CLOSURE_NOTICES)
-    closed = any_of(has(*signs), is_set("disused", "construction"), tag_is("opening_hours:covid19", "open"))
-    identified = has(
-        "wikidata", "wikipedia", "operator", "brand", "addr:street", "addr:postcode", "addr:city"
-    )
-    gone = any_of(
-        tag_is("abandoned", "yes"),
-        has("end_date", "ruins"),
-        has_namespace("demolished", "razed", "removed", "abandoned", "was"),
+    return all_of(
+        _IS_CLOSED, _has_extent(is_area), _HAS["name"], _IS_MAJOR, _IS_IDENTIFIED, f"NOT {_IS_GONE}"
     )
-    return all_of(_has_extent(is_area), closed, seldom(all_of(has("name"), major, identified, f"NOT {gone}")))
 
 
 def is_search_area(is_area: str = "is_area") -> str:
     """A named park, campus, cemetery or similar ground."""
-    return all_of(
-        _has_extent(is_area),
-        tagged_as(vocabulary.SEARCHED_GROUNDS),
-        has_text("name"),
-        f"NOT {tag_is('landuse', *vocabulary.PLAIN_LAND)}",
-    )
+    return all_of(_IS_SEARCHED_GROUND, _has_extent(is_area), _HAS_NAME_TEXT)
 
 
 def is_functional_building(is_area: str = "is_area") -> str:
     """A named polygon whose building type tells its use."""
-    return all_of(is_area, _HAS_FUNCTION, f"coalesce({tag('name')} != '', false)")
+    return all_of(is_area, _HAS_FUNCTION, _HAS["name"], f"NOT {_HAS_EMPTY_NAME}")
 
 
 def is_candidate(is_area: str = "is_area") -> str:
     """The admission rule: an identifiable destination that is no minor object, or a special case."""
-    identifiable = any_of(has("name", "brand"), all_of(has("operator"), lacks("man_made")))
-    inferred = any_of(
+    named = any_of(_HAS["name"], _HAS["brand"])
+    identifiable = any_of(named, all_of(_HAS["operator"], f"NOT {_HAS['man_made']}"))
+    destination = any_of(
+        _IS_DESTINATION,
         IS_NAMED_NATURAL,
-        all_of(has("historic", "company", "man_made"), has("name", "brand")),
-        all_of(IS_CORROBORATED, lacks("barrier", "power", "highway"), any_of(is_area, lacks("building"))),
+        all_of(_IS_WORKS_OR_RELIC, named),
+        all_of(IS_CORROBORATED, f"NOT {_IS_INFRASTRUCTURE}", any_of(is_area, f"NOT {_HAS['building']}")),
     )
-    destination = any_of(has(*_DESTINATION_KEYS), seldom(inferred))
-    mere_furniture = all_of(IS_FURNITURE, any_of(lacks("tourism"), tag_is("tourism", "information")))
-    mere_sign = all_of(IS_SIGN, lacks("leisure"), any_of(lacks("amenity"), IS_FURNITURE))
-    no_business = lacks("shop", "historic", "office", "company", "craft", "healthcare")
-    suspect = any_of(IS_FURNITURE, has("information"))
-    minor = any_of(IS_TECHNICAL, all_of(suspect, seldom(any_of(mere_furniture, mere_sign)), no_business))
-    special = any_of(is_functional_building(is_area), is_search_area(is_area), is_closed_landmark(is_area))
+    mere_furniture = all_of(IS_FURNITURE, _IS_NO_ATTRACTION)
+    mere_sign = all_of(IS_SIGN, f"NOT {_HAS['leisure']}", any_of(f"NOT {_HAS['amenity']}", IS_FURNITURE))
+    minor = any_of(IS_TECHNICAL, all_of(any_of(mere_furniture, mere_sign), f"NOT {_IS_BUSINESS}"))
     return any_of(
         all_of(any_of(all_of(identifiable, destination), IS_UTILITY), f"NOT {minor}"),
-        all_of(has("name"), seldom(special)),
+        is_functional_building(is_area),
+        is_search_area(is_area),
+        is_closed_landmark(is_area),
     )
 
 
-# Why the tags rule a feature out, or null. Being an area helps only a named feature, and if that
-# is all that admits it, it must be a functional building.
-TAG_REJECTION = case(
-    (is_candidate("false"), "NULL"),
-    (f"NOT {all_of('is_area', has('name'), seldom(is_candidate('true')))}", "'not_candidate'"),
-    (f"NOT {_HAS_FUNCTION}", "'early_reject'"),
-)
+# Being an area never harms a feature, but if that is all that admits it, it must be a functional building.
+IS_ADMITTED = is_candidate(all_of("is_area", _HAS_FUNCTION))
+
+# Why the tags rule a feature out, or null.
+TAG_REJECTION = case((IS_ADMITTED, "NULL"), (is_candidate(), "'early_reject'"), otherwise="'not_candidate'")

@@ -43,12 +43,6 @@ def has_text(*keys: str) -> str:
     return any_of(*(non_blank(tag(key)) for key in keys))
 
 
-def has_namespace(*namespaces: str) -> str:
-    """Whether some key starts with one of the namespaces and a colon."""
-    tests = any_of(*(f"startswith(k, {quote(name + ':')})" for name in namespaces))
-    return f"exists(map_keys(tags), k -> {tests})"
-
-
 def tag_is(key: str, *values: str) -> str:
     """Whether the tag has exactly one of the values."""
     return one_of(tag(key), values)

@@ -18,6 +18,13 @@ def quote_all(texts: Iterable[str]) -> str:
     return ", ".join(map(quote, texts))
 
 
+def literal(value: str | int | float) -> str:
+    """A text, a whole number or a double as a constant."""
+    if isinstance(value, float):
+        return f"double('{value}')"
+    return quote(value) if isinstance(value, str) else str(value)
+
+
 def any_of(*conditions: str) -> str:
     """Disjunction, evaluated from left to right."""
     return f"({' OR '.join(conditions)})"
@@ -59,15 +66,6 @@ def bind(body: str, /, **values: str) -> str:
     return body
 
 
-def seldom(expression: str) -> str:
-    """Mark a long expression that few rows reach, so that it stays out of the generated code.
-
-    Spark interprets the body of a lambda. Left inline, the expression would have to be compiled
-    by every task, and the parts that it shares with others would be evaluated for every row.
-    """
-    return bind(expression, nothing="0")
-
-
 def one_of(value: str, options: Iterable[str]) -> str:
     """Whether the value equals one of the texts; false for null."""
     return f"coalesce({value} IN ({quote_all(options)}), false)"

@@ -5,7 +5,6 @@ import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from placewright import vocabulary
 from placewright.frames import derive, project, summarise
@@ -23,14 +22,13 @@ from placewright.functions.text import (
     quote,
     quote_all,
     record,
-    seldom,
     trimmed,
 )
+from placewright.operators.evidence import with_facts
 from placewright.operators.taxonomy import SPORTS_GROUNDS, category_lookups
-from placewright.storage import materialise
 
-# Lookups up to this size are compiled into the plan. Larger ones are joined.
-MAX_INLINE_ENTRIES = 20_000
+# Lookups are compiled into the plan, which every task receives. This is a hundred full taxonomies.
+MAX_ENTRIES = 200_000
 _ENTRIES_PER_MAP = 16
 
 # The keys that rules are looked up for, in order of precedence.
@@ -61,34 +59,28 @@ _BY_BUILDING = f"CASE {tag('building')} WHEN 'office' THEN {_OFFICE} WHEN 'schoo
 
 @dataclass(frozen=True)
 class RuleBook:
-    """The category lookups as one table of ``probe`` (``<lookup>=<entry>``) and ``category``.
+    """The category of each probe (``<lookup>=<entry>``) of the category lookups.
 
     A feature may need any of 26 lookups but typically needs one or two. So instead of 26 joins, a
     table of a checked size is ``inlined`` in the plan, as a list of small maps indexed by a hash.
     """
 
-    entries: DataFrame
-    inlined: list[dict[str, str]] | None
+    inlined: list[dict[str, str]]
 
     @classmethod
-    def from_rules(cls, rules: DataFrame, max_inline: int = MAX_INLINE_ENTRIES) -> "RuleBook":
-        """Compile the rows of the rule CSV."""
+    def from_rules(cls, rules: DataFrame, max_entries: int = MAX_ENTRIES) -> "RuleBook":
+        """Compile the rows of the rule CSV. More than ``max_entries`` lookup entries are refused."""
         entries = project(category_lookups(rules), "category", probe="concat(lookup, '=', entry)")
-        rows = entries.limit(max_inline + 1).collect()
-        if len(rows) > max_inline:
-            return cls(materialise(entries), None)
+        rows = entries.limit(max_entries + 1).collect()
+        if len(rows) > max_entries:
+            raise ValueError(f"the category rules give more than {max_entries} lookup entries")
         inlined = [{} for _ in range(len(rows) // _ENTRIES_PER_MAP + 1)]
         for category, probe in sorted(rows):
             inlined[zlib.crc32(probe.encode()) % len(inlined)][probe] = category
-        return cls(entries, inlined)
+        return cls(inlined)
 
     def look_up(self, rows: DataFrame, wanted: dict[str, tuple[str, str]]) -> DataFrame:
         """Add a column for each pair of a lookup's name and SQL for the entry to find in it."""
-        if self.inlined is None:
-            for name, (lookup, entry) in wanted.items():
-                found = project(self.entries, "probe", **{name: "category"})
-                rows = rows.join(found, F.expr(f"probe = concat('{lookup}=', {entry})"), "left").drop("probe")
-            return rows
         lookups, entries = zip(*wanted.values())
         maps = f"from_json({quote(json.dumps(self.inlined))}, 'array<map<string,string>>')"
         find = bind(
@@ -100,7 +92,7 @@ class RuleBook:
 
 
 def _effective_tags() -> dict[str, str]:
-    unexplained = all_of(lacks(*_KIND_KEYS), seldom(IS_CORROBORATED))
+    unexplained = all_of(IS_CORROBORATED, lacks(*_KIND_KEYS))
     inferred = case((_IS_IT_COMPANY, "'it'"), (any_of(has("company"), unexplained), "'company'"))
     values = {key: lifecycle_tag(key) if key in LIFECYCLE_KEYS else tag(key) for key in RULE_KEYS}
     return values | {"office": first_of(tag("office"), inferred)}
@@ -146,7 +138,7 @@ _LATER_STEPS = (
     first_of("leisure_rule", "office_rule", "company_rule"),
     "by_company",
     first_of(*(f"{key}_rule" for key in _LATE_KEYS)),
-    f"IF({seldom(IS_CORROBORATED)}, {_OFFICE}, by_building)",
+    f"IF({IS_CORROBORATED}, {_OFFICE}, by_building)",
     first_of(
         "amenity", "shop", "nullif(tourism, 'information')", "leisure",
         "highway", "man_made", "emergency", "landuse", "`natural`",
@@ -172,7 +164,7 @@ def categorise(features: DataFrame, book: RuleBook) -> DataFrame:
     (``<key>_rule``), ``subtag_category`` and ``information_category``.
     """
     read = derive(
-        features,
+        with_facts(features),
         **EFFECTIVE_TAGS,
         cuisines=_listed_values("cuisine"),
         sports=_listed_values("sport"),

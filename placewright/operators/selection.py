@@ -6,6 +6,7 @@ from placewright.frames import derive, pin, unpack
 from placewright.functions import admission, shapes
 from placewright.functions.tags import lacks
 from placewright.functions.text import case, record
+from placewright.operators.evidence import with_facts
 from placewright.operators.geometry import with_geometry_status
 
 _SHAPE_VERDICT = case(
@@ -17,7 +18,7 @@ _SHAPE_VERDICT = case(
 
 
 def _screened(features: DataFrame) -> DataFrame:
-    return unpack(features, record(rejection=admission.TAG_REJECTION))
+    return unpack(with_facts(features), record(rejection=admission.TAG_REJECTION))
 
 
 def _judged(screened: DataFrame) -> DataFrame:
@@ -34,7 +35,12 @@ def with_verdict(features: DataFrame) -> DataFrame:
     return _judged(derive(_screened(features), coordinates="IF(rejection IS NULL, coordinates, NULL)"))
 
 
+def with_outcome(lines: DataFrame) -> DataFrame:
+    """Add the ``outcome`` of parsed lines: blank, malformed, or the feature's verdict."""
+    return derive(with_verdict(lines), outcome="IF(status = 'feature', verdict, status)")
+
+
 def select_places(features: DataFrame) -> DataFrame:
     """The features whose verdict is kept. Tags are tested before any geometry is parsed."""
-    candidates = pin(features.where(f"{admission.TAG_REJECTION} IS NULL"), "tags")
+    candidates = pin(with_facts(features).where(admission.IS_ADMITTED), "facts")
     return with_geometry_status(candidates).where(f"{_SHAPE_VERDICT} = 'kept'")

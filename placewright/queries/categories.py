@@ -7,6 +7,7 @@ from placewright.functions import admission, confidence
 from placewright.functions.tags import LIFECYCLE_KEYS
 from placewright.operators import taxonomy
 from placewright.operators.categories import EFFECTIVE_TAGS, RuleBook, categorise, unmapped_values
+from placewright.operators.evidence import with_facts
 from placewright.operators.selection import select_places
 from placewright.queries.features import exported_features
 from placewright.sources.tables import read_table
@@ -38,7 +39,7 @@ def category_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 def effective_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each feature, the tags that categorisation sees differently from how they are written."""
     resolved = {key: EFFECTIVE_TAGS[key] for key in (*LIFECYCLE_KEYS, "office")}
-    return project(exported_features(spark, data_dir), "line_id", **resolved)
+    return project(with_facts(exported_features(spark, data_dir)), "line_id", **resolved)
 
 
 def subtag_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from placewright.functions.tags import tag
 from placewright.functions.text import entry_texts
 from placewright.functions.times import iso_time
 from placewright.operators.compiler import with_country_code
+from placewright.operators.evidence import with_facts
 from placewright.operators.geometry import (
     with_geometry_status,
     with_point_and_area,
@@ -28,6 +29,10 @@ def _per_feature(spark: SparkSession, data_dir: str, **columns: str) -> DataFram
     return project(exported_features(spark, data_dir), "line_id", **columns)
 
 
+def _judged(spark: SparkSession, data_dir: str, **columns: str) -> DataFrame:
+    return project(with_facts(exported_features(spark, data_dir)), "line_id", **columns)
+
+
 def read_feature_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with its status and, if it is a feature, its identity, shape type and tags."""
     return project(
@@ -42,7 +47,7 @@ def read_feature_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_minor_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each feature is street furniture, a sign, a technical object or a public utility."""
-    return _per_feature(
+    return _judged(
         spark,
         data_dir,
         is_furniture=admission.IS_FURNITURE,
@@ -54,17 +59,17 @@ def flag_minor_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_closed_landmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each feature is a major facility that is closed only for a while."""
-    return _per_feature(spark, data_dir, is_closed_landmark=admission.is_closed_landmark())
+    return _judged(spark, data_dir, is_closed_landmark=admission.is_closed_landmark())
 
 
 def flag_search_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each feature is a named ground that people search for."""
-    return _per_feature(spark, data_dir, is_search_area=admission.is_search_area())
+    return _judged(spark, data_dir, is_search_area=admission.is_search_area())
 
 
 def flag_named_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a building type, a natural type or a contact backs up each feature's name."""
-    return _per_feature(
+    return _judged(
         spark,
         data_dir,
         is_functional_building=admission.is_functional_building(),
@@ -75,7 +80,7 @@ def flag_named_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the admission rule takes each feature for a point of interest."""
-    return _per_feature(spark, data_dir, is_candidate=admission.is_candidate())
+    return _judged(spark, data_dir, is_candidate=admission.is_candidate())
 
 
 def select_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +175,7 @@ def operational_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lifecycle_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's kind of closure, operating status and relevance for navigation."""
-    return _per_feature(
+    return _judged(
         spark,
         data_dir,
         lifecycle_state=attributes.LIFECYCLE_STATE,
@@ -181,10 +186,10 @@ def lifecycle_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confidence_bonuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points that each kind of positive evidence adds to each feature's confidence."""
-    return _per_feature(spark, data_dir, **confidence.bonuses(), bonus=confidence.bonus())
+    return _judged(spark, data_dir, **confidence.bonuses(), bonus=confidence.bonus())
 
 
 def confidence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's penalty, points and confidence."""
-    scored = _per_feature(spark, data_dir, penalty=confidence.penalty(), points=confidence.points())
+    scored = _judged(spark, data_dir, penalty=confidence.penalty(), points=confidence.points())
     return derive(scored, confidence="points / 100D")

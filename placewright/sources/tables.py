@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placewright import schemas, storage
 from placewright.extract import Extract
+from placewright.sources.geojson import spread_lines
 from placewright.sources.pbf import PbfFiles
 
 _ELEMENT = f"region string, version int, edited_at timestamp_ntz, tags {schemas.TAGS}"
 
 TABLE_SCHEMAS = {
     "feature_lines": schemas.TEXT_LINES,
+    "campus_lines": schemas.TEXT_LINES,
     "relation_lines": schemas.TEXT_LINES,
     "map_nodes": f"node_id bigint, {_ELEMENT}, lon double, lat double",
     "map_ways": f"way_id bigint, {_ELEMENT}, refs array<bigint>",
@@ -27,9 +29,8 @@ TABLE_SCHEMAS = {
     "category_paths": schemas.CATEGORY_PATHS,
 }
 
-# Spark makes no scan task for less than this (the default of spark.sql.files.openCostInBytes).
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_WORTHWHILE_TASK_BYTES = 256 << 10
+# The session setting that names the number of tasks over which the queries deal out an export.
+PARSE_TASKS = "spark.placewright.parseTasks"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -43,15 +44,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``feature_lines``, dealt out to more cores if the table is too small to be split.
-
-    Parsing costs far more than the compressed size suggests. A large table is not shuffled.
-    """
-    lines = read_table(spark, data_dir, "feature_lines")
-    size = storage.size_in_bytes(spark, table_path(data_dir, "feature_lines"))
-    tasks = min(spark.sparkContext.defaultParallelism, size // _WORTHWHILE_TASK_BYTES)
-    splits = size // _SMALLEST_SPLIT_BYTES + 1
-    return lines.repartition(tasks, "line_id") if tasks >= 2 * splits else lines
+    """``feature_lines``, spread over as many tasks as the session's ``PARSE_TASKS`` asks for, if any."""
+    return spread_lines(read_table(spark, data_dir, "feature_lines"), int(spark.conf.get(PARSE_TASKS, "0")))
 
 
 def read_pbf_files(spark: SparkSession, data_dir: str) -> PbfFiles:

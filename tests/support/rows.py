@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from placewright import schemas
 from placewright.extract import Extract
+from placewright.operators.evidence import with_facts
 from placewright.sources.geojson import parse_features
 from placewright.sources.tables import TABLE_SCHEMAS
 
@@ -97,7 +98,7 @@ def text_lines(spark, lines, region="north", first_id=0):
 
 
 def features(spark, lines):
-    return parse_features(text_lines(spark, lines))
+    return with_facts(parse_features(text_lines(spark, lines)))
 
 
 def in_line_order(rows, expression):

@@ -41,6 +41,17 @@ def test_resolving_places_parses_once_and_shuffles_no_feature(spark, data_dir, p
     assert text.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in text
 
 
+def test_admission_and_scoring_run_in_generated_code(spark, data_dir, plan):
+    memberships = storage.materialise(sites.membership_index(spark, data_dir))
+    lines, build = read_table(spark, data_dir, "feature_lines"), builds.default_build(spark, data_dir)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        steps = plan(resolve_export(lines, memberships, build)).splitlines()
+    (admitting,) = [step for step in steps if "Filter" in step and "facts#" in step]
+    (scoring,) = [step for step in steps if "check_date]" in step]
+    assert re.search(r"\*\(\d+\) Filter", admitting) and "tags#" not in admitting
+    assert re.search(r"\*\(\d+\) Generate", scoring)
+
+
 def test_reports_on_tags_parse_no_coordinates(spark, data_dir, plan):
     text = plan(features.confidence_scores(spark, data_dir))
     assert "coordinates" not in text and "Python" not in text

@@ -1,6 +1,7 @@
 """Which features become places."""
 
 from placewright.functions import admission
+from placewright.operators.evidence import with_facts
 from placewright.operators.selection import select_places, with_verdict
 from placewright.queries.features import exported_features
 from tests.support.rows import assert_per_feature, features, in_line_order, line, line_string, polygon
@@ -70,7 +71,7 @@ def test_verdicts_by_tags(spark):
 def test_the_cheap_test_lets_every_candidate_through(spark, data_dir):
     assert_per_feature(spark, admission.MAY_BE_CANDIDATE, dict.fromkeys(KEPT, True))
     overlooked = f"{admission.is_candidate('true')} AND NOT {admission.MAY_BE_CANDIDATE}"
-    assert exported_features(spark, data_dir).where(overlooked).isEmpty()
+    assert with_facts(exported_features(spark, data_dir)).where(overlooked).isEmpty()
 
 
 def test_verdicts_by_shape(spark):
