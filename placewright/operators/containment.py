@@ -5,14 +5,17 @@ level of a grid pyramid at which it touches at most three by three cells, and ea
 its one cell on every level in use. A pair therefore meets once, and only if it is close.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from placewright.frames import derive, join_summary, project, summarise
+from placewright.frames import derive, join_summary, pin, project, summarise, union
 from placewright.functions import shapes
 from placewright.functions.grid import clamp
 from placewright.functions.text import array_of, bind
+from placewright.operators.cells import CELL_CAPACITY
+from placewright.operators.descent import descend
 from placewright.storage import materialise
 
 _FINEST_CELL_DEGREES = 2.0**-11
@@ -22,6 +25,7 @@ _LEVEL_FACTOR = 4
 _EDGES_PER_SHORT_OUTLINE = 16
 
 _BOUNDS = ("xmin", "xmax", "ymin", "ymax")
+_CELL = ("cell_size", "cell_x", "cell_y")
 
 
 def _on_globe(coordinate: str) -> str:
@@ -32,35 +36,59 @@ def _cell(coordinate: str) -> str:
     return f"floor({_on_globe(coordinate)} / cell_size)"
 
 
-def points_in_boxes(points: DataFrame, boxes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pairs of a point (``lon``, ``lat``) and a box that holds it and has the same ``keys``.
-
-    Boxes have ``xmin``, ``xmax``, ``ymin`` and ``ymax``, include their edges, and are read twice.
-    Both sides reach the join straight from a shuffle, so Spark can split a crowded cell.
-    """
+def with_cell_size(boxes: DataFrame) -> DataFrame:
+    """The boxes that can hold a point, each with the ``cell_size`` of its level."""
     west, east, south, north = map(_on_globe, _BOUNDS)
     half_span = f"greatest(({east} - {west}) / 2, ({north} - {south}) / 2)"
     level = f"ceil(log({_LEVEL_FACTOR}, greatest({half_span} / {_FINEST_CELL_DEGREES}D, 1D)))"
-    sized = derive(
+    return derive(
         boxes.where("xmin <= xmax AND ymin <= ymax"),
         cell_size=f"{_FINEST_CELL_DEGREES}D * power({_LEVEL_FACTOR}, {level})",
     )
-    # The pyramid has eleven levels, so this collects at most eleven numbers.
-    sizes = [f"{size}D" for (size,) in sized.select("cell_size").distinct().collect()]
 
+
+def _on_pyramid(
+    points: DataFrame, boxes: DataFrame, cell_sizes: Iterable[float] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Points and boxes, each repeated for all its cells."""
+    sized = with_cell_size(boxes)
+    if cell_sizes is None:
+        # The pyramid has eleven levels, so this collects at most eleven numbers.
+        cell_sizes = [size for (size,) in sized.select("cell_size").distinct().collect()]
+    levels = array_of(f"{size}D" for size in sorted(cell_sizes))
     tiles = derive(sized, cell_x=f"explode(sequence({_cell('xmin')}, {_cell('xmax')}))")
     tiles = derive(tiles, cell_y=f"explode(sequence({_cell('ymin')}, {_cell('ymax')}))")
-    probes = derive(points, cell_size=f"explode(CAST({array_of(sizes)} AS array<double>))")
-    probes = derive(probes, cell_x=_cell("lon"), cell_y=_cell("lat"))
-    cell = ["cell_size", "cell_x", "cell_y"]
-    pairs = probes.join(tiles, [*keys, *cell])
-    return pairs.where("lon BETWEEN xmin AND xmax AND lat BETWEEN ymin AND ymax").drop(*cell)
+    probes = derive(points, cell_size=f"explode(CAST({levels} AS array<double>))")
+    return derive(probes, cell_x=_cell("lon"), cell_y=_cell("lat")), tiles
+
+
+def _in_box(probes: DataFrame, tiles: DataFrame, keys: Sequence[str]) -> DataFrame:
+    pairs = probes.join(tiles, [*keys, *_CELL])
+    return pairs.where("lon BETWEEN xmin AND xmax AND lat BETWEEN ymin AND ymax").drop(*_CELL)
+
+
+def points_in_boxes(
+    points: DataFrame, boxes: DataFrame, keys: Sequence[str], cell_sizes: Iterable[float] | None = None
+) -> DataFrame:
+    """Pairs of a point (``lon``, ``lat``) and a box that holds it and has the same ``keys``.
+
+    Boxes have ``xmin``, ``xmax``, ``ymin`` and ``ymax``, and include their edges. They are read twice,
+    unless their ``cell_sizes`` are given.
+    """
+    return _in_box(*_on_pyramid(points, boxes, cell_sizes), keys)
 
 
 def _strip(lat: str, count: str) -> str:
     return f"least({count} - 1, floor(try_divide({lat} - ymin, ymax - ymin) * {count}))"
 
 
+# Every edge once: from the lowest strip that has it.
+_EDGES_OF_STRIPS = (
+    "flatten(transform(strips, (strip, s) ->"
+    f" filter(strip, e -> s = 0 OR s = {_strip('least(e.y1, e.y2)', 'size(strips)')})))"
+)
+
+
 def _with_strips(areas: DataFrame) -> DataFrame:
     """Replace coordinates by bounds and by the edges within each of some horizontal strips.
 
@@ -78,6 +106,15 @@ def _with_strips(areas: DataFrame) -> DataFrame:
     )
 
 
+def _holds(edges: str, rings_count: bool) -> str:
+    return f"{shapes.placement(edges)} {f'!= {shapes.OUTSIDE}' if rings_count else f'= {shapes.INSIDE}'}"
+
+
+def _in_area(pairs: DataFrame, rings_count: bool) -> DataFrame:
+    strip = f"get(strips, int(greatest(0, {_strip('lat', 'size(strips)')})))"
+    return pairs.where(_holds(strip, rings_count)).drop("strips", *_BOUNDS)
+
+
 def points_in_areas(
     points: DataFrame, areas: DataFrame, keys: Sequence[str], rings_count: bool = True
 ) -> DataFrame:
@@ -85,10 +122,49 @@ def points_in_areas(
 
     A hole is outside. A point on a ring is held only if ``rings_count``.
     """
-    pairs = points_in_boxes(points, materialise(_with_strips(areas)), keys)
-    placement = shapes.placement(f"get(strips, int(greatest(0, {_strip('lat', 'size(strips)')})))")
-    held = f"!= {shapes.OUTSIDE}" if rings_count else f"= {shapes.INSIDE}"
-    return pairs.where(f"{placement} {held}").drop("strips", *_BOUNDS)
+    return _in_area(points_in_boxes(points, materialise(_with_strips(areas)), keys), rings_count)
+
+
+def _assess_parts(met: DataFrame) -> DataFrame:
+    """Keep the parts that an outline runs through or encloses, and only the edges that they need."""
+    turns = ", ".join(
+        f"(e.x2 - e.x1) * ({y} - e.y1) - (e.y2 - e.y1) * ({x} - e.x1)"
+        for x in ("west", "east")
+        for y in ("south", "north")
+    )
+    needed = "greatest(e.x1, e.x2) >= west AND greatest(e.y1, e.y2) >= south AND least(e.y1, e.y2) <= north"
+    enters = f"least(e.x1, e.x2) <= east AND least({turns}) <= 0 AND greatest({turns}) >= 0"
+    trimmed = derive(met, edges=f"filter(edges, e -> {needed})")
+    assessed = pin(derive(trimmed, undecided=f"exists(edges, e -> {enters})"), "edges", "undecided")
+    return assessed.where(f"undecided OR {shapes.placement('edges', 'west', 'south')} = {shapes.INSIDE}")
+
+
+def folded_points_in_areas(
+    points: DataFrame,
+    areas: DataFrame,
+    keys: Sequence[str],
+    folded: Literal["points", "areas"],
+    aggregates: Mapping[str, str],
+    apart: Sequence[str] = (),
+    rings_count: bool = True,
+) -> DataFrame:
+    """Like ``points_in_areas``, for callers who go on to aggregate the ``folded`` side.
+
+    Where many outlines share a cell, pairs would multiply. There the points are cut into parts, and
+    a part that outlines wholly enclose is answered at once: rows of the folded side that agree in
+    the ``apart`` columns come as one, with nothing but their ``aggregates``.
+    """
+    cell, part = [*keys, *_CELL], [*keys, *_CELL, "part"]
+    probes, tiles = _on_pyramid(points, materialise(_with_strips(areas)))
+    crowds = materialise(summarise(tiles, cell, n="count(*)").where(f"n > {CELL_CAPACITY}"))
+    found = [_in_area(_in_box(probes, tiles.join(crowds, cell, "anti"), keys), rings_count)]
+
+    outlines = derive(tiles.join(crowds, cell, "semi"), edges=_EDGES_OF_STRIPS).drop("strips", *_BOUNDS)
+    for level in descend(probes.join(crowds, cell, "semi"), outlines, cell, _assess_parts):
+        sides = {"points": level.points, "areas": level.reached.where("NOT undecided")}
+        merged = summarise(sides.pop(folded), [*part, *apart], **aggregates)
+        found += [level.pairs.where(_holds("edges", rings_count)), merged.join(*sides.values(), part)]
+    return union(found).select(*found[0].columns)
 
 
 def with_best_holder(
@@ -105,5 +181,6 @@ def with_best_holder(
         holder=f"min({rank})",
         coordinates="first(coordinates)",
     )
-    held = points_in_areas(points.select(*position).distinct(), outlines, keys, rings_count)
-    return join_summary(points, summarise(held, position, holder="min(holder)"), position, "left")
+    positions, best = points.select(*position).distinct(), {"holder": "min(holder)"}
+    held = folded_points_in_areas(positions, outlines, keys, "areas", best, rings_count=rings_count)
+    return join_summary(points, summarise(held, position, **best), position, "left")

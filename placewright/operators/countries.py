@@ -8,7 +8,7 @@ detailed the coast is.
 from pyspark.sql import DataFrame
 
 from placewright import schemas
-from placewright.frames import derive, pin, project, summarise
+from placewright.frames import derive, join_summary, pin, project, summarise, union
 from placewright.functions import shapes
 from placewright.functions.text import bind, case, non_blank, record
 from placewright.storage import materialise
@@ -26,21 +26,38 @@ def _tile(coordinate: str) -> str:
     return f"floor(({coordinate}) / {_TILE_DEGREES}D)"
 
 
-def _stand_ins(edges: str) -> str:
-    """A few upright edges in the far east that any ray crosses as often as these, modulo two.
+def _stand_ins(edges: DataFrame, band: list[str]) -> DataFrame:
+    """Per tile, upright edges in the far east that a ray crosses as often, modulo two, as those beyond it.
 
     A ray crosses an edge if it passes between the latitudes of its ends. So a latitude at which
-    two edges meet cancels, and a whole stretch of coast comes down to its two ends.
+    two edges meet cancels west of both, and a whole stretch of coast comes down to its two ends.
     """
-    starts = "filter(sequence(0, size(ys)), i -> get(ys, i - 1) IS DISTINCT FROM get(ys, i))"
-    unpaired = "transform(filter(starts, (i, n) -> (get(starts, n + 1) - i) % 2 = 1), i -> ys[i])"
-    upright = record(x1=_FAR_AWAY, y1="y", x2=_FAR_AWAY, y2=_FAR_AWAY)
-    return bind(
-        f"transform({unpaired}, y -> {upright})",
-        far=edges,
-        ys="sort_array(concat(far.y1, far.y2))",
-        starts=starts,
+    ends = derive(edges, y="explode(array(edge.y1, edge.y2))")
+    unpaired = summarise(ends, [*band, "y", "west"], n="count(*)").where("n % 2 = 1")
+    westwards = f"OVER (PARTITION BY {', '.join(band)}, y ORDER BY west DESC)"
+    stretches = derive(
+        join_summary(unpaired, summarise(edges, band, westmost="min(west)"), band),
+        odd=f"row_number() {westwards} % 2 = 1",
+        cancelled=f"coalesce(lead(west) {westwards}, westmost)",
     )
+    return project(
+        stretches.where("odd AND cancelled < west"),
+        *band,
+        tile_x="explode(sequence(cancelled, west - 1))",
+        stand_in=record(x1=_FAR_AWAY, y1="y", x2=_FAR_AWAY, y2=_FAR_AWAY),
+    )
+
+
+def _border_coordinates() -> str:
+    return case(
+        (_is_a("MultiPolygon"), f"from_json(border, 'coordinates {schemas.COORDINATES}').coordinates"),
+        (_is_a("Polygon"), "array(from_json(border, 'coordinates array<array<array<double>>>').coordinates)"),
+        otherwise="raise_error(concat('the border of ', region, ' is no GeoJSON Polygon or MultiPolygon'))",
+    )
+
+
+def _is_a(kind: str) -> str:
+    return f"get_json_object(border, '$.type') = '{kind}'"
 
 
 def _border_tiles(regions: DataFrame, buffer: float) -> DataFrame:
@@ -56,22 +73,17 @@ def _border_tiles(regions: DataFrame, buffer: float) -> DataFrame:
         "region",
         "continent",
         country_code="substring_index(country_code, '-', 1)",
-        coordinates=f"from_json(border, 'coordinates {schemas.COORDINATES}').coordinates",
+        coordinates=_border_coordinates(),
     )
     edges = project(borders, *country, edge=f"explode({shapes.edges()})")
     west, south = (_tile(f"least(edge.{a}1, edge.{a}2) - {margin}") for a in "xy")
     east, north = (_tile(f"greatest(edge.{a}1, edge.{a}2) + {margin}") for a in "xy")
-    rows_of_tiles = summarise(
-        derive(edges, tile_y=f"explode(sequence({south}, {north}))"),
-        [*country, "tile_y"],
-        row=f"collect_list({record(edge='edge', west=west, east=east)})",
-    )
-    tiles = project(
-        derive(rows_of_tiles, tile_x="explode(sequence(array_min(row.west), array_max(row.east)))"),
-        *country,
-        *_TILE,
-        near="filter(row, r -> r.west <= tile_x AND tile_x <= r.east).edge",
-        beyond=_stand_ins("filter(row, r -> tile_x < r.west).edge"),
+    banded = derive(derive(edges, west=west, east=east), tile_y=f"explode(sequence({south}, {north}))")
+    pieces = [
+        derive(banded, tile_x="explode(sequence(west, east))"), _stand_ins(banded, [*country, "tile_y"])
+    ]
+    tiles = summarise(
+        union(pieces), [*country, *_TILE], near="collect_list(edge)", beyond="collect_list(stand_in)"
     )
     middle = (f"(({name} + 0.5D) * {_TILE_DEGREES}D)" for name in _TILE)
     inland = f"{shapes.placement('beyond', *middle)} = {shapes.INSIDE}"

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from placewright.frames import derive, join_summary, mark_repeated, pin, project, summarise
 from placewright.functions import admission, shapes
 from placewright.functions.tags import is_set
-from placewright.operators.containment import points_in_areas
+from placewright.operators.containment import folded_points_in_areas
+from placewright.operators.evidence import with_facts
 from placewright.operators.geometry import with_geometry_status
 from placewright.operators.relations import link_to_sites
 from placewright.operators.selection import select_places
@@ -35,7 +36,8 @@ def anchor_in_buildings(features: DataFrame) -> DataFrame:
     """For each point place, how many buildings hold it and which of them is the smallest."""
     is_building = f"is_area AND id IS NOT NULL AND {is_set('building')}"
     is_point_place = f"geometry_type = 'Point' AND {admission.is_candidate('false')}"
-    checked = with_geometry_status(pin(features.where(f"({is_building}) OR ({is_point_place})"), "tags"))
+    wanted = with_facts(features).where(f"({is_building}) OR ({is_point_place})")
+    checked = with_geometry_status(pin(wanted, "facts"))
     valid = checked.where("geometry_status = 'valid'")
     stored = materialise(project(valid, "line_id", "region", "id", "is_area", **_POINT_OR_OUTLINE))
 
@@ -49,11 +51,13 @@ def anchor_in_buildings(features: DataFrame) -> DataFrame:
     )
     points = stored.where("NOT is_area").select("line_id", *_POSITION)
     positions = points.select(*_POSITION).distinct()
+    outlines = derive(outlines, smallest=f"struct({shapes.WHOLE_AREA_M2} AS area_m2, id)")
+    merged = {"n_settled": "sum(n_settled)", "smallest": "min(smallest)"}
     anchors = summarise(
-        points_in_areas(positions, derive(outlines, area_m2=shapes.WHOLE_AREA_M2), ["region"]),
+        folded_points_in_areas(positions, outlines, ["region"], "areas", merged, apart=["roaming_id"]),
         _POSITION,
         n_buildings="int(sum(n_settled) + count(DISTINCT roaming_id))",
-        building_id="min(struct(area_m2, id)).id",
+        building_id="min(smallest).id",
     )
     anchored = join_summary(points, anchors, _POSITION, "left")
     return anchored.selectExpr("line_id", "coalesce(n_buildings, 0) AS n_buildings", "building_id")
@@ -75,9 +79,10 @@ def count_contents(features: DataFrame, memberships: DataFrame) -> DataFrame:
     )
     areas, counts = stored.where("is_area"), ("n_places", "n_access_points")
     outlines = summarise(areas, _OUTLINE, coordinates="first(coordinates)")
-    held = points_in_areas(positions, outlines, ["region"])
+    sums = {n: f"sum({n})" for n in counts}
+    held = folded_points_in_areas(positions, outlines, ["region"], "points", sums, apart=["roaming_id"])
     contents = summarise(
-        summarise(held, [*_OUTLINE, "roaming_id"], **{n: f"sum({n})" for n in counts}),
+        summarise(held, [*_OUTLINE, "roaming_id"], **sums),
         _OUTLINE,
         **{n: f"sum(IF(roaming_id IS NULL, {n}, least({n}, 1)))" for n in counts},
     )

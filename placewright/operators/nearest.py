@@ -4,14 +4,14 @@ A *probe* is an origin's position together with a cell that it has yet to search
 *matches*: targets with their ``id`` and ``distance_m``, or whole cells with only a ``weight``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from placewright.frames import derive, join_summary, mark_repeated, project, summarise, union
-from placewright.functions.grid import Grid, clamp, distance_m
-from placewright.operators import cells
+from placewright.functions.grid import METRES_PER_DEGREE, Grid, clamp, distance_m, lat_reach
+from placewright.operators import cells, descent
 from placewright.operators.ordering import EXTENT
 from placewright.storage import materialise
 
@@ -34,6 +34,17 @@ _CELL_DISTANCES = {
 }
 
 
+def _from_part(spot: Callable[[str, str], tuple[str, str]], side: int) -> str:
+    """A lower (-1) or upper (1) bound on the distance to a target from a part's origins at some ``spot``.
+
+    Each origin scales longitudes by its own latitude, so the bound takes the most extreme of them.
+    """
+    lon, lat = spot("target_lon", "target_lat")
+    cosine = f"greatest(0D, abs(cos(radians(south))) + {side} * radians(north - south))"
+    length = f"hypot(({lon} - target_lon) * {cosine}, {lat} - target_lat)"
+    return f"{METRES_PER_DEGREE * (1 + side * 1e-12)}D * {length}"
+
+
 @dataclass(frozen=True)
 class NearestJoin:
     """Finds each origin's nearest target with the same ``keys`` within ``radius_m``.
@@ -52,19 +63,11 @@ class NearestJoin:
         Both tables have ``lon``, ``lat`` and the keys, and a row with a null among them matches
         nothing. Targets also have an ``id``, the smallest of which wins a tie.
         """
-        grid = Grid(2 * self.radius_m)
         usable = " AND ".join(f"{name} IS NOT NULL" for name in self._position)
         origins = derive(origins, origin_lon="lon", origin_lat="lat")
-        probes = cells.cells_around(
-            origins.where(usable).select(*self._origin).distinct(),
-            grid,
-            self.radius_m,
-            cosine="abs(cos(radians(origin_lat)))",
-            box=("origin_lon", "origin_lon", "origin_lat", "origin_lat"),
-        )
         targets = targets.where(usable).select(*self._position, "id")
         targets = targets.distinct() if self.counting else summarise(targets, self._position, id="min(id)")
-        matches = self._matches(probes, cells.at_depth(cells.with_fine_cell(materialise(targets), grid), 0))
+        matches = self._matches(origins.where(usable).select(*self._origin).distinct(), materialise(targets))
 
         nearest = "min(IF(id IS NULL, NULL, struct(distance_m, id)))"
         answers = {"target_id": f"{nearest}.id", "distance_m": f"{nearest}.distance_m"}
@@ -86,21 +89,53 @@ class NearestJoin:
     def _cell(self) -> list[str]:
         return [*self.keys, *cells.CELL]
 
-    def _matches(self, probes: DataFrame, targets: DataFrame) -> Iterator[DataFrame]:
+    @property
+    def _grid(self) -> Grid:
+        return Grid(2 * self.radius_m)
+
+    def _in_cells(self, points: DataFrame) -> DataFrame:
+        return cells.at_depth(cells.with_fine_cell(points, self._grid), 0)
+
+    def _around(self, rows: DataFrame, lon: str, lat: str, cosine: str) -> DataFrame:
+        return cells.cells_around(rows, self._grid, self.radius_m, cosine, box=(lon, lon, lat, lat))
+
+    def _matches(self, origins: DataFrame, targets: DataFrame) -> Iterator[DataFrame]:
+        probes = self._around(origins, "origin_lon", "origin_lat", "abs(cos(radians(origin_lat)))")
+        targets = derive(self._in_cells(targets), repeated="false")
         crowds = summarise(targets, self._cell, crowd="count(*)").where(f"crowd > {self.capacity}")
         if not crowds.isEmpty():
-            marked = derive(join_summary(targets, crowds, self._cell, "left"), summable="crowd IS NOT NULL")
             if self.counting:
-                # An id with several positions would be counted once per cell.
-                marked = derive(
-                    mark_repeated(marked, [*self.keys, "id"]), summable="summable AND NOT repeated"
-                )
-            marked = materialise(marked)
+                targets = mark_repeated(targets.drop("repeated"), [*self.keys, "id"])
+            marked = materialise(join_summary(targets, crowds, self._cell, "left"))
             spot = [*self._position, *cells.FINE_CELL]
-            spots = summarise(marked.where("summable"), spot, id="min(id)", weight="count(*)")
+            spots = summarise(marked.where("crowd > 0"), spot, id="min(id)", weight="count_if(NOT repeated)")
             yield from self._descend(probes, spots)
-            targets = marked.where("NOT summable")
-        yield derive(self._compare(probes, targets), unweighted_id="id", weight="0L")
+            yield from self._count_once(origins, marked.where("repeated"))
+            targets = marked.where("crowd IS NULL")
+        yield derive(self._compare(probes, targets), unweighted_id="IF(repeated, NULL, id)", weight="0L")
+
+    def _count_once(self, origins: DataFrame, targets: DataFrame) -> Iterator[DataFrame]:
+        """The weights of ids with several positions, which cells of targets would count twice.
+
+        These ids descend the origins instead. A part that lies within the radius of one position is
+        credited with the id as a whole, and its other positions need not look into that part.
+        """
+        positions = project(targets, *self.keys, "id", target_lon="lon", target_lat="lat")
+        cosine = f"abs(cos(radians(target_lat))) - radians({lat_reach(self.radius_m)})"
+        probes = self._around(positions, "target_lon", "target_lat", cosine)
+        points = self._in_cells(derive(origins, lon="origin_lon", lat="origin_lat"))
+        part = [*self._cell, "part"]
+
+        def assess(met: DataFrame) -> DataFrame:
+            near, far = _from_part(descent.nearest_spot, -1), _from_part(descent.farthest_corner, 1)
+            undecided = f"min({far}) OVER (PARTITION BY {', '.join(part)}, id) > {self.radius_m}D"
+            return derive(met.where(f"{near} <= {self.radius_m}D"), undecided=undecided)
+
+        for level in descent.descend(points, probes, self._cell, assess, self.capacity):
+            credits = summarise(level.reached.where("NOT undecided"), part, weight="count(DISTINCT id)")
+            yield join_summary(level.points, credits, part)
+            close = level.pairs.where(f"{_away('target_lon', 'target_lat')} <= {self.radius_m}D")
+            yield summarise(close, self._origin, weight="count(DISTINCT id)")
 
     def _compare(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
         pairs = probes.select(*self._origin, *cells.CELL).join(targets, self._cell)

@@ -8,13 +8,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from placewright.frames import derive, project, summarise, top_rows, union
+from placewright.frames import derive, join_summary, project, summarise, top_rows, union
 from placewright.functions import places as place
-from placewright.functions.grid import distance_m, lat_reach, lon_reach
-from placewright.functions.text import all_of, case, name_key
-from placewright.operators.containment import points_in_boxes
-from placewright.operators.ordering import EXTENT, dataset_extents
-from placewright.storage import materialise
+from placewright.functions.grid import distance_m
+from placewright.functions.text import all_of, any_of, case, literal, name_key
+from placewright.operators.containment import points_in_boxes, with_cell_size
+from placewright.operators.descent import descend, farthest_corner, nearest_spot
+from placewright.operators.ordering import EXTENT
+from placewright.storage import materialise, temporary_tables
 
 # How many places a view shows: none when zoomed out, a sample from zoom 12, nearly all from 16.
 _ALLOWANCE = case(
@@ -22,10 +23,20 @@ _ALLOWANCE = case(
 )
 _LOT_BUCKET_BITS = 10
 
-# A nearest-place search starts with a radius that should hold about this many places.
-FIRST_SEARCH_PLACES = 8_000
-_RADIUS_GROWTH = 8
+# The scan is given at most this many boxes, which together cover all views.
+_COVERING_BOXES = 8
+
+# All that a view reads of a place.
+SEARCHED_TYPES = {
+    **dict.fromkeys(("id", "opening_hours", "wheelchair", "cuisine"), "string"),
+    **dict.fromkeys(("websites", "phones", "emails"), "array<string>"),
+    **dict.fromkeys(("names", "categories"), "struct<primary:string>"),
+    "brand": "struct<names:struct<primary:string>>",
+    "bbox": "struct<xmin:double,ymin:double>",
+    "confidence": "double",
+}
 
+_CENTRE = ("centre_lon", "centre_lat")
 _FILTERS = {
     "wanted_name": f"nullif({name_key('name_text')}, '')",
     "wanted_category": "category",
@@ -55,9 +66,46 @@ def _searchable(places: DataFrame, by: Sequence[str]) -> DataFrame:
     return project(located, *by, "id", lon="bbox.xmin", lat="bbox.ymin", **_FACTS)
 
 
+def _cover(views: DataFrame, by: Sequence[str]) -> tuple[str, set[float]]:
+    """A condition on stored places that Parquet statistics can decide, and the views' cell sizes.
+
+    Views are merged with their neighbours in the order of dataset and position.
+    """
+    position = [*by, "floor(xmin)", "floor(ymin)"]
+    ranges = {**{key: (key, key) for key in by}, "bbox.xmin": ("xmin", "xmax"), "bbox.ymin": ("ymin", "ymax")}
+    nearby = summarise(
+        derive(with_cell_size(views), spot=f"struct({', '.join(position)})"),
+        [*by, "spot", "cell_size"],
+        **{side: f"{side[1:]}({side})" for side in EXTENT},
+    )
+    merged = summarise(
+        derive(nearby, box=f"ntile({_COVERING_BOXES}) OVER (ORDER BY spot)"),
+        ["box"],
+        sizes="collect_set(cell_size)",
+        ranges=f"struct({', '.join(f'array(min({low}), max({high}))' for low, high in ranges.values())})",
+    ).collect()
+    boxes = (
+        all_of(
+            *(
+                f"{name} >= {literal(low)} AND {name} <= {literal(high)}"
+                for name, (low, high) in zip(ranges, box.ranges)
+            )
+        )
+        for box in merged
+    )
+    return any_of("false", *boxes), {size for box in merged for size in box.sizes}
+
+
 def _in_view(views: DataFrame, places: DataFrame, by: Sequence[str]) -> DataFrame:
     boxes = project(views, "view_id", *by, *EXTENT, allowance=_ALLOWANCE, **_FILTERS)
-    return points_in_boxes(_searchable(places, by), boxes, by)
+    covered, cell_sizes = _cover(boxes, by)
+    return points_in_boxes(_searchable(places.where(covered), by), boxes, by, cell_sizes)
+
+
+def count_in_views(views: DataFrame, places: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per view that holds any, its rows ``n_in_view`` and the ``n_matching`` that pass its filters."""
+    counts = {"n_in_view": "count(*)", "n_matching": f"count_if({_PASSES_FILTERS})"}
+    return summarise(_in_view(views, places, by), ["view_id"], **counts)
 
 
 def places_in_views(views: DataFrame, places: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -95,55 +143,40 @@ def sample_views(views: DataFrame, places: DataFrame, by: Sequence[str]) -> Data
     return drawn.selectExpr("view_id", "int(slot) AS slot", "id", "n_in_view")
 
 
-def nearest_to_views(
-    views: DataFrame,
-    places: DataFrame,
-    by: Sequence[str],
-    limit: int = 10,
-    first_search_places: int = FIRST_SEARCH_PLACES,
-) -> DataFrame:
+def _matches(searches: DataFrame, places: DataFrame, by: Sequence[str], limit: int) -> DataFrame:
+    """The places that pass each ``search``. Of the ids in one spot, only the first few can be nearest."""
+    wanted = derive(searches, shelf="coalesce(concat('=', wanted_category), '')")
+    shelved = derive(_searchable(places, by), shelf="explode(array(concat('=', category), ''))")
+    matches = shelved.join(wanted, [*by, "shelf"]).where(_PASSES_FILTERS).select("search", "lon", "lat", "id")
+    return top_rows(matches.distinct(), ["search", "lon", "lat"], "id", limit).drop("rank")
+
+
+def nearest_to_views(views: DataFrame, places: DataFrame, by: Sequence[str], limit: int = 10) -> DataFrame:
     """Per view, the ``limit`` ids closest to its centre that pass its filters, however far away.
 
-    A view searches a circle, and is done if it finds enough ids in it or the circle covers its
-    dataset. Only the other views search again, with a wider circle.
+    Views with the same dataset and filters share a search, and places are read and filtered once.
+    Each view then descends its search's matches. A part that holds enough ids bounds the distance
+    by its farthest corner, and parts beyond that bound are never opened.
     """
-    searchable = _searchable(places, by)
-    farthest = distance_m(
-        "0D",
-        "0D",
-        "greatest(abs(centre_lon - xmin), abs(centre_lon - xmax))",
-        "greatest(abs(centre_lat - ymin), abs(centre_lat - ymax))",
-        at_lat="centre_lat",
-    )
+
+    def away(lon: str, lat: str) -> str:
+        return distance_m(*_CENTRE, lon, lat)
+
+    def assess(met: DataFrame) -> DataFrame:
+        certain = f"IF(n_ids >= {limit}, {away(*farthest_corner(*_CENTRE))}, NULL)"
+        bounded = derive(met, bound=f"least(bound, min({certain}) OVER (PARTITION BY view_id))")
+        return derive(bounded.where(f"{away(*nearest_spot(*_CENTRE))} <= bound"), undecided="true")
+
+    filters = [*by, *_FILTERS]
     centres = project(views, "view_id", *by, centre_lon="lon", centre_lat="lat", **_FILTERS)
-    pending = project(
-        centres.join(dataset_extents(searchable, by), list(by)),
-        *centres.columns,
-        farthest=farthest,
-        share=f"least({first_search_places}D / n_rows, 1D)",
-    )
-    radius = "farthest * share"
-    dx, dy = lon_reach(radius, "abs(cos(radians(centre_lat)))"), lat_reach(radius)
-    answers = []
-    while True:
-        pending = materialise(pending)
-        circles = derive(
-            pending,
-            xmin=f"centre_lon - {dx}",
-            xmax=f"centre_lon + {dx}",
-            ymin=f"centre_lat - {dy}",
-            ymax=f"centre_lat + {dy}",
+    with temporary_tables(views.sparkSession) as keep:
+        searches = materialise(summarise(centres, filters, search="min(view_id)"))
+        probes = project(
+            join_summary(centres, searches, filters), "view_id", "search", *_CENTRE, bound="double('inf')"
         )
-        pairs = derive(
-            points_in_boxes(searchable, circles, by).where(_PASSES_FILTERS),
-            distance_m=distance_m("centre_lon", "centre_lat", "lon", "lat"),
-        ).where(f"share = 1 OR distance_m <= {radius}")
-        ids = summarise(pairs, ["view_id", "id"], distance_m="min(distance_m)")
+        matches = materialise(_matches(searches, places, by, limit))
+        levels = descend(matches, probes, ["search"], assess, n_ids="count(DISTINCT id)")
+        pairs = union([probes.limit(0).join(matches, "search"), *(level.pairs for level in levels)])
+        ids = summarise(pairs, ["view_id", "id"], distance_m=f"min({away('lon', 'lat')})")
         nearest = top_rows(ids, ["view_id"], "distance_m, id", limit)
-        partial = pending.where("share < 1")
-        if partial.isEmpty():
-            return union([*answers, nearest]).select("view_id", "rank", "id", "distance_m")
-        nearest = materialise(nearest)
-        short = partial.join(nearest.where(f"rank = {limit}"), "view_id", "anti")
-        answers.append(nearest.join(short, "view_id", "anti"))
-        pending = derive(short, share=f"least(share * {_RADIUS_GROWTH}, 1D)")
+        return keep(nearest.select("view_id", "rank", "id", "distance_m"))

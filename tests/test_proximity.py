@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from placewright.operators import descent
 from placewright.operators.duplicates import cluster_duplicates, deduplicate
 from placewright.operators.linking import Linker
 from placewright.operators.nearest import NearestJoin
@@ -50,7 +51,9 @@ def test_nearest_within(spark, counting, capacity):
     rng = random.Random(1)
     unusable = [dict(key=None, lon=8.0, lat=50.0), dict(key="a", lon=None, lat=None)]
     origins, targets = numbered(odd_landscape(rng) + unusable, "o"), numbered(odd_landscape(rng), "t")
-    targets += targets[:20] + [row | {"lat": row["lat"] + 30 * METRE} for row in targets[:10]]
+    targets += targets[:20] + [
+        row | {"lat": row["lat"] + 30 * METRE} for row in targets[:10] + targets[10::3]
+    ]
     expected = []
     for origin in origins:
         alike = [t for t in targets if origin["lon"] is not None and t["key"] == origin["key"]]
@@ -98,6 +101,26 @@ def test_a_crowd_costs_far_less_than_its_pairs(spark):
     assert Linker(("key",), 100).run(crowd).count() < 60_010
 
 
+def test_ids_with_two_positions_meet_parts_and_not_origins(spark, monkeypatch):
+    def counting(*given):
+        for level in descend(*given):
+            compared.append(level.reached.count() + level.pairs.count())
+            yield level
+
+    def comparing(*given):
+        compared.append((pairs := compare(*given)).count())
+        return pairs
+
+    rng, compared, descend, compare = random.Random(4), [], descent.descend, NearestJoin._compare
+    monkeypatch.setattr(descent, "descend", counting)
+    monkeypatch.setattr(NearestJoin, "_compare", comparing)
+    origins, first, second = (numbered(scatter(rng, 2000, 8, 50, 20), "p") for _ in range(3))
+    join = NearestJoin(("key",), 100, counting=True)
+    found = join.run(frame(spark, POINTS, origins), frame(spark, POINTS, first + second))
+    assert found.where("n_targets = 2000").count() == 2000
+    assert sum(compared) < 300 * len(first + second)
+
+
 def test_clusters_follow_chains_across_regions_and_names(spark):
     step = 90 * METRE
     rows = [

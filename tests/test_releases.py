@@ -78,12 +78,6 @@ def test_fingerprints_see_content_but_not_order(spark):
     assert len({row.old_digest for row in found}) == 1 and len({row.new_digest for row in found}) == 5
 
 
-def test_a_widening_search_finds_the_same_nearest_places(spark, data_dir, model):
-    views, published = (read_table(spark, data_dir, name) for name in ("map_views", "published_places"))
-    found = search.nearest_to_views(views, published, DATASET, first_search_places=1)
-    assert_same_rows(found, model.stated("nearest_places"))
-
-
 def test_samples_are_representative_and_repeatable(spark):
     rows = [place(f"osm:{'way' if n % 2 else 'node'}/{n}", n / 4000, 0.5) for n in range(4000)]
     box = dict(view_id=1, build_no=2, region="north", zoom=13, xmin=0, xmax=1, ymin=0, ymax=1)
