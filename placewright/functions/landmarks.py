@@ -1,8 +1,8 @@
 """Which features are major landmarks that a geocoder should rank first, judged by ``tags``."""
 
 from placewright import vocabulary
-from placewright.functions.tags import has, lacks, prefixed, tag_is, tagged_as
-from placewright.functions.text import all_of, any_of, case, quote, quote_all
+from placewright.functions.tags import has, lacks, prefixed, tag, tag_is, tagged_as
+from placewright.functions.text import all_of, any_of, case, first_of, quote, quote_all
 
 # The landmark classes in order of precedence, each with its defining tag.
 CLASS_TAGS = {
@@ -53,6 +53,11 @@ IS_NAMELESS = (
     "(NOT exists(map_keys(tags),"
     f" k -> (k IN ({quote_all(_NAME_KEYS)}) OR startswith(k, 'name:')) AND tags[k] != ''))"
 )
+# The first name that a feature has under any of those keys, or else under the least language.
+ANY_NAME = first_of(
+    *(f"nullif({tag(key)}, '')" for key in _NAME_KEYS),
+    "array_min(map_entries(map_filter(tags, (k, v) -> startswith(k, 'name:') AND v != ''))).value",
+)
 IS_SUBUNIT = tagged_as(dict.fromkeys(vocabulary.LANDMARK_TYPE_KEYS, vocabulary.LANDMARK_SUBUNITS))
 PASSES_GATES = f"(NOT {any_of(IS_INACTIVE, IS_NAMELESS, IS_SUBUNIT)})"
 IS_LANDMARK = all_of(f"{FEATURE_CLASS} IS NOT NULL", PASSES_GATES)

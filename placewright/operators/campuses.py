@@ -29,7 +29,7 @@ def _parts(features: DataFrame) -> DataFrame:
         with_point_and_area(current_features(features, is_part)),
         "region", "id", "lon", "lat", "area_m2", "is_area", "coordinates",
         feature_class=_CAMPUS_CLASS,
-        name=tag("name"),
+        name=landmarks.ANY_NAME,
         entity=f"IF({has_text('wikidata')}, {tag('wikidata')}, NULL)",
         is_landmark=landmarks.IS_LANDMARK,
     )
@@ -60,8 +60,9 @@ def group_facility_parts(features: DataFrame, members: DataFrame) -> DataFrame:
     """Each active part of a hospital, university, zoo or theme park, with its ``facility_id``.
 
     Parts of one class belong together if one lies in the other, if they share a site relation or a
-    Wikidata id, or if they are close and have the same name. The facility is the part that would
-    pass as a landmark, then the largest, then one with a Wikidata id, then that with the least id.
+    Wikidata id, or if they are close and have the same name. Only a part that would pass as a
+    landmark can be the facility: the largest, then one with a Wikidata id, then that with the least
+    id. The parts of a group without any are orphans, whose ``facility_id`` is null.
     """
     parts = materialise(_parts(features))
     components = connected_components(_links(parts, members), _SCOPE).withColumnRenamed("vertex", "id")
@@ -70,6 +71,8 @@ def group_facility_parts(features: DataFrame, members: DataFrame) -> DataFrame:
         component="coalesce(component, id)",
     )
     campus = [*_SCOPE, "component"]
-    claim = record(minor="NOT is_landmark", size="-coalesce(area_m2, 0)", unknown="entity IS NULL", id="id")
-    elected = summarise(grouped, campus, facility_id=f"min({claim}).id", n_parts="count(*)")
+    claim = record(size="-coalesce(area_m2, 0)", unknown="entity IS NULL", id="id")
+    elected = summarise(
+        grouped, campus, facility_id=f"min(IF(is_landmark, {claim}, NULL)).id", n_parts="count(*)"
+    )
     return join_summary(grouped, elected, campus).drop("component", "entity")

@@ -55,12 +55,15 @@ def _facility_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 def elect_main_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per hospital, university, zoo and theme park, however many parts it is mapped as."""
     main = _facility_parts(spark, data_dir).where("id = facility_id")
-    return main.select(
-        "region", "id", "feature_class", "name", "lon", "lat", "area_m2", "is_landmark", "n_parts"
-    )
+    return main.select("region", "id", "feature_class", "name", "lon", "lat", "area_m2", "n_parts")
 
 
 def facility_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each building or unit of such a facility with its main facility, for redirecting searches."""
+    """Each building or unit of such a facility with its main facility, for redirecting searches.
+
+    An ``orphan`` belongs to nothing that is a facility in its own right, and has no ``facility_id``.
+    """
     parts = _facility_parts(spark, data_dir)
-    return parts.select("region", "id", "feature_class", "name", "facility_id")
+    return parts.selectExpr(
+        "region", "id", "feature_class", "name", "facility_id", "facility_id IS NULL AS orphan"
+    )

@@ -55,10 +55,12 @@ def test_a_campus_has_one_main_facility(spark):
         line(hospital, point(20, 20), "node/7"),
         line(hospital | {"disused": "yes"}, polygon(square(-5, -5, 50)), "way/8"),
         line({"building": "hospital", "name": "GENERAL"}, polygon(square(20.002, 20, 0.001)), "way/9"),
+        line({"building": "hospital"}, polygon(square(60, 60, 1)), "way/10"),
     ]
     members = parse_members(text_lines(spark, ["r1 Ttype=site Mw1@,n4@", "r2 Ttype=route Mw1@,n7@"]))
     parts = group_facility_parts(features(spark, lines), members).collect()
-    assert {row.id[4:]: (row.facility_id[4:], row.n_parts) for row in parts} == {
+    assert {row.id[4:]: (row.facility_id and row.facility_id[4:], row.n_parts) for row in parts} == {
+        "way/10": (None, 1),
         **dict.fromkeys(["way/1", "way/2", "node/3", "node/4", "node/5"], ("way/1", 5)),
         "node/6": ("node/6", 1),
         **dict.fromkeys(["node/7", "way/9"], ("node/7", 2)),
