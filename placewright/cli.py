@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from placewright import __version__, schemas, storage
 from placewright.errors import PublishError, QualityGateError
 from placewright.extract import Extract
-from placewright.frames import derive
+from placewright.frames import derive, summarise
 from placewright.functions.confidence import DEFAULT_YEAR
 from placewright.functions.places import COUNTRY
 from placewright.functions.text import quote
@@ -27,12 +27,14 @@ from placewright.operators.zones import Zones
 from placewright.plans import landmarks, refresh, world, zones
 from placewright.plans.compile import Build, compile_export, convert_pbf_files
 from placewright.plans.publish import publish_places
+from placewright.plans.recategorise import recategorise_release
+from placewright.plans.serving import serve_views
 from placewright.sources import mappings, pbf
-from placewright.sources.extracts import write_extract
-from placewright.sources.geojson import parse_features, read_text_lines
+from placewright.sources.extracts import read_extract, write_extract
+from placewright.sources.geojson import parse_features, read_text_lines, spread_lines
 from placewright.sources.geoparquet import ROW_NO, read_place_files, read_places
-from placewright.sources.tables import read_map, table_path
-from placewright.streaming import funnel, upsert
+from placewright.sources.tables import TABLE_SCHEMAS, read_map, table_path
+from placewright.streaming import funnel, ingest, upsert
 from placewright.streaming.chunks import Landing
 from placewright.streaming.compile import compile_stream
 
@@ -41,6 +43,7 @@ log = logging.getLogger(__name__)
 Options = argparse.Namespace
 
 _ROWS_SHOWN = 500
+_BY_REGION = {"region": "string"}
 
 
 def _existing(spark: SparkSession, path: str) -> str:
@@ -76,13 +79,28 @@ def _regions(spark: SparkSession, path: str | None) -> DataFrame | None:
     return path and spark.read.schema(schemas.REGIONS).parquet(_existing(spark, path))
 
 
-def _raw_map(spark: SparkSession, path: str) -> Extract:
-    """The element tables of a data folder, or else its PBF files, each named for its region."""
+def _map_source(spark: SparkSession, path: str) -> Extract | pbf.PbfFiles:
+    """A data folder's element tables, the output of ``prefilter``, or PBF files named for their regions."""
     if storage.exists(spark, table_path(path, "map_nodes")):
         return read_map(spark, path)
-    loaded = pbf.load(pbf.PbfFiles.at(spark, path))
-    _fail_on_rows(loaded.report.where("NOT readable"), "damaged files would leave their regions empty")
-    return loaded.extract(scope="region")
+    if storage.children(spark, path, "region="):
+        return read_extract(spark, path)
+    return pbf.PbfFiles.at(spark, path)
+
+
+def _raw_map(spark: SparkSession, options: Options) -> Extract:
+    source = _map_source(spark, options.input)
+    if isinstance(source, Extract):
+        return source
+    loaded = pbf.load(source)
+    _fail_on_rows(
+        loaded.report.where("NOT readable"), options, "damaged files would leave their regions empty"
+    )
+    return loaded.pooled()
+
+
+def _export(spark: SparkSession, options: Options) -> DataFrame:
+    return spread_lines(_lines(spark, options.input, options.region), options.parse_tasks)
 
 
 def _build(spark: SparkSession, options: Options) -> Build:
@@ -95,16 +113,34 @@ def _build(spark: SparkSession, options: Options) -> Build:
     )
 
 
-def _fail_on_rows(findings: DataFrame, message: str) -> None:
-    if not findings.isEmpty():
-        findings.show(_ROWS_SHOWN, truncate=False)
+def _report(rows: DataFrame, options: Options) -> int:
+    """Store all rows under ``--report`` if that is given, show the first, and return their number."""
+    stored = storage.materialise(rows)
+    if options.report:
+        with storage.publishing(rows.sparkSession, options.report) as draft:
+            stored.write.parquet(draft)
+    if count := stored.count():
+        stored.sort(*stored.columns[:2]).show(_ROWS_SHOWN, truncate=False)
+    if count > _ROWS_SHOWN:
+        log.warning("showing %d of %d rows; all go to %s", _ROWS_SHOWN, count, options.report or "--report")
+    return count
+
+
+def _fail_on_rows(findings: DataFrame, options: Options, message: str) -> None:
+    if _report(findings, options):
         raise QualityGateError(message)
 
 
 def _compile(spark: SparkSession, options: Options) -> None:
     """compile a GeoJSON sequence export into one dataset per region"""
-    lines, relations = (_lines(spark, path, options.region) for path in (options.input, options.relations))
-    compile_export(lines, relations, options.output, _build(spark, options))
+    relations = _lines(spark, options.relations, options.region)
+    compile_export(_export(spark, options), relations, options.output, _build(spark, options))
+
+
+def _ingest(spark: SparkSession, options: Options) -> None:
+    """stream the text exports in region=<name> folders into staged places and a quarantine"""
+    folder, relations = _existing(spark, options.input), _lines(spark, options.relations, options.region)
+    ingest.ingest_exports(folder, relations, options.work, _build(spark, options), options.chunk_bytes)
 
 
 def _landing(spark: SparkSession, options: Options) -> Landing:
@@ -125,7 +161,7 @@ def _stream(spark: SparkSession, options: Options) -> None:
 def _funnel(spark: SparkSession, options: Options) -> None:
     """update and show the counts of kept and rejected lines in a landing folder"""
     funnel.update_funnel(_landing(spark, options), options.work)
-    funnel.read_funnel(spark, options.work).sort("region", "outcome").show(_ROWS_SHOWN, truncate=False)
+    _report(funnel.read_funnel(spark, options.work), options)
 
 
 def _upsert(spark: SparkSession, options: Options) -> None:
@@ -141,27 +177,29 @@ def _convert(spark: SparkSession, options: Options) -> None:
 
 def _prefilter(spark: SparkSession, options: Options) -> None:
     """shrink PBF files or element tables to what places need"""
-    write_extract(prefilter(_raw_map(spark, options.input)), options.output)
+    write_extract(prefilter(_raw_map(spark, options)), options.output)
 
 
 def _zones(spark: SparkSession, options: Options) -> None:
     """compile PBF files or element tables in three longitude zones and merge them"""
-    raw, build = _raw_map(spark, options.input), _build(spark, options)
+    raw, build = _raw_map(spark, options), _build(spark, options)
     zones.compile_zones(raw, f"{options.work}/zones", build, Zones(cuts=tuple(options.cuts)))
     zones.merge_zones(spark, f"{options.work}/zones", options.output, build)
 
 
 def _world(spark: SparkSession, options: Options) -> None:
-    """build every listed region from PBF files or element tables, resuming after a stop"""
-    prefiltered = storage.exists(spark, f"{options.work}/extracts")
-    raw = None if prefiltered else _raw_map(spark, options.input)
-    manifest = world.build_release(raw, options.work, options.output, _build(spark, options))
-    manifest.sort("region").show(_ROWS_SHOWN, truncate=False)
+    """build every listed region from PBF files, element tables or extracts, resuming after a stop"""
+    resuming = storage.exists(spark, f"{options.work}/extracts") and not storage.exists(spark, options.input)
+    source = None if resuming else _map_source(spark, options.input)
+    manifest = world.build_release(source, options.work, options.output, _build(spark, options))
+    _report(manifest, options)
+    if not manifest.where(world.HOLDS_BACK_RELEASE).isEmpty():
+        raise QualityGateError("the release is withheld until no download is damaged or missing")
 
 
 def _landmarks(spark: SparkSession, options: Options) -> None:
     """build the per-country landmark datasets from a GeoJSON sequence export"""
-    features = parse_features(_lines(spark, options.input, options.region))
+    features = parse_features(_export(spark, options))
     staged = landmarks.stage_landmarks(features, _regions(spark, options.regions))
     landmarks.publish_landmarks(staged, options.output, options.build_version)
 
@@ -181,33 +219,53 @@ def _merge(spark: SparkSession, options: Options) -> None:
 
 def _refresh(spark: SparkSession, options: Options) -> None:
     """merge the region datasets of a new build into a long-lived release"""
-    places = read_places(spark, _existing(spark, options.input), {"region": "string"})
-    refresh.merge_build(
-        derive(places, row_no=ROW_NO),
+    places = derive(read_places(spark, _existing(spark, options.input), _BY_REGION), row_no=ROW_NO)
+    merged = refresh.merge_build(
+        places, options.output, options.build_no, ties=["row_no"], country_code=f"max({COUNTRY})"
+    )
+    log.info("merged %d region(s) that build %d did not have yet", merged, options.build_no)
+
+
+def _recategorise(spark: SparkSession, options: Options) -> None:
+    """publish region datasets again with categories from the current rules and taxonomy"""
+    places, build = read_places(spark, _existing(spark, options.input), _BY_REGION), _build(spark, options)
+    moved = recategorise_release(
+        build.with_country_code(derive(places, row_no=ROW_NO)),
         options.output,
-        options.build_no,
+        ["region"],
+        build.mappings,
         ties=["row_no"],
-        country_code=f"max({COUNTRY})",
+        compiler_version=quote(build.version),
+        country_code="max(country_code)",
     )
+    _report(summarise(moved, ["region", "change"], n_places="count(*)"), options)
+
+
+def _serve(spark: SparkSession, options: Options) -> None:
+    """answer a Parquet table of map views from region datasets, reading only what they reach"""
+    views = spark.read.schema(TABLE_SCHEMAS["map_views"]).parquet(_existing(spark, options.views))
+    _report(serve_views(views, _existing(spark, options.input), _BY_REGION), options)
 
 
 def _lint(spark: SparkSession, options: Options) -> None:
     """fail if the category mappings have orphans, blanks or duplicates"""
     findings = lint_mappings(_rules(spark, options), _taxonomy(spark, options))
-    _fail_on_rows(findings, "the category mappings have problems")
+    _fail_on_rows(findings, options, "the category mappings have problems")
 
 
 def _audit(spark: SparkSession, options: Options) -> None:
     """fail if a published dataset breaks the place schema or an invariant"""
     places = spark.read.parquet(_existing(spark, options.input))
     datasets = [name for name in places.columns if name not in schemas.PLACE_TYPES]
-    _fail_on_rows(audit_places(places, datasets).where("NOT passed"), "some datasets failed the audit")
+    _fail_on_rows(
+        audit_places(places, datasets).where("NOT passed"), options, "some datasets failed the audit"
+    )
 
 
 def _diff(spark: SparkSession, options: Options) -> None:
     """fail if two outputs do not hold the same places"""
     old, new = (read_place_files(spark, _existing(spark, path)) for path in (options.old, options.new))
-    _fail_on_rows(diff_places(old, new, []), "the outputs differ")
+    _fail_on_rows(diff_places(old, new, []), options, "the outputs differ")
 
 
 _ARGUMENTS = {
@@ -225,31 +283,38 @@ _ARGUMENTS = {
     "--work": {"required": True, "help": "shared folder for intermediate results"},
     "--files-per-chunk": {"type": int, "default": 64},
     "--cuts": {"type": float, "nargs": 2, "default": Zones().cuts, "help": "longitudes between the zones"},
+    "--chunk-bytes": {"type": int, "default": ingest.CHUNK_BYTES},
+    "--parse-tasks": {"type": int, "default": 0, "help": "spread an unsplittable export over so many tasks"},
+    "--report": {"help": "new Parquet table for all rows, of which only the first are shown"},
     "--build-no": {"type": int, "required": True},
 }
 _MAPPINGS = "--rules --taxonomy --separator"
 _BUILD = f"{_MAPPINGS} --country-code --spatial-filter --build-version --year"
 _COMMANDS: dict[Callable[[SparkSession, Options], None], str] = {
-    _compile: f"input output --relations --region --regions {_BUILD}",
+    _compile: f"input output --relations --region --regions --parse-tasks {_BUILD}",
+    _ingest: f"input --work --chunk-bytes --relations --region --regions {_BUILD}",
     _land: "input landing --region",
     _stream: f"landing output --work --files-per-chunk --relations --region --regions {_BUILD}",
-    _funnel: "landing --work --files-per-chunk",
+    _funnel: "landing --work --files-per-chunk --report",
     _upsert: "landing --work --files-per-chunk --rules --separator --year",
     _convert: f"input output --regions {_BUILD}",
-    _prefilter: "input output",
-    _zones: f"input output --work --cuts --regions {_BUILD}",
-    _world: f"input regions output --work {_BUILD}",
-    _landmarks: "input regions output --region --build-version",
+    _prefilter: "input output --report",
+    _zones: f"input output --work --cuts --regions --report {_BUILD}",
+    _world: f"input regions output --work --report {_BUILD}",
+    _landmarks: "input regions output --region --parse-tasks --build-version",
     _merge: "inputs output --region --country-code --build-version",
     _refresh: "input output --build-no",
-    _lint: _MAPPINGS,
-    _audit: "input",
-    _diff: "old new",
+    _recategorise: f"input output --regions --report --country-code --build-version {_MAPPINGS}",
+    _serve: "input views --report",
+    _lint: f"--report {_MAPPINGS}",
+    _audit: "input --report",
+    _diff: "old new --report",
 }
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="placewright", description=__doc__)
+    parser.set_defaults(spatial_filter=None, year=DEFAULT_YEAR)
     commands = parser.add_subparsers(required=True, metavar="command")
     for run, arguments in _COMMANDS.items():
         command = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)

@@ -78,14 +78,15 @@ def audit_places(places: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def reconcile_counts(staged: DataFrame, written: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per dataset, the sums of ``n_rows`` that were staged and written, and its ``n_files``."""
-    sides = project(staged, *by, staged="n_rows"), project(written, *by, written="n_rows")
+    """Per dataset, the sums of ``n_rows`` that were staged and written, and its files and bytes."""
+    sides = project(staged, *by, staged="n_rows"), project(written, *by, "n_bytes", written="n_rows")
     return summarise(
         union(sides),
         by,
         n_staged="coalesce(sum(staged), 0)",
         n_written="coalesce(sum(written), 0)",
         n_files="count(written)",
+        n_bytes="sum(n_bytes)",
     )
 
 

@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placewright.frames import derive, join_summary, project, summarise
+from placewright.functions.text import array_of, bind, quote
 from placewright.storage import materialise
 
 _BITS = 16
 _BITS_PER_STEP = 4
+_SAMPLES_PER_RANGE = 200
+_MOST_SAMPLES = 1_000_000
 
 EXTENT = {"xmin": "min(lon)", "xmax": "max(lon)", "ymin": "min(lat)", "ymax": "max(lat)"}
 
@@ -48,7 +51,7 @@ def _cell(value: str, least: str, greatest: str) -> str:
 
 def dataset_extents(rows: DataFrame, by: Sequence[str], **aggregates: str) -> DataFrame:
     """Per dataset, ``n_rows``, the bounding box of its points, and any further aggregates."""
-    return summarise(rows, by, n_rows="count(*)", **EXTENT, **aggregates)
+    return summarise(rows, by, **{"n_rows": "count(*)", **EXTENT, **aggregates})
 
 
 def with_hilbert_key(rows: DataFrame, extents: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -70,17 +73,38 @@ def with_hilbert_key(rows: DataFrame, extents: DataFrame, by: Sequence[str]) ->
     return project(cells, "* EXCEPT (cell_x, cell_y)", hilbert_key=key)
 
 
+def _range_of(rows: DataFrame, key: str, count: int, n_rows: int) -> str:
+    """SQL for which of ``count`` equally filled ranges a row's ``key`` lies in, by binary search.
+
+    Spark's own range shuffle would read every column just to sample the key. The bounds come from
+    a sample of bounded size, and decide only where the sorted rows are cut.
+    """
+    drawn = min(_SAMPLES_PER_RANGE * count, _MOST_SAMPLES)
+    sample = project(rows, sort_key=key).sample(min(drawn / max(n_rows, 1), 1.0), seed=0)
+    evenly = f"transform(sequence(1L, {count - 1}), n -> get(sorted, int(n * size(sorted) DIV {count})))"
+    (bounds,) = sample.selectExpr(
+        f"to_json({bind(evenly, sorted='sort_array(collect_list(sort_key))')})"
+    ).first()
+    table = f"from_json({quote(bounds)}, 'array<{sample.dtypes[0][1]}>')"
+    steps = array_of(str(1 << bit) for bit in reversed(range(count.bit_length())))
+    return f"aggregate({steps}, 0, (at, step) -> IF(get({table}, at + step - 1) <= {key}, at + step, at))"
+
+
 def sort_along_curve(
-    rows: DataFrame, by: Sequence[str], ties: Sequence[str], partitions: int | None = None
+    rows: DataFrame, by: Sequence[str], ties: Sequence[str], partitions: int | None = None, n_rows: int = 0
 ) -> DataFrame:
     """Range-partition and sort rows by dataset, ``hilbert_key`` and the ``ties`` columns.
 
     Ranges follow the data, so a large dataset or a dense city is spread over many partitions.
+    A caller who names the number of ``partitions`` must also give ``n_rows``.
     """
-    order = [F.expr(name) for name in (*by, "curve_order", *ties)]
+    order = [*by, "curve_order", *ties]
     keyed = derive(rows, curve_order=f"coalesce(hilbert_key, {4**_BITS}L)")
-    ranged = keyed.repartitionByRange(partitions, *order) if partitions else keyed.repartitionByRange(*order)
-    return ranged.sortWithinPartitions(*order)
+    if partitions is None:
+        return keyed.repartitionByRange(*order).sortWithinPartitions(*order)
+    key = f"struct({', '.join(order)})"
+    ranged = derive(keyed, curve_range=_range_of(keyed, key, partitions, n_rows) if partitions > 1 else "0")
+    return ranged.repartitionById(partitions, F.col("curve_range")).sortWithinPartitions(*order)
 
 
 def with_positions(ordered: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -1,10 +1,14 @@
 """The category mappings: rules from tags to categories, and the hierarchy of those categories."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from placewright.frames import derive, join_summary, project, summarise, union
 from placewright.functions.text import array_of, non_blank, quote, record, trimmed
 
+log = logging.getLogger(__name__)
+
 SPORTS_GROUNDS = ("pitch", "sports_centre", "track")
 
 
@@ -96,3 +100,10 @@ def lint_mappings(rules: DataFrame, taxonomy: DataFrame) -> DataFrame:
     )
     counted = summarise(rows, ("problem", "category", "detail"), occurrences="count(*)")
     return counted.where("occurrences > 1 OR NOT startswith(problem, 'duplicate')")
+
+
+def report_lint(rules: DataFrame, taxonomy: DataFrame) -> None:
+    """Log how often each kind of problem occurs in the mappings, with an example."""
+    findings = summarise(lint_mappings(rules, taxonomy), ["problem"], n="count(*)", example="min(category)")
+    for problem, count, example in sorted(findings.collect()):
+        log.warning("category mappings: %d x %s, such as %r", count, problem, example)

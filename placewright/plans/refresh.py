@@ -1,8 +1,8 @@
 """A long-lived release that new builds are merged into, region by region.
 
 It is stored as ``build_no=<n>/region=<name>``, and a region's current data is that of the highest
-build which has the region. Merging a build is thus a single rename: it replaces each of its
-regions wholly, touches no other, and cannot be left half done. Older builds stay for rollback.
+build which has the region. Merging a region is thus a single rename, which replaces it wholly and
+touches no other. Older builds stay for rollback.
 """
 
 from collections.abc import Sequence
@@ -11,20 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placewright import schemas, storage
 from placewright.plans.publish import publish_places
-from placewright.sources.folders import read_partitioned
+from placewright.sources.folders import list_files, read_partitioned
 
 _KEYS = {"build_no": "int", "region": "string"}
 
 
 def merge_build(
     places: DataFrame, table: str, build_no: int, *, ties: Sequence[str] = (), **footer: str
-) -> bool:
-    """Merge a build's stored places into the table. Returns False if it was merged before."""
-    target = f"{table}/build_no={build_no}"
-    if storage.exists(places.sparkSession, target):
-        return False
-    publish_places(places, target, ["region"], ties=ties, compiler_version=str(build_no), **footer)
-    return True
+) -> int:
+    """Merge a build's stored places into the table, and return how many regions that added.
+
+    A region that the table already has in this build is left as it is. So a run after a stop, or
+    with regions that failed the first time, adds just what is missing.
+    """
+    spark, target = places.sparkSession, f"{table}/build_no={build_no}"
+    storage.make_folder(spark, target)
+    missing = places.join(list_files(spark, target, {"region": "string"}), "region", "anti")
+    with storage.scratch_folder(spark, parent=table) as scratch:
+        publish_places(
+            missing, f"{scratch}/new", ["region"], ties=ties, compiler_version=str(build_no), **footer
+        )
+        regions = storage.children(spark, f"{scratch}/new")
+        for region in regions:
+            storage.move(spark, f"{scratch}/new/{region}", f"{target}/{region}")
+    return len(regions)
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:

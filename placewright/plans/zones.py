@@ -8,7 +8,13 @@ from placewright.functions.text import quote
 from placewright.operators.compiler import resolve_extract
 from placewright.operators.zones import Zones, cut_zones
 from placewright.plans.compile import Build
-from placewright.plans.publish import Published, publish_places, publish_resolved
+from placewright.plans.publish import (
+    DATED_BY_ORIGIN,
+    Published,
+    data_timestamps,
+    publish_places,
+    publish_resolved,
+)
 from placewright.sources.geoparquet import read_places
 
 _ZONE_KEYS = {"region": "string", "zone": "string"}
@@ -19,16 +25,21 @@ def compile_zones(extract: Extract, output: str, build: Build, zones: Zones = Zo
     with storage.temporary_tables(extract.nodes.sparkSession):
         resolved = resolve_extract(cut_zones(extract, zones).stored(), build.mappings)
         owned = build.localise(resolved.where(f"zone = {zones.owner()}"))
-        staged = storage.materialise(owned)
-        return publish_resolved(staged, output, list(_ZONE_KEYS), build.version)
+        staged = storage.materialise(extract.dated(owned))
+        return publish_resolved(
+            staged, output, list(_ZONE_KEYS), build.version, data_timestamp=DATED_BY_ORIGIN
+        )
 
 
 def merge_zones(spark: SparkSession, zone_outputs: str, output: str, build: Build) -> Published:
     """Merge the zones of each region into one dataset that is sorted over their joint extent."""
-    return publish_places(
-        build.with_country_code(read_places(spark, zone_outputs, _ZONE_KEYS)),
-        output,
-        ["region"],
-        compiler_version=quote(build.version),
-        country_code="max(country_code)",
-    )
+    with storage.temporary_tables(spark):
+        dates = storage.materialise(data_timestamps(spark, zone_outputs, {"region": "string"}))
+        return publish_places(
+            build.with_country_code(read_places(spark, zone_outputs, _ZONE_KEYS)).join(dates, "region"),
+            output,
+            ["region"],
+            compiler_version=quote(build.version),
+            country_code="max(country_code)",
+            osm_data_timestamp="max(data_timestamp)",
+        )

@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placewright import storage
 from placewright.frames import derive, project, summarise
-from placewright.functions.places import HAS_POINT, POINT
+from placewright.functions.places import CATEGORY, HAS_POINT, POINT
 from placewright.operators import audits, changes, duplicates, ordering
-from placewright.operators.compiler import with_country_code
+from placewright.operators.compiler import Mappings, with_country_code
 from placewright.plans import refresh
 from placewright.plans.publish import publish_places, summarise_provenance
+from placewright.plans.recategorise import recategorise_release
 from placewright.sources.geoparquet import ROW_NO, read_footers, read_places
 from placewright.sources.tables import read_table, table_path
 
 OLD_BUILD, NEW_BUILD = 1, 2
 DATASET_TYPES = {"build_no": "int", "region": "string"}
 DATASET = tuple(DATASET_TYPES)
+_FOOTER = {"compiler_version": "build_no", "country_code": "max(country_code)"}
 
 
 def published_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,23 +32,33 @@ def _old_and_new(places: DataFrame) -> tuple[DataFrame, DataFrame]:
     return places.where(f"build_no = {OLD_BUILD}"), places.where(f"build_no = {NEW_BUILD}")
 
 
-def _write_release(spark: SparkSession, data_dir: str) -> str:
+def _coded_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_country_code(_numbered_places(spark, data_dir), read_table(spark, data_dir, "map_regions"))
+
+
+def write_release(spark: SparkSession, data_dir: str) -> str:
+    """Publish every dataset under a new shared path, and return that path."""
     output = storage.new_shared_path(spark, "release")
-    regions = read_table(spark, data_dir, "map_regions")
-    publish_places(
-        with_country_code(_numbered_places(spark, data_dir), regions),
-        output,
-        DATASET,
-        ties=["row_no"],
-        compiler_version="build_no",
-        country_code="max(country_code)",
-    )
+    publish_places(_coded_places(spark, data_dir), output, DATASET, ties=["row_no"], **_FOOTER)
     return output
 
 
+def recategorize_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every dataset again under the current rules and taxonomy, and show how each place moves."""
+    output = storage.new_shared_path(spark, "recategorised")
+    mappings = Mappings.from_tables(
+        *(read_table(spark, data_dir, f"category_{kind}") for kind in ("rules", "paths"))
+    )
+    moved = recategorise_release(
+        _coded_places(spark, data_dir), output, DATASET, mappings, ["row_no"], **_FOOTER
+    )
+    now = (f"{CATEGORY} AS category", "taxonomy.alternates", "taxonomy.hierarchy")
+    return moved.selectExpr(*DATASET, "id", "old_category", *now, "change")
+
+
 def write_geoparquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each dataset as sorted GeoParquet, and report its rows, extent and files."""
-    written = read_places(spark, _write_release(spark, data_dir), DATASET_TYPES)
+    written = read_places(spark, write_release(spark, data_dir), DATASET_TYPES)
     return summarise(
         project(written, *DATASET, "id", **POINT, file="_metadata.file_name"),
         DATASET,
@@ -59,7 +71,7 @@ def write_geoparquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the release, then read each dataset's licence and freshness from its footers alone."""
-    footers = read_footers(spark, _write_release(spark, data_dir), DATASET_TYPES)
+    footers = read_footers(spark, write_release(spark, data_dir), DATASET_TYPES)
     shown = (
         "source", "attribution", "compiler_version", "country_code",
         "osm_data_timestamp", "license", "exported_at",

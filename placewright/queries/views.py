@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from placewright.operators import search
-from placewright.queries.releases import DATASET, published_places
+from placewright.plans.serving import serve_views
+from placewright.queries.releases import DATASET, DATASET_TYPES, published_places, write_release
 from placewright.sources.tables import read_table
 
 
@@ -29,3 +30,10 @@ def search_places(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten matching places closest to each view's centre, in its box or not."""
     return search.nearest_to_views(*_views_and_places(spark, data_dir), DATASET)
+
+
+def serve_release_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the release, answer each view from its files, and report how much of them it needs."""
+    return serve_views(
+        read_table(spark, data_dir, "map_views"), write_release(spark, data_dir), DATASET_TYPES
+    )

@@ -48,6 +48,13 @@ def read_partitioned(
     )
 
 
+def list_files(spark: SparkSession, root: str, keys: Mapping[str, str]) -> DataFrame:
+    """Each Parquet ``file`` under ``root``, with the columns and types that its folders stand for."""
+    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
+    values = (f"CAST({folder_value('path', key)} AS {kind}) AS {key}" for key, kind in keys.items())
+    return reader.load(root).selectExpr(*values, "path AS file")
+
+
 def arrow_location(path: str) -> tuple[FileSystem, str]:
     """The Arrow file system and path for a fully qualified Hadoop path, for use inside tasks."""
     scheme, _, rest = path.partition(":")

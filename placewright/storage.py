@@ -5,7 +5,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _table_folder: ContextVar[str | None] = ContextVar("table_folder", default=None)
 
@@ -28,7 +29,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of a file, or of all files under a folder."""
+    """Total size of a file, or of all files under a folder, without Hadoop's checksum files."""
     system, located = _locate(spark, path)
     return system.getContentSummary(located).getLength()
 
@@ -42,6 +43,11 @@ def children(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     return sorted(name for name in names if name.startswith(prefix))
 
 
+def numbered_folders(spark: SparkSession, table: str, key: str) -> list[int]:
+    """The ascending numbers of a table's ``<key>=<number>`` folders."""
+    return sorted(int(name.partition("=")[2]) for name in children(spark, table, f"{key}="))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, located = _locate(spark, path)
@@ -58,6 +64,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has made in this run."""
+    system, located = _locate(spark, folder)
+    system.delete(located, True)
+
+
 def new_shared_path(spark: SparkSession, label: str) -> str:
     """An unused path under ``spark.checkpoint.dir``, which all executors can reach.
 
@@ -79,8 +91,7 @@ def scratch_folder(spark: SparkSession, parent: str | None = None) -> Iterator[s
     try:
         yield folder
     finally:
-        system, located = _locate(spark, folder)
-        system.delete(located, True)
+        remove_own(spark, folder)
 
 
 @contextmanager
@@ -128,3 +139,12 @@ def materialise(rows: DataFrame) -> DataFrame:
     the table can be read by column, and its true size decides whether Spark broadcasts it.
     """
     return _write_table(rows, _table_folder.get())
+
+
+def materialise_with_totals(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
+    """``materialise``, along with SQL aggregates over all rows that cost no job of their own."""
+    totals = Observation()
+    stored = materialise(
+        rows.observe(totals, *(F.expr(f"{sql} AS total_{n}") for n, sql in enumerate(aggregates)))
+    )
+    return stored, [totals.get[f"total_{n}"] for n in range(len(aggregates))]

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from placewright import schemas, storage
+from placewright.frames import derive, summarise
 
 MAX_LINES_PER_FILE = 250_000
 
@@ -25,9 +26,17 @@ class Landing:
 
     @classmethod
     def replay(cls, lines: DataFrame, folder: str, chunks: int = _LEAST_CHUNKS) -> "Landing":
-        """Land an existing export, for a backfill, in files that make at least ``chunks`` chunks."""
+        """Land an existing export, for a backfill, in files that make at least ``chunks`` chunks.
+
+        A ``line_id`` stands for the order of arrival, so ids are raised to follow those already landed.
+        """
         spark = lines.sparkSession
-        per_chunk = math.ceil(max(lines.count(), 1) / chunks)
+        count, first = summarise(lines, [], n="count(*)", first="min(line_id)").first()
+        if count and storage.exists(spark, folder):
+            (last,) = cls(spark, folder, 1).arrived().selectExpr("max(line_id)").first()
+            if last is not None and last >= first:
+                lines = derive(lines, line_id=f"line_id + {last + 1 - first}L")
+        per_chunk = math.ceil(max(count, 1) / chunks)
         cores = spark.sparkContext.defaultParallelism
         files_per_chunk = max(1, min(cores, per_chunk // _LEAST_LINES_PER_TASK))
         per_file = min(MAX_LINES_PER_FILE, math.ceil(per_chunk / files_per_chunk))
@@ -63,8 +72,3 @@ def write_once(rows: DataFrame, target: str) -> bool:
     with storage.publishing(spark, target) as draft:
         rows.write.parquet(draft)
     return True
-
-
-def numbered_folders(spark: SparkSession, table: str, key: str) -> list[int]:
-    """The ascending numbers of a table's ``<key>=<number>`` folders."""
-    return sorted(int(name.partition("=")[2]) for name in storage.children(spark, table, f"{key}="))

@@ -16,12 +16,16 @@ from placewright.streaming.chunks import Landing, consume, write_once
 log = logging.getLogger(__name__)
 
 
-def stage_chunks(landing: Landing, relation_lines: DataFrame, work: str, build: Build) -> None:
-    """Append the places of every unfinished chunk to the staging table in ``work``, exactly once."""
-    spark = landing.spark
+def stored_memberships(relation_lines: DataFrame, work: str) -> DataFrame:
+    """The membership index, which is built on the first run and then holds for all chunks."""
     index = index_memberships(parse_members(relation_lines))
     write_once(index, f"{work}/memberships")
-    memberships = spark.read.schema(index.schema).parquet(f"{work}/memberships")
+    return index.sparkSession.read.schema(index.schema).parquet(f"{work}/memberships")
+
+
+def stage_chunks(landing: Landing, relation_lines: DataFrame, work: str, build: Build) -> None:
+    """Append the places of every unfinished chunk to the staging table in ``work``, exactly once."""
+    spark, memberships = landing.spark, stored_memberships(relation_lines, work)
 
     def stage(lines: DataFrame, chunk: int) -> None:
         target = f"{work}/staging/chunk={chunk}"
@@ -50,5 +54,5 @@ def compile_stream(
     if not storage.exists(spark, f"{work}/staging"):
         raise EmptyInputError("no line has arrived")
     staged = spark.read.parquet(f"{work}/staging")
-    log.info("staged %d places in all", staged.count())
-    return publish_export(staged, landing.arrived(), output, build)
+    log.info("staged %d places in all", count := staged.count())
+    return publish_export(staged, count, landing.arrived(), output, build)

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from placewright.frames import derive, summarise
-from placewright.operators.selection import with_verdict
+from placewright.operators.selection import with_outcome
 from placewright.session import settings
 from placewright.sources.geojson import parse_lines
-from placewright.streaming.chunks import Landing, consume, numbered_folders, write_once
+from placewright.storage import numbered_folders
+from placewright.streaming.chunks import Landing, consume, write_once
 
 _COUNTS = "region string, outcome string, n_lines bigint, n_bytes bigint, last_line_id bigint"
 
@@ -16,9 +17,8 @@ _STATE_PARTITIONS = 2
 
 def count_outcomes(lines: DataFrame) -> DataFrame:
     """Lines and bytes per region and ``outcome``: blank, malformed, or the feature's verdict."""
-    judged = with_verdict(parse_lines(derive(lines, n_bytes="octet_length(line)")))
     return summarise(
-        derive(judged, outcome="IF(status = 'feature', verdict, status)"),
+        with_outcome(parse_lines(derive(lines, n_bytes="octet_length(line)"))),
         ["region", "outcome"],
         n_lines="count(*)",
         n_bytes="sum(n_bytes)",

@@ -15,7 +15,7 @@ from placewright.functions.text import record
 from placewright.operators.categories import RuleBook, categorise
 from placewright.operators.selection import with_verdict
 from placewright.sources.geojson import parse_features
-from placewright.streaming.chunks import Landing, consume, numbered_folders, write_once
+from placewright.streaming.chunks import Landing, consume, write_once
 
 _CHANGES = (
     "id string, line_id bigint, region string, version int,"
@@ -42,8 +42,8 @@ def changes_in(lines: DataFrame, book: RuleBook, year: int) -> DataFrame:
 
 def _live_folders(spark: SparkSession, table: str) -> dict[int, str]:
     """The latest base and then the deltas after it, by chunk number."""
-    base = numbered_folders(spark, table, "base")[-1:]
-    deltas = [n for n in numbered_folders(spark, table, "delta") if n > base[0]]
+    base = storage.numbered_folders(spark, table, "base")[-1:]
+    deltas = [n for n in storage.numbered_folders(spark, table, "delta") if n > base[0]]
     return {n: f"{table}/base={n}" for n in base} | {n: f"{table}/delta={n}" for n in deltas}
 
 
@@ -67,10 +67,22 @@ def apply_changes(changes: DataFrame, table: str, chunk: int) -> None:
 def upsert_places(
     landing: Landing, book: RuleBook, work: str, year: int = confidence.DEFAULT_YEAR
 ) -> None:
-    """Apply every unfinished chunk to the table in ``work``."""
+    """Apply every unfinished chunk to the table in ``work``.
+
+    A folder that this run wrote is removed once it has been superseded twice, which leaves readers
+    the time between two bases to finish. Folders of earlier runs are never removed.
+    """
+    spark, table, own = landing.spark, f"{work}/places", set()
 
     def apply(lines: DataFrame, chunk: int) -> None:
-        apply_changes(changes_in(lines, book, year), f"{work}/places", chunk)
+        before = set(_live_folders(spark, table).values())
+        apply_changes(changes_in(lines, book, year), table, chunk)
+        after = set(_live_folders(spark, table).values())
+        if before - after:
+            for folder in own - before:
+                storage.remove_own(spark, folder)
+            own.intersection_update(before)
+        own.update(after - before)
 
     consume(landing.stream(), f"{work}/checkpoint", apply)
 

@@ -187,7 +187,8 @@ def test_facility_contents(run, model):
 
 def test_every_facility_part_has_one_main_facility(run):
     main = keyed(run(sites.elect_main_facilities), "region", "id")
-    parts = grouped(run(sites.facility_parts), "region", "facility_id")
+    parts = grouped([p for p in run(sites.facility_parts) if not p["orphan"]], "region", "facility_id")
+    assert all(row["name"] for row in main.values())
     assert {key: row["n_parts"] for key, row in main.items()} == {key: len(p) for key, p in parts.items()}
     assert all(p["feature_class"] == main[key]["feature_class"] for key in parts for p in parts[key])
     assert max(map(len, parts.values())) > 1
@@ -283,6 +284,52 @@ def test_build_world_release(run, model, multipolygons):
     assert_same_rows(run(builds.build_world_release), expected)
 
 
+def test_prefilter_losses(run, model, multipolygons):
+    kept = {
+        (e["region"], f"osm:{e['element_type']}/{e['element_id']}")
+        for e in model.stated("prefilter_extracts")
+    }
+    lost = [p for p in model.assembled(multipolygons).places if (p["region"], p["id"]) not in kept]
+    expected = [p | {"tag_keys": sorted(key for key in p["t"] if key[:1] != "@")} for p in lost]
+    assert expected
+    assert_same_rows(run(builds.prefilter_losses), expected)
+
+
+def test_release_from_downloads_describes_its_files(run, model):
+    inspected = keyed(run(elements.inspect_pbf_files), "file_name")
+    files = grouped(model.select("SELECT file_name, region FROM pbf_files ORDER BY 1"), "region")
+    found = run(builds.release_from_downloads)
+    assert sorted(row["region"] for row in found) == sorted(
+        row["region"] for row in model.table("map_regions")
+    )
+    for row in found:
+        own = [inspected[file["file_name"]] for file in files[row["region"]]]
+        unreadable = [file["file_name"] for file in own if not file["readable"]]
+        assert (row["n_files"], row["unreadable"]) == (len(own), unreadable)
+        assert row["data_timestamp"] == min((f["data_timestamp"] for f in own if f["readable"]), default="")
+        assert row["status"] == (
+            "missing" if not own else "damaged" if unreadable else "ok" if row["n_places"] else "empty"
+        )
+
+
+def test_serve_release_views_agrees_with_the_searches(run, model):
+    in_view, matching = (
+        grouped(model.stated(name), "view_id") for name in ("viewport_places", "search_places")
+    )
+    sizes = Counter(
+        (p["build_no"], p["region"]) for p in model.select("SELECT build_no, region FROM published_places")
+    )
+    asked = keyed(model.table("map_views"), "view_id")
+    assert len(run(views.serve_release_views)) == len(asked)
+    for row in run(views.serve_release_views):
+        view = asked[row["view_id"]]
+        counts = [sum(hit["copies"] for hit in hits[row["view_id"]]) for hits in (in_view, matching)]
+        assert [row["n_rows"], row["n_in_view"], row["n_matching"]] == [
+            sizes[view["build_no"], view["region"]], *counts
+        ]
+        assert row["n_in_view"] <= row["n_rows_hit"] <= row["n_rows"] and row["found"] == (row["n_rows"] > 0)
+
+
 def test_inspect_pbf_files_counts_what_is_read(run, model):
     counts = Counter((e["file_name"], e["element_type"]) for e in run(elements.read_pbf_elements))
     files = run(elements.inspect_pbf_files)

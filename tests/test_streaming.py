@@ -4,10 +4,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from placewright.sources.geoparquet import read_place_files
+from placewright.storage import numbered_folders
 from placewright.streaming import compile as compiling
-from placewright.streaming import funnel, upsert
-from placewright.streaming.chunks import Landing, numbered_folders
-from tests.support.rows import line, line_string, square, text_lines
+from placewright.streaming import funnel, ingest, upsert
+from placewright.streaming.chunks import Landing
+from tests.support.rows import line, line_string, polygon, square, text_lines
 
 CAFE = {"amenity": "cafe", "name": "Corner"}
 
@@ -108,3 +109,35 @@ def test_a_replay_has_several_chunks(spark, tmp_path):
     landing = Landing.replay(text_lines(spark, ["x"] * 10), str(tmp_path / "landing"))
     assert len(landing.arrived().inputFiles()) == 3 * landing.files_per_chunk
     assert landing.arrived().count() == 10
+
+
+def test_a_run_removes_the_upsert_folders_that_it_has_superseded_twice(spark, build, landing, land, tmp_path):
+    land(*([line(CAFE, version=version)] for version in range(1, 8)))
+    upsert.upsert_places(landing, build.mappings.rule_book, str(tmp_path / "work"))
+    assert [row.version for row in upsert.read_current_places(spark, str(tmp_path / "work")).collect()] == [7]
+    bases = numbered_folders(spark, f"{tmp_path}/work/places", "base")
+    assert len(bases) == 2 and 0 < bases[0] < min(numbered_folders(spark, f"{tmp_path}/work/places", "delta"))
+
+
+def test_text_files_are_ingested_once_across_stops_and_late_arrivals(spark, build, tmp_path, monkeypatch):
+    def arrive(region, name, *lines):
+        (tmp_path / "in" / f"region={region}").mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / f"region={region}" / name).write_text("\n".join(lines))
+
+    def job():
+        ingest.ingest_exports(f"{tmp_path}/in", text_lines(spark, ["r7 Ttype=site Mn1@"]), work, build, 300)
+
+    work, unclosed = str(tmp_path / "work"), line(CAFE, polygon(square()[:-1]))
+    arrive("north", "a.geojsonseq", f"\x1e{line(CAFE)}", "\x1e{broken", "", line({}))
+    arrive("007", "b.geojsonseq", line(CAFE), unclosed)
+    stop_after_second_write(monkeypatch, ingest, job)
+    arrive("north", "c.geojsonseq", line(CAFE))
+    job()
+    staged = ingest.read_staged(spark, work)
+    assert sorted(row.chunk for row in staged.collect()) == [0, 1, 2]
+    assert sorted(staged.select("region", "basic_category", "relation_id").collect()) == [
+        ("007", "coffee_shop", None), *[("north", "coffee_shop", "osm:relation/7")] * 2
+    ]
+    assert sorted(ingest.read_quarantine(spark, work).drop("chunk").collect()) == [
+        ("007", "bad_geometry", unclosed), ("north", "malformed", "\x1e{broken")
+    ]
