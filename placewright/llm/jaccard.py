@@ -20,15 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placewright.frames import derive, join_summary, project, summarise, union
+from placewright.functions.text import array_of
 from placewright.llm.documents import KEY, keyed_texts, one_row_of_each, staging, utf8, with_facts, with_fields
 from placewright.llm.words import BETWEEN_SPACES, bounds_of, chunks, split_words
 from placewright.operators.graphs import connected_components
-from placewright.storage import materialise
+from placewright.storage import materialise, temporary_tables
 
 # Shuffling one entry of a list costs about as much as comparing this many pairs of entries.
 _ENTRY_COST = 50
 _TILE_SIDE = 512
 _BITMAP_WORDS = 16
+_CLASSES_PER_DOUBLING = 3
 
 
 def _shingled(texts: DataFrame, width: int) -> DataFrame:
@@ -75,31 +77,43 @@ def _contenders(members: DataFrame, percent: int) -> DataFrame:
     return undecided.select("example.*")
 
 
+def _shared_tokens(held: DataFrame) -> DataFrame:
+    """Per set, the sorted ``tokens`` of those shingles that another set holds too.
+
+    A token is a shingle's hash under a leading byte that grows with the logarithm of its holders,
+    so one number both names the shingle and orders it from rare to frequent.
+    """
+    holders = summarise(held, ["shingle"], n="count(*)").where("n > 1")
+    classes = project(holders, "shingle", frequency=f"bigint({_CLASSES_PER_DOUBLING} * log2(n))")
+    token = "shiftleft(frequency, 56) | shiftrightunsigned(shingle, 8)"
+    return summarise(join_summary(held, classes, ["shingle"]), ["set_id"], tokens=f"sort_array(collect_list({token}))")
+
+
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """Per set, the shared shingles of its prefix, after the ``n_alone`` that no other set holds.
+    """Per set, the shared tokens of its prefix, after the ``n_alone`` that no other set holds.
 
     ``rarity`` is least for the set that its near copies were made from. ``bitmap`` folds the set
     by exclusive or, so two bitmaps differ in no more bits than their sets differ in shingles.
     """
+
+    def total(tokens: str, value: str) -> str:
+        return f"aggregate({tokens}, 0D, (total, token) -> total + {value})"
+
     held = sets.selectExpr("set_id", "explode(shingles) AS shingle")
-    counted = join_summary(held, summarise(held, ["shingle"], holders="count(*)"), ["shingle"])
     bit, word = "shiftleft(1L, int(shingle & 63))", f"pmod(shiftright(shingle, 6), {_BITMAP_WORDS})"
-    ordered = summarise(
-        counted,
-        ["set_id"],
-        size="count(*)",
-        rarity="sum(1000000 DIV holders) / count(*)",
-        bitmap=f"array({', '.join(f'bit_xor(IF({word} = {at}, {bit}, 0))' for at in range(_BITMAP_WORDS))})",
-        ranked="sort_array(collect_list(struct(holders, shingle)))",
+    bitmap = array_of(f"bit_xor(IF({word} = {at}, {bit}, 0))" for at in range(_BITMAP_WORDS))
+    folded = summarise(held, ["set_id"], size="count(*)", bitmap=bitmap)
+    counted = derive(folded.join(_shared_tokens(held), "set_id"), n_alone="int(size) - size(tokens)")
+    cut = derive(
+        counted.where(f"n_alone <= {_slack(percent)} AND size(tokens) >= 2"),
+        prefix=f"slice(tokens, 1, {_slack(percent)} + 2 - n_alone)",
     )
-    length = f"least({_slack(percent)} + 2, int(size))"
-    cut = derive(ordered, shared=f"filter(slice(ranked, 1, {length}), entry -> entry.holders > 1)")
+    holders = f"power(2, shiftright(token, 56) / {_CLASSES_PER_DOUBLING})"
     return project(
-        cut.where("size(shared) >= 2"),
-        "* EXCEPT (ranked, shared)",
-        prefix="shared.shingle",
-        n_alone=f"{length} - size(shared)",
-        list_length="aggregate(shared.holders, 0L, (total, holders) -> total + holders) / size(shared)",
+        cut,
+        "* EXCEPT (tokens)",
+        rarity=f"(n_alone + {total('tokens', f'1 / {holders}')}) / size",
+        list_length=f"{total('prefix', holders)} / size(prefix)",
     )
 
 
@@ -237,8 +251,10 @@ def _groups(docs: DataFrame, width: int, percent: int, boundary: int | None) ->
         raise ValueError("width must be positive, and percent above 50 and at most 100")
     texts = keyed_texts(docs)
     with staging(docs.sparkSession) as keep:
-        members = materialise(_with_witnesses(_shingled(texts, width), percent))
-        contenders = one_row_of_each(texts, materialise(_contenders(members, percent)))
+        with temporary_tables(docs.sparkSession) as carry_on:
+            witnessed = materialise(_with_witnesses(_shingled(texts, width), percent))
+            members = carry_on(witnessed.drop("witnesses"))
+            contenders = one_row_of_each(texts, carry_on(_contenders(witnessed, percent)))
         sets = materialise(_shingled(contenders, width).select("set_id", "shingles"))
         components = connected_components(_spanning_links(sets, percent, boundary), [])
 
