@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns, given as SQL expressions over the existing ones."""
-    if columns.keys().isdisjoint(rows.columns):
+    if columns.keys().isdisjoint(map(str.lower, rows.columns)):
         return project(rows, "*", **columns)
     return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
