@@ -69,8 +69,7 @@ def _bounds_reached(key: Column, bounds: np.ndarray) -> Column:
 def _count_between(keys: DataFrame, probes: np.ndarray) -> _Histogram:
     ranged = keys.withColumn("range", _bounds_reached(F.col("key"), probes))
     totals = summarise(ranged, ["range"], low="min(key)", high="max(key)", size="sum(size)", rows="count(*)")
-    found = totals.toArrow().sort_by("range")
-    low, high, size, rows = (found[name].to_numpy() for name in ("low", "high", "size", "rows"))
+    _, low, high, size, rows = np.array(sorted(totals.collect()), np.int64).reshape(-1, 5).T
     return _Histogram(low, high, np.append(0, size.cumsum()), np.append(0, rows.cumsum()))
 
 
