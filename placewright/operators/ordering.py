@@ -5,6 +5,7 @@ Rows have ``lon`` and ``lat``, both null without a point. The ``by`` columns tel
 
 from collections.abc import Sequence
 from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,38 +74,50 @@ def with_hilbert_key(rows: DataFrame, extents: DataFrame, by: Sequence[str]) ->
     return project(cells, "* EXCEPT (cell_x, cell_y)", hilbert_key=key)
 
 
-def _range_of(rows: DataFrame, key: str, count: int, n_rows: int) -> str:
-    """SQL for which of ``count`` equally filled ranges a row's ``key`` lies in, by binary search.
+def _sort_key(by: Sequence[str], ties: Sequence[str]) -> list[str]:
+    return [*by, f"coalesce(hilbert_key, {4**_BITS}L)", *ties]
 
-    Spark's own range shuffle would read every column just to sample the key. The bounds come from
-    a sample of bounded size, and decide only where the sorted rows are cut.
+
+class CurveRanges(NamedTuple):
+    """A ``count`` of equally filled ranges of the sort order, and SQL for the ``number`` of a row's."""
+
+    count: int
+    number: str
+
+
+def curve_ranges(
+    rows: DataFrame, n_rows: int, extents: DataFrame, by: Sequence[str], ties: Sequence[str], count: int
+) -> CurveRanges:
+    """Ranges from a sample of bounded size, which decides only where the sorted rows are cut.
+
+    Spark's own range shuffle would read every column of every row just to sample the key.
     """
-    drawn = min(_SAMPLES_PER_RANGE * count, _MOST_SAMPLES)
-    sample = project(rows, sort_key=key).sample(min(drawn / max(n_rows, 1), 1.0), seed=0)
+    if count == 1:
+        return CurveRanges(1, "0")
+    key, drawn = f"struct({', '.join(_sort_key(by, ties))})", min(_SAMPLES_PER_RANGE * count, _MOST_SAMPLES)
+    sample = rows.sample(drawn / max(n_rows, drawn), seed=0)
+    keys = project(with_hilbert_key(sample, extents, by), sort_key=key)
     evenly = f"transform(sequence(1L, {count - 1}), n -> get(sorted, int(n * size(sorted) DIV {count})))"
-    (bounds,) = sample.selectExpr(
-        f"to_json({bind(evenly, sorted='sort_array(collect_list(sort_key))')})"
-    ).first()
-    table = f"from_json({quote(bounds)}, 'array<{sample.dtypes[0][1]}>')"
-    steps = array_of(str(1 << bit) for bit in reversed(range(count.bit_length())))
-    return f"aggregate({steps}, 0, (at, step) -> IF(get({table}, at + step - 1) <= {key}, at + step, at))"
+    (bounds,) = keys.selectExpr(f"to_json({bind(evenly, sorted='sort_array(collect_list(sort_key))')})").first()
+
+    table = f"from_json({quote(bounds)}, 'array<{keys.dtypes[0][1]}>')"
+    steps = array_of(str(1 << bit) for bit in reversed(range((count - 1).bit_length())))
+    search = f"aggregate({steps}, 0, (at, step) -> IF(get({table}, at + step - 1) <= own, at + step, at))"
+    return CurveRanges(count, bind(search, own=key))
 
 
 def sort_along_curve(
-    rows: DataFrame, by: Sequence[str], ties: Sequence[str], partitions: int | None = None, n_rows: int = 0
+    rows: DataFrame, by: Sequence[str], ties: Sequence[str], ranges: CurveRanges | None = None
 ) -> DataFrame:
     """Range-partition and sort rows by dataset, ``hilbert_key`` and the ``ties`` columns.
 
     Ranges follow the data, so a large dataset or a dense city is spread over many partitions.
-    A caller who names the number of ``partitions`` must also give ``n_rows``.
     """
-    order = [*by, "curve_order", *ties]
-    keyed = derive(rows, curve_order=f"coalesce(hilbert_key, {4**_BITS}L)")
-    if partitions is None:
-        return keyed.repartitionByRange(*order).sortWithinPartitions(*order)
-    key = f"struct({', '.join(order)})"
-    ranged = derive(keyed, curve_range=_range_of(keyed, key, partitions, n_rows) if partitions > 1 else "0")
-    return ranged.repartitionById(partitions, F.col("curve_range")).sortWithinPartitions(*order)
+    order = [F.expr(part) for part in _sort_key(by, ties)]
+    if ranges is None:
+        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = derive(rows, curve_range=ranges.number)
+    return numbered.repartitionById(ranges.count, F.col("curve_range")).sortWithinPartitions(*order)
 
 
 def with_positions(ordered: DataFrame, by: Sequence[str]) -> DataFrame:

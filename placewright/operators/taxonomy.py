@@ -13,7 +13,8 @@ SPORTS_GROUNDS = ("pitch", "sports_centre", "track")
 
 
 def _filled_rows(mapping: DataFrame, second_column: str) -> DataFrame:
-    cleaned = project(mapping, **{name: trimmed(name) for name in ("category", second_column)})
+    """The trimmed, complete rows. Mappings are written by hand, so one task groups them without a shuffle."""
+    cleaned = project(mapping.coalesce(1), **{name: trimmed(name) for name in ("category", second_column)})
     return cleaned.where(f"category != '' AND {second_column} != ''")
 
 

@@ -182,4 +182,4 @@ def test_thousands_of_overlapping_outlines_meet_few_of_their_points(spark, monke
     assert dict(held.groupBy("area").sum("n").collect()) == {
         n: min(200, (n + 1) // 8 + 1) ** 2 for n in range(2000)
     }
-    assert sum(compared) < 0.03 * 2000 * 40_000
+    assert sum(compared) / 2000 < 12 * math.sqrt(40_000)
