@@ -58,9 +58,12 @@ def with_facts(docs: DataFrame, facts: DataFrame, columns: Callable[[Column], di
 def one_row_of_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``KEY`` in ``chosen``. The other columns decide among repeats."""
     key, rank = spare_name(), spare_name()
+    wanted = chosen.select(F.struct(*KEY).alias(key))
+    # With exactly the same type on both sides, the join reuses the window's shuffle of the texts.
+    keyed = docs.withColumn(key, F.expr(_PACKED_KEY).cast(wanted.schema[key].dataType))
     in_order = Window.partitionBy(key).orderBy(F.struct("*").dropFields("text").cast("string"))
-    ranked = docs.withColumn(key, F.expr(_PACKED_KEY)).withColumn(rank, F.row_number().over(in_order))
-    return ranked.where(f"{rank} = 1").join(chosen.select(F.struct(*KEY).alias(key)), key, "semi").drop(key, rank)
+    firsts = keyed.withColumn(rank, F.row_number().over(in_order)).where(f"{rank} = 1")
+    return firsts.join(wanted, key, "semi").drop(key, rank)
 
 
 @contextmanager
