@@ -4,7 +4,8 @@ The neighbours' embeddings feed one hidden layer. The output is a softmax in two
 groups and then over the members of one group, so a prediction costs 128 logits instead of 4,096.
 """
 
-from itertools import pairwise
+import math
+from itertools import accumulate, pairwise
 
 import numpy as np
 
@@ -14,24 +15,33 @@ REACH = 2
 
 _EMBEDDING, _HIDDEN = 12, 24
 _NEIGHBOURS = np.array([*range(-REACH, 0), *range(1, REACH + 1)])
-_SHAPES = ((SYMBOLS, _EMBEDDING), (2 * REACH * _EMBEDDING, _HIDDEN), (GROUPS, _HIDDEN), (GROUPS, GROUPS, _HIDDEN))
-_ENDS = np.cumsum([np.prod(shape) for shape in _SHAPES])
+_SHAPES = (
+    (SYMBOLS, _EMBEDDING),
+    (2 * REACH * _EMBEDDING, _HIDDEN),
+    (_HIDDEN, GROUPS),
+    (GROUPS, _HIDDEN, GROUPS),
+)
+_LIMITS = [0, *accumulate(map(math.prod, _SHAPES))]
+_EMBEDDING_PAIRS = np.arange(SYMBOLS * _EMBEDDING // 2).reshape(SYMBOLS, -1)
+
+# Within this range, odds neither vanish nor overflow in single precision.
+_WIDEST_LOGIT = 40
 
 
 def _layers(flat: np.ndarray) -> list[np.ndarray]:
     """Views of the embeddings, the hidden layer and both output levels."""
-    return [part.reshape(shape) for part, shape in zip(np.split(flat, _ENDS[:-1]), _SHAPES)]
+    return [flat[start:end].reshape(shape) for (start, end), shape in zip(pairwise(_LIMITS), _SHAPES)]
 
 
 def initial_weights(counts: np.ndarray, seed: int) -> np.ndarray:
     """Weights that predict each symbol by its smoothed frequency, whatever surrounds it."""
-    weights, random = np.zeros(_ENDS[-1], np.float32), np.random.default_rng(seed)
+    weights, random = np.zeros(_LIMITS[-1], np.float32), np.random.default_rng(seed)
     embeddings, mixing, of_groups, of_members = _layers(weights)
     embeddings[:] = random.normal(0, 0.2, embeddings.shape)
     mixing[:] = random.normal(0, 0.2, mixing.shape)
     smoothed = counts.reshape(GROUPS, GROUPS) + 1.0
-    of_groups[:, -1] = np.log(smoothed.sum(axis=1) / smoothed.sum())
-    of_members[:, :, -1] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+    of_groups[-1] = np.log(smoothed.sum(axis=1) / smoothed.sum())
+    of_members[:, -1] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
     return weights
 
 
@@ -41,42 +51,55 @@ class Prediction:
     def __init__(self, weights: np.ndarray, sequence: np.ndarray, positions: np.ndarray):
         self.weights = weights
         embeddings, mixing, of_groups, of_members = _layers(weights)
-        self.positions = positions[np.argsort((sequence[positions] // GROUPS).astype(np.uint8), kind="stable")]
-        self.context = sequence.take(self.positions[:, None] + _NEIGHBOURS)
-        self.inputs = embeddings.take(self.context, axis=0).reshape(len(positions), -1)
+        count, groups = len(positions), (sequence.take(positions) // GROUPS).astype(np.uint8)
+        self.positions = positions.take(np.argsort(groups, kind="stable"))
+        self.context = sequence.take(self.positions + _NEIGHBOURS[:, None]).T.ravel()
+        self.inputs = embeddings.take(self.context, axis=0).reshape(count, -1)
         self.hidden = np.tanh(self.inputs @ mixing)
         # The last hidden unit is constant, and carries the biases of both output levels.
         self.hidden[:, -1] = 1
 
-        groups, members = np.divmod(sequence[self.positions], GROUPS)
-        runs = enumerate(pairwise(np.searchsorted(groups, np.arange(GROUPS + 1)).tolist()))
+        runs = enumerate(pairwise([0, *np.bincount(groups).cumsum().tolist()]))
         self.runs = [(group, slice(start, end)) for group, (start, end) in runs if start < end]
-        self.truth = np.stack([groups, GROUPS + members]) * len(positions) + np.arange(len(positions))
-        logits = np.empty((2, GROUPS, len(positions)), np.float32)
-        np.matmul(of_groups, self.hidden.T, out=logits[0])
+        self.odds = group_logits, member_logits = np.empty((2, count, GROUPS), np.float32)
+        np.dot(self.hidden, of_groups, out=group_logits)
         for group, run in self.runs:
-            np.matmul(of_members[group], self.hidden[run].T, out=logits[1, :, run])
-        logits -= logits.max(axis=1, keepdims=True)
-        true_logits = logits.take(self.truth)
-        self.odds = np.exp(logits, out=logits)
-        self.totals = self.odds.sum(axis=1)
-        self.log_probabilities = (true_logits - np.log(self.totals)).sum(axis=0)
+            np.dot(self.hidden[run], of_members[group], out=member_logits[run])
+        if not -_WIDEST_LOGIT < self.odds.min() < self.odds.max() < _WIDEST_LOGIT:
+            self.odds -= self.odds.max(axis=2, keepdims=True)
+
+        symbols = sequence.take(self.positions)
+        self.truth = GROUPS * np.arange(2 * count) + np.append(symbols // GROUPS, symbols & (GROUPS - 1))
+        true_logits = self.odds.take(self.truth)
+        self.totals = np.exp(self.odds, out=self.odds).reshape(-1, GROUPS) @ np.ones(GROUPS, np.float32)
+        self.log_probabilities = (true_logits - np.log(self.totals)).reshape(2, -1).sum(axis=0)
 
     def gradient(self) -> np.ndarray:
-        """The gradient of the summed negative log-probabilities, laid out like the weights."""
+        """The gradient of the summed negative log-probabilities, laid out like the weights.
+
+        This uses up the odds. They are normalised on the hidden side, which is the narrower.
+        """
         _, mixing, of_groups, of_members = _layers(self.weights)
-        gradient = np.zeros_like(self.weights)
+        # The type is named, as ``add.at`` is many times slower on one that has been through a pickle.
+        gradient = np.zeros(len(self.weights), np.float32)
         _, by_mixing, by_groups, by_members = _layers(gradient)
-        errors = self.odds * (1 / self.totals[:, None])
-        errors.ravel()[self.truth] -= 1
+        self.odds.ravel()[self.truth] -= self.totals
+        group_errors, member_errors = self.odds
+        scales = (1 / self.totals).repeat(_HIDDEN).reshape(2, -1, _HIDDEN)
+        for_groups, for_members = self.hidden * scales
+        returned = from_groups, from_members = np.empty_like(scales)
 
-        by_groups[:] = errors[0] @ self.hidden
-        by_hidden = errors[0].T @ of_groups
+        np.dot(for_groups.T, group_errors, out=by_groups)
+        np.dot(group_errors, of_groups.T, out=from_groups)
         for group, run in self.runs:
-            by_members[group] = errors[1, :, run] @ self.hidden[run]
-            by_hidden[run] += errors[1, :, run].T @ of_members[group]
-        by_hidden *= 1 - self.hidden**2
-        by_mixing[:] = self.inputs.T @ by_hidden
-        cells = np.arange(_ENDS[0]).reshape(_SHAPES[0]).take(self.context, axis=0)
-        np.add.at(gradient, cells.ravel(), (by_hidden @ mixing.T).ravel())
+            errors = member_errors[run]
+            np.dot(for_members[run].T, errors, out=by_members[group])
+            np.dot(errors, of_members[group].T, out=from_members[run])
+        returned *= scales
+        by_hidden = (from_groups + from_members) * (1 - self.hidden**2)
+        np.dot(self.inputs.T, by_hidden, out=by_mixing)
+
+        # Viewed as complex numbers, the embeddings are added up two values at a time.
+        cells = _EMBEDDING_PAIRS.take(self.context, axis=0).ravel()
+        np.add.at(gradient.view(np.complex64), cells, (by_hidden @ mixing.T).view(np.complex64).ravel())
         return gradient
