@@ -98,7 +98,9 @@ def curve_ranges(
     sample = rows.sample(drawn / max(n_rows, drawn), seed=0)
     keys = project(with_hilbert_key(sample, extents, by), sort_key=key)
     evenly = f"transform(sequence(1L, {count - 1}), n -> get(sorted, int(n * size(sorted) DIV {count})))"
-    (bounds,) = keys.selectExpr(f"to_json({bind(evenly, sorted='sort_array(collect_list(sort_key))')})").first()
+    (bounds,) = keys.selectExpr(
+        f"to_json({bind(evenly, sorted='sort_array(collect_list(sort_key))')})"
+    ).first()
 
     table = f"from_json({quote(bounds)}, 'array<{keys.dtypes[0][1]}>')"
     steps = array_of(str(1 << bit) for bit in reversed(range((count - 1).bit_length())))
