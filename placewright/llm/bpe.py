@@ -194,4 +194,6 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) ->
             fields = [pa.array(chunk, pa.binary()) if packed else lists, decoded(lists)]
             yield pa.StructArray.from_arrays(fields, ["token_ids", "decoded"])
 
-    return with_fields(docs, token_ids(utf8()), lambda trip: {"token_ids": trip.token_ids, "decoded": trip.decoded})
+    return with_fields(
+        docs, token_ids(utf8()), lambda trip: {"token_ids": trip.token_ids, "decoded": trip.decoded}
+    )

@@ -27,7 +27,7 @@ NUMBER_WORDS = """
     million billion dozen
 """.split()
 
-# Units of length, mass, volume, time and money: first those that take a plural s, then the others.
+# Units of measure, time and money: first those that take a plural s, then the others.
 _COUNTED_UNITS = """
     millimeter millimetre centimeter centimetre meter metre kilometer kilometre yard mile acre hectare
     milligram gram kilogram ton tonne ounce pound lb milliliter millilitre liter litre cup pint quart gallon
@@ -36,7 +36,8 @@ _COUNTED_UNITS = """
 UNITS = [
     *_COUNTED_UNITS,
     *(f"{unit}s" for unit in _COUNTED_UNITS),
-    *"mm cm m km inch inches foot feet ft mg g kg oz ml l mph kph kw kwh yen yuan percent $ € £ ¥ ₹ % °".split(),
+    *"mm cm m km inch inches foot feet ft mg g kg oz ml l mph kph kw kwh".split(),
+    *"yen yuan percent $ € £ ¥ ₹ % °".split(),
 ]
 
 # English words that are capitalised because they open a sentence, and so are not names.
@@ -66,13 +67,16 @@ def _templates(rows: DataFrame) -> DataFrame:
     )
     split = project(rows, "* EXCEPT (text)", spelled=f"regexp_extract_all(text, {quote(_TOKEN)}, 0)")
     lowered = derive(split, words="transform(spelled, raw -> lower(raw))")
-    return project(lowered, "* EXCEPT (spelled)", template=f"zip_with(spelled, words, (raw, word) -> {symbol})")
+    return project(
+        lowered, "* EXCEPT (spelled)", template=f"zip_with(spelled, words, (raw, word) -> {symbol})"
+    )
 
 
 def _window_hash(width: int) -> str:
     symbols, words = ([f"{source}[start + {at}]" for at in range(width)] for source in ("template", "words"))
     plain = f"{width} - {' - '.join(f'int{_is_slot(symbol)}' for symbol in symbols)}"
-    return f"IF({plain} >= {_LEAST_PLAIN_WORDS}, xxhash64({', '.join(symbols)}), xxhash64({', '.join(words)}))"
+    general, literal = (f"xxhash64({', '.join(parts)})" for parts in (symbols, words))
+    return f"IF({plain} >= {_LEAST_PLAIN_WORDS}, {general}, {literal})"
 
 
 def _windows(templates: DataFrame, widths: Sequence[int]) -> DataFrame:
@@ -84,7 +88,9 @@ def _windows(templates: DataFrame, widths: Sequence[int]) -> DataFrame:
 
 def _questions(benchmark: DataFrame, width: int, min_words: int) -> DataFrame:
     """Each item as written and in lower case, since a copy in a single case shows no names."""
-    forms = project(benchmark, "item_id", item_hash="xxhash64(text)", text="explode(array(text, lower(text)))")
+    forms = project(
+        benchmark, "item_id", item_hash="xxhash64(text)", text="explode(array(text, lower(text)))"
+    )
     templates = _templates(forms.distinct()).where(f"array_size(words) >= {min_words}")
     return derive(templates, width=f"least(size(words), {width})")
 
@@ -92,9 +98,15 @@ def _questions(benchmark: DataFrame, width: int, min_words: int) -> DataFrame:
 def _alignments(passages: DataFrame, asked: DataFrame) -> DataFrame:
     """Per document, question and offset, the ``aligned`` words of the two."""
     word = record(
-        position="item_start + at", kind="kind", asked="asked[at]", found="found[at]", verbatim="asked = found"
+        position="item_start + at",
+        kind="kind",
+        asked="asked[at]",
+        found="found[at]",
+        verbatim="asked = found",
     )
-    hits = project(passages, *KEY, "window", "start", found="slice(words, start + 1, width)").join(asked, "window")
+    hits = project(
+        passages, *KEY, "window", "start", found="slice(words, start + 1, width)"
+    ).join(asked, "window")
     return summarise(
         derive(hits, shift="start - item_start"),
         [*KEY, "item_id", "item_hash", "item_words", "shift"],

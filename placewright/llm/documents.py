@@ -44,7 +44,9 @@ def with_fields(rows: DataFrame, struct: Column, columns: Callable[[Column], dic
     return computed.withColumns(columns(F.col(name))).drop(name)
 
 
-def with_facts(docs: DataFrame, facts: DataFrame, columns: Callable[[Column], dict[str, Column]]) -> DataFrame:
+def with_facts(
+    docs: DataFrame, facts: DataFrame, columns: Callable[[Column], dict[str, Column]]
+) -> DataFrame:
     """Add the ``columns`` that derive from a document's row in ``facts``, or from null if it has none.
 
     ``facts`` has at most one row per ``KEY``. Texts are shuffled only if the caller reads them.

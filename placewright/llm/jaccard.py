@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 
 from placewright.frames import derive, join_summary, project, summarise, union
 from placewright.functions.text import array_of
-from placewright.llm.documents import KEY, keyed_texts, one_row_of_each, staging, utf8, with_facts, with_fields
+from placewright.llm.documents import (
+    KEY,
+    keyed_texts,
+    one_row_of_each,
+    staging,
+    utf8,
+    with_facts,
+    with_fields,
+)
 from placewright.llm.words import BETWEEN_SPACES, bounds_of, chunks, split_words
 from placewright.operators.graphs import connected_components
 from placewright.storage import materialise, temporary_tables
@@ -59,7 +67,9 @@ def _slack(percent: int) -> str:
 def _with_witnesses(shingled: DataFrame, percent: int) -> DataFrame:
     """Keep the shingles in a fixed range of hashes, which holds about twice a set's slack."""
     top = -(1 << 63) + (1 << 64) * 2 * (100 - percent) // 100
-    return project(shingled, *KEY, "set_id", "size", witnesses=f"filter(shingles, shingle -> shingle < {top})")
+    return project(
+        shingled, *KEY, "set_id", "size", witnesses=f"filter(shingles, shingle -> shingle < {top})"
+    )
 
 
 def _contenders(members: DataFrame, percent: int) -> DataFrame:
@@ -86,7 +96,9 @@ def _shared_tokens(held: DataFrame) -> DataFrame:
     holders = summarise(held, ["shingle"], n="count(*)").where("n > 1")
     classes = project(holders, "shingle", frequency=f"bigint({_CLASSES_PER_DOUBLING} * log2(n))")
     token = "shiftleft(frequency, 56) | shiftrightunsigned(shingle, 8)"
-    return summarise(join_summary(held, classes, ["shingle"]), ["set_id"], tokens=f"sort_array(collect_list({token}))")
+    return summarise(
+        join_summary(held, classes, ["shingle"]), ["set_id"], tokens=f"sort_array(collect_list({token}))"
+    )
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -127,8 +139,10 @@ def _cheapest_boundary(prefixes: DataFrame, n_sets: int) -> int:
     pair_list_length = f"list_length * sqrt(list_length / {max(n_sets, 1)})"
     enumerating = f"size(prefix) / 2 * (size(prefix) - 1) * ({_ENTRY_COST} + {pair_list_length})"
     stepped = derive(prefixes, step="ceil(10 * ln(size))")
-    steps = sorted(summarise(stepped, ["step"], size="max(size)", saving=f"sum({scanning} - {enumerating})").collect())
-    return max([(0, 0), *zip(accumulate(step.saving for step in steps), (step.size for step in steps))])[1]
+    by_step = summarise(stepped, ["step"], size="max(size)", saving=f"sum({scanning} - {enumerating})")
+    steps = sorted(by_step.collect())
+    savings = accumulate((step.saving for step in steps), initial=0)
+    return max(zip(savings, [0, *(step.size for step in steps)]))[1]
 
 
 def _entries(prefixes: DataFrame, boundary: int, percent: int) -> DataFrame:
@@ -137,24 +151,21 @@ def _entries(prefixes: DataFrame, boundary: int, percent: int) -> DataFrame:
     A light set only waits in a shingle's list, for the heavy sets that ``scan`` it. ``reach`` bounds
     the overlap with a set for which this is the first list in common.
     """
-    kept = "* EXCEPT (prefix, n_alone, list_length, bitmap, at, shingle"
-    spread = prefixes.selectExpr("*", "posexplode(prefix) AS (at, shingle)")
+    spread = prefixes.selectExpr("*", "posexplode(prefix) AS (at, token)")
     light = spread.where(f"size <= {boundary}")
-    pairs = project(
-        light.selectExpr("*", "posexplode(slice(prefix, 1, at)) AS (before, rarer)"),
-        f"{kept}, before, rarer)",
-        list="xxhash64(rarer, shingle)",
+    pairs = derive(
+        light.selectExpr("*", "explode(slice(prefix, 1, at)) AS rarer"),
+        list="xxhash64(rarer, token)",
         reach="size - n_alone - at + 1",
         scan="true",
     )
-    inverted = project(
+    inverted = derive(
         spread.where(f"100 * size > {percent * boundary} AND n_alone + at <= {_slack(percent)}"),
-        f"{kept})",
-        list="shingle",
+        list="token",
         reach="size - n_alone - at",
         scan=f"size > {boundary}",
     )
-    return union([pairs, inverted])
+    return union([pairs, inverted]).drop("prefix", "bitmap")
 
 
 def _enough(overlap: str, sizes: str, percent: int) -> str:
@@ -168,7 +179,8 @@ def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     for end in ("target", "source"):
         both = both.join(sets.selectExpr(f"set_id AS {end}", f"shingles AS of_{end}"), end)
     overlap = "size(array_intersect(of_source, of_target))"
-    return both.where(_enough(overlap, "size(of_source) + size(of_target)", percent)).select(*candidates.columns)
+    similar = both.where(_enough(overlap, "size(of_source) + size(of_target)", percent))
+    return similar.select(*candidates.columns)
 
 
 def _pairs_with_centres(entries: DataFrame, percent: int) -> DataFrame:
@@ -214,10 +226,16 @@ def _pairs_with_strays(entries: DataFrame, percent: int) -> DataFrame:
     """Each stray with those members of its list that neither reach nor bitmap can rule out."""
     fields = "struct(set_id, label, size, reach, scan, bitmap)"
     strays = entries.where("stray").selectExpr(
-        "list", "pmod(set_id, tile_rows) AS y", "explode(sequence(0, tile_columns - 1)) AS x", f"{fields} AS a"
+        "list",
+        "pmod(set_id, tile_rows) AS y",
+        "explode(sequence(0, tile_columns - 1)) AS x",
+        f"{fields} AS a",
     )
     members = entries.selectExpr(
-        "list", "explode(sequence(0, tile_rows - 1)) AS y", "pmod(set_id, tile_columns) AS x", f"{fields} AS b"
+        "list",
+        "explode(sequence(0, tile_rows - 1)) AS y",
+        "pmod(set_id, tile_columns) AS x",
+        f"{fields} AS b",
     )
     differing = " + ".join(f"bit_count(a.bitmap[{at}] ^ b.bitmap[{at}])" for at in range(_BITMAP_WORDS))
     met = (
@@ -237,7 +255,9 @@ def _spanning_links(sets: DataFrame, percent: int, boundary: int | None) -> Data
     central = _pairs_with_centres(_entries(prefixes, boundary, percent), percent)
     central = materialise(_verified(central, sets, percent))
 
-    labels = summarise(derive(central, set_id="source"), ["set_id"], label="min(struct(rarity, target)).target")
+    labels = summarise(
+        derive(central, set_id="source"), ["set_id"], label="min(struct(rarity, target)).target"
+    )
     labelled = derive(prefixes.join(labels, "set_id", "left"), label="coalesce(label, set_id)")
     unsettled = _unsettled(_entries(labelled, boundary, percent), percent)
     unsettled = materialise(unsettled.join(prefixes.select("set_id", "bitmap"), "set_id"))
@@ -270,7 +290,9 @@ def _groups(docs: DataFrame, width: int, percent: int, boundary: int | None) ->
         return keep(project(led, *KEY, "size", component_id="leader.doc_id", leads="leader = rank"))
 
 
-def group_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, boundary: int | None = None) -> DataFrame:
+def group_near_copies(
+    docs: DataFrame, width: int = 5, percent: int = 80, boundary: int | None = None
+) -> DataFrame:
     """Add ``n_shingles`` and ``component_id``, the smallest id that a chain of links leads to.
 
     Words lie between ASCII white space and have A-Z lower-cased. A text's set is its distinct runs

@@ -73,7 +73,9 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashed = (_tokens(chunk)[0] for chunk in chunks(batch["text"] for batch in batches))
         for several in batched(hashed, _CHUNKS_PER_COUNT):
-            yield pa.record_batch(list(np.unique(np.concatenate(several), return_counts=True)), ["token", "n"])
+            yield pa.record_batch(
+                list(np.unique(np.concatenate(several), return_counts=True)), ["token", "n"]
+            )
 
     return summarise(texts.mapInArrow(count, "token bigint, n bigint"), ["token"], n="sum(n)")
 
@@ -112,7 +114,10 @@ def _trained(texts: DataFrame, model: LanguageModel, rate: float) -> LanguageMod
                 weights -= gradient * rate / np.sqrt(squares)
         if seen:
             blocks = pa.array(np.array_split(weights, _WEIGHT_BLOCKS))
-            yield pa.record_batch([np.arange(len(blocks)), np.full(len(blocks), float(seen)), blocks], ["block", "seen", "weights"])
+            yield pa.record_batch(
+                [np.arange(len(blocks)), np.full(len(blocks), float(seen)), blocks],
+                ["block", "seen", "weights"],
+            )
 
     copies = texts.mapInArrow(train, "block bigint, seen double, weights array<float>")
     mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("weights")), F.col("seen")), "float32")
@@ -121,7 +126,12 @@ def _trained(texts: DataFrame, model: LanguageModel, rate: float) -> LanguageMod
 
 
 def fit_language_model(
-    docs: DataFrame, lexicon_size: int = 1 << 18, parts: int = 4, epochs: int = 1, rate: float = 0.2, seed: int = 0
+    docs: DataFrame,
+    lexicon_size: int = 1 << 18,
+    parts: int = 4,
+    epochs: int = 1,
+    rate: float = 0.2,
+    seed: int = 0,
 ) -> LanguageModel:
     """Learn from all tokens of all texts, ``epochs`` times.
 

@@ -76,7 +76,11 @@ def _follow_the_leader(batches: list[pa.Array], labels: np.ndarray, ftrl: Ftrl)
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_bytes: int = 48 << 20, ftrl: Ftrl = Ftrl()
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 20_000,
+    max_bytes: int = 48 << 20,
+    ftrl: Ftrl = Ftrl(),
 ) -> QualityModel:
     """Learn from ``labels``, which has ``doc_id`` and a ``label`` of 1 for good text or 0 for bad.
 

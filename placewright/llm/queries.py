@@ -141,7 +141,9 @@ shared AS (
     SELECT line_key, max(doc_id) AS keeper FROM keyed WHERE length(line_key) >= 20
     GROUP BY line_key HAVING count(DISTINCT doc_id) >= 3
 ),
-judged AS (SELECT *, coalesce(doc_id != keeper, false) AS dropped FROM keyed LEFT JOIN shared USING (line_key))
+judged AS (
+    SELECT *, coalesce(doc_id != keeper, false) AS dropped FROM keyed LEFT JOIN shared USING (line_key)
+)
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
     sha256(coalesce(string_agg(line, chr(10) ORDER BY n) FILTER (NOT dropped), '')) AS kept_sha256
 FROM judged GROUP BY doc_id
@@ -157,7 +159,8 @@ WITH RECURSIVE split AS (
 ),
 numbered AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS n FROM split),
 held AS (
-    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word, 1) OVER onward, lead(word, 2) OVER onward) AS shingle
+    SELECT DISTINCT doc_id,
+        concat_ws(' ', word, lead(word, 1) OVER onward, lead(word, 2) OVER onward) AS shingle
     FROM numbered
     WINDOW onward AS (PARTITION BY doc_id ORDER BY n)
     QUALIFY n = 1 OR lead(word, 2) OVER onward IS NOT NULL
@@ -176,7 +179,8 @@ reached AS (
     UNION
     SELECT doc_id, other FROM reached JOIN links USING (one)
 )
-SELECT doc_id, size AS n_shingles, min(one) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+SELECT doc_id, size AS n_shingles, min(one) AS component_id
+FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
 
 # The verdict is null where the model decides.
@@ -192,11 +196,13 @@ located AS (
 ),
 parsed AS (
     SELECT page_id,
-        translate(split_part(rest, '/', 1), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        translate(split_part(rest, '/', 1), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            AS host,
         rest[length(host) + 1:] AS path
     FROM located
 )
 SELECT page_id, host, path, rule_host || rule_path AS rule, verdict
-FROM parsed LEFT JOIN rules ON (host = rule_host OR suffix(host, '.' || rule_host)) AND prefix(path, rule_path)
+FROM parsed
+LEFT JOIN rules ON (host = rule_host OR suffix(host, '.' || rule_host)) AND prefix(path, rule_path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """

@@ -165,8 +165,12 @@ def _longest_fitting(rules: Sequence[Rule]) -> Column:
     def fits(rule: Rule) -> str:
         return f"endswith('.' || host, {quote('.' + rule.host)}) AND startswith(path, {quote(rule.path)})"
 
-    ordered = sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.blocked), reverse=True)
-    branches = [(fits(rule), record(rule=quote(rule.host + rule.path), blocked=str(rule.blocked))) for rule in ordered]
+    ordered = sorted(
+        rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.blocked), reverse=True
+    )
+    branches = [
+        (fits(rule), record(rule=quote(rule.host + rule.path), blocked=str(rule.blocked))) for rule in ordered
+    ]
     return F.expr(case(*branches, ("true", record(rule="string(NULL)", blocked="boolean(NULL)"))))
 
 

@@ -48,7 +48,9 @@ def test_awkward_texts_encode_as_by_merging(spark, name):
     texts = ["".join(rng.choices(pieces, k=rng.randrange(80))) for _ in range(1500)]
     texts += [mark * count for mark in "a-= 0日" for count in (*range(40), 3001)]
     texts += ["".join(rng.choices("etaoinshr", k=5000)), " a".join(map(chr, range(0x800)))]
-    assert_exact_round_trip(spark, bpe.Vocabulary.read(f"{os.environ['TOKENIZER_DIR']}/{name}.tiktoken"), texts)
+    assert_exact_round_trip(
+        spark, bpe.Vocabulary.read(f"{os.environ['TOKENIZER_DIR']}/{name}.tiktoken"), texts
+    )
 
 
 def test_the_longest_match_gives_way_where_merging_would_not_reach_it(spark):
@@ -70,7 +72,9 @@ def test_odd_rows_and_clashing_columns(spark, vocabulary):
 
 
 def test_unknown_ids_decode_to_null(spark, vocabulary):
-    lists = rows_of(spark, "doc_id int, token_ids array<int>", enumerate([None, [None], [1, 99999], [], [64]]))
+    lists = rows_of(
+        spark, "doc_id int, token_ids array<int>", enumerate([None, [None], [1, 99999], [], [64]])
+    )
     assert column(bpe.decode(lists, vocabulary), "decoded") == {0: None, 1: None, 2: None, 3: b"", 4: b"a"}
 
 

@@ -65,7 +65,9 @@ def test_models_without_examples_give_defined_answers(spark):
 
 def test_wordless_examples_teach_only_the_base_rate(spark):
     docs, labels = documents(spark, [None, "", " ", ""]), rows_of(spark, LABELS, enumerate([0, 0, 0, 1]))
-    assert column(score_toxicity(docs, fit_severity_model(docs, labels)), "severity")[0] == pytest.approx(0.25)
+    assert column(
+        score_toxicity(docs, fit_severity_model(docs, labels)), "severity"
+    )[0] == pytest.approx(0.25)
     assert len(fit_quality_model(docs, labels).weights.features) == 0
 
 

@@ -39,7 +39,9 @@ def test_the_gradient_agrees_with_finite_differences(weights):
     sequence, positions = rng.integers(0, 200, 40) * 20, np.arange(2, 38)
     gradient = Prediction(weights, sequence, positions).gradient()
     for step in rng.normal(0, 1e-3, (5, len(weights))).astype(np.float32):
-        ahead, behind = (Prediction(weights + s, sequence, positions).log_probabilities for s in (step, -step))
+        ahead, behind = (
+            Prediction(weights + s, sequence, positions).log_probabilities for s in (step, -step)
+        )
         assert (behind - ahead).sum() / 2 == pytest.approx(gradient @ step, abs=2e-4)
 
 

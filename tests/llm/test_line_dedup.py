@@ -31,10 +31,14 @@ def test_repeats_within_one_id_and_rows_without_id_do_not_count(spark):
 def test_odd_rows_and_clashing_columns(spark):
     own_lines = [f"line {n}" for n in range(30_000)]
     long = "\n".join(f"{line}\n{BANNER}" for line in own_lines)
-    rows = [(1, long), (2, BANNER), (2, BANNER), (2, "other"), (3, BANNER), (None, BANNER), (4, None), (5, "")]
+    rows = [
+        (1, long), (2, BANNER), (2, BANNER), (2, "other"), (3, BANNER), (None, BANNER), (4, None), (5, "")
+    ]
     found = records(drop_repeated_lines(with_clashes(documents(spark, rows), "line text_hash n_lines")))
     kept = [(1, "\n".join(own_lines), 60_000), (2, "", 1), (2, "", 1), (2, "other", 1), (3, BANNER, 1)]
-    assert bag(found, "doc_id", "text", "n_lines") == same_bag([*kept, (None, "", 1), (4, None, 1), (5, "", 1)])
+    assert bag(found, "doc_id", "text", "n_lines") == same_bag(
+        [*kept, (None, "", 1), (4, None, 1), (5, "", 1)]
+    )
     assert set(bag(found, "line", "text_hash")) == {("mine", "mine")}
 
 

@@ -17,7 +17,9 @@ def folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     labels = rows_of(spark, "doc_id bigint, quality int", [(n, int(n < 30)) for n in range(50)])
     labels.write.parquet(f"{folder}/labels.parquet")
-    rows_of(spark, "item_id bigint, text string", [(1, QUESTION)]).write.parquet(f"{folder}/benchmark.parquet")
+    rows_of(spark, "item_id bigint, text string", [(1, QUESTION)]).write.parquet(
+        f"{folder}/benchmark.parquet"
+    )
     return str(folder)
 
 
@@ -39,8 +41,12 @@ def test_each_stage_removes_its_own_kind_of_fault_and_keeps_odd_rows_whole(spark
     docs = with_clashes(rows_of(spark, SCHEMA, rows), "score predicted n_dropped row contaminated token_ids")
     good, trimmed, distinct, unleaked, encoded = after_each_stage(spark, docs, folder, tmp_path)
 
-    ids = [set(texts), *(set(column(kept, "doc_id")) for kept in (good, trimmed, distinct, unleaked, encoded))]
-    assert [before - after for before, after in zip(ids, ids[1:])] == [set(range(30, 55)), {60}, {70}, {80}, set()]
+    ids = [
+        set(texts), *(set(column(kept, "doc_id")) for kept in (good, trimmed, distinct, unleaked, encoded))
+    ]
+    assert [before - after for before, after in zip(ids, ids[1:])] == [
+        set(range(30, 55)), {60}, {70}, {80}, set()
+    ]
     assert [column(trimmed, name)[61] for name in ("text", "n_chars")] == [clean(61), len(clean(61))]
     assert column(trimmed, "text")[62] == texts[62] and len(distinct) == len(trimmed) - 2
     assert set(bag(unleaked, "score", "predicted", "n_dropped", "row", "contaminated")) == {("mine",) * 5}
@@ -52,6 +58,8 @@ def test_every_stage_accepts_an_empty_table(spark, folder, tmp_path):
 
 
 def test_the_whole_run_keeps_good_documents_only(run, data_dir):
-    kept, quality = column(run(corpus_pipeline.run), "round_trip"), column(stored(data_dir, "labels"), "quality")
+    kept, quality = column(run(corpus_pipeline.run), "round_trip"), column(
+        stored(data_dir, "labels"), "quality"
+    )
     assert all(kept.values()) and all(quality.get(doc_id, 1) for doc_id in kept)
     assert sum(doc_id in kept for doc_id in quality) >= 0.8 * sum(quality.values())

@@ -36,7 +36,9 @@ def test_the_query_balances_bytes(run, data_dir):
 
 def test_only_an_oversized_group_of_copies_is_parted(spark):
     rng = random.Random(0)
-    texts = [prose(n, rng.randrange(1, 9)) for n in range(2000)] * 2 + ["x" * 200] + ["the same text " * 2] * 2000
+    texts = [
+        prose(n, rng.randrange(1, 9)) for n in range(2000)
+    ] * 2 + ["x" * 200] + ["the same text " * 2] * 2000
     sharded = assign_shards(documents(spark, texts), 5, task_bytes=4000)
     found = records(sharded.selectExpr("*", "spark_partition_id() AS task"))
     assert_balanced(found, 5)
@@ -73,7 +75,11 @@ def test_files_hold_their_rows_in_slot_order(spark, tmp_path):
     write_shards(assign_shards(docs, 2), str(tmp_path / "shards"))
     folders = sorted((tmp_path / "shards").glob("shard=*"))
     slots = [
-        [slot for file in sorted(folder.glob("*.parquet")) for slot in pq.read_table(file)["slot"].to_pylist()]
+        [
+            slot
+            for file in sorted(folder.glob("*.parquet"))
+            for slot in pq.read_table(file)["slot"].to_pylist()
+        ]
         for folder in folders
     ]
     assert len(slots) == 2 and sum(map(len, slots)) == 300

@@ -18,7 +18,9 @@ def pages(spark, urls):
 
 def examples(seed, count):
     """Made-up URLs on reserved domains, of which every third is spam."""
-    rng, words = random.Random(seed), (["news", "garden", "museum", "recipes"], ["casino", "win", "pills", "xx7"])
+    rng, words = random.Random(seed), (
+        ["news", "garden", "museum", "recipes"], ["casino", "win", "pills", "xx7"]
+    )
     return [
         (f"https://{'-'.join(rng.sample(words[n % 3 == 0], 2))}.example/{rng.randrange(999)}", n % 3 == 0)
         for n in range(count)
@@ -37,7 +39,9 @@ def witten_bell(training, url):
         probability = 1 / 257
         for gram in step:
             if followers := [n for other, n in counts.items() if other[:-1] == gram[:-1]]:
-                probability = (counts[gram] + len(followers) * probability) / (sum(followers) + len(followers))
+                probability = (counts[gram] + len(followers) * probability) / (
+                    sum(followers) + len(followers)
+                )
         logs.append(np.log(probability))
     return np.mean(logs)
 
@@ -71,20 +75,28 @@ def test_scores_follow_the_textbook_recursion(spark):
     model = fit_url_model(rows_of(spark, EXAMPLES, training), min_count=1)._replace(slope=1.0, intercept=0.0)
     found = column(judge_urls(pages(spark, urls), [], model), "p_block", "url")
     for url in urls:
-        spam, good = (witten_bell([u for u, blocked in training if blocked == kind], url) for kind in (True, False))
+        spam, good = (
+            witten_bell([u for u, blocked in training if blocked == kind], url) for kind in (True, False)
+        )
         assert found[url] == pytest.approx(1 / (1 + np.exp(good - spam)))
 
 
 def test_probabilities_are_calibrated_and_rules_overrule_them(spark):
     rng, unseen = random.Random(1), examples(2, 300)
     noisy = [(url, blocked != (rng.random() < 0.15)) for url, blocked in examples(1, 3000)]
-    model = fit_url_model(rows_of(spark, EXAMPLES, [*noisy, (None, True), ("unlabelled", None)]), max_grams=800)
-    found = records(judge_urls(pages(spark, [url for url, _ in unseen]), [Rule("example", "/1", True)], model))
+    model = fit_url_model(
+        rows_of(spark, EXAMPLES, [*noisy, (None, True), ("unlabelled", None)]), max_grams=800
+    )
+    found = records(
+        judge_urls(pages(spark, [url for url, _ in unseen]), [Rule("example", "/1", True)], model)
+    )
     assert len(model.accepted.shares) <= 800
     assert {row["verdict"] for row in found if row["rule"]} == {"block"}
     right = [(row["verdict"] == "block") == unseen[row["page_id"]][1] for row in found if not row["rule"]]
     assert np.mean(right) >= 0.97
-    assert np.mean([row["p_block"] for row in found if unseen[row["page_id"]][1]]) == pytest.approx(0.85, abs=0.06)
+    assert np.mean(
+        [row["p_block"] for row in found if unseen[row["page_id"]][1]]
+    ) == pytest.approx(0.85, abs=0.06)
 
 
 def test_odd_rows_and_clashing_columns(spark):
