@@ -6,8 +6,8 @@ few, their prefixes. A light set enumerates the pairs of its prefix and meets th
 have the same pair. A heavy set, which has too many pairs, scans the inverted lists of its prefix
 instead. The size that parts light from heavy is the one of least estimated cost.
 
-Only connectivity is asked for, so no list is expanded into its pairs. Its members first meet its
-most typical member, which settles a group of copies with one comparison each. Then those that are
+Only connectivity is asked for, so no list is expanded into its pairs. Its members first meet two
+central members, which settles a group of copies with two comparisons each. Then those that are
 not yet known to be connected meet in tiles of bounded size.
 """
 
@@ -184,10 +184,16 @@ def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 
 
 def _pairs_with_centres(entries: DataFrame, percent: int) -> DataFrame:
-    """Each member of a list with the most typical set that scans it."""
-    centres = summarise(entries.where("scan"), ["list"], centre="min(struct(rarity, set_id, size, reach))")
+    """Each member of a list with two of the sets that scan it.
+
+    One is the most typical. That may be an excerpt, similar to none of them, so the other is drawn
+    by hash, and belongs to a large group as surely as that group fills the list.
+    """
+    own = "struct(rarity, set_id, size, reach)"
+    chosen = summarise(entries.where("scan"), ["list"], typical=f"min({own})", drawn=f"min_by({own}, set_id)")
+    offered = derive(join_summary(entries, chosen, ["list"]), centre="explode(array(typical, drawn))")
     possible = _enough("least(reach, centre.reach)", "size + centre.size", percent)
-    met = join_summary(entries, centres, ["list"]).where(f"set_id != centre.set_id AND {possible}")
+    met = offered.where(f"set_id != centre.set_id AND {possible}")
     return project(met, source="set_id", target="centre.set_id", rarity="centre.rarity")
 
 
@@ -255,9 +261,9 @@ def _spanning_links(sets: DataFrame, percent: int, boundary: int | None) -> Data
     central = _pairs_with_centres(_entries(prefixes, boundary, percent), percent)
     central = materialise(_verified(central, sets, percent))
 
-    labels = summarise(
-        derive(central, set_id="source"), ["set_id"], label="min(struct(rarity, target)).target"
-    )
+    # A centre is linked to itself, and every set takes the most typical centre that it is linked to.
+    linked = derive(central, set_id="explode(array(source, target))")
+    labels = summarise(linked, ["set_id"], label="min(struct(rarity, target)).target")
     labelled = derive(prefixes.join(labels, "set_id", "left"), label="coalesce(label, set_id)")
     unsettled = _unsettled(_entries(labelled, boundary, percent), percent)
     unsettled = materialise(unsettled.join(prefixes.select("set_id", "bitmap"), "set_id"))
