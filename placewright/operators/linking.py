@@ -14,7 +14,7 @@ from placewright.functions.grid import EARTH_RADIUS_M, Grid, distance_m
 from placewright.functions.text import record
 from placewright.operators import cells
 from placewright.operators.ordering import EXTENT
-from placewright.storage import materialise
+from placewright.storage import materialise, temporary_tables
 
 _BOTH_CELLS = ["a_x", "a_y", "b_x", "b_y"]
 
@@ -42,6 +42,10 @@ class Linker:
 
     def run(self, points: DataFrame) -> DataFrame:
         """Edges of the keys, ``source`` and ``target`` between points of ``id``, ``lon`` and ``lat``."""
+        with temporary_tables(points.sparkSession) as keep:
+            return keep(self._links(points))
+
+    def _links(self, points: DataFrame) -> DataFrame:
         grid = Grid(self.radius_m / 1.5)
         points = cells.with_fine_cell(points, grid)
         summaries = self._summaries(points, 0)

@@ -13,9 +13,10 @@ from placewright.frames import derive, join_summary, mark_repeated, project, sum
 from placewright.functions.grid import METRES_PER_DEGREE, Grid, clamp, distance_m, lat_reach
 from placewright.operators import cells, descent
 from placewright.operators.ordering import EXTENT
-from placewright.storage import materialise
+from placewright.storage import materialise, temporary_tables
 
 _LEVELS_PER_PASS = 2
+_NEAREST = "min(IF(id IS NULL, NULL, struct(distance_m, id)))"
 
 
 def _away(lon: str, lat: str) -> str:
@@ -69,8 +70,7 @@ class NearestJoin:
         targets = targets.distinct() if self.counting else summarise(targets, self._position, id="min(id)")
         matches = self._matches(origins.where(usable).select(*self._origin).distinct(), materialise(targets))
 
-        nearest = "min(IF(id IS NULL, NULL, struct(distance_m, id)))"
-        answers = {"target_id": f"{nearest}.id", "distance_m": f"{nearest}.distance_m"}
+        answers = {"target_id": f"{_NEAREST}.id", "distance_m": f"{_NEAREST}.distance_m"}
         if self.counting:
             answers["n_targets"] = "sum(weight) + count(DISTINCT unweighted_id)"
         found = summarise(union(matches), self._origin, **answers)
@@ -109,8 +109,11 @@ class NearestJoin:
             marked = materialise(join_summary(targets, crowds, self._cell, "left"))
             spot = [*self._position, *cells.FINE_CELL]
             spots = summarise(marked.where("crowd > 0"), spot, id="min(id)", weight="count_if(NOT repeated)")
-            yield from self._descend(probes, spots)
-            yield from self._count_once(origins, marked.where("repeated"))
+            with temporary_tables(targets.sparkSession) as keep:
+                found = [*self._descend(probes, spots), *self._count_once(origins, marked.where("repeated"))]
+                nearest = {name: f"{_NEAREST}.{name}" for name in ("id", "distance_m")}
+                in_crowds = keep(summarise(union(found), self._origin, **nearest, weight="sum(weight)"))
+            yield in_crowds
             targets = marked.where("crowd IS NULL")
         yield derive(self._compare(probes, targets), unweighted_id="IF(repeated, NULL, id)", weight="0L")
 

@@ -66,6 +66,10 @@ def _searchable(places: DataFrame, by: Sequence[str]) -> DataFrame:
     return project(located, *by, "id", lon="bbox.xmin", lat="bbox.ymin", **_FACTS)
 
 
+def _within(name: str, ends: Sequence) -> str:
+    return f"{name} >= {literal(ends[0])} AND {name} <= {literal(ends[1])}"
+
+
 def _cover(views: DataFrame, by: Sequence[str]) -> tuple[str, set[float]]:
     """A condition on stored places that Parquet statistics can decide, and the views' cell sizes.
 
@@ -76,7 +80,10 @@ def _cover(views: DataFrame, by: Sequence[str]) -> tuple[str, set[float]]:
     nearby = summarise(
         derive(with_cell_size(views), spot=f"struct({', '.join(position)})"),
         [*by, "spot", "cell_size"],
-        **{side: f"{side[1:]}({side})" for side in EXTENT},
+        xmin="min(xmin)",
+        xmax="max(xmax)",
+        ymin="min(ymin)",
+        ymax="max(ymax)",
     )
     merged = summarise(
         derive(nearby, box=f"ntile({_COVERING_BOXES}) OVER (ORDER BY spot)"),
@@ -84,15 +91,7 @@ def _cover(views: DataFrame, by: Sequence[str]) -> tuple[str, set[float]]:
         sizes="collect_set(cell_size)",
         ranges=f"struct({', '.join(f'array(min({low}), max({high}))' for low, high in ranges.values())})",
     ).collect()
-    boxes = (
-        all_of(
-            *(
-                f"{name} >= {literal(low)} AND {name} <= {literal(high)}"
-                for name, (low, high) in zip(ranges, box.ranges)
-            )
-        )
-        for box in merged
-    )
+    boxes = (all_of(*map(_within, ranges, box.ranges)) for box in merged)
     return any_of("false", *boxes), {size for box in merged for size in box.sizes}
 
 
