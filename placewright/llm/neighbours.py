@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from placewright.frames import best_row, project, summarise, top_rows
 from placewright.functions.text import finite
@@ -23,9 +24,10 @@ from placewright.llm.documents import staging
 from placewright.storage import materialise
 
 _LEAF_POINTS = 64
-_FOUND = "query_id bigint, vec_id bigint, score double"
-# Squared distances on the unit sphere are trusted only to this, so that ties are never cut off.
-_ROUNDING = 1e-9
+_MOST_AT_ONCE = 2048
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+# The most that one term of a single-precision sum on the unit sphere can be off.
+_ROUNDING = 2.0**-22
 
 
 def chi_square_quantile(degrees: int, probability: float) -> float:
@@ -52,25 +54,26 @@ class KdTree:
             cells = [half for cell in along for half in np.array_split(cell, 2)]
         self.members = np.stack([np.resize(cell, len(cells[0])) for cell in cells])
         self.filled = np.arange(len(cells[0])) < np.array([[len(cell)] for cell in cells])
-        self.points = points[self.members]
-        self.low, self.high = self.points.min(axis=1), self.points.max(axis=1)
+        self.points = np.ascontiguousarray(points[self.members].transpose(2, 0, 1))
+        self.low, self.high = self.points.min(axis=2), self.points.max(axis=2)
 
     def nearest_first(self, origin: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
         """Growing batches of points by distance, each with a squared distance that all others reach."""
-        gaps = np.square(origin - origin.clip(self.low, self.high)).sum(axis=1)
+        gaps = np.square(origin[:, None] - origin[:, None].clip(self.low, self.high)).sum(axis=0)
         leaves, opened, given = np.argsort(gaps), 0, 0
-        waiting, distances = np.zeros(0, int), np.zeros(0)
+        waiting, distances = np.zeros(0, int), np.zeros(0, self.points.dtype)
         while opened < len(leaves):
-            opening = leaves[opened : 4 * opened + 2]
+            opening = np.sort(leaves[opened : 16 * opened + 8])
             opened += len(opening)
             horizon = gaps[leaves[opened]] if opened < len(leaves) else np.inf
-            offsets, filled = self.points[opening] - origin, self.filled[opening]
+            squares = sum(np.square(axis.take(opening, axis=0) - at) for axis, at in zip(self.points, origin))
+            filled = self.filled[opening]
             waiting = np.append(waiting, self.members[opening][filled])
-            distances = np.append(distances, np.einsum("lpd,lpd->lp", offsets, offsets)[filled])
+            distances = np.append(distances, squares[filled])
 
             due = np.flatnonzero(distances <= horizon)
             due = due[np.argsort(distances[due])]
-            while len(due) > (size := _LEAF_POINTS + given // 4):
+            while len(due) > (size := min(_LEAF_POINTS + given, _MOST_AT_ONCE)):
                 yield waiting[due[:size]], distances[due[size]]
                 due, given = due[size:], given + size
             yield waiting[due], horizon
@@ -84,34 +87,36 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
-def _search_segment(asking: pa.Table, stored: pa.Table, projection: np.ndarray, k: int, quantile: float) -> pa.Table:
-    """The best ``k`` of one segment for each query of one block.
-
-    One more coordinate lifts the segment onto a sphere, where the largest inner product is the
-    least distance (Bachrach et al., RecSys 2014).
+class _Segment:
+    """Vectors with their index. One more coordinate lifts them onto the unit sphere, where the
+    largest inner product is the least distance (Bachrach et al., RecSys 2014).
     """
-    found = {"query_id": [], "vec_id": [], "score": []}
-    if asking.num_rows and stored.num_rows:
-        stored = stored.sort_by("vec_id")
-        ids, vectors = stored["vec_id"].to_numpy(), _matrix(stored["embedding"], len(projection) - 1)
-        norms = np.hypot.reduce(vectors, axis=1, initial=0)
-        radius = norms.max()
-        tree = KdTree(np.column_stack([vectors / radius, np.sqrt(1 - (norms / radius) ** 2)]) @ projection)
-
-        for query_id, query in zip(asking["vec_id"].to_pylist(), _matrix(asking["embedding"], vectors.shape[1])):
-            length = math.hypot(*query)
-            best, scores = np.zeros(0, int), np.zeros(0)
-            for batch, unseen in tree.nearest_first(query / length @ projection[:-1]):
-                products = np.einsum("nd,d->n", vectors.take(batch, axis=0), query)
-                worthy = (ids[batch] != query_id) & (products >= (scores[-1] if len(best) == k else -np.inf))
-                best, scores = np.append(best, batch[worthy]), np.append(scores, products[worthy])
+
+    def __init__(self, stored: pa.Table, projection: np.ndarray):
+        self.ids = stored["vec_id"].to_numpy()
+        self.vectors = _matrix(stored["embedding"], len(projection) - 1)
+        norms = np.hypot.reduce(self.vectors, axis=1, initial=0)
+        self.radius, self.projection = norms.max(), projection
+        self.scaled = (self.vectors / self.radius).astype(np.float32)
+        lift = np.sqrt(1 - (norms / self.radius) ** 2, dtype=np.float32)
+        self.tree = KdTree(self.scaled @ projection[:-1] + np.outer(lift, projection[-1]))
+
+    def search(self, query_id: int, query: np.ndarray, k: int, quantile: float) -> pa.RecordBatch:
+        """Candidates are verified in single precision, and again exactly if they come close to the best."""
+        length = math.hypot(*query)
+        direction, margin = (query / length).astype(np.float32), _ROUNDING * (len(query) + 1)
+        best, scores, to_beat = np.zeros(0, int), np.zeros(0), -np.inf
+        for batch, unseen in self.tree.nearest_first(direction @ self.projection[:-1]):
+            close = batch[self.scaled.take(batch, axis=0) @ direction >= to_beat]
+            if len(close := close[self.ids[close] != query_id]):
+                best = np.append(best, self.ids[close])
+                scores = np.append(scores, (self.vectors[close] * query).sum(axis=1))
                 order = np.lexsort((best, -scores))[:k]
                 best, scores = best[order], scores[order]
-                if len(best) == k and unseen > quantile * (2 - 2 * scores[-1] / radius / length + _ROUNDING):
-                    break
-            for values, more in zip(found.values(), ([query_id] * len(best), ids[best].tolist(), scores.tolist())):
-                values.extend(more)
-    return pa.table(found, pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}))
+                to_beat = scores[-1] / self.radius / length - margin if len(best) == k else to_beat
+            if unseen > quantile * (2 - 2 * to_beat):
+                break
+        return pa.record_batch([np.full(len(best), query_id), best, scores], _FOUND)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -145,11 +150,14 @@ def nearest_neighbours(
     spark = vectors.sparkSession
     with staging(spark) as keep:
         asking, stored = materialise(_usable(queries)), materialise(_usable(vectors))
-        shapes = [summarise(rows, [], n="count(*)", width="max(size(embedding))").first() for rows in (asking, stored)]
+        shapes = [
+            summarise(rows, [], n="count(*)", width="max(size(embedding))").first()
+            for rows in (asking, stored)
+        ]
         width = max(shape.width or 1 for shape in shapes)
         blocks, segments = (shape.n * width // block_values + 1 for shape in shapes)
         blocks = max(blocks, spark.sparkContext.defaultParallelism // segments)
-        projection = np.random.default_rng(seed).standard_normal((width + 1, dimensions))
+        projection = np.random.default_rng(seed).standard_normal((width + 1, dimensions)).astype(np.float32)
         quantile = chi_square_quantile(dimensions, confidence)
 
         def tiled(rows: DataFrame, first: str, count: int, step: int) -> GroupedData:
@@ -157,10 +165,15 @@ def nearest_neighbours(
             return rows.selectExpr("*", own).repartitionById(blocks * segments, F.col("tile")).groupBy("tile")
 
         def search(block: pa.Table, segment: pa.Table) -> pa.Table:
-            return _search_segment(block, segment, projection, k, quantile)
+            if not (block.num_rows and segment.num_rows):
+                return _FOUND.empty_table()
+            index = _Segment(segment, projection)
+            asked = zip(block["vec_id"].to_pylist(), _matrix(block["embedding"], width))
+            answers = [index.search(*query, k, quantile) for query in asked]
+            return pa.Table.from_batches(answers).combine_chunks()
 
         along_rows = tiled(asking, f"pmod(xxhash64(vec_id), {blocks}) * {segments}", segments, 1)
         down_columns = tiled(stored, f"pmod(xxhash64(vec_id), {segments})", blocks, segments)
-        found = along_rows.cogroup(down_columns).applyInArrow(search, _FOUND)
+        found = along_rows.cogroup(down_columns).applyInArrow(search, from_arrow_schema(_FOUND))
         ranked = top_rows(found, ["query_id"], "score DESC, vec_id", k)
         return keep(ranked.select("query_id", "rank", "vec_id", "score"))
