@@ -24,7 +24,7 @@ _ALLOWANCE = case(
 _LOT_BUCKET_BITS = 10
 
 # The scan is given at most this many boxes, which together cover all views.
-_COVERING_BOXES = 8
+_COVERING_BOXES = 4
 
 # All that a view reads of a place.
 SEARCHED_TYPES = {
@@ -73,20 +73,12 @@ def _within(name: str, ends: Sequence) -> str:
 def _cover(views: DataFrame, by: Sequence[str]) -> tuple[str, set[float]]:
     """A condition on stored places that Parquet statistics can decide, and the views' cell sizes.
 
-    Views are merged with their neighbours in the order of dataset and position.
+    Views of one dataset and neighbourhood are merged into the same box.
     """
-    position = [*by, "floor(xmin)", "floor(ymin)"]
     ranges = {**{key: (key, key) for key in by}, "bbox.xmin": ("xmin", "xmax"), "bbox.ymin": ("ymin", "ymax")}
-    nearby = summarise(
-        derive(with_cell_size(views), spot=f"struct({', '.join(position)})"),
-        [*by, "spot", "cell_size"],
-        xmin="min(xmin)",
-        xmax="max(xmax)",
-        ymin="min(ymin)",
-        ymax="max(ymax)",
-    )
+    box = f"pmod(xxhash64({', '.join(by)}, floor(xmin), floor(ymin)), {_COVERING_BOXES})"
     merged = summarise(
-        derive(nearby, box=f"ntile({_COVERING_BOXES}) OVER (ORDER BY spot)"),
+        derive(with_cell_size(views), box=box),
         ["box"],
         sizes="collect_set(cell_size)",
         ranges=f"struct({', '.join(f'array(min({low}), max({high}))' for low, high in ranges.values())})",
