@@ -6,21 +6,23 @@ few, their prefixes. A light set enumerates the pairs of its prefix and meets th
 have the same pair. A heavy set, which has too many pairs, scans the inverted lists of its prefix
 instead. The size that parts light from heavy is the one of least estimated cost.
 
-Only connectivity is asked for, so no list is expanded into its pairs. Its members first meet two
+Groups need only connectivity, so no list is expanded into its pairs. Its members first meet two
 central members, which settles a group of copies with two comparisons each. Then those that are
-not yet known to be connected meet in tiles of bounded size.
+not yet known to be connected meet in tiles of bounded size. Where every link is wanted, the same
+tiles compare all different sets of a list.
 """
 
 from collections.abc import Iterator
 from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placewright.frames import derive, join_summary, project, summarise, union
-from placewright.functions.text import array_of
+from placewright.functions.text import array_of, record
 from placewright.llm.documents import (
     KEY,
     keyed_texts,
@@ -174,13 +176,13 @@ def _enough(overlap: str, sizes: str, percent: int) -> str:
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The candidates whose ``source`` and ``target`` are similar, judged on all their shingles."""
+    """The candidates whose ``source`` and ``target`` are similar, with the ``overlap`` of all shingles."""
     both = candidates.distinct()
     for end in ("target", "source"):
         both = both.join(sets.selectExpr(f"set_id AS {end}", f"shingles AS of_{end}"), end)
-    overlap = "size(array_intersect(of_source, of_target))"
-    similar = both.where(_enough(overlap, "size(of_source) + size(of_target)", percent))
-    return similar.select(*candidates.columns)
+    measured = derive(both, overlap="size(array_intersect(of_source, of_target))")
+    similar = measured.where(_enough("overlap", "size(of_source) + size(of_target)", percent))
+    return similar.select(*candidates.columns, "overlap")
 
 
 def _pairs_with_centres(entries: DataFrame, percent: int) -> DataFrame:
@@ -253,39 +255,59 @@ def _pairs_with_strays(entries: DataFrame, percent: int) -> DataFrame:
     return project(met, source="greatest(a.set_id, b.set_id)", target="least(a.set_id, b.set_id)")
 
 
-def _spanning_links(sets: DataFrame, percent: int, boundary: int | None) -> DataFrame:
-    """Similar pairs of sets, enough of them to connect every two sets that are similar."""
+class _Index(NamedTuple):
+    """The set of every document, and the shingles and prefixes of the sets that may have a partner."""
+
+    members: DataFrame
+    sets: DataFrame
+    prefixes: DataFrame
+    boundary: int
+    percent: int
+
+
+def _indexed(docs: DataFrame, width: int, percent: int, boundary: int | None) -> _Index:
+    if width < 1 or not 50 < percent <= 100:
+        raise ValueError("width must be positive, and percent above 50 and at most 100")
+    texts = keyed_texts(docs)
+    with temporary_tables(docs.sparkSession) as carry_on:
+        witnessed = materialise(_with_witnesses(_shingled(texts, width), percent))
+        members = carry_on(witnessed.drop("witnesses"))
+        contenders = one_row_of_each(texts, carry_on(_contenders(witnessed, percent)))
+    sets = materialise(_shingled(contenders, width).select("set_id", "shingles"))
     prefixes = materialise(_prefixes(sets, percent))
     if boundary is None:
         boundary = _cheapest_boundary(prefixes, sets.count())
-    central = _pairs_with_centres(_entries(prefixes, boundary, percent), percent)
-    central = materialise(_verified(central, sets, percent))
+    return _Index(members, sets, prefixes, boundary, percent)
+
+
+def _links_between_labels(index: _Index, labelled: DataFrame) -> DataFrame:
+    """All similar pairs of sets whose prefixes have different ``label``s."""
+    unsettled = _unsettled(_entries(labelled, index.boundary, index.percent), index.percent)
+    unsettled = materialise(unsettled.join(index.prefixes.select("set_id", "bitmap"), "set_id"))
+    return _verified(_pairs_with_strays(unsettled, index.percent), index.sets, index.percent)
+
+
+def _spanning_links(index: _Index) -> DataFrame:
+    """Similar pairs of sets, enough of them to connect every two sets that are similar."""
+    central = _pairs_with_centres(_entries(index.prefixes, index.boundary, index.percent), index.percent)
+    central = materialise(_verified(central, index.sets, index.percent).drop("overlap"))
 
     # A centre is linked to itself, and every set takes the most typical centre that it is linked to.
     linked = derive(central, set_id="explode(array(source, target))")
     labels = summarise(linked, ["set_id"], label="min(struct(rarity, target)).target")
-    labelled = derive(prefixes.join(labels, "set_id", "left"), label="coalesce(label, set_id)")
-    unsettled = _unsettled(_entries(labelled, boundary, percent), percent)
-    unsettled = materialise(unsettled.join(prefixes.select("set_id", "bitmap"), "set_id"))
-    others = materialise(_verified(_pairs_with_strays(unsettled, percent), sets, percent))
+    labelled = derive(index.prefixes.join(labels, "set_id", "left"), label="coalesce(label, set_id)")
+    others = materialise(_links_between_labels(index, labelled).drop("overlap"))
     return union([central.drop("rarity"), others])
 
 
 def _groups(docs: DataFrame, width: int, percent: int, boundary: int | None) -> DataFrame:
     """Per ``KEY``, the ``size`` of its set, its ``component_id`` and whether it ``leads`` its group."""
-    if width < 1 or not 50 < percent <= 100:
-        raise ValueError("width must be positive, and percent above 50 and at most 100")
-    texts = keyed_texts(docs)
     with staging(docs.sparkSession) as keep:
-        with temporary_tables(docs.sparkSession) as carry_on:
-            witnessed = materialise(_with_witnesses(_shingled(texts, width), percent))
-            members = carry_on(witnessed.drop("witnesses"))
-            contenders = one_row_of_each(texts, carry_on(_contenders(witnessed, percent)))
-        sets = materialise(_shingled(contenders, width).select("set_id", "shingles"))
-        components = connected_components(_spanning_links(sets, percent, boundary), [])
+        index = _indexed(docs, width, percent, boundary)
+        components = connected_components(_spanning_links(index), [])
 
         grouped = project(
-            members.join(components, F.expr("set_id = vertex"), "left"),
+            index.members.join(components, F.expr("set_id = vertex"), "left"),
             *KEY,
             "size",
             component="coalesce(component, set_id)",
@@ -325,3 +347,54 @@ def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     content. Rows without an id rank last, and each wordless document is a group of its own.
     """
     return one_row_of_each(docs, _groups(docs, width, percent, None).where("leads"))
+
+
+class Links(NamedTuple):
+    """The result of a similarity join: documents with their sets, and the similar pairs of sets."""
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def link_near_copies(
+    docs: DataFrame, width: int = 5, percent: int = 80, boundary: int | None = None
+) -> Links:
+    """Every link behind ``group_near_copies``, with documents of equal shingles folded into one set.
+
+    ``members`` is ``docs`` with ``n_shingles``, a ``set_id`` and ``n_links``, the number of other
+    documents that each links with. ``pairs`` has one row per two different sets that link: their
+    ``source`` and ``target`` set ids, the smallest document id of each as ``source_id`` and
+    ``target_id``, and their ``overlap`` and ``similarity``. Exact copies add no pairs, but different
+    texts that all resemble each other do, so prefer ``group_near_copies`` where groups suffice.
+
+    A null or wordless text has a null ``set_id`` and no links. Texts of any length are read whole.
+    Rows equal in id and text are one document, and null is one more id. An empty table gives two
+    empty ones, and the added columns replace input columns of the same names.
+    """
+    with staging(docs.sparkSession) as keep:
+        index = _indexed(docs, width, percent, boundary)
+        members = index.members.where("size > 0").distinct()
+        copies = materialise(summarise(members, ["set_id"], n="count(*)", size="min(size)", id="min(doc_id)"))
+        links = _links_between_labels(index, derive(index.prefixes, label="set_id"))
+        for end in ("source", "target"):
+            links = links.join(copies.selectExpr(f"set_id AS {end}", f"struct(n, size, id) AS of_{end}"), end)
+        links = keep(links)
+
+        ends = array_of([record(set_id="source", n="of_target.n"), record(set_id="target", n="of_source.n")])
+        reached = union([copies.select("set_id", "n"), links.selectExpr(f"inline({ends})")])
+        counted = keep(join_summary(members, summarise(reached, ["set_id"], n="sum(n) - 1"), ["set_id"]))
+
+    def columns(own: Column) -> dict[str, Column]:
+        size, n_links = (F.coalesce(own[name], F.lit(0)).cast("long") for name in ("size", "n"))
+        return {"n_shingles": size, "set_id": own.set_id, "n_links": n_links}
+
+    pairs = project(
+        links,
+        "source",
+        "target",
+        "overlap",
+        source_id="of_source.id",
+        target_id="of_target.id",
+        similarity="overlap / (bigint(of_source.size) + of_target.size - overlap)",
+    )
+    return Links(with_facts(docs, counted, columns), pairs)
