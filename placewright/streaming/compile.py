@@ -1,15 +1,19 @@
 """Compilation of an export chunk by chunk, with the same result as one batch."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from placewright import storage
 from placewright.errors import EmptyInputError
-from placewright.frames import summarise
+from placewright.frames import derive, project, summarise
+from placewright.operators.compiler import describe_places
 from placewright.operators.relations import index_memberships
-from placewright.plans.compile import Build, publish_export, resolve_export
+from placewright.operators.selection import select_places
+from placewright.plans.compile import Build, publish_export
 from placewright.plans.publish import Published
+from placewright.sources.geojson import parse_features
 from placewright.sources.opl import parse_members
 from placewright.streaming.chunks import Landing, consume, write_once
 
@@ -23,14 +27,41 @@ def stored_memberships(relation_lines: DataFrame, work: str) -> DataFrame:
     return index.sparkSession.read.schema(index.schema).parquet(f"{work}/memberships")
 
 
+def _memberships_for(places: DataFrame, memberships: DataFrame) -> DataFrame:
+    """The stored part of the membership index that some places can match.
+
+    Joining each chunk to the whole index would broadcast or shuffle all of it once per chunk. So
+    the index is filtered where it is read, by short hashes of the chunk's keys. A collision only
+    lets a spare row through, which the join on the keys themselves ignores.
+    """
+    wanted = storage.materialise(project(places, key_hash="hash(region, id)").distinct())
+    hashed = derive(memberships, key_hash="hash(region, member_id)")
+    return storage.materialise(hashed.join(wanted, "key_hash", "semi").drop("key_hash"))
+
+
+def resolve_chunk(
+    selected: DataFrame, memberships: DataFrame, build: Build, carried: Sequence[str] = ()
+) -> DataFrame:
+    """The resolved, localised places of a chunk's selected features.
+
+    Store ``selected`` first, as it is read twice, and call this within ``storage.temporary_tables``.
+    """
+    needed = _memberships_for(selected, memberships)
+    return build.localise(describe_places(selected, needed, build.mappings, carried=carried))
+
+
 def stage_chunks(landing: Landing, relation_lines: DataFrame, work: str, build: Build) -> None:
     """Append the places of every unfinished chunk to the staging table in ``work``, exactly once."""
     spark, memberships = landing.spark, stored_memberships(relation_lines, work)
 
     def stage(lines: DataFrame, chunk: int) -> None:
         target = f"{work}/staging/chunk={chunk}"
-        if write_once(resolve_export(lines, memberships, build), target):
-            log.info("chunk %d: staged %d places", chunk, spark.read.parquet(target).count())
+        if storage.exists(spark, target):
+            return
+        with storage.temporary_tables(spark):
+            selected = storage.materialise(select_places(parse_features(lines)))
+            write_once(resolve_chunk(selected, memberships, build, carried=["line_id"]), target)
+        log.info("chunk %d: staged %d places", chunk, spark.read.parquet(target).count())
 
     consume(landing.stream(), f"{work}/checkpoint", stage)
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placewright import schemas, storage
 from placewright.frames import derive, project
-from placewright.operators.compiler import describe_places, to_place_schema
+from placewright.operators.compiler import to_place_schema
 from placewright.operators.selection import with_outcome
 from placewright.plans.compile import Build
 from placewright.sources.geojson import parse_lines
 from placewright.streaming.chunks import consume, write_once
-from placewright.streaming.compile import stored_memberships
+from placewright.streaming.compile import resolve_chunk, stored_memberships
 
 log = logging.getLogger(__name__)
 
@@ -42,9 +42,7 @@ def ingest_exports(
         wanted = judged.where("outcome IN ('kept', 'malformed', 'bad_geometry')")
         with storage.temporary_tables(spark):
             wanted = storage.materialise(derive(wanted, written="IF(outcome = 'kept', NULL, written)"))
-            places = build.localise(
-                describe_places(wanted.where("outcome = 'kept'"), memberships, build.mappings)
-            )
+            places = resolve_chunk(wanted.where("outcome = 'kept'"), memberships, build)
             broken = project(wanted.where("outcome != 'kept'"), "region", reason="outcome", line="written")
             for table, rows in {"staging": to_place_schema(places, "region"), "quarantine": broken}.items():
                 target = f"{work}/{table}/chunk={chunk}"

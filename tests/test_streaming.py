@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from placewright.operators import compiler
 from placewright.sources.geoparquet import read_place_files
 from placewright.storage import numbered_folders
 from placewright.streaming import compile as compiling
@@ -31,6 +32,26 @@ def land(spark, landing):
     return write
 
 
+@pytest.fixture
+def many_sites(spark):
+    """In each of two regions, 200 sites of one node, which has the number of its site."""
+    sites = [f"r{n} Ttype=site Mn{n}@" for n in range(200)]
+    return text_lines(spark, [(region, site) for region in ("north", "south") for site in sites])
+
+
+@pytest.fixture
+def joined_memberships(monkeypatch):
+    """A list that collects the number of memberships in each join to places."""
+
+    def counting(features, memberships, scope):
+        counts.append(memberships.count())
+        return link_to_sites(features, memberships, scope)
+
+    counts, link_to_sites = [], compiler.link_to_sites
+    monkeypatch.setattr(compiler, "link_to_sites", counting)
+    return counts
+
+
 def stop_after_second_write(monkeypatch, module, job):
     """Run a job that dies when its second chunk is stored but not yet recorded as finished."""
 
@@ -141,3 +162,26 @@ def test_text_files_are_ingested_once_across_stops_and_late_arrivals(spark, buil
     assert sorted(ingest.read_quarantine(spark, work).drop("chunk").collect()) == [
         ("007", "bad_geometry", unclosed), ("north", "malformed", "\x1e{broken")
     ]
+
+
+def test_a_compiled_chunk_meets_only_its_own_memberships(
+    spark, build, landing, land, tmp_path, many_sites, joined_memberships
+):
+    land(*([line(CAFE, element=f"node/{n}") for n in chunk] for chunk in ([1, 1, 2], [900])))
+    compiling.stage_chunks(landing, many_sites, f"{tmp_path}/work", build)
+    assert sorted(joined_memberships) == [0, 2]
+    staged = spark.read.parquet(f"{tmp_path}/work/staging").sort("line_id").collect()
+    assert [row.relation_id for row in staged] == ["osm:relation/1", "osm:relation/1", "osm:relation/2", None]
+
+
+def test_an_ingested_chunk_meets_only_its_own_memberships(
+    spark, build, tmp_path, many_sites, joined_memberships
+):
+    for region, numbers in {"north": [1, 1, 2], "south": [3], "isle": [4]}.items():
+        folder = tmp_path / "in" / f"region={region}"
+        folder.mkdir(parents=True)
+        (folder / "a.geojsonseq").write_text("\n".join(line(CAFE, element=f"node/{n}") for n in numbers))
+    ingest.ingest_exports(f"{tmp_path}/in", many_sites, f"{tmp_path}/work", build, 300)
+    assert sorted(joined_memberships) == [0, 1, 2]
+    staged = ingest.read_staged(spark, f"{tmp_path}/work").sort("id").collect()
+    assert [row.relation_id for row in staged] == [*(f"osm:relation/{n}" for n in (1, 1, 2, 3)), None]
